@@ -1,7 +1,12 @@
-"""Does a rider at an empty station have an alternative within walking distance?"""
+"""Does a rider at an empty station have an alternative within walking distance?
 
-from pyspark.sql import DataFrame
+A station's five-minute intervals are packed 64 to a *word*, one bit each, so that neighbours are
+compared a word at a time.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from dockwatch.functions.clock import POLL_INTERVAL, floor_to, from_micros, to_micros, whole
 from dockwatch.operators.proximity import pairs_within, with_zone
@@ -11,6 +16,28 @@ from dockwatch.storage.scratch import materialize
 
 WALKING_METRES = 500
 
+_WORD_BITS = 64
+_WORD_US = _WORD_BITS * POLL_INTERVAL
+
+
+def _word(at_us: Column) -> Column:
+    return floor_to(at_us, _WORD_US).alias("word")
+
+
+def _bit(at_us: Column) -> Column:
+    return whole(F.pmod(at_us, F.lit(_WORD_US)), POLL_INTERVAL).cast("int")
+
+
+def _flags(bit: Column, condition: Column) -> Column:
+    """The word in which the bits of the rows that meet a condition are set."""
+    return F.bit_or(F.call_function("shiftleft", condition.cast("bigint"), bit))
+
+
+def _unclaimed(flags: Column, queue: WindowSpec) -> Column:
+    """The bits of a word that no earlier row in the queue has."""
+    claimed = F.bit_or(flags).over(queue.rowsBetween(Window.unboundedPreceding, -1))
+    return flags.bitwiseAND(F.bitwise_not(F.zeroifnull(claimed)))
+
 
 def empty_together(
     runouts: DataFrame, register: DataFrame, metres: float = WALKING_METRES
@@ -18,14 +45,12 @@ def empty_together(
     """Nearby pairs of stations that were empty in the same five-minute intervals.
 
     ``together`` counts those intervals, and ``overlap`` is their share of the intervals in which
-    either was empty. Intervals are packed 64 to a word and compared a word at a time.
+    either was empty.
     """
-    at_us, word_us = to_micros("observed_at"), 64 * POLL_INTERVAL
-    bit = whole(F.pmod(at_us, F.lit(word_us)), POLL_INTERVAL).cast("int")
-    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    at_us = to_micros("observed_at")
     words = materialize(
-        runouts.groupBy("station", floor_to(at_us, word_us).alias("word"))
-        .agg(F.bit_or(flag).alias("flags"))
+        runouts.groupBy("station", _word(at_us))
+        .agg(_flags(_bit(at_us), F.lit(True)).alias("flags"))
         .join(positions(register), "station")
     )
     sizes = words.groupBy("station").agg(F.sum(F.bit_count("flags")))
@@ -48,35 +73,63 @@ def nearest_stocked(
 ) -> DataFrame:
     """For each five-minute interval that a station ended empty, the nearest one with bikes.
 
-    The search runs between distinct positions, so stations that share one cost no more than one.
+    ``nearest``, ``metres`` and ``bikes`` are null where there is none within reach.
     """
-    levels = materialize(
-        interval_levels(readings).drop("at_us").join(positions(register), "station", "left")
-    )
-    site = ["interval_us", "position"]
-    sites = (
-        levels.where(F.col("position").isNotNull())
-        .groupBy(*site, (F.col("bikes") > 0).alias("stocked"))
-        .agg(F.min(F.struct("station", "bikes")).alias("first"))
-    )
-    seekers, suppliers = sites.where(~F.col("stocked")).select(*site), sites.where("stocked")
-    # Distances that agree to the micrometre are ties, which floating-point noise must not decide.
-    offer = F.struct(F.rint(F.col("metres") * 1e6), "b.first.station", "metres", "b.first.bikes")
-    offers = (
-        pairs_within(seekers, suppliers, metres, on=["interval_us"])
-        .groupBy("a.interval_us", "a.position")
-        .agg(F.min(offer).alias("offer"))
+    interval, bikes = F.col("interval_us"), F.col("bikes")
+    words = materialize(
+        interval_levels(readings)
+        .groupBy(_word(interval), "station")
+        .agg(
+            _flags(_bit(interval), bikes == 0).alias("empty"),
+            _flags(_bit(interval), bikes > 0).alias("stocked"),
+            F.map_from_entries(F.collect_list(F.struct(_bit(interval), bikes))).alias("levels"),
+        )
+        .join(positions(register), "station", "left")
     )
+    levels = words.select("word", F.col("station").alias("supplier"), "levels")
     return (
-        levels.where(F.col("bikes") == 0)
-        .join(offers, site, "left")
+        _nearest_by_word(words.drop("levels"), metres)
+        # A row without a neighbour looks itself up, which keeps nulls out of the join key.
+        .withColumn("supplier", F.coalesce("nearest", "station"))
+        .join(levels, ["word", "supplier"])
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
+        .where(F.bit_get("flags", "bit") == 1)
         .select(
             "station",
-            from_micros("interval_us").alias("interval_start"),
-            F.col("offer.station").alias("nearest"),
-            "offer.metres",
-            "offer.bikes",
+            from_micros(F.col("word") + F.col("bit").cast("bigint") * POLL_INTERVAL),
+            "nearest",
+            "metres",
+            F.when(F.col("nearest").isNotNull(), F.try_element_at("levels", "bit")),
         )
+        .toDF("station", "interval_start", "nearest", "metres", "bikes")
+    )
+
+
+def _nearest_by_word(words: DataFrame, metres: float) -> DataFrame:
+    """Deal a station's empty intervals out to its neighbours, nearest first, as ``flags``."""
+    located = words.where(F.col("position").isNotNull())
+    # Of the stations on one spot only the first by name can win an interval, so at most 64 remain.
+    same_spot = Window.partitionBy("word", "position").orderBy("station")
+    suppliers = located.withColumn("stocked", _unclaimed(F.col("stocked"), same_spot))
+    ran_out = F.col("empty") != 0
+    offers = pairs_within(
+        located.where(ran_out), suppliers.where(F.col("stocked") != 0), metres, on=["word"]
+    ).select(
+        "a.word",
+        "a.station",
+        F.col("a.empty").bitwiseAND(F.col("b.stocked")).alias("flags"),
+        F.col("b.station").alias("nearest"),
+        "metres",
+    )
+    nobody = words.where(ran_out).select("word", "station", F.col("empty").alias("flags"))
+    # Distances that agree to the micrometre are ties, which floating-point noise must not decide.
+    closest_first = Window.partitionBy("word", "station").orderBy(
+        F.rint(F.col("metres") * 1e6).asc_nulls_last(), "nearest"
+    )
+    return (
+        offers.unionByName(nobody, allowMissingColumns=True)
+        .withColumn("flags", _unclaimed(F.col("flags"), closest_first))
+        .where(F.col("flags") != 0)
     )
 
 

@@ -14,6 +14,7 @@ from dockwatch.functions.clock import (
     floor_to,
     from_micros,
     to_micros,
+    whole,
 )
 
 # A station's days are dealt into this many lanes, which spreads its requests over as many tasks.
@@ -26,21 +27,21 @@ def answer_requests(requests: DataFrame, runouts: DataFrame) -> DataFrame:
     A request names a station, a period whose null ends are open, and the greatest gap within an
     episode. A request that covers nothing gets zeros and null times.
     """
-    gap_minutes = F.greatest(F.coalesce("gap_minutes", F.lit(POLL_MINUTES)), F.lit(0))
-    asked = requests.where(F.col("station").isNotNull()).withColumns(
-        {"gap_us": gap_minutes.cast("bigint") * MINUTE, "lane": F.explode(_lanes_of_period())}
-    )
+    gap = F.coalesce("gap_minutes", F.lit(POLL_MINUTES))
     covered = F.col("obs_date").between(
         F.coalesce("first_date", "obs_date"), F.coalesce("last_date", "obs_date")
     )
-    gap = F.col("gap_us")
-    breaks = F.when(gap == 0, F.col("times")).otherwise(
-        F.size(F.filter("pauses", lambda pause: pause > gap))
+    longer_pauses = F.aggregate(
+        F.filter("pauses", lambda pause: pause["minutes"] > gap),
+        F.lit(0).cast("bigint"),
+        lambda total, pause: total + pause["count"],
     )
+    breaks = F.when(gap > 0, longer_pauses).otherwise(F.col("times"))
     # The first covered run-out starts an episode even if the pause before it is short.
     cut_into = F.min_by((gap > 0) & (F.col("first_pause") <= gap), "obs_date").cast("int")
     answers = (
-        asked.join(_daily_summaries(runouts), ["lane", "station"])
+        requests.withColumn("lane", F.explode(_lanes_of_period()))
+        .join(_daily_summaries(runouts), ["lane", "station"])
         .where(covered)
         .withColumn("breaks", breaks)
         .groupBy("request_id")
@@ -64,8 +65,8 @@ def _lanes_of_period() -> Column:
 def _daily_summaries(runouts: DataFrame) -> DataFrame:
     """Per station and day: counts, first and last time, and the ``pauses`` that may end an episode.
 
-    Gaps are whole minutes, so only the pause before each minute's first run-out can exceed a
-    positive gap. That makes at most 1440 pauses a day. A station's very first pause is 0.
+    Gaps are whole minutes, so pauses are counted by their length in minutes, rounded up; fewer than
+    60 different lengths fit into a day. The pause before a station's very first run-out is 0.
     """
     totals = [
         F.sum("n").alias("n"),
@@ -81,13 +82,16 @@ def _daily_summaries(runouts: DataFrame) -> DataFrame:
         .agg(*totals)
     )
     previous = F.lag("last_us").over(Window.partitionBy("station").orderBy("first_us"))
+    pause = F.zeroifnull(whole(F.col("first_us") - previous + (MINUTE - 1), MINUTE))
     return (
-        minutes.withColumn("pause", F.zeroifnull(F.col("first_us") - previous))
-        .groupBy("station", date_of(from_micros("first_us")).alias("obs_date"))
+        minutes.withColumns({"minutes": pause, "obs_date": date_of(from_micros("first_us"))})
+        .groupBy("station", "obs_date", "minutes")
+        .agg(*totals, F.count("*").alias("count"))
+        .groupBy("station", "obs_date")
         .agg(
             *totals,
-            F.collect_list("pause").alias("pauses"),
-            F.min_by("pause", "first_us").alias("first_pause"),
+            F.collect_list(F.struct("minutes", "count")).alias("pauses"),
+            F.min_by("minutes", "first_us").alias("first_pause"),
         )
         .withColumn("lane", F.pmod(F.unix_date("obs_date"), _LANES))
     )

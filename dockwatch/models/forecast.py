@@ -1,8 +1,8 @@
 """A station's mean stock for each hour of the coming day, forecast at midnight.
 
 The forecast is the station's usual stock at that hour, on working days or at weekends, plus a part
-of how far it stood from usual in the last hour before midnight. That part is fitted per hour of the
-day: a surplus lasts through the night and is gone after the morning rush.
+of how far it stood from usual when it was last seen the day before. That part is fitted for each
+number of hours in between: a surplus lasts through the night and is gone after the morning rush.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,14 +40,14 @@ def train(hours: DataFrame, model_folder: str) -> None:
         fitted = _with_usual(hours, stations, F.lit(0.0))
         overnight, deviation = F.col("overnight"), F.col("actual") - F.col("usual")
         carry_over = F.sum(overnight * deviation) / (F.sum(overnight**2) + _CARRY_OVER_RIDGE)
-        by_hour = (
+        by_lag = (
             _with_overnight(fitted, fitted)
-            .groupBy(F.hour("hour_start").alias("hour"))
+            .groupBy("lag")
             .agg(carry_over.alias("part"), F.sum("actual").alias("sum"), F.count("*").alias("n"))
         )
-        network = by_hour.agg(
+        network = by_lag.agg(
             F.zeroifnull(F.sum("sum") / F.sum("n")).alias("level"),
-            F.map_from_entries(F.collect_list(F.struct("hour", "part"))).alias("carry_over"),
+            F.map_from_entries(F.collect_list(F.struct("lag", "part"))).alias("carry_over"),
         )
         write_parquet(network, f"{path}/network")
 
@@ -55,7 +55,7 @@ def train(hours: DataFrame, model_folder: str) -> None:
 def predict(wanted: DataFrame, history: DataFrame, model_folder: str) -> DataFrame:
     """Add ``baseline``, the station's overall mean, and ``forecast`` to station hours.
 
-    Of ``history``, which holds :func:`hourly_means`, only the hour before each forecast day is
+    Of ``history``, which holds :func:`hourly_means`, only the day before each forecast day is
     used. A station that the model has not seen gets the network's mean.
     """
     spark = wanted.sparkSession
@@ -63,8 +63,8 @@ def predict(wanted: DataFrame, history: DataFrame, model_folder: str) -> DataFra
     stations = spark.read.parquet(f"{path}/stations")
     network = spark.read.parquet(f"{path}/network").first()
     level = F.lit(network["level"])
-    parts = F.lit([network["carry_over"].get(hour, 0.0) for hour in range(24)])
-    forecast = F.col("usual") + F.get(parts, F.hour("hour_start")) * F.col("overnight")
+    parts = F.lit([network["carry_over"].get(lag, 0.0) for lag in range(48)])
+    forecast = F.col("usual") + F.get(parts, F.col("lag")) * F.col("overnight")
     return _with_overnight(
         _with_usual(wanted, stations, level), _with_usual(history, stations, level)
     ).select(*wanted.columns, "baseline", F.greatest(forecast, F.lit(0.0)).alias("forecast"))
@@ -106,11 +106,15 @@ def _with_usual(hours: DataFrame, stations: DataFrame, network_level: Column) ->
 
 
 def _with_overnight(hours: DataFrame, history: DataFrame) -> DataFrame:
-    """Add how far the station stood from usual just before the day began, or 0 if unknown."""
-    evenings = history.where(F.hour("hour_start") == 23).select(
-        "station",
-        F.date_add(date_of("hour_start"), 1).alias("day"),
-        (F.col("actual") - F.col("usual")).alias("overnight"),
+    """Add the station's last deviation of the day before and its ``lag`` in hours, or zeros."""
+    day, hour = date_of("hour_start"), F.hour("hour_start")
+    evenings = history.groupBy("station", F.date_add(day, 1).alias("day")).agg(
+        F.max_by(F.col("actual") - F.col("usual"), hour).alias("overnight"),
+        F.max(hour).alias("last_hour"),
+    )
+    return (
+        hours.withColumn("day", day)
+        .join(evenings, ["station", "day"], "left")
+        .withColumn("lag", 24 + hour - F.col("last_hour"))
+        .fillna(0, ["overnight", "lag"])
     )
-    dated = hours.withColumn("day", date_of("hour_start"))
-    return dated.join(evenings, ["day", "station"], "left").fillna(0.0, ["overnight"])

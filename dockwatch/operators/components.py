@@ -5,6 +5,8 @@ in MapReduce and Beyond" (2014), which shorten a chain geometrically instead of
 between, each task solves the part of the graph that it holds, which saves most of the passes.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 
 from dockwatch.storage.scratch import materialize
 
+LINKS_PER_TASK = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to the least node of its component, ``root``.
@@ -21,10 +25,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     matter. Roots themselves get no row, so join with a left join and default to the node.
     """
     a, b = edges.columns
-    links = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-    links = materialize(_solve_partitions(links))
+    oriented = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
+    links = materialize(oriented.distinct())
+    # No step adds links, so this many tasks are enough to the end.
+    tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
+    links = materialize(_solve_partitions(links, tasks))
     while not _only_stars(links):
-        links = materialize(_solve_partitions(_small_star(_large_star(links))))
+        links = materialize(_solve_partitions(_small_star(_large_star(links)), tasks))
     return links
 
 
@@ -51,8 +58,8 @@ def _only_stars(links: DataFrame) -> bool:
     return tangled.where("tangled").isEmpty()
 
 
-def _solve_partitions(links: DataFrame) -> DataFrame:
-    """Replace each partition's links by stars. Rebalancing keeps the partitions small and even."""
+def _solve_partitions(links: DataFrame, tasks: int) -> DataFrame:
+    """Deal the links out evenly, also those of one busy node, and turn each share into stars."""
 
     def solve(batches):
         batches = list(batches)
@@ -70,4 +77,4 @@ def _solve_partitions(links: DataFrame) -> DataFrame:
         nodes = np.flatnonzero(parent != np.arange(len(names)))
         yield pa.record_batch({"node": names.take(nodes), "root": names.take(parent[nodes])})
 
-    return links.hint("rebalance", "root").mapInArrow(solve, links.schema.toNullable())
+    return links.repartition(tasks, "node", "root").mapInArrow(solve, links.schema.toNullable())

@@ -82,7 +82,7 @@ def with_zone(rows: DataFrame, metres: float) -> DataFrame:
         (F.col("neighbour") == F.col("cell")) & _is_within(F.col("a"), F.col("b"), metres),
         "left_semi",
     )
-    roots = connected_components(links.select("node", "neighbour").distinct())
+    roots = connected_components(links.select("node", "neighbour"))
     return located.join(roots, "node", "left").select(
         *rows.columns, F.coalesce("root", "node").alias("zone")
     )

@@ -9,6 +9,7 @@ Windows list the hour before the station because Spark sorts fastest on a leadin
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from dockwatch.functions.clock import DAY, HOUR, floor_to, to_micros
 
@@ -103,41 +104,73 @@ def runs(
     Runs are found within each hour. Only an hour's first and last can continue elsewhere, so only
     those two meet the rest of the station's timeline.
     """
-    pieces = rows.select(
-        floor_to("at_us", HOUR).alias("lane"),
+    steps = rows.select(
         "station",
+        "at_us",
         value.alias("value"),
-        F.col("at_us").alias("start_us"),
-        F.col("at_us").alias("end_us"),
-        F.lit(1).alias("n"),
         (F.lit(0) if opening is None else opening).alias("opening"),
-        F.lit(None).alias("next_us"),
-        F.lit(None).alias("next_opening"),
     )
-    enclosed = (F.col("number") > 1) & F.col("next_us").isNotNull()
     long_enough = F.col("end_us") - F.col("start_us") >= min_length_us
-    hourly = (
-        _join_pieces(pieces, max_gap_us)
-        .where(~enclosed | long_enough)
-        .withColumn("lane", F.when(enclosed, F.col("lane")))
+    pieces = (
+        _runs_within_hours(steps, max_gap_us)
+        .where(~F.col("enclosed") | long_enough)
+        .withColumn("lane", F.when(F.col("enclosed"), F.col("hour")))
+    )
+    return _join_pieces(pieces, max_gap_us).where(long_enough)
+
+
+def _continues(timeline: WindowSpec, gap: Column, max_gap_us: int | None) -> Column:
+    """Whether a row belongs to the run of the row before it, which lies ``gap`` back."""
+    same = gap.isNotNull() & F.col("value").eqNullSafe(F.lag("value").over(timeline))
+    return same if max_gap_us is None else same & (gap <= max_gap_us)
+
+
+def _runs_within_hours(steps: DataFrame, max_gap_us: int | None) -> DataFrame:
+    """Runs cut off at the full hour. The last of an hour has no ``next_us`` yet."""
+    timeline = Window.partitionBy("hour", "station").orderBy("at_us")
+    previous_us = F.lag("at_us").over(timeline)
+    landmarks = (
+        steps.withColumn("hour", floor_to("at_us", HOUR))
+        .withColumns(
+            {
+                "position": F.row_number().over(timeline),
+                "previous_us": previous_us,
+                "opens": ~_continues(timeline, F.col("at_us") - previous_us, max_gap_us),
+                "ends_hour": F.lead("at_us").over(timeline).isNull(),
+            }
+        )
+        .where(F.col("opens") | F.col("ends_hour"))
+    )
+    # A run reaches up to the next landmark: short of it if that opens a run, else including it.
+    landmark = F.struct("position", "previous_us", "at_us", "opening", "opens")
+    limit = F.col("limit")
+    followed = limit["opens"] & ~F.col("ends_hour")
+    return (
+        landmarks.withColumn("limit", F.coalesce(F.lead(landmark).over(timeline), landmark))
+        .where("opens")
+        .select(
+            "hour",
+            "station",
+            "value",
+            "opening",
+            F.col("at_us").alias("start_us"),
+            F.when(followed, limit["previous_us"]).otherwise(limit["at_us"]).alias("end_us"),
+            (limit["position"] - F.col("position") + (~followed).cast("int")).alias("n"),
+            F.when(followed, limit["at_us"]).alias("next_us"),
+            F.when(followed, limit["opening"]).alias("next_opening"),
+            (followed & (F.col("position") > 1)).alias("enclosed"),
+        )
     )
-    return _join_pieces(hourly, max_gap_us).where(long_enough).drop("lane", "number", "opening")
 
 
 def _join_pieces(pieces: DataFrame, max_gap_us: int | None) -> DataFrame:
-    """Join neighbouring pieces of one run within a lane. A piece with ``next_us`` is finished."""
+    """Join each hour's last run to the next one in its lane, where that continues it."""
     timeline = Window.partitionBy("lane", "station").orderBy("start_us")
     gap = F.col("start_us") - F.lag("end_us").over(timeline)
-    continues = (
-        gap.isNotNull()
-        & F.lag("next_us").over(timeline).isNull()
-        & F.col("value").eqNullSafe(F.lag("value").over(timeline))
-    )
-    if max_gap_us is not None:
-        continues &= gap <= max_gap_us
+    left_open = F.lag("next_us").over(timeline).isNull()
     linked = pieces.withColumns(
         {
-            "opens": ~continues,
+            "opens": ~(left_open & _continues(timeline, gap, max_gap_us)),
             "next_us": F.coalesce("next_us", F.lead("start_us").over(timeline)),
             "next_opening": F.nvl2("next_us", "next_opening", F.lead("opening").over(timeline)),
         }
@@ -148,10 +181,10 @@ def _join_pieces(pieces: DataFrame, max_gap_us: int | None) -> DataFrame:
         .groupBy("lane", "station", "number", "value")
         .agg(
             *_span_totals(),
-            F.min_by("opening", "start_us").alias("opening"),
             F.max_by("next_us", "start_us").alias("next_us"),
             F.max_by("next_opening", "start_us").alias("next_opening"),
         )
+        .drop("lane", "number")
     )
 
 

@@ -4,7 +4,7 @@ The archive is delivered to a watched folder file by file, and each job runs unt
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,16 +13,18 @@ from pyspark.sql.streaming import StreamingQuery
 from dockwatch import console
 from dockwatch.operators.parsing import runout_lines
 from dockwatch.plans.defaults import SELECTED_FILES, output_folder
-from dockwatch.sources.dataset import read_table, read_tables
+from dockwatch.sources.dataset import read_table
 from dockwatch.sources.feed import scan_lines
 from dockwatch.sources.replay import Replay
 from dockwatch.storage import filesystem
 from dockwatch.storage.versions import VersionedTable
 from dockwatch.streaming import episodes, rankings, routing, views
-from dockwatch.streaming.watch import DEFAULT_INTERVAL_SECONDS, Watch
+from dockwatch.streaming.watch import DEFAULT_INTERVAL_SECONDS, Watch, finish
 
 log = logging.getLogger(__name__)
 
+Job = Callable[[Watch], StreamingQuery]
+
 _COUNTED_COLUMNS = ("status", "station", "observed_at", "bikes")
 
 
@@ -34,12 +36,13 @@ def _new_table(spark: SparkSession, output: str | None, name: str) -> str:
     return path
 
 
-def _watch(replay: Replay, **options) -> Watch:
-    return Watch(replay.spark, replay.inbox, replay.checkpoint, interval_seconds=None, **options)
+def _watch(replay: Replay, only: Sequence[str] | None = None) -> Watch:
+    """Start a batch as soon as anything has been delivered."""
+    return Watch(replay.spark, replay.inbox, replay.checkpoint, 0, files_per_batch=None, only=only)
 
 
-def _feed(spark: SparkSession, data_dir: str, *, whole_files: bool = False) -> Replay:
-    return Replay.of_feed(read_table(spark, data_dir, "feed_lines"), whole_files=whole_files)
+def _feed(spark: SparkSession, data_dir: str) -> Replay:
+    return Replay.of_feed(read_table(spark, data_dir, "feed_lines"))
 
 
 def _history(spark: SparkSession, data_dir: str, *more_columns: str) -> Replay:
@@ -47,23 +50,35 @@ def _history(spark: SparkSession, data_dir: str, *more_columns: str) -> Replay:
     return Replay.of_readings(readings, [*_COUNTED_COLUMNS, *more_columns])
 
 
-def _run_in_halves(replay: Replay, job: Callable[[Watch], StreamingQuery]) -> None:
+def _run_in_halves(replay: Replay, job: Job) -> None:
     """Run a job on the older half of the deliveries, then resume it for the newer half."""
     with replay:
-        names = replay.waiting()
-        for half in (names[: len(names) // 2], names[len(names) // 2 :]):
+        for half in _halves(replay.waiting()):
             replay.deliver(half)
-            job(_watch(replay)).awaitTermination()
+            finish(job(_watch(replay)))
+
+
+def _halves(names: list[str]) -> list[list[str]]:
+    middle = len(names) // 2
+    return [half for half in (names[:middle], names[middle:]) if half]
 
 
-def _run_listed_files(
-    spark: SparkSession, data_dir: str, order: Sequence[str], job: Callable[[Watch], StreamingQuery]
-) -> None:
-    """Run a job with one batch for each file of the listing, empty files included."""
+def _feed_one_by_one(replay: Replay, names: Iterable[str], query: StreamingQuery) -> None:
+    """Give a running job one batch for each file, by letting it catch up after every delivery."""
+    try:
+        for name in names:
+            replay.deliver([name])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+def _run_listed_files(spark: SparkSession, data_dir: str, order: Sequence[str], job: Job) -> None:
+    """Run a job on the files of the listing, empty ones included, in the given order."""
     listed = read_table(spark, data_dir, "feed_files").orderBy(*order).select("file_name")
-    with _feed(spark, data_dir, whole_files=True) as replay:
-        replay.deliver(row["file_name"] for row in listed.toLocalIterator())
-        job(_watch(replay, files_per_batch=1)).awaitTermination()
+    names = [row["file_name"] for row in listed.collect()]
+    with _feed(spark, data_dir) as replay:
+        _feed_one_by_one(replay, names, job(_watch(replay)))
 
 
 def stream_batch_ranking(
@@ -96,10 +111,9 @@ def stream_selected_days_preview(
         table.write_partition(preview, batch_id)
         console.print_batch(table.read([batch_id]).orderBy("place"), batch_id, out=log.info)
 
-    with _feed(spark, data_dir, whole_files=True) as replay:
-        replay.deliver(replay.waiting())
-        watch = _watch(replay, only=only)
-        rankings.preview_each_file(watch, store_and_show, strict=False).awaitTermination()
+    with _feed(spark, data_dir) as replay:
+        query = rankings.preview_each_file(_watch(replay, only), store_and_show, strict=False)
+        _feed_one_by_one(replay, replay.waiting(), query)
     return table.read().drop("batch_id")
 
 
@@ -110,12 +124,12 @@ def stream_interval_ranking(
     seconds: int = DEFAULT_INTERVAL_SECONDS,
 ) -> DataFrame:
     """Rank stations within ten-second intervals of their files' arrival."""
-    lines, listing = read_tables(spark, data_dir, "feed_lines", "feed_files")
+    listing = read_table(spark, data_dir, "feed_files")
     path = _new_table(spark, output, "interval_rankings")
-    with Replay.of_feed(lines) as replay:
-        replay.deliver(replay.waiting())
-        job = rankings.rank_arrival_intervals(_watch(replay), listing, path, seconds, strict=False)
-        job.awaitTermination()
+    _run_in_halves(
+        _feed(spark, data_dir),
+        lambda watch: rankings.rank_arrival_intervals(watch, listing, path, seconds, strict=False),
+    )
     return rankings.interval_table(spark, path).read().drop("arrived_on")
 
 
@@ -141,20 +155,18 @@ def stream_result_sink(
     data_dir: str,
     output: str | None = None,
     redo_file: str = "readings_20170503.csv",
-    files_per_batch: int = 7,
 ) -> DataFrame:
     """Store each file's station counts, then redo the batch of one file as after a crash."""
     path = _new_table(spark, output, "file_counts")
-    with _feed(spark, data_dir, whole_files=True) as replay:
-        names = replay.waiting()
-        replay.deliver(names)
-        watch = _watch(replay, files_per_batch=files_per_batch)
-        rankings.store_file_counts(watch, path, strict=False).awaitTermination()
-        if redo_file in names:
-            batch_id = names.index(redo_file) // files_per_batch
-            batch = names[batch_id * files_per_batch : (batch_id + 1) * files_per_batch]
-            runouts = runout_lines(scan_lines(spark, replay.inbox, batch), strict=False)
-            rankings.store_batch_counts(runouts, batch_id, path)
+    with _feed(spark, data_dir) as replay:
+        batches = _halves(replay.waiting())
+        for names in batches:
+            replay.deliver(names)
+            finish(rankings.store_file_counts(_watch(replay), path, strict=False))
+        for batch_id, names in enumerate(batches):
+            if redo_file in names:
+                runouts = runout_lines(scan_lines(spark, replay.inbox, names), strict=False)
+                rankings.store_batch_counts(runouts, batch_id, path)
     return rankings.file_counts_table(spark, path).read().drop("batch_id")
 
 
@@ -171,8 +183,7 @@ def stream_resume_from_checkpoint(
         earlier = [name for name in names if name < pause_before]
         for run_no, arrivals in enumerate([earlier, names[len(earlier) :], []], start=1):
             replay.deliver(arrivals)
-            job = rankings.keep_running_totals(_watch(replay), path, run_no, strict=False)
-            job.awaitTermination()
+            finish(rankings.keep_running_totals(_watch(replay), path, run_no, strict=False))
     return rankings.totals_by_run(spark, path)
 
 

@@ -3,6 +3,8 @@
 No result depends on them, so the library also works in a session that was built elsewhere.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -12,9 +14,14 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Let Spark drop materialized intermediate results once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column slows down the building of each batch's plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(app_name: str = "dockwatch", **overrides: str) -> SparkSession:
+def build_session(
+    app_name: str = "dockwatch", overrides: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create a session. The master and the cluster's size come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=SETTINGS | overrides).getOrCreate()
+    settings = {**SETTINGS, **(overrides or {})}
+    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()

@@ -68,5 +68,8 @@ def _restricted(folder: str, only: Iterable[str] | None) -> str:
 def _named_lines(text: DataFrame) -> DataFrame:
     name, path = F.col("_metadata.file_name"), F.col("_metadata.file_path")
     folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    file_name = F.when(name.startswith("part-"), folder).otherwise(name)
+    encoded = F.when(name.startswith("part-"), folder).otherwise(name)
+    # Spark reports names as in a URI, where a plus sign does not stand for a space.
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    file_name = F.when(path.contains("%"), decoded).otherwise(encoded)
     return text.select(file_name.alias("file_name"), F.col("value").alias("line"))

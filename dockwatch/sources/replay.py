@@ -1,6 +1,5 @@
 """Turn archived tables back into files, to backfill the jobs that read or watch a folder."""
 
-import time
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,32 +24,25 @@ def restore_feed(feed_lines: DataFrame) -> str:
 class Replay:
     """Archived deliveries that wait to be moved into a watched folder, ``inbox``.
 
-    Use it in a ``with`` block. The copies, and the ``checkpoint`` folder offered for the stream
-    that reads them, are removed at the end of the block.
+    A delivery is a folder of parts, written in parallel and without a shuffle however large it is.
+    Use a replay in a ``with`` block. The copies, and the ``checkpoint`` folder offered for the
+    stream that reads them, are removed at the end of the block.
     """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._scratch = scratch_folder(spark, "replay")
         self._waiting = f"{self._scratch.path}/waiting"
-        self._clock = int(time.time())
         self.inbox = f"{self._scratch.path}/inbox"
         self.checkpoint = f"{self._scratch.path}/checkpoint"
         filesystem.make_folder(spark, self.inbox)
 
     @classmethod
-    def of_feed(cls, feed_lines: DataFrame, *, whole_files: bool = False) -> "Replay":
-        """One delivery per archived file.
-
-        Jobs that cut batches by counting files need ``whole_files``, at the price that one task
-        writes each file from end to end. Otherwise a file is written in parallel, as parts.
-        """
+    def of_feed(cls, feed_lines: DataFrame) -> "Replay":
+        """One delivery per archived file."""
         replay = cls(feed_lines.sparkSession)
         lines = feed_lines.select(F.col("file_name").alias("delivery"), "line")
-        if whole_files:
-            lines = lines.repartition("delivery")
-        writer = lines.write.partitionBy("delivery").option("maxRecordsPerFile", 0)
-        writer.text(replay._waiting, compression="none")
+        lines.write.partitionBy("delivery").text(replay._waiting)
         return replay
 
     @classmethod
@@ -70,7 +62,7 @@ class Replay:
         return [filesystem.base_name(folder).removeprefix("delivery=") for folder in folders]
 
     def deliver(self, names: Iterable[str]) -> None:
-        """Move deliveries into the inbox so that a stream takes them in the given order.
+        """Move deliveries into the inbox, each by one rename so that no batch gets half of it.
 
         A name without archived rows arrives as an empty file.
         """
@@ -78,9 +70,6 @@ class Replay:
             folder = f"{self._waiting}/delivery={name}"
             if not filesystem.exists(self.spark, folder):
                 filesystem.make_empty_file(self.spark, f"{folder}/part-empty")
-            self._clock += 1
-            for part in filesystem.glob(self.spark, f"{folder}/part-*"):
-                filesystem.set_modified(self.spark, part, self._clock)
             filesystem.move(self.spark, folder, f"{self.inbox}/{name}")
 
     def __enter__(self) -> "Replay":

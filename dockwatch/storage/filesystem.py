@@ -42,12 +42,6 @@ def make_empty_file(spark: SparkSession, path: str) -> None:
     fs.create(location, False).close()
 
 
-def set_modified(spark: SparkSession, path: str, epoch_seconds: int) -> None:
-    """Set a file's modification time."""
-    fs, location = _locate(spark, path)
-    fs.setTimes(location, epoch_seconds * 1000, -1)
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. It is an error if the target is taken."""
     fs, destination = _locate(spark, target)

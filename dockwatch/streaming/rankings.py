@@ -1,7 +1,5 @@
 """Station counts and rankings by the time that lines arrive. The lines' own times play no part."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,31 +18,33 @@ def _runouts(watch: Watch, strict: bool) -> DataFrame:
 
 
 def rank_each_file(watch: Watch, deliver: BatchHandler, *, strict: bool = True) -> StreamingQuery:
-    """Take one file per batch and deliver its ranking, highest first. Nothing carries over.
+    """Deliver the ranking of each arriving file, highest first. Nothing carries over.
 
     A ranking has ``file_name``, ``station``, ``n`` and ``place``.
     """
 
     def handle(runouts: DataFrame, batch_id: int) -> None:
-        deliver(with_place(count_by_station(runouts, "file_name")).orderBy(*most_first()), batch_id)
+        ranking = with_place(count_by_station(runouts, "file_name"), ["file_name"])
+        deliver(ranking.orderBy("file_name", *most_first()), batch_id)
 
-    return watch.start(_runouts(replace(watch, files_per_batch=1), strict), handle)
+    return watch.start(_runouts(watch, strict), handle)
 
 
 def preview_each_file(
     watch: Watch, deliver: BatchHandler, k: int = 10, *, strict: bool = True
 ) -> StreamingQuery:
-    """Take one file per batch and deliver its ``k`` emptiest stations, ties by name.
+    """Deliver the ``k`` emptiest stations of each arriving file, ties by name.
 
     ``has_more`` says whether further stations ran out in that file.
     """
+    has_more = F.max("place").over(Window.partitionBy("file_name")) > k
 
     def handle(runouts: DataFrame, batch_id: int) -> None:
-        leading = top(count_by_station(runouts, "file_name"), k + 1)
-        flagged = leading.withColumn("has_more", F.max("place").over(Window.partitionBy()) > k)
-        deliver(flagged.where(F.col("place") <= k).orderBy("place"), batch_id)
+        leading = top(count_by_station(runouts, "file_name"), k + 1, ["file_name"])
+        preview = leading.withColumn("has_more", has_more).where(F.col("place") <= k)
+        deliver(preview, batch_id)
 
-    return watch.start(_runouts(replace(watch, files_per_batch=1), strict), handle)
+    return watch.start(_runouts(watch, strict), handle)
 
 
 def rank_sliding_windows(

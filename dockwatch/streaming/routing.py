@@ -1,7 +1,5 @@
 """Passing run-out lines on: once only, or to a side output when they come too late."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,7 +51,7 @@ def lateness_table(spark: SparkSession, folder: str) -> VersionedTable:
 def divert_late_lines(
     watch: Watch, folder: str, allowed_minutes: float = 60, *, strict: bool = True
 ) -> StreamingQuery:
-    """Take one file per batch, set its late run-out lines aside and count both kinds.
+    """Set each batch's late run-out lines aside, and count its late and timely ones.
 
     A run-out is late if it is more than ``allowed_minutes`` older than the newest run-out of all
     earlier batches. That time is stored with each batch's counts, so it survives a restart and a
@@ -75,5 +73,5 @@ def divert_late_lines(
         )
         counts.write_partition(summary, batch_id)
 
-    runouts = timed_runouts(replace(watch, files_per_batch=1).lines(), strict=strict)
+    runouts = timed_runouts(watch.lines(), strict=strict)
     return watch.start(runouts.select("file_name", "line", "observed_at"), handle)

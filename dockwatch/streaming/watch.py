@@ -23,7 +23,8 @@ class Watch:
         checkpoint: The job's progress. It is never removed, so a job resumes where it stopped.
         interval_seconds: The time between batches. ``None`` handles the files that are there
             without pause, and then ends the job.
-        files_per_batch: The most files in one batch. ``None`` takes all that are new.
+        files_per_batch: The most files in one batch. ``None`` takes all that are new, which is
+            the way to keep a folder of parts together.
         only: The names of the feed files to admit. ``None`` admits all.
     """
 
@@ -31,7 +32,7 @@ class Watch:
     folder: str
     checkpoint: str
     interval_seconds: float | None = DEFAULT_INTERVAL_SECONDS
-    files_per_batch: int | None = None
+    files_per_batch: int | None = 1
     only: Sequence[str] | None = None
 
     def lines(self) -> DataFrame:
