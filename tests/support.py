@@ -1,14 +1,22 @@
 """Helpers that build small inputs and compare results."""
 
 import datetime
+import itertools
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from dockwatch.plans import sql
 from dockwatch.sources.dataset import SCHEMAS
+from dockwatch.storage import filesystem
 
 _SQL_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -48,6 +56,22 @@ def deliver(folder: Path, name: str, lines: list[str], ending: str = "\n") -> No
     hidden.rename(folder / name)
 
 
+@contextmanager
+def crash_before_completion(after: int = 0) -> Iterator[None]:
+    """Expect the block to fail when, after so many good writes, one dies with its data written."""
+    mark = filesystem.make_empty_file
+    writes = itertools.count()
+
+    def mark_or_crash(spark: SparkSession, path: str) -> None:
+        if next(writes) >= after:
+            raise OSError("staged crash")
+        mark(spark, path)
+
+    with mock.patch.object(filesystem, "make_empty_file", mark_or_crash):
+        with pytest.raises(Exception, match="staged crash"):
+            yield
+
+
 def in_order(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in the frame's own order."""
     return [tuple(row) for row in frame.select(*columns or frame.columns).collect()]
@@ -71,6 +95,28 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(data_dir: str, statement: str) -> list[tuple]:
+    """The sorted rows of a DuckDB query, which may use the terms of the library's statements."""
+    return sorted(connect(data_dir).execute(sql.with_terms(statement)).fetchall(), key=_sort_key)
+
+
+def assert_near_best(matches: DataFrame, vectors: dict[str, np.ndarray], k: int = 3) -> None:
+    """Check a similarity search against all cosines: exact values and a nearly optimal choice."""
+    index = {name: position for position, name in enumerate(vectors)}
+    units = np.array([vector / np.linalg.norm(vector) for vector in vectors.values()])
+    cosines = units @ units.T
+    np.fill_diagonal(cosines, -1)
+    rows, good = rows_of(matches), 0
+    assert [row[:2] for row in rows] == sorted(itertools.product(vectors, range(1, k + 1)))
+    for station, group in itertools.groupby(rows, lambda row: row[0]):
+        *_, others, values = zip(*group)
+        truth = cosines[index[station]]
+        assert len(set(others)) == k and list(values) == sorted(values, reverse=True)
+        assert np.allclose(values, truth[[index[other] for other in others]])
+        good += np.mean(values) >= np.sort(truth)[-k:].mean() - 0.05
+    assert good >= 0.9 * len(vectors)
+
+
 def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
     """Check that the frame has the statement's column names, types and rows."""
     result = connect(data_dir).execute(statement)
