@@ -13,7 +13,9 @@ from dockwatch.functions.clock import (
     to_micros,
     whole,
 )
-from dockwatch.functions.fields import daily_file_date
+from dockwatch.functions.fields import IN_SERVICE, daily_file_date
+from dockwatch.operators.aliases import AliasGroups
+from dockwatch.operators.joins import join_summary
 from dockwatch.operators.parsing import parse_lines, split_lines, with_time
 from dockwatch.operators.readings import is_identified, stock_levels, valid_readings
 from dockwatch.operators.register import count_as_registered
@@ -155,3 +157,74 @@ def capacity_mismatches(readings: DataFrame, register: DataFrame) -> DataFrame:
             _rows_where(F.col("counted") == capacity).alias("matching"),
         )
     )
+
+
+def service_breaks(readings: DataFrame) -> DataFrame:
+    """The periods in which a station reported itself out of service, so no run-out was counted.
+
+    ``back_ts`` is its next reading in service, or null if there is none yet.
+    """
+    states = (
+        readings.where(is_identified() & F.col("status").isNotNull())
+        .groupBy(to_micros("observed_at").alias("at_us"), "station")
+        .agg(F.max_by(F.col("status") != IN_SERVICE, "reading_id").alias("down"))
+    )
+    return (
+        runs(states, F.col("down"))
+        .where("value")
+        .select(
+            "station",
+            from_micros("start_us").alias("start_ts"),
+            from_micros("end_us").alias("end_ts"),
+            from_micros("next_us").alias("back_ts"),
+            "n",
+        )
+    )
+
+
+def register_coverage(readings: DataFrame, register: DataFrame) -> DataFrame:
+    """Per name in the readings or the register: when it was seen, and when it was first entered.
+
+    ``finding`` is ``unregistered``, ``never_seen``, ``registered_late`` or ``covered``. Times of
+    receipt are used, since a station's own clock may be years out.
+    """
+    seen = (
+        readings.where(F.col("station").isNotNull())
+        .groupBy("station")
+        .agg(
+            F.count("*").alias("n"),
+            F.min("received_at").alias("first_received"),
+            F.max("received_at").alias("last_received"),
+        )
+    )
+    entered = register.groupBy("station").agg(F.min("valid_from").alias("registered_from"))
+    finding = (
+        F.when(F.col("registered_from").isNull(), "unregistered")
+        .when(F.col("first_received").isNull(), "never_seen")
+        .when(F.col("registered_from") > F.col("first_received"), "registered_late")
+        .otherwise("covered")
+    )
+    return seen.join(entered, "station", "full").fillna(0, ["n"]).withColumn("finding", finding)
+
+
+def unlisted_variants(readings: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Names that differ from a more frequent one only in case or spaces, with no alias to it.
+
+    Each row proposes one missing alias, from ``variant``, which has ``n`` readings, to ``station``.
+    """
+    spaced = F.trim(F.regexp_replace("station", r"[\t\p{Zs}]+", " "))
+    names = materialize(
+        readings.where(F.col("station").isNotNull())
+        .groupBy("station")
+        .agg(F.count("*").alias("n"))
+        .transform(AliasGroups(aliases).with_group, "station")
+        .withColumn("plain", F.lower(spaced))
+    )
+    usual = names.groupBy("plain").agg(
+        F.min(F.struct(-F.col("n"), "station", "group")).alias("usual")
+    )
+    return (
+        join_summary(names, usual, ["plain"])
+        .where(F.col("group") != F.col("usual.group"))
+        .select(F.col("station").alias("variant"), "usual.station", "n")
+    )

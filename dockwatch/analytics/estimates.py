@@ -92,6 +92,7 @@ def heavy_station_slots(runouts: DataFrame, share: float = 0.001) -> DataFrame:
             F.count("*").alias("total"),
         )
     )
+    # Grouping by a constant gives no row, instead of an empty sketch, when there are no run-outs.
     merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(capacity)).alias("sketch"),
         F.sum("total").alias("total"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from dockwatch.functions.clock import POLL_INTERVAL, floor_to, from_micros, to_micros, whole
+from dockwatch.operators.joins import join_summary
 from dockwatch.operators.proximity import pairs_within, with_zone
 from dockwatch.operators.readings import count_readings, interval_levels
 from dockwatch.operators.register import positions
@@ -149,4 +150,4 @@ def short_zones(
         F.count("*").alias("zone_stations"),
         F.sum("n").alias("zone_n"),
     )
-    return zoned.select("zone", "station").join(materialize(zones), "zone").drop("zone")
+    return join_summary(zoned.select("zone", "station"), zones, ["zone"]).drop("zone")

@@ -6,9 +6,9 @@ A ``runouts`` argument has one row per run-out, from the feed or from the histor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockwatch.functions.clock import date_of, to_micros, week_start
+from dockwatch.functions.clock import date_of, week_start
 from dockwatch.functions.fields import IN_SERVICE, parse_count
-from dockwatch.operators.components import connected_components
+from dockwatch.operators.aliases import AliasGroups
 from dockwatch.operators.ranking import most_first, percent, top, with_place, with_running_totals
 from dockwatch.operators.readings import valid_readings
 from dockwatch.operators.register import count_as_registered, district_or_unknown
@@ -133,20 +133,12 @@ def district_rollup(readings: DataFrame, register: DataFrame) -> DataFrame:
 
 def rank_under_current_names(runouts: DataFrame, aliases: DataFrame) -> DataFrame:
     """Rank groups of names that renamings connect, each under the name it was given last."""
-    links = aliases.where(F.col("old_name") != F.col("new_name"))
-    roots = connected_components(links.select("old_name", "new_name"))
-
-    def by_group(rows: DataFrame, name: str):
-        rooted = rows.join(roots.withColumnRenamed("node", name), name, "left")
-        return rooted.groupBy(F.coalesce("root", name).alias("group"))
-
-    newest_first = F.struct((-to_micros("changed_at")).alias("age"), "new_name")
-    renamings = links.groupBy("new_name").agg(F.min(newest_first).alias("renaming"))
-    names = by_group(renamings, "new_name").agg(F.min("renaming")["new_name"].alias("name"))
-    counts = by_group(count_by_station(runouts), "station").agg(
-        F.count("*").alias("spellings"), F.sum("n").alias("n")
-    )
-    named = counts.join(names, "group", "left").select(
-        F.coalesce("name", "group").alias("station"), "spellings", "n"
+    groups = AliasGroups(aliases)
+    named = (
+        groups.with_group(count_by_station(runouts), "station")
+        .groupBy("group")
+        .agg(F.count("*").alias("spellings"), F.sum("n").alias("n"))
+        .join(groups.current_names(), "group", "left")
+        .select(F.coalesce("name", "group").alias("station"), "spellings", "n")
     )
     return with_place(materialize(named))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dockwatch.analytics.stock import moved_by_riders
 from dockwatch.functions.clock import HOUR, floor_to, from_micros, slot_index, weekday_name, whole
+from dockwatch.operators.joins import join_summary
 from dockwatch.operators.readings import MAX_STEP, stock_levels
 from dockwatch.operators.register import district_or_unknown, latest_known
 from dockwatch.operators.timeline import with_next_level
@@ -70,7 +71,8 @@ def slot_rates(usage: DataFrame, register: DataFrame) -> DataFrame:
             for rate, (events, hours) in _RATES.items()
         ]
     )
-    return slots.join(districts, pool).withColumns({rate: _refined(rate) for rate in _RATES})
+    pooled = join_summary(slots, districts, pool)
+    return pooled.withColumns({rate: _refined(rate) for rate in _RATES})
 
 
 def _refined(rate: str) -> Column:

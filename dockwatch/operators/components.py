@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockwatch.operators.joins import join_summary
 from dockwatch.storage.scratch import materialize
 
 LINKS_PER_TASK = 500_000
@@ -38,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node to the least neighbour of the node that it points at."""
     least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    moved = links.join(least, "root", "left")
+    moved = join_summary(links, least, ["root"], "left")
     return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
@@ -46,7 +47,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Attach a node, and all that it points at, to the least of those."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
     follower = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.join(least, "node").select(follower.alias("node"), F.col("least").alias("root"))
+    return join_summary(links, least, ["node"]).select(follower, "least").toDF("node", "root")
 
 
 def _only_stars(links: DataFrame) -> bool:

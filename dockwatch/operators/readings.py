@@ -25,6 +25,11 @@ def runout_readings(readings: DataFrame) -> DataFrame:
     return valid_readings(readings).where(F.col("bikes") == 0)
 
 
+def full_readings(readings: DataFrame) -> DataFrame:
+    """The valid readings that found no free dock."""
+    return valid_readings(readings).where(F.col("docks") == 0)
+
+
 def count_readings(readings: DataFrame, *keys: Column | str) -> DataFrame:
     """Per group, the number of ``valid`` readings and the number ``n`` of run-outs among them."""
     return (

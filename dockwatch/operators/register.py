@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwatch.functions.clock import DAY, floor_to, from_micros, to_micros
+from dockwatch.operators.joins import join_summary
 from dockwatch.operators.ranking import with_running_totals
 from dockwatch.operators.timeline import as_of, runs
 from dockwatch.storage.scratch import materialize
@@ -55,9 +56,9 @@ def count_between_entries(readings: DataFrame, known: DataFrame, *by: Column) ->
         .when(at_us >= F.col("first_us"), at_us)
         .otherwise(F.col("day_us"))
     )
+    dated = readings.withColumn("day_us", floor_to(at_us, DAY))
     return (
-        readings.withColumn("day_us", floor_to(at_us, DAY))
-        .join(changes, ["day_us", "station"], "left")
+        join_summary(dated, changes, ["day_us", "station"], "left")
         .groupBy("station", coarse.alias("at_us"), *by)
         .agg(F.count("*").alias("rows"))
     )

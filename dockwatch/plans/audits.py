@@ -34,3 +34,18 @@ def stuck_counter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def capacity_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare bikes plus free docks with the capacity registered at the time, day by day."""
     return audits.capacity_mismatches(*read_tables(spark, data_dir, "readings", "station_register"))
+
+
+def out_of_service_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List when each station was out of service and when it came back."""
+    return audits.service_breaks(read_table(spark, data_dir, "readings"))
+
+
+def register_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stations that were registered late or never, and registered ones that never report."""
+    return audits.register_coverage(*read_tables(spark, data_dir, "readings", "station_register"))
+
+
+def unlisted_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose aliases for misspelt names that still split a station's counts."""
+    return audits.unlisted_variants(*read_tables(spark, data_dir, "readings", "station_aliases"))

@@ -81,6 +81,11 @@ def filter_station(spark: SparkSession, data_dir: str, station: str = HUB_STATIO
     return _runouts(spark, data_dir, station).drop("line")
 
 
+def runout_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the station of every run-out line, repeats included."""
+    return _runouts(spark, data_dir).select("station")
+
+
 def count_runout_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stations that ran out at least once."""
     return rankings.count_stations(_runouts(spark, data_dir))

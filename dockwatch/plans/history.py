@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockwatch.analytics import daily, episodes, neighbours, profiles, rankings, requests, stock
 from dockwatch.operators.parsing import timed_runouts
-from dockwatch.operators.readings import runout_readings
+from dockwatch.operators.readings import full_readings, runout_readings
 from dockwatch.plans.defaults import HISTORY_START
 from dockwatch.sources.dataset import read_table
 
@@ -108,6 +108,11 @@ def episode_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.length_stats(_runouts(spark, data_dir))
 
 
+def full_station_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the episodes in which a station had no free dock, so riders could not return a bike."""
+    return episodes.ranked_episodes(full_readings(_readings(spark, data_dir)))
+
+
 def peak_simultaneous_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each day's moment with the most stations empty at once."""
     return episodes.daily_peaks(_runouts(spark, data_dir))

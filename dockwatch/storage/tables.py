@@ -1,5 +1,6 @@
 """Plain Parquet tables and text folders that any reader can open."""
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,13 +9,11 @@ from pyspark.sql import functions as F
 from dockwatch.storage import filesystem
 
 
-def write_parquet(
-    rows: DataFrame, path: str, partition_by: str | None = None, mode: str = "errorifexists"
-) -> None:
-    """Write rows. Rebalancing spreads a large partition over many tasks and packs small ones."""
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write to a new path. Rebalancing splits a large partition and packs small ones together."""
     if partition_by:
         rows = rows.hint("rebalance", partition_by)
-    rows.write.parquet(path, mode=mode, partitionBy=partition_by)
+    rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
 
 
 def create_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -32,7 +31,7 @@ def append_missing(rows: DataFrame, path: str, key: Sequence[str], partition_by:
     if filesystem.exists(rows.sparkSession, path):
         touched = in_partitions(partition_by, partition_values(rows, partition_by))
         stored = _read_like(rows, path).where(touched)
-        write_parquet(rows.join(stored, list(key), "left_anti"), path, partition_by, "append")
+        _append(rows.join(stored, list(key), "left_anti"), path, partition_by)
     else:
         write_parquet(rows, path, partition_by)
     return _read_like(rows, path)
@@ -56,5 +55,22 @@ def write_text_folders(lines: DataFrame, path: str, name_column: str) -> None:
         filesystem.move(lines.sparkSession, folder, f"{path}/{name}")
 
 
+def _append(rows: DataFrame, path: str, partition_by: str) -> None:
+    """Add files to a table by way of a hidden folder of this write's own.
+
+    Spark's append mode would also publish the files that a killed job left behind, which would
+    double the rows that the repeated job writes.
+    """
+    spark = rows.sparkSession
+    incoming = filesystem.OwnedFolder(spark, f"{path}/_incoming-{uuid.uuid4().hex}")
+    write_parquet(rows, f"{incoming.path}/rows", partition_by)
+    for partition in filesystem.glob(spark, f"{incoming.path}/rows/{partition_by}=*"):
+        target = f"{path}/{filesystem.base_name(partition)}"
+        filesystem.make_folder(spark, target)
+        for part in filesystem.glob(spark, f"{partition}/part-*"):
+            filesystem.move(spark, part, f"{target}/{filesystem.base_name(part)}")
+    incoming.remove()
+
+
 def _read_like(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -22,10 +22,12 @@ PLACES = [(179.9995, 10.0), (-179.9995, 10.0), (-180.0, 10.001), (0.0, 89.999),
 PLACES += [(0.0, 0.0), (0.0, 0.0), (-0.0, 0.0), (0.0, 0.004496), (0.0, -0.004497), (0.0, 0.0089)]
 PLACES += [(7.0, 45.0), (7.002, 45.0), (6.998, 45.0)]
 
-# Around midnight, the week's end, an hour that summer time skips, and 1970.
+# Around midnight, the week's end, an hour that summer time skips, 1970 and the calendar's ends.
 STARTS = ["1969-12-31 23:40", "2017-03-26 00:40", "2017-03-26 23:30", "2017-04-10 11:40"]
 STARTS += [f"2017-04-{day} 23:35" for day in (12, 13, 14, 16, 17, 19, 22, 23)]
+STARTS += ["0001-01-01 23:40", "9999-12-30 23:40"]
 STEP_SECONDS = [300] * 10 + [0, 1e-6, 1, 59, 60, 61, 299.999999, 300.000001, 599.9, 600, 600.1, 1800]
+DELAY_SECONDS = [-3600, 0, 2.5, 3600, 3600.000001, 1e6]
 
 FILES = [f"readings_2017{day}.csv" for day in ("0423", "0501", "0502", "0503", "0507")]
 FILES += ["Readings_20170504.csv", "readings_20170231.csv", "readings_20170503.csv.bak", "notes.gz"]
@@ -88,7 +90,7 @@ def _readings(rng: random.Random) -> list[tuple]:
                     _mostly(rng, bikes, None, -1, 255, INT_MAX, rate=restlessness / 10),
                     _mostly(rng, 11 - bikes, None, -1, 0, INT_MAX, rate=0.1),
                     rng.randint(1, 3),
-                    time + _seconds(rng.choice([-3600, 0, 2.5, 3600, 3600.000001, 1e6])),
+                    min(time, at("2018-01-01")) + _seconds(rng.choice(DELAY_SECONDS)),
                 )
                 rows.append(row)
                 time += _seconds(rng.choice(STEP_SECONDS))
@@ -104,13 +106,15 @@ def _feed_lines(rng: random.Random, readings: list[tuple]) -> list[tuple]:
     for _, status, station, _, _, time, bikes, docks, _, _ in readings:
         if time and station is not None:
             time += datetime.timedelta(days=8 if time.day in (22, 23) and len(station) % 2 else 0)
-            unpadded = f"{time.day}-{time.month}-{time.year}  {time.hour}:{time.minute}:{time:%S}"
+            year = f"{time.year:04d}"
+            padded = f"{time:%d-%m}-{year} {time:%H:%M:%S}"
+            unpadded = f"{time.day}-{time.month}-{year}  {time.hour}:{time.minute}:{time.second}"
             fields = [
                 status or "",
                 station,
                 _mostly(rng, "-8.5", "", "1.", ".5", "-0", "NaN", "1e3", "12"),
                 "51.9",
-                _mostly(rng, _mostly(rng, f"{time:%d-%m-%Y %H:%M:%S}", unpadded), *BAD_TIMES),
+                _mostly(rng, _mostly(rng, padded, unpadded), *BAD_TIMES),
                 _mostly(rng, str(bikes), *ODD_NUMBERS, rate=0.05),
                 _mostly(rng, str(docks), *ODD_NUMBERS),
             ]

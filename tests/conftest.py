@@ -28,12 +28,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def many_partitions(spark):
+def configure(spark):
+    """Change a setting of the session for one test."""
+    before = {}
+
+    def change(setting: str, value: str) -> None:
+        before.setdefault(setting, spark.conf.get(setting))
+        spark.conf.set(setting, value)
+
+    yield change
+    for setting, value in before.items():
+        spark.conf.set(setting, value)
+
+
+@pytest.fixture
+def many_partitions(configure):
     """Keep small shuffles spread over several tasks, as large ones are."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
 @pytest.fixture(scope="session")

@@ -1,8 +1,12 @@
 """Properties of the physical plans that small data would not reveal."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from dockwatch import plans
+from dockwatch.functions.clock import from_micros
+from dockwatch.operators.ranking import with_place
+from dockwatch.operators.register import count_between_entries
 
 SINGLE_PASS = {
     "runout_ranking": "value",
@@ -50,3 +54,26 @@ def test_each_line_is_split_and_its_time_parsed_once(spark, sample_data, capsys)
 def test_top_stations_are_cut_before_the_shuffle(spark, sample_data, capsys):
     plan = _final_plan(plans.history.worst_stations_per_slot(spark, sample_data), capsys)
     assert any("WindowGroupLimit" in step and "Partial" in step for step in plan)
+
+
+@pytest.fixture
+def hot_key(spark, configure):
+    """Rows of which half share one number, in a session to which that much data looks large."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.shuffle.partitions", "32")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    rows = spark.range(200_000, numPartitions=8)
+    return rows.withColumn("n", F.col("id") % 2 * (F.col("id") % 1000))
+
+
+def test_large_tie_is_split_when_places_are_joined(hot_key, capsys):
+    plan = _final_plan(with_place(hot_key).agg(F.sum(F.col("id") * F.col("place"))), capsys)
+    assert any("skew=true" in step for step in plan)
+
+
+def test_busy_station_is_split_when_the_register_is_joined(hot_key, capsys):
+    readings = hot_key.select(F.col("n").alias("station"), from_micros("id").alias("observed_at"))
+    known = hot_key.select(F.col("n").alias("station"), F.col("id").alias("at_us"))
+    plan = _final_plan(count_between_entries(readings, known), capsys)
+    assert any("skew=true" in step for step in plan)

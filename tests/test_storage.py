@@ -1,6 +1,7 @@
 """Stored tables: repeated and interrupted writes, and where scratch space goes."""
 
 import datetime
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -82,6 +83,15 @@ def test_loading_again_adds_only_new_lines(spark, tmp_path):
     assert rows_of(rejected, "line_id", "reason") == [(3, "field_count"), (5, "no_station")]
 
 
+def test_files_left_by_a_killed_load_are_not_published(spark, tmp_path):
+    lines = lines_frame(spark, [line("A")])
+    unfinished = tmp_path / "typed" / "_temporary" / "0" / "task_0_0001_m_000000"
+    feed.load_readings(lines, f"{tmp_path}/elsewhere", f"{tmp_path}/quarantine")
+    shutil.copytree(tmp_path / "elsewhere", unfinished)
+    loaded = feed.load_readings(lines, f"{tmp_path}/typed", f"{tmp_path}/quarantine")
+    assert rows_of(loaded, "line_id") == [(1,)]
+
+
 def test_second_export_replaces_the_first(spark, tmp_path):
     folder = str(tmp_path)
     first = feed.export_runouts(lines_frame(spark, [line("A", "09-05-2017 06:00:00")]), folder)
