@@ -33,7 +33,7 @@ def answer_requests(requests: DataFrame, runouts: DataFrame) -> DataFrame:
     )
     longer_pauses = F.aggregate(
         F.filter("pauses", lambda pause: pause["minutes"] > gap),
-        F.lit(0).cast("bigint"),
+        (F.col("first_pause") > gap).cast("bigint"),
         lambda total, pause: total + pause["count"],
     )
     breaks = F.when(gap > 0, longer_pauses).otherwise(F.col("times"))
@@ -63,10 +63,11 @@ def _lanes_of_period() -> Column:
 
 
 def _daily_summaries(runouts: DataFrame) -> DataFrame:
-    """Per station and day: counts, first and last time, and the ``pauses`` that may end an episode.
+    """Per station and day: counts, first and last time, and the pauses that may end an episode.
 
-    Gaps are whole minutes, so pauses are counted by their length in minutes, rounded up; fewer than
-    60 different lengths fit into a day. The pause before a station's very first run-out is 0.
+    Gaps are whole minutes, so ``pauses`` are counted by their length in minutes, rounded up; fewer
+    than 60 different lengths fit into a day. ``first_pause`` is the one before the day's first
+    run-out.
     """
     totals = [
         F.sum("n").alias("n"),
@@ -74,24 +75,25 @@ def _daily_summaries(runouts: DataFrame) -> DataFrame:
         F.min("first_us").alias("first_us"),
         F.max("last_us").alias("last_us"),
     ]
-    minutes = (
+    day = ["obs_date", "station"]
+    return (
         runouts.groupBy(to_micros("observed_at").alias("first_us"), "station")
         .agg(F.count("*").alias("n"))
         .withColumns({"last_us": F.col("first_us"), "times": F.lit(1)})
         .groupBy(floor_to("first_us", MINUTE), "station")
         .agg(*totals)
-    )
-    previous = F.lag("last_us").over(Window.partitionBy("station").orderBy("first_us"))
-    pause = F.zeroifnull(whole(F.col("first_us") - previous + (MINUTE - 1), MINUTE))
-    return (
-        minutes.withColumns({"minutes": pause, "obs_date": date_of(from_micros("first_us"))})
-        .groupBy("station", "obs_date", "minutes")
+        .withColumn("obs_date", date_of(from_micros("first_us")))
+        .withColumn("minutes", _pause_before(*day))
+        .groupBy(*day, "minutes")
         .agg(*totals, F.count("*").alias("count"))
-        .groupBy("station", "obs_date")
-        .agg(
-            *totals,
-            F.collect_list(F.struct("minutes", "count")).alias("pauses"),
-            F.min_by("minutes", "first_us").alias("first_pause"),
-        )
+        .groupBy(*day)
+        .agg(*totals, F.collect_list(F.struct("minutes", "count")).alias("pauses"))
+        .withColumn("first_pause", _pause_before("station"))
         .withColumn("lane", F.pmod(F.unix_date("obs_date"), _LANES))
     )
+
+
+def _pause_before(*within: str) -> Column:
+    """Minutes since the previous row of the group ended, rounded up; 0 for its first row."""
+    previous = F.lag("last_us").over(Window.partitionBy(*within).orderBy("first_us"))
+    return F.zeroifnull(whole(F.col("first_us") - previous + (MINUTE - 1), MINUTE))

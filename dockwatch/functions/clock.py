@@ -69,4 +69,5 @@ def weekday_name(weekday: Column | str) -> Column:
 
 def slot_label(index: Column | str) -> Column:
     """A label such as ``Monday_6``. Group by the index and label afterwards: it is cheaper."""
-    return F.concat(weekday_name(whole(index, 24)), F.lit("_"), (_column(index) % 24).cast("string"))
+    hour = (_column(index) % 24).cast("string")
+    return F.concat(weekday_name(whole(index, 24)), F.lit("_"), hour)

@@ -32,7 +32,8 @@ def target_levels(
     usage = materialize(hourly_usage(readings))
     plausible = F.when(F.col("capacity").between(1, MAX_CAPACITY), F.col("capacity"))
     days = _daily_balances(usage, slot_rates(usage, register), morning_hour)
-    return allocate_fleet(days.join(latest_known(register, plausible, "capacity"), "station"), fleet)
+    capacities = latest_known(register, plausible, "capacity")
+    return allocate_fleet(days.join(capacities, "station"), fleet)
 
 
 def _daily_balances(usage: DataFrame, rates: DataFrame, morning_hour: int) -> DataFrame:

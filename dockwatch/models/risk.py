@@ -72,10 +72,10 @@ def _rate_so_far(timeline: WindowSpec, prior: Column) -> Column:
 def train(training: DataFrame, model_folder: str) -> None:
     """Fit the model to the examples whose outcome is known, and store it as the current one."""
     spark = training.sparkSession
-    known = training.where(F.col("ran_out").isNotNull())
+    known = training.select(F.col("ran_out").cast("double").alias("label"), "features").dropna()
     # One neutral case of each outcome keeps the fit finite when the history lacks either.
     smoothing = spark.range(2, numPartitions=1).select("id", F.lit([0.0] * len(_features())))
-    cases = known.select(F.col("ran_out").cast("double").alias("label"), "features").union(smoothing)
+    cases = known.union(smoothing)
     learner = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4)
     model = learner.fit(cases.withColumn("features", array_to_vector(F.col("features"))))
     with VersionedFolder(spark, model_folder).new_version() as path:

@@ -1,12 +1,11 @@
-"""Connected components of a graph that is too large for one machine.
+"""Connected components of a graph that may be too large for one machine.
 
-The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components
-in MapReduce and Beyond" (2014), which shorten a chain geometrically instead of link by link. In
-between, each task solves the part of the graph that it holds, which saves most of the passes.
+The method is the randomised contraction of Bögeholz, Brand and Todor, "In-database connected
+component analysis" (2020). Every node moves to whichever of its neighbours and itself has the least
+hash. That removes about a third of the nodes, even from one long chain, so the work of all passes
+together is a small multiple of the first. A graph that has shrunk enough is finished in memory.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,66 +15,55 @@ from pyspark.sql import functions as F
 from dockwatch.operators.joins import join_summary
 from dockwatch.storage.scratch import materialize
 
-LINKS_PER_TASK = 500_000
+MAX_LINKS_IN_MEMORY = 500_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Map each ``node`` to the least node of its component, ``root``.
+def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
+    """Map each linked ``node`` to ``root``, a node that stands for its whole component.
 
-    ``edges`` has two non-null columns of one ordered type; direction, repeats and loops do not
-    matter. Roots themselves get no row, so join with a left join and default to the node.
+    ``edges`` has two non-null columns of one type. Direction, repeats and loops do not matter.
     """
-    a, b = edges.columns
-    oriented = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-    links = materialize(oriented.distinct())
-    # No step adds links, so this many tasks are enough to the end.
-    tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
-    links = materialize(_solve_partitions(links, tasks))
-    while not _only_stars(links):
-        links = materialize(_solve_partitions(_small_star(_large_star(links)), tasks))
-    return links
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Attach each node to the least neighbour of the node that it points at."""
-    least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    moved = join_summary(links, least, ["root"], "left")
-    return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Attach a node, and all that it points at, to the least of those."""
-    least = links.groupBy("node").agg(F.min("root").alias("least"))
-    follower = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return join_summary(links, least, ["node"]).select(follower, "least").toDF("node", "root")
-
-
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node that points at a root appears in no other link."""
-    ends = links.select("node", F.lit(True).alias("points")).union(
-        links.select("root", F.lit(False))
+    ends = F.least(*edges.columns).alias("a"), F.greatest(*edges.columns).alias("b")
+    links = materialize(edges.select(*ends).where(F.col("a") != F.col("b")).distinct())
+    if links.count() <= MAX_LINKS_IN_MEMORY:
+        return _solve_in_memory(links)
+
+    moves = materialize(_least_neighbours(links, seed))
+    contracted = links
+    for end in ("a", "b"):
+        contracted = join_summary(contracted, moves.toDF(end, f"moved_{end}"), [end]).drop(end)
+    roots = connected_components(contracted, seed + 1).toDF("target", "root")
+    resolved = join_summary(moves, roots, ["target"], "left")
+    return materialize(resolved.select("node", F.coalesce("root", "target").alias("root")))
+
+
+def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    """Per ``node``, the ``target`` with the least hash among itself and its neighbours."""
+    lots = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("target")) for end in "ab"]
+    return (
+        links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("lot"))
+        .groupBy("node")
+        .agg(F.min("lot")["target"].alias("target"))
     )
-    tangled = ends.groupBy("node").agg((F.bool_or("points") & (F.count("*") > 1)).alias("tangled"))
-    return tangled.where("tangled").isEmpty()
 
 
-def _solve_partitions(links: DataFrame, tasks: int) -> DataFrame:
-    """Deal the links out evenly, also those of one busy node, and turn each share into stars."""
+def _solve_in_memory(links: DataFrame) -> DataFrame:
+    """Union-find on arrays: hook the greater root of every link under the lesser, then flatten."""
 
     def solve(batches):
         batches = list(batches)
         if not batches:
             return
         table = pa.Table.from_batches(batches)
-        names = pc.unique(pa.chunked_array(table["node"].chunks + table["root"].chunks)).sort()
-        a, b = (pc.index_in(column, names).to_numpy() for column in table.columns)
-        parent = np.arange(len(names))
+        nodes = pc.unique(pa.chunked_array(table["a"].chunks + table["b"].chunks)).sort()
+        a, b = (pc.index_in(column, nodes).to_numpy() for column in table.columns)
+        parent = np.arange(len(nodes))
         while (parent[a] != parent[b]).any():
-            ends = parent[a], parent[b]
-            np.minimum.at(parent, np.maximum(*ends), np.minimum(*ends))
+            roots = parent[a], parent[b]
+            np.minimum.at(parent, np.maximum(*roots), np.minimum(*roots))
             while (parent != parent[parent]).any():
                 parent = parent[parent]
-        nodes = np.flatnonzero(parent != np.arange(len(names)))
-        yield pa.record_batch({"node": names.take(nodes), "root": names.take(parent[nodes])})
+        yield pa.record_batch({"node": nodes, "root": nodes.take(parent)})
 
-    return links.repartition(tasks, "node", "root").mapInArrow(solve, links.schema.toNullable())
+    schema = links.toDF("node", "root").schema.toNullable()
+    return materialize(links.coalesce(1).mapInArrow(solve, schema))

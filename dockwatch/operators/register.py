@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockwatch.functions.clock import DAY, floor_to, from_micros, to_micros
-from dockwatch.operators.joins import join_summary
+from dockwatch.functions.clock import DAY, HOUR, floor_to, from_micros, to_micros
 from dockwatch.operators.ranking import with_running_totals
 from dockwatch.operators.timeline import as_of, runs
 from dockwatch.storage.scratch import materialize
 
 UNKNOWN_DISTRICT = "unknown"
+# Rows of four integers each, so about 40 MB.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def district_or_unknown(district: str) -> Column:
@@ -33,48 +34,67 @@ def positions(register: DataFrame) -> DataFrame:
     return latest_known(register, F.when(plausible, F.struct("longitude", "latitude")), "position")
 
 
-def entries(register: DataFrame, value: Column | str) -> DataFrame:
+def _entries(register: DataFrame, value: Column | str) -> DataFrame:
     """``station``, ``at_us`` and ``value``. Of entries that start together, the last made wins."""
     return register.groupBy(to_micros("valid_from").alias("at_us"), "station").agg(
         F.max_by(value, "entry_id").alias("value")
     )
 
 
-def count_between_entries(readings: DataFrame, known: DataFrame, *by: Column) -> DataFrame:
-    """Count ``rows`` per ``station``, ``at_us`` and ``by``, with times as coarse as look-ups allow.
+class RegisterLookup:
+    """Finds the value that one attribute of the register had when each reading was taken.
 
-    A reading moves back to midnight or to its day's last entry, unless it lies between two entries
-    of one day. That changes neither its date nor its entry, and leaves a few rows per station and
-    day to be looked up.
+    Readings are not looked up one by one. :meth:`count` first adds up those between which nothing
+    was entered, before any shuffle, and :meth:`attach` looks the sums up.
     """
-    changes = known.groupBy("station", floor_to("at_us", DAY).alias("day_us")).agg(
-        F.min("at_us").alias("first_us"), F.max("at_us").alias("last_us")
-    )
-    at_us = to_micros("observed_at")
-    coarse = (
-        F.when(at_us >= F.col("last_us"), F.col("last_us"))
-        .when(at_us >= F.col("first_us"), at_us)
-        .otherwise(F.col("day_us"))
-    )
-    dated = readings.withColumn("day_us", floor_to(at_us, DAY))
-    return (
-        join_summary(dated, changes, ["day_us", "station"], "left")
-        .groupBy("station", coarse.alias("at_us"), *by)
-        .agg(F.count("*").alias("rows"))
-    )
+
+    def __init__(self, register: DataFrame, attribute: str):
+        self._entries = materialize(_entries(register, attribute))
+        self._changes = None
+        # When entries were made: per station and day, or if that is too much to broadcast, per hour
+        # for all stations at once. Stations that share a scope merely add up less well.
+        for scope, width in ((F.xxhash64("station"), DAY), (F.lit(0), HOUR)):
+            changes = self._entries.groupBy(
+                scope.alias("scope"), floor_to("at_us", width).alias("period_us")
+            ).agg(F.min("at_us").alias("first_us"), F.max("at_us").alias("last_us"))
+            if changes.count() <= MAX_BROADCAST_ROWS:
+                self._changes, self._scope, self._width = changes, scope, width
+                break
+
+    def count(self, readings: DataFrame, *by: Column) -> DataFrame:
+        """Count ``rows`` per ``station``, ``at_us`` and ``by``, with times as coarse as is safe.
+
+        A reading moves back to the start of its period or to the period's last entry, unless it
+        lies between two entries. That changes neither its date nor the entry that holds for it.
+        """
+        at_us = to_micros("observed_at")
+        if self._changes is not None:
+            keys = {"scope": self._scope, "period_us": floor_to(at_us, self._width)}
+            readings = readings.withColumns(keys).join(F.broadcast(self._changes), [*keys], "left")
+            at_us = (
+                F.when(at_us >= F.col("last_us"), F.col("last_us"))
+                .when(at_us >= F.col("first_us"), at_us)
+                .otherwise(F.col("period_us"))
+            )
+        moments = readings.groupBy(at_us.alias("at_us"), "station", *by)
+        return moments.agg(F.count("*").alias("rows"))
+
+    def attach(self, counts: DataFrame) -> DataFrame:
+        """Add the registered ``value`` to counts, which should be materialized or cached."""
+        return as_of(counts, self._entries)
 
 
 def count_as_registered(
     readings: DataFrame, register: DataFrame, attribute: str, *by: Column
 ) -> DataFrame:
     """Partial counts of readings, each with the ``value`` registered for it at the time."""
-    known = materialize(entries(register, attribute))
-    return as_of(materialize(count_between_entries(readings, known, *by)), known)
+    lookup = RegisterLookup(register, attribute)
+    return lookup.attach(materialize(lookup.count(readings, *by)))
 
 
 def periods(register: DataFrame) -> DataFrame:
     """The numbered periods in which a station's district and capacity stayed the same."""
-    unchanged = runs(entries(register, F.struct("district", "capacity")), F.col("value"))
+    unchanged = runs(_entries(register, F.struct("district", "capacity")), F.col("value"))
     numbered = with_running_totals(
         materialize(unchanged),
         {"version_no": F.lit(1)},

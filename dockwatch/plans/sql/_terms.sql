@@ -57,7 +57,8 @@ interval_levels AS (
 ),
 -- The run-outs of either source, numbered by their station's episode.
 episode_rows AS (
-    SELECT source, station, ts, sum(opens) OVER (PARTITION BY source, station ORDER BY ts) AS episode
+    SELECT source, station, ts,
+           sum(opens) OVER (PARTITION BY source, station ORDER BY ts) AS episode
     FROM (
         SELECT *, CASE WHEN ts <= lag(ts) OVER (PARTITION BY source, station ORDER BY ts)
                                   + INTERVAL 300 SECOND THEN 0 ELSE 1 END AS opens

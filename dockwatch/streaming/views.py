@@ -14,9 +14,8 @@ from dockwatch.operators.readings import (
     runout_readings,
     valid_readings,
 )
-from dockwatch.operators.register import count_between_entries, district_or_unknown, entries
-from dockwatch.operators.timeline import as_of
-from dockwatch.storage.scratch import cached, materialize
+from dockwatch.operators.register import RegisterLookup, district_or_unknown
+from dockwatch.storage.scratch import cached
 from dockwatch.storage.versions import VersionedTable
 from dockwatch.streaming.merging import add_counts, batch_label
 from dockwatch.streaming.watch import Watch
@@ -108,8 +107,8 @@ def keep_station_board(watch: Watch, path: str) -> StreamingQuery:
         table.merge(batch, upsert, batch_label(batch_id))
 
     stocked_at = F.when(in_service & (F.col("bikes") > 0), F.col("observed_at"))
-    rows = watch.readings().where(is_identified())
-    return watch.start(rows.select("station", *reading, stocked_at.alias("last_stocked_at")), handle)
+    rows = watch.readings().where(is_identified()).withColumn("last_stocked_at", stocked_at)
+    return watch.start(rows.select("station", *reading, "last_stocked_at"), handle)
 
 
 def district_table(spark: SparkSession, folder: str) -> VersionedTable:
@@ -127,11 +126,11 @@ def keep_district_totals(watch: Watch, register: DataFrame, folder: str) -> Stre
     schema = "district string, station string, n bigint, obs_date date"
     stations = VersionedTable(watch.spark, f"{folder}/stations", schema, "obs_date")
     totals = district_table(watch.spark, folder)
-    districts = materialize(entries(register, "district"))
+    districts = RegisterLookup(register, "district")
 
     def handle(runouts: DataFrame, batch_id: int) -> None:
-        with cached(count_between_entries(runouts, districts)) as counts:
-            located = as_of(counts, districts).select(
+        with cached(districts.count(runouts)) as counts:
+            located = districts.attach(counts).select(
                 district_or_unknown("value"),
                 "station",
                 F.col("rows").alias("n"),

@@ -14,8 +14,8 @@ from tests.support import at
 INT_MAX = 2**31 - 1
 
 # The last two sort differently by code point and by UTF-16 unit.
-STATIONS = [HUB_STATION, "", " ", "Mill", "mill", "Mill ", "Café", "Café", 'a:"b",c/d']
-STATIONS += ["unknown", "x" * 300, "Pole", "Across", "Date line", "～", "\U0001f6b2"]
+STATIONS = [HUB_STATION, "", " ", "Mill", "mill", "Mill ", "Café", "Cafe\u0301", 'a:"b",c/d']
+STATIONS += ["unknown", "x" * 300, "Pole", "Across", "Date line", "\uff5e", "\U0001f6b2"]
 
 # Both sides of the 180th meridian and of a pole, shared spots, and steps of about 500 metres.
 PLACES = [(179.9995, 10.0), (-179.9995, 10.0), (-180.0, 10.001), (0.0, 89.999), (180.0, 89.999)]
@@ -26,15 +26,16 @@ PLACES += [(7.0, 45.0), (7.002, 45.0), (6.998, 45.0)]
 STARTS = ["1969-12-31 23:40", "2017-03-26 00:40", "2017-03-26 23:30", "2017-04-10 11:40"]
 STARTS += [f"2017-04-{day} 23:35" for day in (12, 13, 14, 16, 17, 19, 22, 23)]
 STARTS += ["0001-01-01 23:40", "9999-12-30 23:40"]
-STEP_SECONDS = [300] * 10 + [0, 1e-6, 1, 59, 60, 61, 299.999999, 300.000001, 599.9, 600, 600.1, 1800]
+STEP_SECONDS = [300] * 10
+STEP_SECONDS += [0, 1e-6, 1, 59, 60, 61, 299.999999, 300.000001, 599.9, 600, 600.1, 1800]
 DELAY_SECONDS = [-3600, 0, 2.5, 3600, 3600.000001, 1e6]
 
 FILES = [f"readings_2017{day}.csv" for day in ("0423", "0501", "0502", "0503", "0507")]
 FILES += ["Readings_20170504.csv", "readings_20170231.csv", "readings_20170503.csv.bak", "notes.gz"]
 BAD_TIMES = ["", "31-02-2017 06:00:00", "01-05-2017 24:00:00", "01-05-2017 06:00:60"]
 BAD_TIMES += ["01-05-0000 06:00:00", "2017-05-01 06:00:00", "01-05-2017 06:00:00 ", "1-5-17 6:0:0"]
-BAD_TIMES += ["01-05-2017\t06:00:00", "01-05-2017 06:00:00 ", "١-05-2017 06:00:00"]
-ODD_NUMBERS = ["", "00", " 0", "0.0", "-1", "+3", "007", "999999999", "1234567890", "０", "1e3"]
+BAD_TIMES += ["01-05-2017\t06:00:00", "01-05-2017 06:00:00\u2028", "\u0661-05-2017 06:00:00"]
+ODD_NUMBERS = ["", "00", " 0", "0.0", "-1", "+3", "007", "999999999", "1234567890", "\uff10", "1e3"]
 
 
 def write_dataset(folder: Path, tables: dict[str, list[tuple]]) -> str:
@@ -140,7 +141,7 @@ def _register(rng: random.Random, readings: list[tuple]) -> list[tuple]:
 def _aliases(rng: random.Random) -> list[tuple]:
     chain = ["Mill", *[f"old {number}" for number in rng.sample(range(99), 40)], "mill"]
     links = [*zip(chain, chain[1:]), ("Pole", "Pole"), (None, "Pole"), ("Across", None)]
-    links += [("", "～"), ("～", "\U0001f6b2"), ("\U0001f6b2", ""), ("no", "readings")] * 2
+    links += [("", "\uff5e"), ("\uff5e", "\U0001f6b2"), ("\U0001f6b2", ""), ("no", "readings")] * 2
     return [(*link, at(rng.choice(["2015-01-01", "2016-01-01"]))) for link in links]
 
 

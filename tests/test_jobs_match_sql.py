@@ -3,8 +3,9 @@
 import pytest
 
 from dockwatch import plans
+from dockwatch.operators import register
 from dockwatch.plans import sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, query
 
 JOBS = plans.catalogue()
 
@@ -14,6 +15,16 @@ def test_job_returns_what_its_statement_does(spark, data_dir, job):
     assert_matches_sql(JOBS[job](spark, data_dir), data_dir, sql.statement(job))
 
 
+@pytest.mark.parametrize("spare_rows", [0, -1], ids=["hours fit", "nothing fits"])
+def test_register_lookup_is_exact_beyond_the_broadcast_limit(
+    spark, awkward_data, monkeypatch, spare_rows
+):
+    hours = query(awkward_data, "SELECT DISTINCT date_trunc('hour', valid_from) FROM kept_entries")
+    monkeypatch.setattr(register, "MAX_BROADCAST_ROWS", len(hours) + spare_rows)
+    job = "capacity_mismatch_audit"
+    assert_matches_sql(JOBS[job](spark, awkward_data), awkward_data, sql.statement(job))
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_job_runs_on_empty_tables(spark, empty_data, job):
     rows_without_input = {"count_runout_stations": 1, "network_slot_rates": 168}

@@ -122,7 +122,7 @@ def test_clusters_have_converged_and_are_repeatable(spark, data_dir, tmp_path):
 
 
 def test_equal_profiles_share_a_cluster_when_there_are_few(spark, tmp_path):
-    rows = [("A", at("06:00"), 0)] * 10 + [("B", at("06:30"), 0)] * 30 + [("C", at("18:00"), 0)] * 10
+    rows = [("A", at("06:00"), 0), ("C", at("18:00"), 0)] * 10 + [("B", at("06:30"), 0)] * 30
     found = station_types.cluster(readings_frame(spark, rows), f"{tmp_path}/profiles")
     assert rows_of(found) == [("A", 10, 0, 0.0), ("B", 30, 0, 0.0), ("C", 10, 1, 0.0)]
 

@@ -27,20 +27,22 @@ def _groups(nodes, edges) -> set[frozenset]:
 
 
 def test_components_of_chains_stars_and_cycles(spark, monkeypatch):
-    monkeypatch.setattr(components, "LINKS_PER_TASK", 100)
+    monkeypatch.setattr(components, "MAX_LINKS_IN_MEMORY", 40)
     rng = random.Random(1)
     chain = rng.sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *[(299, leaf) for leaf in range(200, 300)]]
     edges += [(rng.randrange(300, 600), rng.randrange(300, 600)) for _ in range(170)]
     found = components.connected_components(spark.createDataFrame(edges * 2, "a int, b int"))
-    groups = _groups(range(600), edges)
-    assert rows_of(found) == sorted((n, min(g)) for g in groups for n in g if n != min(g))
+    members = dict(found.groupBy("root").agg(F.collect_list("node")).collect())
+    expected = [sorted(group) for group in _groups(range(600), edges) if len(group) > 1]
+    assert sorted(map(sorted, members.values())) == sorted(expected)
+    assert all(root in group for root, group in members.items())
 
 
 def test_running_totals_cut_through_a_large_tie(spark):
     counts = [(f"s{number}", 1 if number % 3 else number) for number in range(1, 900)]
-    totals = {"place": F.lit(1), "sum": F.col("n")}
-    found = with_running_totals(spark.createDataFrame(counts, ["station", "n"]), totals, most_first())
+    frame = spark.createDataFrame(counts, ["station", "n"])
+    found = with_running_totals(frame, {"place": F.lit(1), "sum": F.col("n")}, most_first())
     ordered = sorted(counts, key=lambda row: (-row[1], row[0]))
     sums = itertools.accumulate(n for _, n in ordered)
     expected = [(place, row[0], total) for place, (row, total) in enumerate(zip(ordered, sums), 1)]

@@ -4,9 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockwatch import plans
-from dockwatch.functions.clock import from_micros
+from dockwatch.operators.joins import join_summary
 from dockwatch.operators.ranking import with_place
-from dockwatch.operators.register import count_between_entries
 
 SINGLE_PASS = {
     "runout_ranking": "value",
@@ -72,8 +71,7 @@ def test_large_tie_is_split_when_places_are_joined(hot_key, capsys):
     assert any("skew=true" in step for step in plan)
 
 
-def test_busy_station_is_split_when_the_register_is_joined(hot_key, capsys):
-    readings = hot_key.select(F.col("n").alias("station"), from_micros("id").alias("observed_at"))
-    known = hot_key.select(F.col("n").alias("station"), F.col("id").alias("at_us"))
-    plan = _final_plan(count_between_entries(readings, known), capsys)
-    assert any("skew=true" in step for step in plan)
+def test_hot_key_is_split_when_a_summary_is_joined(hot_key, capsys):
+    summary = hot_key.groupBy("n").agg(F.min("id").alias("least"))
+    joined = join_summary(hot_key, summary, ["n"]).agg(F.sum(F.col("id") - F.col("least")))
+    assert any("skew=true" in step for step in _final_plan(joined, capsys))

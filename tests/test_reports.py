@@ -146,13 +146,15 @@ class TestCommandLine:
     def test_watch_prints_each_batch_once(self, feed, tmp_path, capsys):
         command = ["watch", feed, tmp_path / "state", "--once", "--files-per-batch", 1]
         printed = _printed(capsys, *command)
-        assert printed[:4] == ["--- batch 0 ---", "station\tn\tplace", f"{QUAY}\t3\t1", f"{MILL}\t1\t2"]
+        assert printed[:2] == ["--- batch 0 ---", "station\tn\tplace"]
+        assert printed[2:5] == [f"{QUAY}\t3\t1", f"{MILL}\t1\t2", "--- batch 1 ---"]
         assert "--- batch 2 ---" in printed
         assert _printed(capsys, *command) == []
 
     def test_run_keeps_tables_and_result(self, spark, sample_data, tmp_path, capsys):
         _printed(capsys, "run", "all_station_episodes", sample_data, "--output", tmp_path)
         stored = spark.read.parquet(f"{tmp_path}/episodes")
-        assert stored.count() == spark.read.parquet(f"{tmp_path}/all_station_episodes.parquet").count()
+        result = spark.read.parquet(f"{tmp_path}/all_station_episodes.parquet")
+        assert stored.count() == result.count() > 0
         assert len(_printed(capsys, "run", "top_stations", sample_data)) == 11
         assert any(text.startswith("top_stations") for text in _printed(capsys, "jobs"))
