@@ -80,7 +80,7 @@ class RegisterLookup:
         return moments.agg(F.count("*").alias("rows"))
 
     def attach(self, counts: DataFrame) -> DataFrame:
-        """Add the registered ``value`` to counts, which should be materialized or cached."""
+        """Add the registered ``value`` to counts, which should be materialized or staged."""
         return as_of(counts, self._entries)
 
 

@@ -1,6 +1,7 @@
 """Backfills: the streaming jobs run over the archive, returning what they stored under ``output``.
 
-The archive is delivered to a watched folder file by file, and each job runs until it has caught up.
+The archive is delivered to a watched folder and each job runs until it has caught up. Most jobs are
+stopped halfway and resumed from their checkpoint, as a long backfill would be.
 """
 
 import logging
@@ -74,11 +75,12 @@ def _feed_one_by_one(replay: Replay, names: Iterable[str], query: StreamingQuery
 
 
 def _run_listed_files(spark: SparkSession, data_dir: str, order: Sequence[str], job: Job) -> None:
-    """Run a job on the files of the listing, empty ones included, in the given order."""
+    """Run a job in two halves on the listed files, empty ones included, in the given order."""
     listed = read_table(spark, data_dir, "feed_files").orderBy(*order).select("file_name")
     names = [row["file_name"] for row in listed.collect()]
     with _feed(spark, data_dir) as replay:
-        _feed_one_by_one(replay, names, job(_watch(replay)))
+        for half in _halves(names):
+            _feed_one_by_one(replay, half, job(_watch(replay)))
 
 
 def stream_batch_ranking(
@@ -158,6 +160,7 @@ def stream_result_sink(
 ) -> DataFrame:
     """Store each file's station counts, then redo the batch of one file as after a crash."""
     path = _new_table(spark, output, "file_counts")
+    table = rankings.file_counts_table(spark, path)
     with _feed(spark, data_dir) as replay:
         batches = _halves(replay.waiting())
         for names in batches:
@@ -166,8 +169,8 @@ def stream_result_sink(
         for batch_id, names in enumerate(batches):
             if redo_file in names:
                 runouts = runout_lines(scan_lines(spark, replay.inbox, names), strict=False)
-                rankings.store_batch_counts(runouts, batch_id, path)
-    return rankings.file_counts_table(spark, path).read().drop("batch_id")
+                rankings.store_batch_counts(table, runouts, batch_id)
+    return table.read().drop("batch_id")
 
 
 def stream_resume_from_checkpoint(
@@ -206,7 +209,7 @@ def stream_runout_episodes(
     _run_in_halves(
         _feed(spark, data_dir), lambda watch: episodes.keep_episodes(watch, path, strict=False)
     )
-    return episodes.episode_table(spark, path).read().drop("start_date")
+    return episodes.episode_table(spark, path).read().drop("end_date")
 
 
 def stream_distinct_runouts(

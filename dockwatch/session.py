@@ -10,10 +10,10 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let a small cached batch shrink to a few partitions.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Let Spark drop materialized intermediate results once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream runs the same stages for every batch; keep all their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column slows down the building of each batch's plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from dockwatch.sources.dataset import SCHEMAS
 from dockwatch.storage import filesystem
+from dockwatch.storage.tables import no_rows
 
 _GLOB_SYNTAX = re.compile(r"[\\*?\[\]{},]")
 # By default Spark silently skips a file that is a week older than the newest one it has seen.
@@ -33,7 +34,9 @@ def scan_lines(spark: SparkSession, path: str, only: Iterable[str] | None = None
         and filesystem.exists(spark, folder or ".")
         and not filesystem.glob(spark, pattern)
     )
-    return _named_lines(spark.read.text([] if unmatched else pattern, recursiveFileLookup=True))
+    if unmatched:
+        return no_rows(spark, "file_name string, line string")
+    return _named_lines(spark.read.text(pattern, recursiveFileLookup=True))
 
 
 def stream_lines(

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from dockwatch.storage.filesystem import OwnedFolder
+from dockwatch.storage.tables import create_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -39,10 +40,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the actions inside the block. Lost blocks are recomputed from the lineage."""
-    rows.persist()
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but only for the block, so that a long stream leaves no litter."""
+    folder = scratch_folder(rows.sparkSession, "staged")
     try:
-        yield rows
+        yield create_table(rows, f"{folder.path}/rows")
     finally:
-        rows.unpersist()
+        folder.remove()

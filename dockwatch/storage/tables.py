@@ -3,12 +3,18 @@
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dockwatch.storage import filesystem
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame. The limit tells the optimizer so, which then runs no task for it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write to a new path. Rebalancing splits a large partition and packs small ones together."""
     if partition_by:

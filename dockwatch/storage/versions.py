@@ -8,15 +8,15 @@ its marker file exists. A path may have many readers but only one writer at a ti
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import count, takewhile
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dockwatch.storage import filesystem
-from dockwatch.storage.scratch import cached
-from dockwatch.storage.tables import partition_values, write_parquet
+from dockwatch.storage.scratch import staged
+from dockwatch.storage.tables import no_rows, partition_values, write_parquet
 
 _MARKER = "_COMPLETE."
 
@@ -25,6 +25,7 @@ _MARKER = "_COMPLETE."
 class Version:
     """One complete write: where it is, what its writer called it and the names it holds."""
 
+    number: int
     path: str
     label: str
     entries: tuple[str, ...]
@@ -36,19 +37,19 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._complete: list[Version] = []
 
     def versions(self) -> list[Version]:
         """The complete versions, oldest first."""
-        listing = filesystem.glob(self.spark, f"{self.path}/version=*/*")
-        complete = []
-        for folder, paths in groupby(listing, lambda path: path.rpartition("/")[0]):
-            names = tuple(map(filesystem.base_name, paths))
-            complete += [
-                Version(folder, unquote(name.removeprefix(_MARKER)), names)
-                for name in names
-                if name.startswith(_MARKER)
-            ]
-        return complete
+        for number in self._unseen_numbers():
+            folder = self._folder(number)
+            names = tuple(map(filesystem.base_name, filesystem.glob(self.spark, f"{folder}/*")))
+            marker = next((name for name in names if name.startswith(_MARKER)), None)
+            if marker:
+                label = unquote(marker.removeprefix(_MARKER))
+                data = tuple(name for name in names if not name.startswith("_"))
+                self._complete.append(Version(number, folder, label, data))
+        return list(self._complete)
 
     def labelled(self, label: str) -> Version | None:
         """The complete version that was written under a label, if there is one."""
@@ -64,15 +65,28 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, label: str = "") -> Iterator[str]:
         """Give a fresh path to write to, and mark it complete if the block succeeds."""
-        taken = filesystem.glob(self.spark, f"{self.path}/version=*")
-        number = int(taken[-1].rpartition("=")[2]) + 1 if taken else 1
-        path = f"{self.path}/version={number:09d}"
+        taken = [version.number for version in self.versions()] + self._unseen_numbers()
+        path = self._folder(max(taken, default=0) + 1)
         yield path
         filesystem.make_empty_file(self.spark, f"{path}/{_MARKER}{quote(label, safe='')}")
 
     def superseded(self) -> list[str]:
-        """Folders that readers no longer use, for a retention job to remove."""
-        return [version.path for version in self.versions()[:-1]]
+        """The data that readers no longer use, for a retention job to remove.
+
+        Markers are not listed, since they record which changes have been merged.
+        """
+        return [f"{old.path}/{name}" for old in self.versions()[:-1] for name in old.entries]
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/version={number}"
+
+    def _unseen_numbers(self) -> list[int]:
+        """Folders beyond the last known version. A long-running job lists the path only once."""
+        if not self._complete:
+            folders = filesystem.glob(self.spark, f"{self.path}/version=*")
+            return sorted(int(folder.rpartition("=")[2]) for folder in folders)
+        later = count(self._complete[-1].number + 1)
+        return list(takewhile(lambda n: filesystem.exists(self.spark, self._folder(n)), later))
 
 
 class VersionedTable(VersionedFolder):
@@ -97,10 +111,10 @@ class VersionedTable(VersionedFolder):
             paths = [folder for value, folder in folders.items() if value in wanted]
         else:
             paths = [version.path for version in self.versions()[-1:]]
-        reader = self.spark.read.schema(self.schema)
         if not paths:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(*paths).select(*self.schema.names)
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*self.schema.names)
 
     def write(self, rows: DataFrame, label: str = "", replacing: Iterable[str] = ()) -> None:
         """Replace the partitions that the rows belong to, all at once.
@@ -134,9 +148,9 @@ class VersionedTable(VersionedFolder):
         if not self.partition_by:
             self.write(combine(self.read(), changes), label)
             return []
-        with cached(changes):
-            touched = partition_values(changes, self.partition_by)
-            self.write(combine(self.read(touched), changes), label)
+        with staged(changes) as ready:
+            touched = partition_values(ready, self.partition_by)
+            self.write(combine(self.read(touched), ready), label)
         return touched
 
     def partitions(self) -> list[str]:
@@ -144,17 +158,11 @@ class VersionedTable(VersionedFolder):
         return list(self._current_partitions())
 
     def superseded(self) -> list[str]:
-        """Data that readers no longer use. Markers are not listed: they record what was merged."""
-        versions = self.versions()
-        if self.partition_by:
-            stored = {path for old in versions for path in self._partitions_in(old).values()}
-            return sorted(stored - set(self._current_partitions(versions).values()))
-        return [
-            f"{old.path}/{name}"
-            for old in versions[:-1]
-            for name in old.entries
-            if not name.startswith(_MARKER)
-        ]
+        """The data that readers no longer use: the partitions that were written again later."""
+        if not self.partition_by:
+            return super().superseded()
+        stored = {path for old in self.versions() for path in self._partitions_in(old).values()}
+        return sorted(stored - set(self._current_partitions().values()))
 
     def _partitions_in(self, version: Version) -> dict[str, str]:
         prefix = f"{self.partition_by}="
@@ -164,8 +172,8 @@ class VersionedTable(VersionedFolder):
             if name.startswith(prefix)
         }
 
-    def _current_partitions(self, versions: list[Version] | None = None) -> dict[str, str]:
+    def _current_partitions(self) -> dict[str, str]:
         folders = {}
-        for version in self.versions() if versions is None else versions:
+        for version in self.versions():
             folders.update(self._partitions_in(version))
         return folders

@@ -12,26 +12,24 @@ from dockwatch.analytics.episodes import alerts, combine_episodes, find_episodes
 from dockwatch.functions.clock import DAY, MINUTE, POLL_MINUTES, date_of, from_micros, to_micros
 from dockwatch.operators.parsing import timed_runouts
 from dockwatch.operators.readings import runout_readings
-from dockwatch.storage.scratch import cached
+from dockwatch.storage.scratch import staged
 from dockwatch.storage.tables import in_partitions, partition_values
 from dockwatch.storage.versions import VersionedTable
 from dockwatch.streaming.merging import batch_label
 from dockwatch.streaming.watch import Watch
 
 
-def _dates_around(first: Column | str, last: Column | str, minutes: float) -> Column:
-    """One row for each date from some minutes before one time to as many after another."""
+def _dates_around(minutes: float) -> Column:
+    """One row for each date from some minutes before an episode to as many after it."""
     margin = round(minutes * MINUTE)
-    bounds = to_micros(first) - margin, to_micros(last) + margin
+    bounds = to_micros("start_ts") - margin, to_micros("end_ts") + margin
     return F.explode(F.sequence(*[date_of(from_micros(bound)) for bound in bounds])).alias("day")
 
 
 def episode_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table that :func:`keep_episodes` maintains."""
-    schema = (
-        "station string, start_ts timestamp_ntz, end_ts timestamp_ntz, n bigint, start_date date"
-    )
-    return VersionedTable(spark, path, schema, "start_date")
+    schema = "station string, start_ts timestamp_ntz, end_ts timestamp_ntz, n bigint, end_date date"
+    return VersionedTable(spark, path, schema, "end_date")
 
 
 def keep_episodes(
@@ -40,36 +38,37 @@ def keep_episodes(
     """Keep every station's episodes, open ones included, as feed files arrive.
 
     A batch's own episodes are combined with the stored ones, so a late line that bridges two
-    replaces both. Only days are rewritten on which a new episode starts, or a stored one that
-    reaches into the batch's days.
+    replaces both. Only the batch's own days are rewritten, and those on which an episode from
+    these days ends.
     """
     table = episode_table(watch.spark, path)
 
     def handle(runouts: DataFrame, batch_id: int) -> None:
         if table.labelled(batch_label(batch_id)):
             return
-        with cached(find_episodes(runouts, interval_minutes)) as new:
-            near = partition_values(
-                new.select(_dates_around("start_ts", "end_ts", interval_minutes)), "day"
-            )
-            days = {*near, *_start_dates_reaching(table, near)}
-            both = table.read(days).drop("start_date").unionByName(new)
+        with staged(find_episodes(runouts, interval_minutes)) as new:
+            near = partition_values(new.select(_dates_around(interval_minutes)), "day")
+            days = {*near, *_later_end_dates(table, near)}
+            both = table.read(days).drop("end_date").unionByName(new)
             episodes = combine_episodes(both, interval_minutes)
-            dated = episodes.withColumn("start_date", date_of("start_ts"))
+            dated = episodes.withColumn("end_date", date_of("end_ts"))
             table.write(dated, batch_label(batch_id), replacing=days)
 
     runouts = timed_runouts(watch.lines(), strict=strict)
     return watch.start(runouts.select("station", "observed_at"), handle)
 
 
-def _start_dates_reaching(table: VersionedTable, days: list[str]) -> list[str]:
-    """Other dates on which a stored episode starts that lasts into one of the given days."""
-    earlier = {day for day in table.partitions() if day < max(days, default="")} - set(days)
-    if not earlier:
+def _later_end_dates(table: VersionedTable, days: list[str]) -> list[str]:
+    """Other dates on which a stored episode ends that was under way on one of the given days.
+
+    Only late lines make it necessary to look, and only as far back as they are late.
+    """
+    later = {day for day in table.partitions() if days and day > min(days)} - set(days)
+    if not later:
         return []
-    overnight = table.read(earlier).where(date_of("end_ts") > F.col("start_date"))
-    covered = overnight.select("start_date", _dates_around("start_ts", "end_ts", 0))
-    return partition_values(covered.where(in_partitions("day", days)), "start_date")
+    overnight = table.read(later).where(date_of("start_ts") < F.col("end_date"))
+    covered = overnight.select("end_date", _dates_around(0))
+    return partition_values(covered.where(in_partitions("day", days)), "end_date")
 
 
 def alert_table(spark: SparkSession, folder: str) -> VersionedTable:

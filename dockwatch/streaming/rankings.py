@@ -1,5 +1,7 @@
 """Station counts and rankings by the time that lines arrive. The lines' own times play no part."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -119,19 +121,15 @@ def file_counts_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, schema, "batch_id")
 
 
-def store_batch_counts(runouts: DataFrame, batch_id: int, path: str) -> None:
+def store_batch_counts(table: VersionedTable, runouts: DataFrame, batch_id: int) -> None:
     """Store a batch's run-outs per file and station, replacing what it stored before."""
-    counts = count_by_station(runouts, "file_name")
-    file_counts_table(runouts.sparkSession, path).write_partition(counts, batch_id)
+    table.write_partition(count_by_station(runouts, "file_name"), batch_id)
 
 
 def store_file_counts(watch: Watch, path: str, *, strict: bool = True) -> StreamingQuery:
     """Store every file's run-outs per station in such a way that a replayed batch does no harm."""
-
-    def handle(runouts: DataFrame, batch_id: int) -> None:
-        store_batch_counts(runouts, batch_id, path)
-
-    return watch.start(_runouts(watch, strict), handle)
+    table = file_counts_table(watch.spark, path)
+    return watch.start(_runouts(watch, strict), partial(store_batch_counts, table))
 
 
 def _totals_table(spark: SparkSession, path: str) -> VersionedTable:

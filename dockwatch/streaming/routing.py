@@ -7,16 +7,18 @@ from pyspark.sql.streaming import StreamingQuery
 from dockwatch.functions.clock import MINUTE, date_of, from_micros, to_micros
 from dockwatch.operators.parsing import timed_runouts
 from dockwatch.storage import filesystem
-from dockwatch.storage.scratch import cached
-from dockwatch.storage.tables import append_missing
+from dockwatch.storage.scratch import staged
+from dockwatch.storage.tables import append_missing, no_rows
 from dockwatch.storage.versions import VersionedTable
 from dockwatch.streaming.watch import Watch
 
 
 def distinct_runouts(spark: SparkSession, path: str) -> DataFrame:
     """The run-outs that :func:`pass_distinct_runouts` has passed on so far."""
-    reader = spark.read.schema("station string, observed_at timestamp_ntz, obs_date date")
-    return reader.parquet(path) if filesystem.exists(spark, path) else reader.parquet()
+    schema = "station string, observed_at timestamp_ntz, obs_date date"
+    if not filesystem.exists(spark, path):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def pass_distinct_runouts(watch: Watch, path: str, *, strict: bool = True) -> StreamingQuery:
@@ -27,7 +29,7 @@ def pass_distinct_runouts(watch: Watch, path: str, *, strict: bool = True) -> St
     """
 
     def handle(runouts: DataFrame, batch_id: int) -> None:
-        with cached(runouts.distinct().withColumn("obs_date", date_of("observed_at"))) as seen:
+        with staged(runouts.distinct().withColumn("obs_date", date_of("observed_at"))) as seen:
             append_missing(seen, path, ["observed_at", "station"], "obs_date")
 
     runouts = timed_runouts(watch.lines(), strict=strict)

@@ -15,7 +15,7 @@ from dockwatch.operators.readings import (
     valid_readings,
 )
 from dockwatch.operators.register import RegisterLookup, district_or_unknown
-from dockwatch.storage.scratch import cached
+from dockwatch.storage.scratch import staged
 from dockwatch.storage.versions import VersionedTable
 from dockwatch.streaming.merging import add_counts, batch_label
 from dockwatch.streaming.watch import Watch
@@ -129,7 +129,7 @@ def keep_district_totals(watch: Watch, register: DataFrame, folder: str) -> Stre
     districts = RegisterLookup(register, "district")
 
     def handle(runouts: DataFrame, batch_id: int) -> None:
-        with cached(districts.count(runouts)) as counts:
+        with staged(districts.count(runouts)) as counts:
             located = districts.attach(counts).select(
                 district_or_unknown("value"),
                 "station",

@@ -38,9 +38,18 @@ def test_write_replaces_only_its_own_partitions(spark, table):
     assert rows_of(table.read()) == [("a", 1), ("c", 2), ("d", 3)]
     assert rows_of(table.read([2, 9])) == [("c", 2)]
     assert rows_of(before) == [("a", 1), ("b", 2)]
-    assert [path.rsplit("/", 2)[1:] for path in table.superseded()] == [
-        ["version=000000001", "day=2"]
-    ]
+    assert table.superseded() == [f"{table.path}/version=1/day=2"]
+
+
+def test_reader_sees_a_version_once_it_is_complete(spark, tmp_path):
+    writer, reader = VersionedFolder(spark, str(tmp_path)), VersionedFolder(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        reader.current()
+    for written in range(11):
+        with writer.new_version() as path:
+            Path(path).mkdir()
+            assert len(reader.versions()) == written
+        assert reader.current() == VersionedFolder(spark, str(tmp_path)).current() == path
 
 
 def test_partition_can_be_replaced_by_nothing(table):
@@ -102,7 +111,7 @@ def test_second_export_replaces_the_first(spark, tmp_path):
         ("undated", "B", lines[1]),
     ]
     assert rows_of(reports.counts(spark, second)) == [("B", 2)]
-    assert VersionedFolder(spark, folder).superseded() == [f"file:{first}"]
+    assert VersionedFolder(spark, folder).superseded() == [f"{first}/20170509"]
 
 
 def test_merge_survives_interruption_and_repetition(spark, tmp_path):

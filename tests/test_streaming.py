@@ -207,17 +207,19 @@ def test_district_totals_recover_from_a_crash_between_their_tables(spark, watch,
     assert rows_of(totals, "district", "n", "stations") == [("North", 2, 1), ("unknown", 2, 2)]
 
 
-def test_late_line_bridges_episodes_that_start_days_apart(spark, watch, inbox, out):
-    long_outage = _polls("A", "2017-04-27 23:55", range(0, 3 * 1440 + 1, 5))
-    lines = [line("A", f"{time:%d-%m-%Y %H:%M:%S}") for _, time, _ in long_outage]
-    deliver(inbox, "1.csv", [*lines, line("A", "01-05-2017 00:05:00")])
+@pytest.mark.parametrize("missing", [1, 2 * 288 + 1, 4 * 288 + 1])
+def test_late_line_bridges_episodes_that_last_for_days(spark, watch, inbox, out, missing):
+    outage = _polls("A", "2017-04-26 23:55", range(0, 4 * 1440 + 11, 5))
+    lines = [line("A", f"{time:%d-%m-%Y %H:%M:%S}") for _, time, _ in outage]
+    late = lines.pop(missing)
+    deliver(inbox, "1.csv", lines)
     table = episodes.episode_table(spark, out)
     finish(episodes.keep_episodes(watch, out))
     assert table.read().count() == 2
-    deliver(inbox, "2.csv", [line("A", "01-05-2017 00:00:00")])
+    deliver(inbox, "2.csv", [late])
     _run_with_replay(lambda: episodes.keep_episodes(watch, out))
     assert rows_of(table.read(), "start_ts", "end_ts", "n") == [
-        (at("2017-04-27 23:55"), at("00:05"), len(lines) + 2)
+        (at("2017-04-26 23:55"), at("00:05"), len(outage))
     ]
 
 
