@@ -2,43 +2,54 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Sequence
 
+from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
+
 from dockwatch import console, plans, reports
 from dockwatch.functions.clock import POLL_MINUTES
 from dockwatch.session import build_session
+from dockwatch.storage import filesystem
 from dockwatch.storage.tables import write_parquet
 from dockwatch.streaming.rankings import rank_sliding_windows
 from dockwatch.streaming.watch import DEFAULT_INTERVAL_SECONDS, Watch
 
 
+def _session() -> SparkSession:
+    spark = build_session()
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
 def _ranking(args: argparse.Namespace) -> None:
     """Rank stations by run-outs in a folder of feed files."""
-    console.print_ranking(reports.ranking(build_session(), args.path, strict=args.strict))
+    console.print_ranking(reports.ranking(_session(), args.path, strict=args.strict))
 
 
 def _counts(args: argparse.Namespace) -> None:
     """Count run-outs per station, unsorted."""
-    console.print_rows(reports.counts(build_session(), args.path, strict=args.strict))
+    console.print_rows(reports.counts(_session(), args.path, strict=args.strict))
 
 
 def _profile(args: argparse.Namespace) -> None:
     """Show one station's run-outs per weekday and hour."""
-    profile = reports.profile(build_session(), args.path, args.station, strict=args.strict)
+    profile = reports.profile(_session(), args.path, args.station, strict=args.strict)
     console.print_rows(profile)
 
 
 def _episodes(args: argparse.Namespace) -> None:
     """List one station's run-out episodes."""
     console.print_rows(
-        reports.episodes(build_session(), args.path, args.station, args.minutes, strict=args.strict)
+        reports.episodes(_session(), args.path, args.station, args.minutes, strict=args.strict)
     )
 
 
 def _watch(args: argparse.Namespace) -> None:
     """Watch a folder and show the emptiest stations after each batch."""
     watch = Watch(
-        build_session(),
+        _session(),
         args.path,
         f"{args.state}/checkpoint",
         interval_seconds=None if args.once else args.seconds,
@@ -60,13 +71,16 @@ def _jobs(args: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     """Run a standard job on a dataset folder."""
     job = plans.catalogue()[args.job]
-    stores_tables = "output" in inspect.signature(job).parameters
-    options = {"output": args.output} if stores_tables else {}
-    result = job(build_session(), args.data_dir, **options)
-    if not args.output:
-        console.print_rows(result)
-    else:
-        write_parquet(result, f"{args.output}/{args.job}.parquet")
+    if args.output and "output" not in inspect.signature(job).parameters:
+        raise ValueError(f"{args.job} stores no tables; use --result to keep its rows")
+    spark = _session()
+    if args.result and filesystem.exists(spark, args.result):
+        raise FileExistsError(f"{args.result} already exists")
+    rows = job(spark, args.data_dir, **({"output": args.output} if args.output else {}))
+    if args.result:
+        write_parquet(rows, args.result)
+    elif not args.output:
+        console.print_rows(rows)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -108,11 +122,17 @@ def _parser() -> argparse.ArgumentParser:
     run = command(_run)
     run.add_argument("job", choices=plans.catalogue(), metavar="job", help="see 'dockwatch jobs'")
     run.add_argument("data_dir", help="folder with the Parquet tables")
-    run.add_argument("--output", help="keep the job's tables and its result here; default: print")
+    run.add_argument("--output", help="folder in which to keep the tables that the job stores")
+    run.add_argument("--result", help="new path for the rows as Parquet; with neither they print")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command."""
+    """Run one command. Bad input ends it with a message and exit status 1."""
     args = _parser().parse_args(argv)
-    args.action(args)
+    try:
+        args.action(args)
+    except BrokenPipeError:
+        sys.exit(1)
+    except (ValueError, OSError, PySparkException) as error:
+        sys.exit(f"dockwatch: {error}")

@@ -28,8 +28,9 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _failure(problem: str) -> Column:
-    return F.raise_error(F.concat(F.lit(f"{problem}: "), F.col("line")))
+def _failure(lines: DataFrame, problem: str) -> Column:
+    source = ["file_name"] if "file_name" in lines.columns else []
+    return F.raise_error(F.concat_ws(": ", *source, F.lit(problem), "line"))
 
 
 def split_lines(lines: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -39,7 +40,7 @@ def split_lines(lines: DataFrame, *, strict: bool = False) -> DataFrame:
     """
     parts = F.col("_parts")
     complete = F.size(parts) == len(FIELDS)
-    missing = _failure("expected seven fields") if strict else F.lit(None)
+    missing = _failure(lines, "expected seven fields") if strict else F.lit(None)
     fields = {
         name: F.when(complete, F.get(parts, index)).otherwise(missing)
         for index, name in enumerate(FIELDS)
@@ -86,7 +87,7 @@ def timed_runouts(
     """
     good = F.col("observed_at").isNotNull()
     if strict:
-        good = F.when(good, True).otherwise(_failure("bad time"))
+        good = F.when(good, True).otherwise(_failure(lines, "bad time"))
     return with_time(runout_lines(lines, station, strict=strict)).where(good)
 
 

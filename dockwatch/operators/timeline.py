@@ -37,7 +37,7 @@ def merge_spans(spans: DataFrame, gap_us: int) -> DataFrame:
     the shuffle. With a five-minute gap a station keeps at most 288 rows a day.
     """
     if gap_us <= 0:
-        raise ValueError("the gap must be positive")
+        raise ValueError("the merging interval must be positive")
     periods = spans.groupBy("station", floor_to("start_us", gap_us)).agg(*_span_totals())
     timeline = Window.partitionBy("station").orderBy("start_us")
     reached = F.max("end_us").over(timeline.rowsBetween(Window.unboundedPreceding, -1))

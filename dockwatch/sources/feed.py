@@ -32,7 +32,7 @@ def scan_lines(spark: SparkSession, path: str, only: Iterable[str] | None = None
     unmatched = (
         _GLOB_SYNTAX.search(last)
         and filesystem.exists(spark, folder or ".")
-        and not filesystem.glob(spark, pattern)
+        and not filesystem.has_match(spark, pattern)
     )
     if unmatched:
         return no_rows(spark, "file_name string, line string")

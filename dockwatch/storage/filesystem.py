@@ -23,6 +23,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in fs.globStatus(location) or ())
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a Hadoop glob matches anything, without fetching what it matches."""
+    fs, location = _locate(spark, pattern)
+    return bool(fs.globStatus(location))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     fs, location = _locate(spark, path)

@@ -94,7 +94,7 @@ def test_bad_time_stops_only_the_profile_of_its_station(spark, tmp_path):
     folder = str(tmp_path)
     assert rows_of(reports.counts(spark, folder)) == [(QUAY, 1), (MILL, 1)]
     assert rows_of(reports.profile(spark, folder, QUAY), "slot") == [("Monday_6",)]
-    with pytest.raises(SparkRuntimeException, match="bad time: 0;Mill Road"):
+    with pytest.raises(SparkRuntimeException, match="a.csv: bad time: 0;Mill Road"):
         reports.profile(spark, folder, MILL).collect()
     assert reports.profile(spark, folder, MILL, strict=False).isEmpty()
 
@@ -152,9 +152,11 @@ class TestCommandLine:
         assert _printed(capsys, *command) == []
 
     def test_run_keeps_tables_and_result(self, spark, sample_data, tmp_path, capsys):
-        _printed(capsys, "run", "all_station_episodes", sample_data, "--output", tmp_path)
+        command = ["run", "all_station_episodes", sample_data, "--result", tmp_path / "rows"]
+        assert _printed(capsys, *command, "--output", tmp_path) == []
         stored = spark.read.parquet(f"{tmp_path}/episodes")
-        result = spark.read.parquet(f"{tmp_path}/all_station_episodes.parquet")
-        assert stored.count() == result.count() > 0
+        assert stored.count() == spark.read.parquet(f"{tmp_path}/rows").count() > 0
+        with pytest.raises(SystemExit, match="rows already exists"):
+            _printed(capsys, *command)
         assert len(_printed(capsys, "run", "top_stations", sample_data)) == 11
         assert any(text.startswith("top_stations") for text in _printed(capsys, "jobs"))
