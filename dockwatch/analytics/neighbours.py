@@ -4,13 +4,15 @@ A station's five-minute intervals are packed 64 to a *word*, one bit each, so th
 compared a word at a time.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from dockwatch.functions.clock import POLL_INTERVAL, floor_to, from_micros, to_micros, whole
 from dockwatch.operators.joins import join_summary
-from dockwatch.operators.proximity import pairs_within, with_zone
+from dockwatch.operators.proximity import pairs_within, widening_radii, with_zone
 from dockwatch.operators.readings import count_readings, interval_levels
 from dockwatch.operators.register import positions
 from dockwatch.storage.scratch import materialize
@@ -107,30 +109,42 @@ def nearest_stocked(
 
 
 def _nearest_by_word(words: DataFrame, metres: float) -> DataFrame:
-    """Deal a station's empty intervals out to its neighbours, nearest first, as ``flags``."""
+    """Per station, word and ``nearest``, the ``flags`` of the empty intervals that it serves."""
     located = words.where(F.col("position").isNotNull())
     # Of the stations on one spot only the first by name can win an interval, so at most 64 remain.
     same_spot = Window.partitionBy("word", "position").orderBy("station")
-    suppliers = located.withColumn("stocked", _unclaimed(F.col("stocked"), same_spot))
-    ran_out = F.col("empty") != 0
-    offers = pairs_within(
-        located.where(ran_out), suppliers.where(F.col("stocked") != 0), metres, on=["word"]
-    ).select(
+    seeker = ["word", "station", "position"]
+    suppliers = located.select(*seeker, _unclaimed(F.col("stocked"), same_spot).alias("flags"))
+    unserved = words.select(*seeker, F.col("empty").alias("flags"))
+    served = []
+    for radius in widening_radii(located, metres)[:-1]:
+        dealt = materialize(_deal_intervals(unserved, suppliers, radius))
+        served.append(dealt.where(F.col("nearest").isNotNull()))
+        unserved = dealt.where(F.col("nearest").isNull()).select(*seeker, "flags")
+    return reduce(DataFrame.unionByName, served, _deal_intervals(unserved, suppliers, metres))
+
+
+def _deal_intervals(seekers: DataFrame, suppliers: DataFrame, metres: float) -> DataFrame:
+    """Deal a seeker's intervals out to its suppliers, nearest first, and the rest to nobody."""
+    wanted = F.col("flags") != 0
+    seekers = seekers.where(wanted)
+    offers = pairs_within(seekers, suppliers.where(wanted), metres, on=["word"]).select(
         "a.word",
         "a.station",
-        F.col("a.empty").bitwiseAND(F.col("b.stocked")).alias("flags"),
+        "a.position",
+        F.col("a.flags").bitwiseAND(F.col("b.flags")).alias("flags"),
         F.col("b.station").alias("nearest"),
         "metres",
     )
-    nobody = words.where(ran_out).select("word", "station", F.col("empty").alias("flags"))
     # Distances that agree to the micrometre are ties, which floating-point noise must not decide.
     closest_first = Window.partitionBy("word", "station").orderBy(
         F.rint(F.col("metres") * 1e6).asc_nulls_last(), "nearest"
     )
     return (
-        offers.unionByName(nobody, allowMissingColumns=True)
+        offers.where(wanted)
+        .unionByName(seekers, allowMissingColumns=True)
         .withColumn("flags", _unclaimed(F.col("flags"), closest_first))
-        .where(F.col("flags") != 0)
+        .where(wanted)
     )
 
 

@@ -13,6 +13,8 @@ _AXES = ("x", "y", "z")
 _CELL = [f"_cell_{axis}" for axis in _AXES]
 # Absorbs floating-point error where a straight-line test stands in for the exact distance.
 _SLACK_METRES = 0.001
+# A search starts with a radius at which no cell holds more distinct positions than this.
+MAX_CROWD = 100
 
 
 def _own_cell(point: Column, edge: float) -> dict[str, Column]:
@@ -35,9 +37,7 @@ def _is_within(a: Column, b: Column, metres: float) -> Column:
     return close & (great_circle_metres(a["position"], b["position"]) <= metres)
 
 
-def pairs_within(
-    left: DataFrame, right: DataFrame, metres: float, on: Sequence[str]
-) -> DataFrame:
+def pairs_within(left: DataFrame, right: DataFrame, metres: float, on: Sequence[str]) -> DataFrame:
     """Match rows that agree in ``on`` and whose ``position`` is at most ``metres`` apart.
 
     Gives the two rows as the structs ``a`` and ``b``, and their distance as ``metres``. The join
@@ -59,6 +59,23 @@ def pairs_within(
     )
 
 
+def widening_radii(places: DataFrame, metres: float) -> list[float]:
+    """The radii to try in turn when only the nearest match counts; the last is ``metres``.
+
+    Where positions are crowded, a small radius settles most searches without pairing the crowd.
+    """
+    sites = places.select(point_in_space(F.col("position")).alias("_point")).distinct()
+
+    def crowded(radius: float) -> bool:
+        cells = sites.groupBy(*_own_cell(F.col("_point"), 2 * radius).values()).count()
+        return not cells.where(F.col("count") > MAX_CROWD).isEmpty()
+
+    radii = [metres]
+    while radii[0] > 10 * _SLACK_METRES and crowded(radii[0]):
+        radii.insert(0, radii[0] / 4)
+    return radii
+
+
 def with_zone(rows: DataFrame, metres: float) -> DataFrame:
     """Add ``zone``, shared by all rows that steps of at most ``metres`` connect.
 

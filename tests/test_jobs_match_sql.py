@@ -3,8 +3,9 @@
 import pytest
 
 from dockwatch import plans
-from dockwatch.operators import register
+from dockwatch.operators import proximity, register
 from dockwatch.plans import sql
+from dockwatch.sources.dataset import read_table
 from tests.support import assert_matches_sql, query
 
 JOBS = plans.catalogue()
@@ -25,6 +26,14 @@ def test_register_lookup_is_exact_beyond_the_broadcast_limit(
     assert_matches_sql(JOBS[job](spark, awkward_data), awkward_data, sql.statement(job))
 
 
+def test_nearest_station_is_exact_when_the_search_widens_in_steps(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(proximity, "MAX_CROWD", 1)
+    places = register.positions(read_table(spark, data_dir, "station_register"))
+    assert len(proximity.widening_radii(places, 500)) > 1
+    job = "nearest_stocked_station"
+    assert_matches_sql(JOBS[job](spark, data_dir), data_dir, sql.statement(job))
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_job_runs_on_empty_tables(spark, empty_data, job):
     rows_without_input = {"count_runout_stations": 1, "network_slot_rates": 168}
