@@ -13,6 +13,6 @@ FIRST_LOAD_END = datetime.datetime(2017, 4, 10, 12)
 TRAINING_END = datetime.date(2017, 4, 17)
 
 
-def output_folder(spark: SparkSession, output: str | None) -> str:
-    """Where a job stores its tables: as given, or else in scratch space of this application."""
-    return output or scratch_folder(spark, "output").path
+def output_path(spark: SparkSession, output: str | None, name: str) -> str:
+    """Where a job stores a table: under ``output``, or else in this application's scratch space."""
+    return f"{output or scratch_folder(spark, 'output').path}/{name}"

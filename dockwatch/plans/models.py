@@ -9,7 +9,7 @@ from dockwatch.analytics import estimates
 from dockwatch.functions.clock import date_of
 from dockwatch.models import demand, depletion, forecast, refill, risk, station_types
 from dockwatch.operators.readings import runout_readings
-from dockwatch.plans.defaults import TRAINING_END, output_folder
+from dockwatch.plans.defaults import TRAINING_END, output_path
 from dockwatch.sources.dataset import read_table, read_tables
 from dockwatch.storage.scratch import materialize
 from dockwatch.storage.tables import create_table
@@ -24,7 +24,7 @@ def approx_empty_intervals(
 ) -> DataFrame:
     """Store a sketch per day and estimate the stations and intervals hit per day and week."""
     sketches = estimates.daily_sketches(runout_readings(_readings(spark, data_dir)))
-    stored = create_table(sketches, f"{output_folder(spark, output)}/daily_sketches")
+    stored = create_table(sketches, output_path(spark, output, "daily_sketches"))
     return estimates.distinct_counts(stored)
 
 
@@ -61,7 +61,7 @@ def station_profile_clusters(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 0
 ) -> DataFrame:
     """Sort stations into four types by their run-out hours, and store each type's profile."""
-    table = f"{output_folder(spark, output)}/cluster_profiles"
+    table = output_path(spark, output, "cluster_profiles")
     return station_types.cluster(runout_readings(_readings(spark, data_dir)), table, seed=seed)
 
 
@@ -82,7 +82,7 @@ def runout_risk_next_hour(
     training_end: datetime.date = TRAINING_END,
 ) -> DataFrame:
     """Train and store the next-hour risk model, then score the hours that it has not seen."""
-    model = f"{output_folder(spark, output)}/risk_model"
+    model = output_path(spark, output, "risk_model")
     examples = materialize(
         risk.examples(_readings(spark, data_dir)).where(F.col("ran_out").isNotNull())
     )
@@ -98,7 +98,7 @@ def hourly_bikes_forecast(
     training_end: datetime.date = TRAINING_END,
 ) -> DataFrame:
     """Train and store the day-ahead stock model, then forecast the days that it has not seen."""
-    model = f"{output_folder(spark, output)}/forecast_model"
+    model = output_path(spark, output, "forecast_model")
     hours = materialize(forecast.hourly_means(_readings(spark, data_dir)))
     past = date_of("hour_start") < F.lit(training_end)
     forecast.train(hours.where(past), model)

@@ -13,11 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockwatch import console
 from dockwatch.operators.parsing import runout_lines
-from dockwatch.plans.defaults import SELECTED_FILES, output_folder
+from dockwatch.plans.defaults import SELECTED_FILES, output_path
 from dockwatch.sources.dataset import read_table
 from dockwatch.sources.feed import scan_lines
 from dockwatch.sources.replay import Replay
-from dockwatch.storage import filesystem
 from dockwatch.storage.versions import VersionedTable
 from dockwatch.streaming import episodes, rankings, routing, views
 from dockwatch.streaming.watch import DEFAULT_INTERVAL_SECONDS, Watch, finish
@@ -29,14 +28,6 @@ Job = Callable[[Watch], StreamingQuery]
 _COUNTED_COLUMNS = ("status", "station", "observed_at", "bikes")
 
 
-def _new_table(spark: SparkSession, output: str | None, name: str) -> str:
-    """A backfill starts from a new checkpoint, so it must not meet the batches of another."""
-    path = f"{output_folder(spark, output)}/{name}"
-    if filesystem.exists(spark, path):
-        raise FileExistsError(f"{path} holds an earlier backfill")
-    return path
-
-
 def _watch(replay: Replay, only: Sequence[str] | None = None) -> Watch:
     """Start a batch as soon as anything has been delivered."""
     return Watch(replay.spark, replay.inbox, replay.checkpoint, 0, files_per_batch=None, only=only)
@@ -88,7 +79,7 @@ def stream_batch_ranking(
 ) -> DataFrame:
     """Rank stations within each arriving file, carrying nothing over."""
     schema = "batch_id bigint, file_name string, station string, n bigint, place bigint"
-    table = VersionedTable(spark, _new_table(spark, output, "batch_rankings"), schema, "batch_id")
+    table = VersionedTable(spark, output_path(spark, output, "batch_rankings"), schema, "batch_id")
 
     def job(watch: Watch) -> StreamingQuery:
         return rankings.rank_each_file(watch, table.write_partition, strict=False)
@@ -107,7 +98,7 @@ def stream_selected_days_preview(
     schema = (
         "file_name string, place int, station string, n bigint, has_more boolean, batch_id bigint"
     )
-    table = VersionedTable(spark, _new_table(spark, output, "previews"), schema, "batch_id")
+    table = VersionedTable(spark, output_path(spark, output, "previews"), schema, "batch_id")
 
     def store_and_show(preview: DataFrame, batch_id: int) -> None:
         table.write_partition(preview, batch_id)
@@ -127,7 +118,7 @@ def stream_interval_ranking(
 ) -> DataFrame:
     """Rank stations within ten-second intervals of their files' arrival."""
     listing = read_table(spark, data_dir, "feed_files")
-    path = _new_table(spark, output, "interval_rankings")
+    path = output_path(spark, output, "interval_rankings")
     _run_in_halves(
         _feed(spark, data_dir),
         lambda watch: rankings.rank_arrival_intervals(watch, listing, path, seconds, strict=False),
@@ -139,7 +130,7 @@ def stream_sliding_ranking(
     spark: SparkSession, data_dir: str, output: str | None = None, window: int = 2, slide: int = 1
 ) -> DataFrame:
     """After each arriving file, rank stations over the last two."""
-    folder = _new_table(spark, output, "sliding_rankings")
+    folder = output_path(spark, output, "sliding_rankings")
     schema = "batch_id bigint, station string, n bigint, place bigint"
     table = VersionedTable(spark, f"{folder}/rankings", schema, "batch_id")
 
@@ -159,7 +150,7 @@ def stream_result_sink(
     redo_file: str = "readings_20170503.csv",
 ) -> DataFrame:
     """Store each file's station counts, then redo the batch of one file as after a crash."""
-    path = _new_table(spark, output, "file_counts")
+    path = output_path(spark, output, "file_counts")
     table = rankings.file_counts_table(spark, path)
     with _feed(spark, data_dir) as replay:
         batches = _halves(replay.waiting())
@@ -180,7 +171,7 @@ def stream_resume_from_checkpoint(
     pause_before: str = "readings_20170501.csv",
 ) -> DataFrame:
     """Count run-outs in three runs on one checkpoint: earlier files, later files, nothing new."""
-    path = _new_table(spark, output, "running_totals")
+    path = output_path(spark, output, "running_totals")
     with _feed(spark, data_dir) as replay:
         names = replay.waiting()
         earlier = [name for name in names if name < pause_before]
@@ -194,7 +185,7 @@ def stream_running_slot_profiles(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep every station's weekly run-out profile current as files arrive."""
-    path = _new_table(spark, output, "slot_profiles")
+    path = output_path(spark, output, "slot_profiles")
     _run_in_halves(
         _feed(spark, data_dir), lambda watch: views.keep_slot_profiles(watch, path, strict=False)
     )
@@ -205,7 +196,7 @@ def stream_runout_episodes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Build every station's episodes from arriving files, repairing them for late lines."""
-    path = _new_table(spark, output, "live_episodes")
+    path = output_path(spark, output, "live_episodes")
     _run_in_halves(
         _feed(spark, data_dir), lambda watch: episodes.keep_episodes(watch, path, strict=False)
     )
@@ -216,7 +207,7 @@ def stream_distinct_runouts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Pass each run-out on once, although lines and whole files are delivered again."""
-    path = _new_table(spark, output, "distinct_runouts")
+    path = output_path(spark, output, "distinct_runouts")
     _run_in_halves(
         _feed(spark, data_dir),
         lambda watch: routing.pass_distinct_runouts(watch, path, strict=False),
@@ -226,7 +217,7 @@ def stream_distinct_runouts(
 
 def stream_late_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set aside run-outs that arrive over an hour behind the feed, and count them per file."""
-    folder = _new_table(spark, output, "lateness")
+    folder = output_path(spark, output, "lateness")
     order = ["arrived_at", "file_name"]
     _run_listed_files(
         spark, data_dir, order, lambda watch: routing.divert_late_lines(watch, folder, strict=False)
@@ -242,7 +233,7 @@ def stream_hourly_windows(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Count run-outs in sliding two-hour windows of observation time as readings arrive."""
-    path = _new_table(spark, output, "hourly_windows")
+    path = output_path(spark, output, "hourly_windows")
     _run_in_halves(_history(spark, data_dir), lambda watch: views.keep_hourly_windows(watch, path))
     return views.window_table(spark, path).read().where(F.col("n") > 0).drop("start_date")
 
@@ -251,7 +242,7 @@ def stream_station_board(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep a board of each station's latest reading and the last time it had bikes."""
-    path = _new_table(spark, output, "station_board")
+    path = output_path(spark, output, "station_board")
     _run_in_halves(
         _history(spark, data_dir, "reading_id", "docks"),
         lambda watch: views.keep_station_board(watch, path),
@@ -261,16 +252,16 @@ def stream_station_board(
 
 def stream_empty_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise one alert for each episode that lasts half an hour."""
-    folder = _new_table(spark, output, "empty_alerts")
+    folder = output_path(spark, output, "empty_alerts")
     _run_in_halves(_history(spark, data_dir), lambda watch: episodes.keep_alerts(watch, folder))
-    return episodes.alert_table(spark, folder).read().drop("since_date")
+    return episodes.alert_table(spark, folder).read().drop("day")
 
 
 def stream_district_runouts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep daily run-out totals per district, looking each run-out up in the register."""
-    folder = _new_table(spark, output, "district_totals")
+    folder = output_path(spark, output, "district_totals")
     register = read_table(spark, data_dir, "station_register")
     _run_in_halves(
         _history(spark, data_dir), lambda watch: views.keep_district_totals(watch, register, folder)

@@ -10,7 +10,7 @@ from dockwatch.functions.clock import POLL_MINUTES
 from dockwatch.ingest import daily_ranking, feed, history
 from dockwatch.operators import register
 from dockwatch.operators.readings import runout_readings
-from dockwatch.plans.defaults import FIRST_LOAD_END, output_folder
+from dockwatch.plans.defaults import FIRST_LOAD_END, output_path
 from dockwatch.sources.dataset import read_table
 from dockwatch.storage.tables import create_table
 
@@ -20,18 +20,21 @@ def quarantine_bad_lines(
 ) -> DataFrame:
     """Set every unusable feed line aside, with the first check that it failed."""
     lines = read_table(spark, data_dir, "feed_lines")
-    return feed.quarantine(lines, f"{output_folder(spark, output)}/quarantine")
+    return feed.quarantine(lines, output_path(spark, output, "quarantine"))
 
 
 def load_typed_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the usable feed lines into a typed table divided by day."""
-    lines, folder = read_table(spark, data_dir, "feed_lines"), output_folder(spark, output)
-    return feed.load_readings(lines, f"{folder}/typed_readings", f"{folder}/quarantine")
+    return feed.load_readings(
+        read_table(spark, data_dir, "feed_lines"),
+        output_path(spark, output, "typed_readings"),
+        output_path(spark, output, "quarantine"),
+    )
 
 
 def export_runout_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Copy the run-out lines to one text folder per day of observation."""
-    folder = f"{output_folder(spark, output)}/runout_lines"
+    folder = output_path(spark, output, "runout_lines")
     feed.export_runouts(read_table(spark, data_dir, "feed_lines"), folder)
     return feed.read_export(spark, folder)
 
@@ -40,7 +43,7 @@ def upsert_feed_into_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the history, merge the feed into it and say what became of each reading."""
-    table = f"{output_folder(spark, output)}/history"
+    table = output_path(spark, output, "history")
     history.create_history(read_table(spark, data_dir, "readings"), table)
     merged = history.merge_feed(read_table(spark, data_dir, "feed_lines"), table)
     return merged.select("station", "observed_at", "status", "bikes", "outcome")
@@ -50,8 +53,11 @@ def compact_reading_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the history with one row per station and time, marking copies that disagreed."""
-    readings, folder = read_table(spark, data_dir, "readings"), output_folder(spark, output)
-    compacted = history.compact(readings, f"{folder}/compacted", f"{folder}/unidentified")
+    compacted = history.compact(
+        read_table(spark, data_dir, "readings"),
+        output_path(spark, output, "compacted"),
+        output_path(spark, output, "unidentified"),
+    )
     return compacted.drop("obs_date")
 
 
@@ -63,7 +69,7 @@ def refresh_daily_runouts(
 ) -> DataFrame:
     """Store a ranking per day from the readings received early, then merge in the later ones."""
     readings = read_table(spark, data_dir, "readings")
-    table = f"{output_folder(spark, output)}/daily_ranking"
+    table = output_path(spark, output, "daily_ranking")
     early = F.col("received_at") < F.lit(first_load_end.isoformat()).cast("timestamp_ntz")
     daily_ranking.create_ranking(readings.where(early), table)
     daily_ranking.add_increment(readings.where(~early), table, f"from-{first_load_end:%Y%m%d%H%M}")
@@ -75,7 +81,7 @@ def register_change_history(
 ) -> DataFrame:
     """Store the register as periods of unchanged district and capacity."""
     periods = register.periods(read_table(spark, data_dir, "station_register"))
-    return create_table(periods, f"{output_folder(spark, output)}/register_periods")
+    return create_table(periods, output_path(spark, output, "register_periods"))
 
 
 def all_station_episodes(
@@ -87,4 +93,4 @@ def all_station_episodes(
     """Store every station's episodes with their length and their place by length."""
     runouts = runout_readings(read_table(spark, data_dir, "readings"))
     episodes = ranked_episodes(runouts, interval_minutes)
-    return create_table(episodes, f"{output_folder(spark, output)}/episodes")
+    return create_table(episodes, output_path(spark, output, "episodes"))

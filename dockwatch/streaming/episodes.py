@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Iterable
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +54,7 @@ def keep_episodes(
             table.write(dated, batch_label(batch_id), replacing=days)
 
     runouts = timed_runouts(watch.lines(), strict=strict)
-    return watch.start(runouts.select("station", "observed_at"), handle)
+    return watch.start(runouts.select("station", "observed_at"), handle, path)
 
 
 def _later_end_dates(table: VersionedTable, days: list[str]) -> list[str]:
@@ -72,9 +71,9 @@ def _later_end_dates(table: VersionedTable, days: list[str]) -> list[str]:
 
 
 def alert_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """The alerts that :func:`keep_alerts` maintains."""
-    schema = "station string, since_ts timestamp_ntz, alert_ts timestamp_ntz, since_date date"
-    return VersionedTable(spark, f"{folder}/alerts", schema, "since_date")
+    """The alerts that :func:`keep_alerts` maintains. ``day`` counts from 1970 to ``since_ts``."""
+    schema = "station string, since_ts timestamp_ntz, alert_ts timestamp_ntz, day int"
+    return VersionedTable(spark, f"{folder}/alerts", schema, "day")
 
 
 def keep_alerts(watch: Watch, folder: str, after_minutes: float = 30) -> StreamingQuery:
@@ -84,26 +83,25 @@ def keep_alerts(watch: Watch, folder: str, after_minutes: float = 30) -> Streami
     too. An alert depends only on the times close to its episode's start. Each batch therefore
     redoes the alerts of the days around its own, from the times of the days around those.
     """
-    schema = "station string, observed_at timestamp_ntz, obs_date date"
-    times = VersionedTable(watch.spark, f"{folder}/runouts", schema, "obs_date")
+    schema = "station string, observed_at timestamp_ntz, day int"
+    times = VersionedTable(watch.spark, f"{folder}/runouts", schema, "day")
     table = alert_table(watch.spark, folder)
-    reach_days = math.ceil((after_minutes + POLL_MINUTES) * MINUTE / DAY)
+    reach = math.ceil((after_minutes + POLL_MINUTES) * MINUTE / DAY)
+
+    def around(days: Iterable[str]) -> set[str]:
+        return {str(int(day) + step) for day in days for step in range(-reach, reach + 1)}
 
     def add_times(stored: DataFrame, batch: DataFrame) -> DataFrame:
         return stored.unionByName(batch).distinct()
 
     def handle(runouts: DataFrame, batch_id: int) -> None:
-        days = _widened(times.merge(runouts, add_times, batch_label(batch_id)), reach_days)
-        found = alerts(times.read(_widened(days, reach_days)), after_minutes)
-        dated = found.withColumn("since_date", date_of("since_ts"))
-        table.write(dated.where(in_partitions("since_date", days)), replacing=days)
+        days = around(times.merge(runouts, add_times, batch_label(batch_id)))
+        found = alerts(times.read(around(days)), after_minutes).select("*", _day("since_ts"))
+        table.write(found.where(in_partitions("day", days)), replacing=days)
 
-    runouts = runout_readings(watch.readings()).select("station", "observed_at")
-    return watch.start(runouts.withColumn("obs_date", date_of("observed_at")), handle)
+    stream = runout_readings(watch.readings()).select("station", "observed_at", _day("observed_at"))
+    return watch.start(stream, handle, folder)
 
 
-def _widened(days: Iterable[str], reach: int) -> set[str]:
-    """The given dates and those up to ``reach`` days from any of them."""
-    numbers = [date.fromisoformat(day).toordinal() for day in days]
-    near = {number + step for number in numbers for step in range(-reach, reach + 1)}
-    return {str(date.fromordinal(number)) for number in near if 1 <= number <= date.max.toordinal()}
+def _day(timestamp: str) -> Column:
+    return F.unix_date(date_of(timestamp)).alias("day")

@@ -75,7 +75,7 @@ def rank_sliding_windows(
             totals = recent.groupBy("station").agg(F.sum("n").alias("n"))
             deliver(with_place(totals).orderBy(*most_first()), batch_id)
 
-    return watch.start(_runouts(watch, strict), handle)
+    return watch.start(_runouts(watch, strict), handle, counts_folder)
 
 
 def interval_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -112,7 +112,7 @@ def rank_arrival_intervals(
         counts = count_by_station(runouts, "file_name").join(arrivals, "file_name")
         table.merge(counts.drop("file_name"), add_and_rank, batch_label(batch_id))
 
-    return watch.start(_runouts(watch, strict), handle)
+    return watch.start(_runouts(watch, strict), handle, path)
 
 
 def file_counts_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -129,7 +129,7 @@ def store_batch_counts(table: VersionedTable, runouts: DataFrame, batch_id: int)
 def store_file_counts(watch: Watch, path: str, *, strict: bool = True) -> StreamingQuery:
     """Store every file's run-outs per station in such a way that a replayed batch does no harm."""
     table = file_counts_table(watch.spark, path)
-    return watch.start(_runouts(watch, strict), partial(store_batch_counts, table))
+    return watch.start(_runouts(watch, strict), partial(store_batch_counts, table), path)
 
 
 def _totals_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -151,7 +151,7 @@ def keep_running_totals(
         table.write_partition(changed.withColumn("run_no", F.lit(run_no)), batch_id)
 
     totals = count_by_station(_runouts(watch, strict)).withColumnRenamed("n", "total")
-    return watch.start(totals, handle, output_mode="update")
+    return watch.start(totals, handle, path, output_mode="update")
 
 
 def totals_by_run(spark: SparkSession, path: str) -> DataFrame:

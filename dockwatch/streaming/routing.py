@@ -76,4 +76,4 @@ def divert_late_lines(
         counts.write_partition(summary, batch_id)
 
     runouts = timed_runouts(watch.lines(), strict=strict)
-    return watch.start(runouts.select("file_name", "line", "observed_at"), handle)
+    return watch.start(runouts.select("file_name", "line", "observed_at"), handle, folder)

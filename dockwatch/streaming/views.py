@@ -38,7 +38,7 @@ def keep_slot_profiles(watch: Watch, path: str, *, strict: bool = True) -> Strea
         table.merge(slot_counts(runouts), add_and_share, batch_label(batch_id))
 
     runouts = timed_runouts(watch.lines(), strict=strict)
-    return watch.start(runouts.select("station", "observed_at"), handle)
+    return watch.start(runouts.select("station", "observed_at"), handle, path)
 
 
 def window_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -70,7 +70,7 @@ def keep_hourly_windows(watch: Watch, path: str, hours: int = 2) -> StreamingQue
         table.merge(counts, add, batch_label(batch_id))
 
     valid = valid_readings(watch.readings())
-    return watch.start(valid.select("status", "station", "observed_at", "bikes"), handle)
+    return watch.start(valid.select("status", "station", "observed_at", "bikes"), handle, path)
 
 
 def board_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -108,7 +108,7 @@ def keep_station_board(watch: Watch, path: str) -> StreamingQuery:
 
     stocked_at = F.when(in_service & (F.col("bikes") > 0), F.col("observed_at"))
     rows = watch.readings().where(is_identified()).withColumn("last_stocked_at", stocked_at)
-    return watch.start(rows.select("station", *reading, "last_stocked_at"), handle)
+    return watch.start(rows.select("station", *reading, "last_stocked_at"), handle, path)
 
 
 def district_table(spark: SparkSession, folder: str) -> VersionedTable:
@@ -143,4 +143,5 @@ def keep_district_totals(watch: Watch, register: DataFrame, folder: str) -> Stre
             .agg(F.sum("n").alias("n"), F.count("*").alias("stations"))
         )
 
-    return watch.start(runout_readings(watch.readings()).select("station", "observed_at"), handle)
+    runouts = runout_readings(watch.readings())
+    return watch.start(runouts.select("station", "observed_at"), handle, folder)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dockwatch.sources.feed import stream_lines, stream_readings
+from dockwatch.storage import filesystem
 
 # Takes the rows of a batch and its number. After a crash it may be given the same batch again.
 BatchHandler = Callable[[DataFrame, int], None]
@@ -44,13 +45,24 @@ class Watch:
         return stream_readings(self.spark, self.folder, self.files_per_batch)
 
     def start(
-        self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append"
+        self,
+        stream: DataFrame,
+        handle: BatchHandler,
+        output: str | None = None,
+        output_mode: str = "append",
     ) -> StreamingQuery:
-        """Return the job running on this checkpoint, or else resume it, or else create it."""
+        """Return the job running on this checkpoint, or else resume it, or else create it.
+
+        ``output`` is where the job stores rows by batch number. A new job refuses one that is in
+        use, since it would take the batches there for its own.
+        """
         name = f"dockwatch {self.checkpoint}"
         for query in self.spark.streams.active:
             if query.name == name:
                 return query
+        in_use = output and filesystem.has_match(self.spark, f"{output}/*")
+        if in_use and not filesystem.has_match(self.spark, f"{self.checkpoint}/*"):
+            raise FileExistsError(f"{output} was not written from the checkpoint {self.checkpoint}")
         writer = stream.writeStream.queryName(name).outputMode(output_mode).foreachBatch(handle)
         if self.interval_seconds is None:
             writer = writer.trigger(availableNow=True)

@@ -58,12 +58,12 @@ def _run_with_replay(job) -> None:
     """Let a job die after its next batch is stored but before it is checkpointed, and resume it."""
     start = Watch.start
 
-    def start_doomed(watch, stream, handle, output_mode="append"):
+    def start_doomed(watch, stream, handle, *args, **options):
         def handle_and_die(batch, batch_id):
             handle(batch, batch_id)
             raise OSError("staged crash")
 
-        return start(watch, stream, handle_and_die, output_mode)
+        return start(watch, stream, handle_and_die, *args, **options)
 
     with mock.patch.object(Watch, "start", start_doomed):
         with pytest.raises(StreamingQueryException, match="staged crash"):
@@ -170,6 +170,13 @@ def test_profiles_are_current_after_each_batch(spark, watch, inbox, out):
     assert rows_of(table.read()) == [("A", "Monday_6", 1, 4, 25.0), ("A", "Sunday_23", 3, 4, 75.0)]
 
 
+def test_new_checkpoint_refuses_the_table_of_an_old_one(watch, inbox, out):
+    deliver(inbox, "1.csv", [line("A")])
+    finish(views.keep_slot_profiles(watch, out))
+    with pytest.raises(FileExistsError, match="not written from the checkpoint"):
+        views.keep_slot_profiles(replace(watch, checkpoint=f"{watch.checkpoint}-new"), out)
+
+
 def test_late_reading_corrects_delivered_windows(spark, watch, out):
     _add_readings(watch, [("A", at("00:10"), 0), ("A", at("2017-06-01 12:00"), 4)])
     finish(views.keep_hourly_windows(watch, out))
@@ -227,12 +234,12 @@ def test_alert_is_raised_at_once_and_moved_by_late_readings(spark, watch, out):
     table = episodes.alert_table(spark, out)
     _add_readings(watch, _polls("A", "00:05", range(0, 31, 5)) + _polls("B", "00:05", range(30)))
     finish(episodes.keep_alerts(watch, out))
-    assert rows_of(table.read().drop("since_date")) == [("A", at("00:05"), at("00:35"))]
+    assert rows_of(table.read().drop("day")) == [("A", at("00:05"), at("00:35"))]
     _add_readings(watch, _polls("A", "2017-04-30 23:51", range(0, 11, 5)))
     with crash_before_completion(after=1):
         finish(episodes.keep_alerts(watch, out))
     finish(episodes.keep_alerts(watch, out))
-    assert rows_of(table.read().drop("since_date")) == [("A", at("2017-04-30 23:51"), at("00:25"))]
+    assert rows_of(table.read().drop("day")) == [("A", at("2017-04-30 23:51"), at("00:25"))]
 
 
 def test_repeats_stay_suppressed_across_restarts(spark, watch, inbox, out):
