@@ -208,17 +208,19 @@ def register_coverage(readings: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def unlisted_variants(readings: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Names that differ from a more frequent one only in case or spaces, with no alias to it.
+    """Names that are a mere variant of a more frequent one, but have no alias to it.
 
-    Each row proposes one missing alias, from ``variant``, which has ``n`` readings, to ``station``.
+    Variants differ in case, spaces, apostrophes or Unicode form. Each row proposes one missing
+    alias, from ``variant``, which has ``n`` readings, to ``station``.
     """
     spaced = F.trim(F.regexp_replace("station", r"[\t\p{Zs}]+", " "))
+    plain = F.collate(F.translate(spaced, "\u2019", "'"), "UNICODE_CI")
     names = materialize(
         readings.where(F.col("station").isNotNull())
         .groupBy("station")
         .agg(F.count("*").alias("n"))
         .transform(AliasGroups(aliases).with_group, "station")
-        .withColumn("plain", F.lower(spaced))
+        .withColumn("plain", plain)
     )
     usual = names.groupBy("plain").agg(
         F.min(F.struct(-F.col("n"), "station", "group")).alias("usual")

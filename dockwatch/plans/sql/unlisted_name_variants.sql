@@ -1,7 +1,8 @@
 WITH RECURSIVE proposals AS (
     SELECT station AS variant, count(*) AS n,
            first(station) OVER (
-               PARTITION BY lower(trim(regexp_replace(station, '[\t\p{Zs}]+', ' ', 'g')))
+               PARTITION BY lower(nfc_normalize(replace(
+                   trim(regexp_replace(station, '[\t\p{Zs}]+', ' ', 'g')), chr(8217), chr(39))))
                ORDER BY count(*) DESC, station
            ) AS usual
     FROM readings

@@ -7,7 +7,7 @@ stopped halfway and resumed from their checkpoint, as a long backfill would be.
 import logging
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -65,10 +65,13 @@ def _feed_one_by_one(replay: Replay, names: Iterable[str], query: StreamingQuery
         query.stop()
 
 
-def _run_listed_files(spark: SparkSession, data_dir: str, order: Sequence[str], job: Job) -> None:
-    """Run a job in two halves on the listed files, empty ones included, in the given order."""
-    listed = read_table(spark, data_dir, "feed_files").orderBy(*order).select("file_name")
-    names = [row["file_name"] for row in listed.collect()]
+def _listed_files(spark: SparkSession, data_dir: str, *order: str) -> list[str]:
+    listing = read_table(spark, data_dir, "feed_files").orderBy(*order, "file_name")
+    return [row["file_name"] for row in listing.collect()]
+
+
+def _run_file_by_file(spark: SparkSession, data_dir: str, names: list[str], job: Job) -> None:
+    """Run a job in two halves, with one batch for each named file, empty ones included."""
     with _feed(spark, data_dir) as replay:
         for half in _halves(names):
             _feed_one_by_one(replay, half, job(_watch(replay)))
@@ -84,7 +87,7 @@ def stream_batch_ranking(
     def job(watch: Watch) -> StreamingQuery:
         return rankings.rank_each_file(watch, table.write_partition, strict=False)
 
-    _run_listed_files(spark, data_dir, ["file_name"], job)
+    _run_file_by_file(spark, data_dir, _listed_files(spark, data_dir), job)
     return table.read()
 
 
@@ -139,7 +142,7 @@ def stream_sliding_ranking(
             watch, f"{folder}/counts", table.write_partition, window, slide, strict=False
         )
 
-    _run_listed_files(spark, data_dir, ["file_name"], job)
+    _run_file_by_file(spark, data_dir, _listed_files(spark, data_dir), job)
     return table.read()
 
 
@@ -218,15 +221,13 @@ def stream_distinct_runouts(
 def stream_late_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set aside run-outs that arrive over an hour behind the feed, and count them per file."""
     folder = output_path(spark, output, "lateness")
-    order = ["arrived_at", "file_name"]
-    _run_listed_files(
-        spark, data_dir, order, lambda watch: routing.divert_late_lines(watch, folder, strict=False)
-    )
-    batches = read_table(spark, data_dir, "feed_files").withColumn(
-        "batch_id", F.row_number().over(Window.orderBy(*order)) - 1
+    names = _listed_files(spark, data_dir, "arrived_at")
+    _run_file_by_file(
+        spark, data_dir, names, lambda watch: routing.divert_late_lines(watch, folder, strict=False)
     )
+    file_name = F.get(F.lit(names).cast("array<string>"), F.col("batch_id").cast("int"))
     counts = routing.lateness_table(spark, folder).read()
-    return batches.join(counts, "batch_id").select("file_name", "cutoff", "on_time", "late")
+    return counts.select(file_name.alias("file_name"), "cutoff", "on_time", "late")
 
 
 def stream_hourly_windows(
