@@ -1,6 +1,7 @@
 """Loading the raw feed: a quarantine, a typed table and an extract of the run-outs.
 
-``lines`` has the columns of the feed archive: a unique ``line_id``, ``file_name`` and ``line``.
+``lines`` has the columns of the feed archive: a unique ``line_id``, ``file_name`` and ``line``. Its
+rows come from daily files and so are mostly grouped by day, which spares the writes a shuffle.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,7 @@ def load_readings(lines: DataFrame, table: str, quarantine_folder: str) -> DataF
         "bikes",
         "docks",
     )
-    return append_missing(typed, table, ["line_id"], "obs_date")
+    return append_missing(typed, table, ["line_id"], "obs_date", grouped=True)
 
 
 def export_runouts(lines: DataFrame, folder: str) -> str:
@@ -54,7 +55,7 @@ def export_runouts(lines: DataFrame, folder: str) -> str:
     runouts = with_time(runout_lines(lines, strict=False))
     filed = runouts.select(F.coalesce(day, F.lit("undated")).alias("day"), "line")
     with VersionedFolder(lines.sparkSession, folder).new_version() as path:
-        write_text_folders(filed.hint("rebalance", "day"), path, "day")
+        write_text_folders(filed, path, "day")
     return path
 
 

@@ -4,8 +4,9 @@ The archive is delivered to a watched folder and each job runs until it has caug
 stopped halfway and resumed from their checkpoint, as a long backfill would be.
 """
 
-import logging
+import sys
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,6 @@ from dockwatch.storage.versions import VersionedTable
 from dockwatch.streaming import episodes, rankings, routing, views
 from dockwatch.streaming.watch import DEFAULT_INTERVAL_SECONDS, Watch, finish
 
-log = logging.getLogger(__name__)
-
 Job = Callable[[Watch], StreamingQuery]
 
 _COUNTED_COLUMNS = ("status", "station", "observed_at", "bikes")
@@ -97,7 +96,7 @@ def stream_selected_days_preview(
     output: str | None = None,
     only: Sequence[str] = SELECTED_FILES,
 ) -> DataFrame:
-    """Stream the named files only, and log and store the ten emptiest stations of each."""
+    """Stream the named files only, and show and store the ten emptiest stations of each."""
     schema = (
         "file_name string, place int, station string, n bigint, has_more boolean, batch_id bigint"
     )
@@ -105,7 +104,8 @@ def stream_selected_days_preview(
 
     def store_and_show(preview: DataFrame, batch_id: int) -> None:
         table.write_partition(preview, batch_id)
-        console.print_batch(table.read([batch_id]).orderBy("place"), batch_id, out=log.info)
+        stored = table.read([batch_id]).orderBy("place")
+        console.print_batch(stored, batch_id, out=partial(print, file=sys.stderr))
 
     with _feed(spark, data_dir) as replay:
         query = rankings.preview_each_file(_watch(replay, only), store_and_show, strict=False)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockwatch.functions.clock import date_of, week_start
 from dockwatch.storage import filesystem
 from dockwatch.storage.scratch import scratch_folder
-from dockwatch.storage.tables import write_text_folders
+from dockwatch.storage.tables import write_text, write_text_folders
 
 
 def restore_feed(feed_lines: DataFrame) -> str:
@@ -42,7 +42,7 @@ class Replay:
         """One delivery per archived file."""
         replay = cls(feed_lines.sparkSession)
         lines = feed_lines.select(F.col("file_name").alias("delivery"), "line")
-        lines.write.partitionBy("delivery").text(replay._waiting)
+        write_text(lines, replay._waiting, "delivery")
         return replay
 
     @classmethod

@@ -72,3 +72,4 @@ class OwnedFolder:
     def remove(self) -> None:
         """Remove the folder and all that it holds."""
         self._fs.delete(self._location, True)
+        self._fs.cancelDeleteOnExit(self._location)

@@ -15,9 +15,15 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write to a new path. Rebalancing splits a large partition and packs small ones together."""
-    if partition_by:
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: str | None = None, *, grouped: bool = False
+) -> None:
+    """Write to a new path.
+
+    Rows are rebalanced by partition first, which splits a large one and packs small ones together.
+    ``grouped`` saves that shuffle where each task holds rows of only a few partitions anyway.
+    """
+    if partition_by and not grouped:
         rows = rows.hint("rebalance", partition_by)
     rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
 
@@ -28,18 +34,20 @@ def create_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return _read_like(rows, path)
 
 
-def append_missing(rows: DataFrame, path: str, key: Sequence[str], partition_by: str) -> DataFrame:
+def append_missing(
+    rows: DataFrame, path: str, key: Sequence[str], partition_by: str, *, grouped: bool = False
+) -> DataFrame:
     """Append the rows whose key is not in their partition yet, and return the whole table.
 
     Only the partitions that the rows belong to are searched. Repeating the call, also after a
-    failure, adds just what is still missing.
+    failure, adds just what is still missing. ``grouped`` is as for :func:`write_parquet`.
     """
     if filesystem.exists(rows.sparkSession, path):
         touched = in_partitions(partition_by, partition_values(rows, partition_by))
         stored = _read_like(rows, path).where(touched)
         _append(rows.join(stored, list(key), "left_anti"), path, partition_by)
     else:
-        write_parquet(rows, path, partition_by)
+        write_parquet(rows, path, partition_by, grouped=grouped)
     return _read_like(rows, path)
 
 
@@ -53,9 +61,16 @@ def in_partitions(column: str, values: Iterable[str]) -> Column:
     return F.col(column).cast("string").isin(sorted(values))
 
 
+def write_text(lines: DataFrame, path: str, partition_by: str) -> None:
+    """Write the ``line`` column as partitioned UTF-8 text, without a shuffle."""
+    # Readers drop a byte order mark that opens a file, so lines that begin with one go last.
+    ordered = lines.sortWithinPartitions(partition_by, F.col("line").startswith("\ufeff"))
+    ordered.select(partition_by, "line").write.partitionBy(partition_by).text(path)
+
+
 def write_text_folders(lines: DataFrame, path: str, name_column: str) -> None:
-    """Write the ``line`` column as UTF-8 part files, in one subfolder per name."""
-    lines.select(name_column, "line").write.partitionBy(name_column).text(path, compression="none")
+    """Like :func:`write_text`, but each subfolder is called by its name alone."""
+    write_text(lines, path, name_column)
     for folder in filesystem.glob(lines.sparkSession, f"{path}/{name_column}=*"):
         name = filesystem.base_name(folder).removeprefix(f"{name_column}=")
         filesystem.move(lines.sparkSession, folder, f"{path}/{name}")

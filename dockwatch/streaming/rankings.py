@@ -37,7 +37,7 @@ def preview_each_file(
 ) -> StreamingQuery:
     """Deliver the ``k`` emptiest stations of each arriving file, ties by name.
 
-    ``has_more`` says whether further stations ran out in that file.
+    ``place`` numbers them, and ``has_more`` says whether further stations ran out in that file.
     """
     has_more = F.max("place").over(Window.partitionBy("file_name")) > k
 

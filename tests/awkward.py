@@ -121,6 +121,7 @@ def _feed_lines(rng: random.Random, readings: list[tuple]) -> list[tuple]:
             ]
             lines += [";".join(fields)] * rng.choice([1, 1, 1, 3])
     rng.shuffle(lines)
+    lines.insert(0, "\ufeff0;Mill;1;2;01-05-2017 06:00:00;0;1")
     return [(3 * number, rng.choice(FILES), text) for number, text in enumerate(lines)]
 
 

@@ -12,6 +12,7 @@ from dockwatch.models import demand, forecast, refill, risk, station_types
 from dockwatch.operators.readings import runout_readings
 from dockwatch.plans import models
 from dockwatch.sources.dataset import SCHEMAS, read_table
+from tests.awkward import write_dataset
 from tests.support import assert_near_best, at, query, readings_frame, rows_of
 
 HOURS = """
@@ -93,6 +94,15 @@ def test_forecast_beats_the_mean_without_seeing_its_day(spark, sample_data, tmp_
     assert any(redone[row[:2]] != row[4] for row in found)
 
 
+def test_models_answer_for_a_network_without_any_history(spark, tmp_path):
+    times = [at(f"0{hour}:00") for hour in range(3)]
+    rows = [(i, "0", "New", 0.0, 0.0, time, 4, 9, 1, time) for i, time in enumerate(times)]
+    data_dir = write_dataset(tmp_path, {"readings": rows})
+    assert rows_of(models.runout_risk_next_hour(spark, data_dir), "risk") == [(0.5,)] * 2
+    forecasts = models.hourly_bikes_forecast(spark, data_dir)
+    assert rows_of(forecasts, "actual", "baseline", "forecast") == [(4.0, 0.0, 0.0)] * 3
+
+
 def _count_vectors(data_dir: str, period: str, size: int) -> dict[str, np.ndarray]:
     periods = f"SELECT station, list({period}) FROM runouts GROUP BY ALL HAVING count(*) >= 10"
     return {name: np.bincount(seen, minlength=size) for name, seen in query(data_dir, periods)}
@@ -103,6 +113,21 @@ def test_look_alikes_are_close_to_the_best(spark, data_dir):
     assert_near_best(models.similar_station_profiles(spark, data_dir), vectors)
 
 
+@pytest.mark.parametrize("stations", [1, 2, 3, 6])
+def test_small_network_of_equal_stations_matches_as_many_as_it_can(spark, stations):
+    rows = [(name, at("06:00"), 0) for name in "ABCDEF"[:stations]] * 10
+    found = rows_of(station_types.look_alikes(readings_frame(spark, rows)))
+    assert len(found) == stations * min(stations - 1, 3)
+    assert all(station != other and cosine == 1.0 for station, _, other, cosine in found)
+
+
+def test_rare_profiles_still_get_their_own_clusters(spark, tmp_path):
+    rows = [(f"s{number}", at("06:00"), 0) for number in range(200)] * 10
+    rows += [(f"s{number}", at(f"0{number}:00"), 0) for number in range(3)]
+    found = station_types.cluster(readings_frame(spark, rows), f"{tmp_path}/profiles")
+    assert rows_of(found.groupBy("cluster_id").count(), "count") == [(1,), (1,), (1,), (197,)]
+
+
 def test_clusters_have_converged_and_are_repeatable(spark, data_dir, tmp_path):
     counts = _count_vectors(data_dir, "hour(ts)", 24)
     found = rows_of(models.station_profile_clusters(spark, data_dir, str(tmp_path)))

@@ -116,7 +116,8 @@ def test_preview_reads_admitted_files_and_shows_their_first_rows(watch, inbox):
     shown = []
 
     def show(preview, batch_id):
-        console.print_batch(preview.select("station", "has_more"), batch_id, out=shown.append)
+        rows = preview.orderBy("place").select("station", "has_more")
+        console.print_batch(rows, batch_id, out=shown.append)
 
     finish(rankings.preview_each_file(replace(watch, only=["1.csv", "2.csv"]), show, k=2))
     assert shown == ["--- batch 0 ---", "station\thas_more", "C\tTrue", "A\tTrue"]
