@@ -2,24 +2,19 @@
 
 import datetime
 import itertools
-import math
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
-import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from dockwatch.plans import sql
 from dockwatch.sources.dataset import SCHEMAS
 from dockwatch.storage import filesystem
 
-_SQL_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
-
 
 def at(text: str) -> datetime.datetime:
     """A wall-clock time. Without a date it falls on Monday, 1 May 2017."""
@@ -79,27 +74,15 @@ def in_order(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples."""
-    return sorted(in_order(frame, *columns), key=_sort_key)
+    return sorted(in_order(frame, *columns), key=sort_key)
 
 
-def _sort_key(row: tuple) -> list:
+def sort_key(row: tuple) -> list:
+    """Orders rows by their exact values, nulls included, and not by floats."""
     exact = [value for value in row if not isinstance(value, float)]
     return [(type(value).__name__, 0 if value is None else value) for value in exact]
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the dataset's tables as views."""
-    connection = duckdb.connect()
-    for table in SCHEMAS:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-    return connection
-
-
-def query(data_dir: str, statement: str) -> list[tuple]:
-    """The sorted rows of a DuckDB query, which may use the terms of the library's statements."""
-    return sorted(connect(data_dir).execute(sql.with_terms(statement)).fetchall(), key=_sort_key)
-
-
 def assert_near_best(matches: DataFrame, vectors: dict[str, np.ndarray], k: int = 3) -> None:
     """Check a similarity search against all cosines: exact values and a nearly optimal choice."""
     index = {name: position for position, name in enumerate(vectors)}
@@ -115,20 +98,3 @@ def assert_near_best(matches: DataFrame, vectors: dict[str, np.ndarray], k: int
         assert np.allclose(values, truth[[index[other] for other in others]])
         good += np.mean(values) >= np.sort(truth)[-k:].mean() - 0.05
     assert good >= 0.9 * len(vectors)
-
-
-def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
-    """Check that the frame has the statement's column names, types and rows."""
-    result = connect(data_dir).execute(statement)
-    types = [(column[0], str(column[1])) for column in result.description]
-    assert frame.dtypes == [(name, _SQL_TYPES.get(kind, kind.lower())) for name, kind in types]
-    actual, expected = rows_of(frame), sorted(result.fetchall(), key=_sort_key)
-    assert len(actual) == len(expected)
-    for got, wanted in zip(actual, expected):
-        assert got == wanted or all(map(_close, got, wanted)), f"{got} is not {wanted}"
-
-
-def _close(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
-    return got == wanted

@@ -10,7 +10,8 @@ from dockwatch.analytics import estimates
 from dockwatch.functions.clock import HOUR, POLL_INTERVAL, from_micros
 from dockwatch.plans import models
 from tests.awkward import write_dataset
-from tests.support import at, query, rows_of
+from tests.sql_support import query
+from tests.support import at, rows_of
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):

@@ -6,7 +6,7 @@ from dockwatch import plans
 from dockwatch.operators import proximity, register
 from dockwatch.plans import sql
 from dockwatch.sources.dataset import read_table
-from tests.support import assert_matches_sql, query
+from tests.sql_support import assert_matches_sql, query
 
 JOBS = plans.catalogue()
 

@@ -13,7 +13,8 @@ from dockwatch.operators.readings import runout_readings
 from dockwatch.plans import models
 from dockwatch.sources.dataset import SCHEMAS, read_table
 from tests.awkward import write_dataset
-from tests.support import assert_near_best, at, query, readings_frame, rows_of
+from tests.sql_support import query
+from tests.support import assert_near_best, at, readings_frame, rows_of
 
 HOURS = """
     WITH hours AS (
