@@ -1,69 +1,55 @@
 """Connected components of a graph that may be too large for one machine.
 
 The method is the randomised contraction of Bögeholz, Brand and Todor, "In-database connected
-component analysis" (2020). Every node moves to whichever of its neighbours and itself has the least
-hash. That removes about a third of the nodes, even from one long chain, so the work of all passes
-together is a small multiple of the first. A graph that has shrunk enough is finished in memory.
+component analysis" (2020). Every node moves to whichever of its neighbours and itself comes first
+in a random order. That removes about half of the nodes, even from one long chain, so the work of
+all passes together is a small multiple of the first. The passes go on until no link is left.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockwatch.operators.joins import join_summary
-from dockwatch.storage.scratch import materialize
+from dockwatch.storage.scratch import stored
 
-MAX_LINKS_IN_MEMORY = 500_000
 
-
-def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map each linked ``node`` to ``root``, a node that stands for its whole component.
 
     ``edges`` has two non-null columns of one type. Direction, repeats and loops do not matter.
     """
+    links, passes = _distinct_links(edges), []
+    while not links.isEmpty():
+        moves = stored(_first_neighbours(links, len(passes)), "moves")
+        passes.append(moves)
+        for end in ("a", "b"):
+            links = links.join(moves.toDF(end, f"moved_{end}"), end).drop(end)
+        links = _distinct_links(links)
+
+    roots = (passes.pop() if passes else links).toDF("node", "root")
+    for moves in reversed(passes):
+        resolved = moves.join(roots.toDF("target", "root"), "target", "left")
+        roots = resolved.select("node", F.coalesce("root", "target").alias("root"))
+    return stored(roots, "roots") if passes else roots
+
+
+def _distinct_links(edges: DataFrame) -> DataFrame:
     ends = F.least(*edges.columns).alias("a"), F.greatest(*edges.columns).alias("b")
-    links = materialize(edges.select(*ends).where(F.col("a") != F.col("b")).distinct())
-    if links.count() <= MAX_LINKS_IN_MEMORY:
-        return _solve_in_memory(links)
+    return stored(edges.select(*ends).where("a != b").distinct(), "links")
 
-    moves = materialize(_least_neighbours(links, seed))
-    contracted = links
-    for end in ("a", "b"):
-        contracted = join_summary(contracted, moves.toDF(end, f"moved_{end}"), [end]).drop(end)
-    roots = connected_components(contracted, seed + 1).toDF("target", "root")
-    resolved = join_summary(moves, roots, ["target"], "left")
-    return materialize(resolved.select("node", F.coalesce("root", "target").alias("root")))
 
+def _first_neighbours(links: DataFrame, done: int) -> DataFrame:
+    """Per ``node``, the ``target`` that comes first among itself and its neighbours.
 
-def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """Per ``node``, the ``target`` with the least hash among itself and its neighbours."""
-    lots = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("target")) for end in "ab"]
+    Each order serves two passes, which is enough to collapse a star of any size. The first is the
+    nodes' own order, in which a star around its least node needs only one.
+    """
+    seed = done // 2
+    lots = [
+        F.struct(F.xxhash64(F.lit(seed), end) if seed else F.lit(0), F.col(end).alias("target"))
+        for end in "ab"
+    ]
     return (
         links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("lot"))
         .groupBy("node")
         .agg(F.min("lot")["target"].alias("target"))
     )
-
-
-def _solve_in_memory(links: DataFrame) -> DataFrame:
-    """Union-find on arrays: hook the greater root of every link under the lesser, then flatten."""
-
-    def solve(batches):
-        batches = list(batches)
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
-        nodes = pc.unique(pa.chunked_array(table["a"].chunks + table["b"].chunks)).sort()
-        a, b = (pc.index_in(column, nodes).to_numpy() for column in table.columns)
-        parent = np.arange(len(nodes))
-        while (parent[a] != parent[b]).any():
-            roots = parent[a], parent[b]
-            np.minimum.at(parent, np.maximum(*roots), np.minimum(*roots))
-            while (parent != parent[parent]).any():
-                parent = parent[parent]
-        yield pa.record_batch({"node": nodes, "root": nodes.take(parent)})
-
-    schema = links.toDF("node", "root").schema.toNullable()
-    return materialize(links.coalesce(1).mapInArrow(solve, schema))

@@ -11,6 +11,7 @@ from dockwatch.storage.filesystem import OwnedFolder
 from dockwatch.storage.tables import create_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,9 +40,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write rows to the shared folder and read them back, safe from lost executors.
+
+    Unlike a checkpoint, the table is compressed, can be read column by column, and has a size that
+    the planner knows. The shuffle files behind it are released as soon as it is complete.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, purpose).path}/rows"
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but only for the block, so that a long stream leaves no litter."""
+    """Like :func:`stored`, but only for the block, so that a long stream leaves no litter."""
     folder = scratch_folder(rows.sparkSession, "staged")
     try:
         yield create_table(rows, f"{folder.path}/rows")
