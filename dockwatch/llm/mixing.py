@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockwatch.llm.arrays import GOLDEN, mix, ranges
-from dockwatch.llm.tables import small_table, stored
+from dockwatch.llm.tables import small_table
 from dockwatch.llm.tasks import map_texts, text_bytes
 from dockwatch.llm.text import Words
 from dockwatch.operators.ranking import with_running_totals
+from dockwatch.storage.scratch import stored
 
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]

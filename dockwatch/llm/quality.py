@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwatch.llm.arrays import GOLDEN, as_rows, from_rows, run_bounds, slice_sums
-from dockwatch.llm.tables import binary_labels, stored
+from dockwatch.llm.tables import binary_labels
 from dockwatch.llm.tasks import map_texts, text_bytes
 from dockwatch.llm.text import NOT_LINE_FEED, Words
 from dockwatch.operators.joins import join_summary
+from dockwatch.storage.scratch import stored
 
 _SENTENCE_ENDS = b".!?"
 _PROSE_MARKS = b".,;:?'\"()-"

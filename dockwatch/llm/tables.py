@@ -1,4 +1,4 @@
-"""The corpus's tables, and intermediate tables in the shared folder."""
+"""The corpus's tables and their labels."""
 
 from collections.abc import Mapping
 
@@ -7,9 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch.llm.tasks import arrow_schema
-from dockwatch.storage.scratch import scratch_folder
-
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,23 +14,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to the shared folder and read them back, safe from lost executors.
-
-    Unlike a checkpoint, the table is compressed, can be read column by column, and has a size that
-    the planner knows. The shuffle files behind it are released as soon as it is complete.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose).path}/rows"
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def small_table(spark: SparkSession, columns: Mapping[str, object], schema: str) -> DataFrame:
     """Columns that are already in local memory, as a table that joins without a shuffle."""
     return F.broadcast(spark.createDataFrame(pa.table(columns, arrow_schema(schema))))
