@@ -5,14 +5,30 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwatch.llm import decontamination, mixing, quality, token_store
+from dockwatch.llm import (
+    decontamination,
+    embeddings,
+    language_model,
+    minhash,
+    mixing,
+    quality,
+    site_templates,
+    substrings,
+    token_store,
+    toxicity,
+)
 from dockwatch.llm.tables import read_table
 from dockwatch.storage.scratch import scratch_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
+REPEATED_WORDS = 35
+NEAR_DUPLICATE_PERCENT = 85
+NEAR_DUPLICATE_COSINE = 0.95
+LANGUAGE_MODEL_FOLDS = 7
 CLASSIFIER_FOLDS = 4
 HELD_OUT_FOLD = 2
+TOXICITY_THRESHOLD = 0.3
 QUALITY_THRESHOLD = 0.7
 
 
@@ -50,11 +66,34 @@ def token_index(spark: SparkSession, data_dir: str, output: str | None = None) -
     return store_tokens(read_table(spark, data_dir, "documents"), output)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of 35 words that occurs twice, and give a digest of what is left."""
+    docs = read_table(spark, data_dir, "documents")
+    return substrings.remove_repeats(docs, REPEATED_WORDS).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def code_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under models of the corpus, with a seventh of it held out."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = language_model.score_documents(docs, ~held_out(LANGUAGE_MODEL_FOLDS))
+    return scores.select("doc_id", held_out(LANGUAGE_MODEL_FOLDS), *scores.columns[1:])
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to their weights and say how many words each document contributes."""
     return mixing.plan_mix(read_table(spark, data_dir, "documents"), source_weights).usage()
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, with a quarter of the labels held out."""
+    docs = read_table(spark, data_dir, "documents")
+    settings = toxicity.Settings(threshold=TOXICITY_THRESHOLD)
+    scores = toxicity.score_toxicity(docs, training_labels(spark, data_dir), settings)
+    return scores.select(*_verdict(TOXICITY_THRESHOLD), "threshold", "rejected")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, with a quarter of the labels held out."""
     docs = read_table(spark, data_dir, "documents")
@@ -62,6 +101,23 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(*_verdict(QUALITY_THRESHOLD))
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85 percent of their shingles, and keep one of each group."""
+    docs = read_table(spark, data_dir, "documents")
+    return minhash.find_near_duplicates(docs, minhash.Settings(percent=NEAR_DUPLICATE_PERCENT))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every page's article, without the template of its site."""
+    return site_templates.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors with a cosine of 0.95 or more, and keep one of each group."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return embeddings.find_near_duplicates(vectors, NEAR_DUPLICATE_COSINE)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each document is taken from the benchmark, and from which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
