@@ -88,18 +88,24 @@ def from_rows(column: pa.Array) -> np.ndarray:
 
 
 class HashIndex:
-    """Finds the positions of many 64-bit keys at once. Earlier keys are found fastest."""
+    """Numbers up to ``capacity`` distinct 64-bit keys, and finds the numbers of many at once."""
 
-    def __init__(self, keys: np.ndarray):
-        bits = max(2, (3 * len(keys)).bit_length())
-        self.missing = len(keys)
+    def __init__(self, keys: np.ndarray, capacity: int = 0):
+        self.size, self.missing = 0, max(len(keys), capacity)
+        bits = max(2, (3 * self.missing).bit_length())
         self._shift = np.uint64(64 - bits)
-        self._keys = np.append(keys, np.uint64(0))
+        self._keys = np.zeros(self.missing + 1, np.uint64)
         self._slots = np.full(1 << bits, self.missing, np.int32)
-        waiting, slots = np.arange(len(keys), dtype=np.int32), self._home(keys)
+        self.add(keys)
+
+    def add(self, keys: np.ndarray) -> None:
+        """Give the next numbers to keys that are not yet in the index."""
+        waiting = np.arange(self.size, self.size + len(keys), dtype=np.int32)
+        self._keys[waiting], slots = keys, self._home(keys)
+        self.size += len(keys)
         while len(waiting):
             free = self._slots[slots] == self.missing
-            np.minimum.at(self._slots, slots[free], waiting[free])
+            self._slots[slots[free]] = waiting[free]
             lost = self._slots[slots] != waiting
             waiting, slots = waiting[lost], (slots[lost] + 1) % len(self._slots)
 
@@ -107,7 +113,7 @@ class HashIndex:
         return (keys * GOLDEN >> self._shift).view(np.int64)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """The position of each key, or ``missing``, which is one past the last position."""
+        """The number of each key, or ``missing``, which equals the capacity."""
         slots = self._home(keys)
         found = self._slots.take(slots).astype(np.int64)
         unsettled = np.flatnonzero((self._keys.take(found) != keys) & (found != self.missing))

@@ -10,7 +10,7 @@ from dockwatch.llm.arrays import GOLDEN, bounds_of, mix
 
 LANE = 8
 _LANE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(LANE + 1)], np.uint64)
-_LONGEST_LANED_WORD = 8 * LANE
+_LONGEST_LANED_SPAN = 8 * LANE
 
 
 def byte_class(belongs) -> bytes:
@@ -56,23 +56,29 @@ class Words:
 
     def heads(self) -> np.ndarray:
         """The first eight bytes of each word as a little-endian number, padded with zeros."""
-        return self._lanes(self.starts, self.ends - self.starts)
+        return _lanes(self.data, self.starts, self.ends - self.starts)
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
-        sizes = self.ends - self.starts
-        hashes = mix(self.heads() + sizes.view(np.uint64) * GOLDEN)
-        longer = np.flatnonzero(sizes > LANE)
-        for done in range(LANE, _LONGEST_LANED_WORD, LANE):
-            left = sizes[longer] - done
-            hashes[longer] = mix(hashes[longer] ^ self._lanes(self.starts[longer] + done, left))
-            longer = longer[left > LANE]
-        for word in longer:
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
-        return hashes
-
-    def _lanes(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        return sliding_lanes(self.data)[starts] & _LANE_MASKS.take(np.minimum(sizes, LANE))
+        return span_hashes(self.data, self.starts, self.ends)
+
+
+def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes. ``data`` must go on for a lane after the last span."""
+    sizes = ends - starts
+    hashes = mix(_lanes(data, starts, sizes) + sizes.view(np.uint64) * GOLDEN)
+    longer = np.flatnonzero(sizes > LANE)
+    for done in range(LANE, _LONGEST_LANED_SPAN, LANE):
+        left = sizes[longer] - done
+        hashes[longer] = mix(hashes[longer] ^ _lanes(data, starts[longer] + done, left))
+        longer = longer[left > LANE]
+    for span in longer:
+        hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] : ends[span]])
+    return hashes
+
+
+def _lanes(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return sliding_lanes(data)[starts] & _LANE_MASKS.take(np.minimum(sizes, LANE))
 
 
 def sliding_lanes(data: bytes) -> np.ndarray:
