@@ -20,7 +20,7 @@ FILTERS_PER_WIDTH = 8
 DIMENSIONS = 8
 
 _REACH = max(WIDTHS)
-_VOTES_PER_TEXT = 3
+_VOTES_PER_TEXT = 2
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -83,7 +83,7 @@ def train(
     steps: int = 300,
     batch_size: int = 32,
     rate: float = 0.01,
-    word_dropout: float = 0.2,
+    word_dropout: float = 0.1,
     seed: int = 0,
 ) -> ConvNet:
     """Fit all weights by gradient descent on the log loss. Without examples, scores are one half."""
@@ -153,7 +153,7 @@ def _warm_start(network: ConvNet, examples: Sequence[np.ndarray], labels: np.nda
     """Point the filters at the words that best explain the positive texts.
 
     Max pooling trains only the windows that win, and from a random start a few telling words among
-    hundreds seldom do. So each positive text votes for its most precise features, and a feature
+    hundreds seldom do. So each positive text votes for its most telling words, and a feature
     that wins the votes of the texts that hold it starts out large in the first dimension.
     """
     holders = np.zeros((2, len(network.embeddings)))
@@ -164,7 +164,7 @@ def _warm_start(network: ConvNet, examples: Sequence[np.ndarray], labels: np.nda
     votes = np.zeros(len(precision))
     for rows, label in zip(examples, labels):
         if label:
-            best = np.unique(np.take_along_axis(rows, precision[rows].argmax(axis=0)[None], axis=0))
+            best = rows[precision[rows].argmax(axis=0), np.arange(rows.shape[1])]
             votes[best[np.argsort(-precision[best])[:_VOTES_PER_TEXT]]] += 1
     network.embeddings[:, 0] += (votes / (votes + 3 * holders[0] + 2)) ** 2
     network.filters[:, 0] += 1
