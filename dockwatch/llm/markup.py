@@ -42,25 +42,26 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# A class such as "has-sidebar" names what stands beside the element.
-_NAME_PART = re.compile(r"\b(?:has|with|no)[-_]\S*|([a-z]+)")
+# Classes such as "has-sidebar" or "tag-cookies" do not say what the element itself is.
+_NAME_PART = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|([a-z]+)")
 
 
 class Element:
-    """An element with what it inherits. ``digest`` covers its subtree's tags and texts."""
+    """An element, with a ``digest`` of its subtree's tags and texts.
+
+    ``furniture`` counts the elements, among it and those around it, that declare page furniture.
+    """
 
     __slots__ = ("tag", "parent", "in_main", "in_article", "furniture", "parts", "digest")
 
     def __init__(self, tag: str, parent: "Element | None", names: set[str]):
         self.tag, self.parent, self.parts, self.digest = tag, parent, [], 0
-        nested = bool(parent and parent.in_article)
-        self.in_article = tag == "article" or nested
-        self.in_main = tag == "main" or bool(parent and parent.in_main)
-        self.furniture = tag != "main" and (
-            bool(parent and parent.furniture)
-            or _declares_furniture(tag, names)
-            or (not self.in_article and (tag == "header" or "header" in names))
-        )
+        self.in_article, self.in_main, self.furniture = tag == "article", tag == "main", 0
+        if parent and tag != "main":
+            self.in_article |= parent.in_article
+            self.in_main = parent.in_main
+            page_header = not self.in_article and (tag == "header" or "header" in names)
+            self.furniture = parent.furniture + (page_header or _declares_furniture(tag, names))
 
 
 def _names(attributes: str) -> set[str]:

@@ -137,10 +137,16 @@ def _without_template(page: Page, template: set[int]) -> list:
 
 
 def _main_text(blocks: list) -> str:
-    """The text of the articles, or else the prose of the main element, or else that of the page."""
-    content = [block for block in blocks if not block[1].furniture]
+    """The text of the articles, or else the prose of the main element, or else that of the page.
+
+    Failing those, an article may lie in something declared as furniture, such as a page-wide form.
+    """
+    articles = [(text, element) for text, element, _ in blocks if element.in_article]
+    outermost = min((element.furniture for _, element in articles), default=0)
+    prose = [(text, element) for text, element, link in blocks if not (link or element.furniture)]
     return " ".join(
-        [text for text, element, _ in content if element.in_article]
-        or [text for text, element, is_link in content if element.in_main and not is_link]
-        or [text for text, _, is_link in content if not is_link]
+        [text for text, element in articles if not element.furniture]
+        or [text for text, element in prose if element.in_main]
+        or [text for text, _ in prose]
+        or [text for text, element in articles if element.furniture == outermost]
     )
