@@ -21,6 +21,8 @@ DIMENSIONS = 8
 
 _REACH = max(WIDTHS)
 _VOTES_PER_TEXT = 2
+# A runner-up gets a vote only if it is nearly as telling as the best word of its text.
+_RUNNER_UP_SHARE = 0.8
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -165,7 +167,8 @@ def _warm_start(network: ConvNet, examples: Sequence[np.ndarray], labels: np.nda
     for rows, label in zip(examples, labels):
         if label:
             best = rows[precision[rows].argmax(axis=0), np.arange(rows.shape[1])]
-            votes[best[np.argsort(-precision[best])[:_VOTES_PER_TEXT]]] += 1
+            best = best[np.argsort(-precision[best])[:_VOTES_PER_TEXT]]
+            votes[best[precision[best] >= _RUNNER_UP_SHARE * precision[best[:1]]]] += 1
     network.embeddings[:, 0] += (votes / (votes + 3 * holders[0] + 2)) ** 2
     network.filters[:, 0] += 1
     network.weights += 8 / len(network.weights)
