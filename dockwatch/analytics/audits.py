@@ -15,13 +15,15 @@ from dockwatch.functions.clock import (
 )
 from dockwatch.functions.fields import IN_SERVICE, daily_file_date
 from dockwatch.operators.aliases import AliasGroups
-from dockwatch.operators.joins import join_summary
+from dockwatch.operators.joins import join_summary, spread_out
 from dockwatch.operators.parsing import parse_lines, split_lines, with_time
 from dockwatch.operators.readings import is_identified, stock_levels, valid_readings
-from dockwatch.operators.register import count_as_registered
+from dockwatch.operators.register import RegisterLookup
 from dockwatch.operators.timeline import runs
 from dockwatch.storage.scratch import materialize
 
+_FILES_PER_BLOCK = 32
+
 
 def _rows_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("rows")).otherwise(0))
@@ -75,7 +77,8 @@ def file_overlaps(lines: DataFrame) -> DataFrame:
     """Pairs of files with well-formed lines in common, and how much of the smaller those make up.
 
     Lines are first counted by the set of files that hold them, which has one name per file however
-    often a line repeats. Pairs are formed once per distinct set and not once per line.
+    often a line repeats. Pairs are formed once per distinct set and not once per line, and
+    those of a large set, such as all the files with a header, are formed by many tasks.
     """
     holders = materialize(
         parse_lines(lines, strict=False)
@@ -84,11 +87,16 @@ def file_overlaps(lines: DataFrame) -> DataFrame:
         .groupBy("files")
         .agg(F.count("*").alias("lines"))
     )
-    members = holders.select("*", F.posexplode("files").alias("position", "file_a"))
+    members = holders.select("lines", F.explode("files").alias("file_a"))
     sizes = members.groupBy("file_a").agg(F.sum("lines").alias("size_a"))
-    later_files = F.slice("files", F.col("position") + 2, F.size("files"))
+    blocks = F.sequence(F.lit(1), F.size("files"), F.lit(_FILES_PER_BLOCK))
+    own_files = F.slice("files", "block", _FILES_PER_BLOCK)
+    later_files = F.slice("files", F.col("block") + F.col("position") + 1, F.size("files"))
     return (
-        members.withColumn("file_b", F.explode(later_files))
+        holders.withColumn("block", F.explode(blocks))
+        .transform(spread_out, "block", "files")
+        .select("*", F.posexplode(own_files).alias("position", "file_a"))
+        .withColumn("file_b", F.explode(later_files))
         .groupBy("file_a", "file_b")
         .agg(F.sum("lines").alias("shared"))
         .join(sizes, "file_a")
@@ -126,18 +134,20 @@ def silences(readings: DataFrame) -> DataFrame:
     )
 
 
+def frozen_runs(levels: DataFrame, min_hours: int = 24, min_readings: int = 12) -> DataFrame:
+    """The runs of stock levels that stayed the same for too long to be believed."""
+    unchanged = runs(levels, F.col("bikes"), min_length_us=min_hours * HOUR)
+    return unchanged.where(F.col("n") >= min_readings)
+
+
 def frozen_counters(readings: DataFrame, min_hours: int = 24, min_readings: int = 12) -> DataFrame:
     """Long runs of readings in which a station's number of bikes never changed."""
-    return (
-        runs(stock_levels(readings), F.col("bikes"), min_length_us=min_hours * HOUR)
-        .where(F.col("n") >= min_readings)
-        .select(
-            "station",
-            from_micros("start_us").alias("start_ts"),
-            from_micros("end_us").alias("end_ts"),
-            F.col("value").alias("bikes"),
-            "n",
-        )
+    return frozen_runs(stock_levels(readings), min_hours, min_readings).select(
+        "station",
+        from_micros("start_us").alias("start_ts"),
+        from_micros("end_us").alias("end_ts"),
+        F.col("value").alias("bikes"),
+        "n",
     )
 
 
@@ -147,8 +157,9 @@ def capacity_mismatches(readings: DataFrame, register: DataFrame) -> DataFrame:
     checkable = valid_readings(readings).where(F.col("docks") >= 0)
     capacity = F.col("value")
     return (
-        count_as_registered(checkable, register, "capacity", counted)
-        .groupBy("station", date_of(from_micros("at_us")).alias("obs_date"))
+        RegisterLookup(register, "capacity")
+        .count(checkable, counted)
+        .groupBy("station", "obs_date")
         .agg(
             F.sum("rows").alias("n"),
             _rows_where(capacity.isNull()).alias("unchecked"),

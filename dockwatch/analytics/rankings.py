@@ -11,7 +11,7 @@ from dockwatch.functions.fields import IN_SERVICE, parse_count
 from dockwatch.operators.aliases import AliasGroups
 from dockwatch.operators.ranking import most_first, percent, top, with_place, with_running_totals
 from dockwatch.operators.readings import valid_readings
-from dockwatch.operators.register import count_as_registered, district_or_unknown
+from dockwatch.operators.register import RegisterLookup, district_or_unknown
 from dockwatch.storage.scratch import materialize
 
 _RATE_SECTIONS = 65_536
@@ -112,7 +112,7 @@ def district_rollup(readings: DataFrame, register: DataFrame) -> DataFrame:
     A reading counts for the district that its station belonged to when it was taken.
     """
     empty = (F.col("bikes") == 0).alias("empty")
-    counts = count_as_registered(valid_readings(readings), register, "district", empty)
+    counts = RegisterLookup(register, "district").count(valid_readings(readings), empty)
     grain = (
         F.when(F.grouping("district") == 1, "network")
         .when(F.grouping("station") == 1, "district")

@@ -5,18 +5,29 @@ in those times are taken to hold in the rest of the same slot too. A station tha
 empty in a slot has little evidence there, so its rate is drawn towards its own rate at that hour on
 similar days, and that towards its district's.
 
+Time in which a counter was frozen tells nothing, and counts as neither stocked nor empty.
+
 A rental and a return between the same two readings cancel out, so all figures are lower bounds.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockwatch.analytics.audits import frozen_runs
 from dockwatch.analytics.stock import moved_by_riders
-from dockwatch.functions.clock import HOUR, floor_to, from_micros, slot_index, weekday_name, whole
+from dockwatch.functions.clock import (
+    DAY,
+    HOUR,
+    floor_to,
+    from_micros,
+    slot_index,
+    weekday_name,
+    whole,
+)
 from dockwatch.operators.joins import join_summary
 from dockwatch.operators.readings import MAX_STEP, stock_levels
 from dockwatch.operators.register import district_or_unknown, latest_known
-from dockwatch.operators.timeline import with_next_level
+from dockwatch.operators.timeline import split_at_midnight, with_next_level
 from dockwatch.storage.scratch import materialize
 
 # How many hours of observation a coarser rate is worth when a finer one is drawn towards it.
@@ -29,16 +40,18 @@ def hourly_usage(readings: DataFrame) -> DataFrame:
     """Per station and ``hour_start``: rentals, returns, opening stock and time in each state."""
     levels = stock_levels(readings, "docks")
     steps = with_next_level(levels, MAX_STEP).where(F.col("next_us").isNotNull())
-    change = F.col("next_bikes") - F.col("bikes")
+    steps, live = _mark_frozen(steps, levels), ~F.col("frozen")
+    change = F.when(live, F.col("next_bikes") - F.col("bikes")).otherwise(0)
     empty, full = F.col("bikes") == 0, F.col("docks").eqNullSafe(0)
-    states = {"empty": empty, "stocked": ~empty, "full": full, "open": ~full}
+    seen = {"empty": empty, "stocked": ~empty, "full": full, "open": ~full}
+    states = {state: holds & live for state, holds in seen.items()} | {"frozen": ~live}
     length = F.col("next_us") - F.col("at_us")
     return (
         steps.groupBy("station", floor_to("at_us", HOUR).alias("hour_start"))
         .agg(
             moved_by_riders(-change).alias("rentals"),
             moved_by_riders(change).alias("returns"),
-            F.min_by("bikes", "at_us").alias("opening_bikes"),
+            F.min_by("bikes", F.when(live, F.col("at_us"))).alias("opening_bikes"),
             *[
                 (F.sum(length * holds.cast("int")) / HOUR).alias(f"{state}_hours")
                 for state, holds in states.items()
@@ -49,12 +62,21 @@ def hourly_usage(readings: DataFrame) -> DataFrame:
     )
 
 
+def _mark_frozen(steps: DataFrame, levels: DataFrame) -> DataFrame:
+    """Add whether a step starts from a ``frozen`` count. At most two frozen runs touch a day."""
+    runs = frozen_runs(levels).withColumn("end_us", F.col("end_us") + 1)
+    pieces = split_at_midnight(runs).selectExpr("station AS stuck", "day_us", "start_us", "end_us")
+    same_day = (F.col("station") == F.col("stuck")) & (floor_to("at_us", DAY) == F.col("day_us"))
+    marked = steps.join(pieces, same_day & F.expr("start_us <= at_us AND at_us < end_us"), "left")
+    return marked.select(*steps.columns, F.col("stuck").isNotNull().alias("frozen"))
+
+
 def slot_rates(usage: DataFrame, register: DataFrame) -> DataFrame:
     """:func:`hourly_usage` summed per station and slot, with rentals and returns per hour."""
     evidence = [name for pair in _RATES.values() for name in pair]
     slots = materialize(
         usage.groupBy("station", "slot")
-        .agg(*[F.sum(name).alias(name) for name in (*evidence, "empty_hours")])
+        .agg(*[F.sum(name).alias(name) for name in (*evidence, "empty_hours", "frozen_hours")])
         .join(latest_known(register, F.col("district"), "district"), "station", "left")
         .withColumns(
             {
@@ -96,6 +118,7 @@ def lost_rentals(readings: DataFrame, register: DataFrame) -> DataFrame:
         "district",
         "stocked_hours",
         "empty_hours",
+        "frozen_hours",
         "rentals",
         "rental_rate",
         (F.col("rental_rate") * F.col("empty_hours")).alias("lost_rentals"),

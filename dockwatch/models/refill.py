@@ -10,42 +10,88 @@ handing the fleet to the docks with the greatest mean gain is optimal for the da
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockwatch.functions.clock import date_of, weekday_name
+from dockwatch.functions.clock import DAY, HOUR, date_of, from_micros, to_micros, weekday_name
 from dockwatch.models.demand import hourly_usage, slot_rates
+from dockwatch.operators.joins import join_summary
 from dockwatch.operators.ranking import with_running_totals
+from dockwatch.operators.readings import valid_readings
 from dockwatch.operators.register import latest_known
-from dockwatch.storage.scratch import materialize
+from dockwatch.storage.scratch import materialize, stored
 
-# A greater capacity in the register is taken for a typing error.
-MAX_CAPACITY = 1000
 # How much a day tells about the same weekday, another of its kind (working or weekend), and others.
 _SAME_WEEKDAY, _SAME_KIND, _OTHER_DAY = 20, 8, 1
 
 
 def target_levels(
-    readings: DataFrame, register: DataFrame, fleet: int | None = None, morning_hour: int = 6
+    readings: DataFrame,
+    register: DataFrame,
+    fleet: int | None = None,
+    morning_hour: int = 6,
+    silent_days: int = 3,
 ) -> DataFrame:
-    """The recommended morning stock of every observed station that has a registered capacity.
+    """The recommended morning stock per weekday of every station with a valid reading.
 
-    The result is that of :func:`allocate_fleet`.
+    The result is that of :func:`allocate_fleet`, with a ``status``. The fleet is shared among the
+    ``planned`` stations. A ``retired`` one has been silent for the last ``silent_days`` of the
+    history and has no bikes. An ``unmeasured`` one shows no usable demand and keeps its mean stock.
     """
+    stations = stored(_stations(readings, register, silent_days), "stations")
     usage = materialize(hourly_usage(readings))
-    plausible = F.when(F.col("capacity").between(1, MAX_CAPACITY), F.col("capacity"))
     days = _daily_balances(usage, slot_rates(usage, register), morning_hour)
-    capacities = latest_known(register, plausible, "capacity")
-    return allocate_fleet(days.join(capacities, "station"), fleet)
+    still_open = stations.where("NOT retired").select("station", "capacity")
+    planned = stored(allocate_fleet(days.join(still_open, "station"), fleet), "targets")
+    stock = F.expr("if(retired, 0, least(mean_bikes, capacity))")
+    others = stations.join(planned, "station", "anti").select(
+        "station",
+        F.explode(F.array(*[weekday_name(F.lit(day)) for day in range(7)])).alias("weekday"),
+        "capacity",
+        stock.alias("usual_bikes"),
+        stock.alias("target_bikes"),
+        F.lit(0.0).alias("riders_saved"),
+        F.expr("if(retired, 'retired', 'unmeasured') AS status"),
+    )
+    return planned.withColumn("status", F.lit("planned")).unionByName(others)
+
+
+def _stations(readings: DataFrame, register: DataFrame, silent_days: int) -> DataFrame:
+    """Each station's ``capacity``: as last registered, or else its usual bikes plus free docks."""
+    size = F.col("bikes").cast("bigint") + F.greatest("docks", F.lit(0))
+    # A clock that runs ahead cannot make a reading newer than its receipt.
+    seen_us = to_micros(F.least("observed_at", "received_at"))
+    sizes = (
+        valid_readings(readings)
+        .groupBy("station", size.alias("size"))
+        .agg(F.count("*").alias("n"), F.sum("bikes").alias("bikes"), F.max(seen_us).alias("seen_us"))
+    )
+    sizes = stored(sizes, "sizes")
+    silence = sizes.agg(F.max("seen_us")).scalar() - F.col("last_us")
+    registered = F.when(F.col("capacity") > 0, F.col("capacity"))
+    return (
+        sizes.groupBy("station")
+        .agg(
+            F.expr("max(struct(n, size)).size AS size"),
+            F.expr("bigint(rint(sum(bikes) / sum(n))) AS mean_bikes"),
+            F.max("seen_us").alias("last_us"),
+        )
+        .join(latest_known(register, registered, "capacity"), "station", "left")
+        .select(
+            *("station", "mean_bikes"),
+            F.coalesce("capacity", F.greatest("size", F.lit(1))).alias("capacity"),
+            (silence > silent_days * DAY).alias("retired"),
+        )
+    )
 
 
 def _daily_balances(usage: DataFrame, rates: DataFrame, morning_hour: int) -> DataFrame:
-    """Per station and day, the hourly running balance of returns less rentals, hidden ones too."""
+    """The hourly running balance of returns less rentals, hidden ones too, morning to morning."""
     returns = F.col("returns") + F.col("return_rate") * F.col("full_hours")
     rentals = F.col("rentals") + F.col("rental_rate") * F.col("empty_hours")
     day = Window.partitionBy("station", "day").orderBy("hour_start")
     course = F.sort_array(F.collect_list(F.struct("hour_start", "balance")))["balance"]
     return (
-        usage.where(F.hour("hour_start") >= morning_hour)
+        usage.where(F.col("opening_bikes").isNotNull())
         .join(rates.select("station", "slot", "rental_rate", "return_rate"), ["station", "slot"])
-        .withColumn("day", date_of("hour_start"))
+        .withColumn("day", date_of(from_micros(to_micros("hour_start") - morning_hour * HOUR)))
         .withColumn("balance", F.rint(F.sum(returns - rentals).over(day)).cast("bigint"))
         .groupBy("station", "day")
         .agg(course.alias("balances"), F.min_by("opening_bikes", "hour_start").alias("bikes"))
@@ -61,31 +107,54 @@ def allocate_fleet(days: DataFrame, fleet: int | None = None) -> DataFrame:
     with ``target_bikes`` instead; it is negative where a station gives way to needier ones.
     """
     usual = F.avg(F.least("bikes", "capacity")).over(Window.partitionBy("station"))
-    days = materialize(days.withColumn("usual_bikes", F.rint(usual).cast("int")))
-    station = ["station", "capacity", "usual_bikes"]
-    usual_fleet = days.select(*station).distinct().agg(F.sum("usual_bikes"))
-    docks = (
-        days.withColumn("bike", F.explode(F.sequence(F.lit(1), "capacity")))
-        .withColumn("gain", _gain_of_bike())
-        .groupBy(*station, "bike")
-        .agg(F.array(*map(_mean_gain, range(7))).alias("gains"))
-        .select(*station, "bike", F.posexplode("gains").alias("weekday", "gain"))
+    days = stored(days.withColumn("usual_bikes", F.rint(usual).cast("bigint")), "days")
+    usual_fleet = days.select("station", "usual_bikes").distinct().agg(F.sum("usual_bikes"))
+    priority = [F.desc("gain"), F.col("station"), F.col("bike")]
+    queue = with_running_totals(_dock_ranges(days), {"turn": F.col("docks")}, priority, ["weekday"])
+    queue = stored(queue, "docks")
+    ties = queue.groupBy("weekday", "gain").agg(
+        F.expr("min(turn - docks) AS ahead"), F.sum("docks").alias("tied")
     )
-    # Among equal gains the emptier station comes first, which spreads spare bikes evenly.
-    priority = [F.desc("gain"), (F.col("bike") - 0.5) / F.col("capacity"), F.col("station")]
-    queue = with_running_totals(docks, {"turn": F.lit(1)}, priority, ["weekday"])
-    granted = F.col("turn") <= (usual_fleet.scalar() if fleet is None else F.lit(fleet))
-    change = F.col("granted") - (F.col("bike") <= F.col("usual_bikes")).cast("int")
+    # Where the fleet runs out among docks of equal gain, each range gets its share of what is left.
+    left = (usual_fleet.scalar() if fleet is None else F.lit(fleet)) - F.col("ahead")
+    granted = F.expr("spare * (turn - ahead) DIV tied - spare * (turn - ahead - docks) DIV tied")
+    usually = F.expr("least(greatest(usual_bikes - (bike - docks), 0), docks)")
     return (
-        queue.withColumns({"granted": granted.cast("int"), "weekday": weekday_name("weekday")})
-        .groupBy("station", "weekday", "capacity", "usual_bikes")
+        join_summary(queue, ties, ["weekday", "gain"])
+        .withColumn("spare", F.least(F.greatest(left, F.lit(0)), "tied").cast("decimal(18)"))
+        .groupBy("station", weekday_name("weekday").alias("weekday"), "capacity", "usual_bikes")
         .agg(
-            F.sum("granted").cast("int").alias("target_bikes"),
-            F.sum(change * F.col("gain")).alias("riders_saved"),
+            F.sum(granted).alias("target_bikes"),
+            F.sum((granted - usually) * F.col("gain")).alias("riders_saved"),
         )
     )
 
 
+def _dock_ranges(days: DataFrame) -> DataFrame:
+    """Per weekday, the ``gain`` of each of the ``docks`` in a range that ends with ``bike``.
+
+    The gain changes only at a bike that some balance just takes away or just leaves room for, so
+    the number of ranges follows the balances and not the capacity.
+    """
+    edges = "transform(balances, balance -> if(balance < 0, -balance, capacity - balance))"
+    before = F.lag("bike", default=0).over(Window.partitionBy("station").orderBy("bike"))
+    ranges = (
+        days.selectExpr("*", f"explode(array_append({edges}, bigint(capacity))) AS bike")
+        .where("bike BETWEEN 1 AND capacity")
+        .select("station", "bike")
+        .distinct()
+        .withColumn("docks", F.col("bike") - before)
+    )
+    keys = ["station", "capacity", "usual_bikes", "bike", "docks"]
+    return (
+        days.join(ranges, "station")
+        .withColumn("gain", _gain_of_bike())
+        .groupBy(*keys)
+        .agg(F.array(*map(_mean_gain, range(7))).alias("gains"))
+        .select(*keys, F.posexplode("gains").alias("weekday", "gain"))
+    )
+
+
 def _gain_of_bike() -> Column:
     """1 if the day's balance first takes this bike away, -1 if it first needs the bike's dock."""
     bike, free = F.col("bike"), F.col("capacity") - F.col("bike")

@@ -1,4 +1,4 @@
-"""Joins in which many rows may share one key."""
+"""Joins and expansions in which many rows may share one key."""
 
 from collections.abc import Sequence
 
@@ -15,3 +15,8 @@ def join_summary(
     the keys and would skip its shuffle. Rebalancing it first brings that shuffle back.
     """
     return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
+def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are about to multiply to all tasks, though they would fit into one now."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

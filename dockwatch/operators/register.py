@@ -1,16 +1,14 @@
 """Look-ups in the station register, which holds every entry ever made about a station."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockwatch.functions.clock import DAY, HOUR, floor_to, from_micros, to_micros
+from dockwatch.functions.clock import DAY, date_of, floor_to, from_micros, to_micros
 from dockwatch.operators.ranking import with_running_totals
-from dockwatch.operators.timeline import as_of, runs
-from dockwatch.storage.scratch import materialize
+from dockwatch.operators.timeline import runs
+from dockwatch.storage.scratch import materialize, stored
 
 UNKNOWN_DISTRICT = "unknown"
-# Rows of four integers each, so about 40 MB.
-MAX_BROADCAST_ROWS = 1_000_000
 
 
 def district_or_unknown(district: str) -> Column:
@@ -44,52 +42,42 @@ def _entries(register: DataFrame, value: Column | str) -> DataFrame:
 class RegisterLookup:
     """Finds the value that one attribute of the register had when each reading was taken.
 
-    Readings are not looked up one by one. :meth:`count` first adds up those between which nothing
-    was entered, before any shuffle, and :meth:`attach` looks the sums up.
+    The register is reduced to its real changes and stored, so that the planner knows their size. A
+    reading is joined only with the changes of its own station and day, of which most have none.
+    The others are added up per day before the value that the day began with is filled in.
     """
 
     def __init__(self, register: DataFrame, attribute: str):
-        self._entries = materialize(_entries(register, attribute))
-        self._changes = None
-        # When entries were made: per station and day, or if that is too much to broadcast, per hour
-        # for all stations at once. Stations that share a scope merely add up less well.
-        for scope, width in ((F.xxhash64("station"), DAY), (F.lit(0), HOUR)):
-            changes = self._entries.groupBy(
-                scope.alias("scope"), floor_to("at_us", width).alias("period_us")
-            ).agg(F.min("at_us").alias("first_us"), F.max("at_us").alias("last_us"))
-            if changes.count() <= MAX_BROADCAST_ROWS:
-                self._changes, self._scope, self._width = changes, scope, width
-                break
+        changes = runs(_entries(register, attribute), F.col("value"))
+        changes = changes.selectExpr("station AS changed", "start_us", "next_us", "value")
+        self._changes = stored(changes, "changes")
 
     def count(self, readings: DataFrame, *by: Column) -> DataFrame:
-        """Count ``rows`` per ``station``, ``at_us`` and ``by``, with times as coarse as is safe.
-
-        A reading moves back to the start of its period or to the period's last entry, unless it
-        lies between two entries. That changes neither its date nor the entry that holds for it.
-        """
-        at_us = to_micros("observed_at")
-        if self._changes is not None:
-            keys = {"scope": self._scope, "period_us": floor_to(at_us, self._width)}
-            readings = readings.withColumns(keys).join(F.broadcast(self._changes), [*keys], "left")
-            at_us = (
-                F.when(at_us >= F.col("last_us"), F.col("last_us"))
-                .when(at_us >= F.col("first_us"), at_us)
-                .otherwise(F.col("period_us"))
-            )
-        moments = readings.groupBy(at_us.alias("at_us"), "station", *by)
-        return moments.agg(F.count("*").alias("rows"))
-
-    def attach(self, counts: DataFrame) -> DataFrame:
-        """Add the registered ``value`` to counts, which should be materialized or staged."""
-        return as_of(counts, self._entries)
-
-
-def count_as_registered(
-    readings: DataFrame, register: DataFrame, attribute: str, *by: Column
-) -> DataFrame:
-    """Partial counts of readings, each with the ``value`` registered for it at the time."""
-    lookup = RegisterLookup(register, attribute)
-    return lookup.attach(materialize(lookup.count(readings, *by)))
+        """Partial counts, ``rows``, per ``station``, ``obs_date``, registered ``value`` and ``by``."""
+        at_us, change_date = to_micros("observed_at"), date_of(from_micros("start_us"))
+        holds = [
+            F.col("station") == F.col("changed"),
+            date_of("observed_at") == change_date,
+            at_us >= F.col("start_us"),
+            F.col("next_us").isNull() | (at_us < F.col("next_us")),
+        ]
+        entered = F.when(F.col("changed").isNotNull(), F.struct("value")).alias("entered")
+        counts = (
+            readings.join(self._changes, holds, "left")
+            .groupBy("station", date_of("observed_at").alias("obs_date"), entered, *by)
+            .agg(F.count("*").alias("rows"))
+        )
+        evenings = self._changes.groupBy(
+            F.col("changed").alias("station"), change_date.alias("obs_date")
+        ).agg(F.max_by(F.struct("value"), "start_us").alias("evening"))
+        timeline = Window.partitionBy("station").orderBy("obs_date", F.isnotnull("evening"))
+        morning = F.last("evening", ignorenulls=True).over(timeline)
+        return (
+            counts.unionByName(evenings, allowMissingColumns=True)
+            .withColumn("value", F.coalesce("entered", morning)["value"])
+            .where(F.col("rows").isNotNull())
+            .drop("entered", "evening")
+        )
 
 
 def periods(register: DataFrame) -> DataFrame:

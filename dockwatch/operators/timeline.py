@@ -186,35 +186,3 @@ def _join_pieces(pieces: DataFrame, max_gap_us: int | None) -> DataFrame:
         )
         .drop("lane", "number")
     )
-
-
-def as_of(facts: DataFrame, entries: DataFrame) -> DataFrame:
-    """Give each fact the ``value`` of its station's latest entry that is not after it.
-
-    Both sides have ``station`` and ``at_us``, and ``entries`` has one row for each such pair. The
-    sides are interleaved, not joined, so many facts and many entries of one station do not
-    multiply. Each is read twice: materialize a side that is costly to compute.
-    """
-    hour = floor_to("at_us", HOUR).alias("_hour")
-    entry = F.struct("at_us", "value").alias("_entry")
-    earlier_hours = Window.partitionBy("station").orderBy("_hour")
-    earlier_hours = earlier_hours.rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = (
-        facts.select("station", hour)
-        .distinct()
-        .unionByName(entries.select("station", hour, entry), allowMissingColumns=True)
-        .groupBy("_hour", "station")
-        .agg(F.max("_entry").alias("_entry"))
-        .withColumn("_entry", F.last("_entry", ignorenulls=True).over(earlier_hours))
-        .withColumn("at_us", F.col("_hour") - 1)
-    )
-    known = entries.select("station", "at_us", hour, entry).unionByName(carried_in)
-    timeline = Window.partitionBy("_hour", "station").orderBy("at_us", F.asc_nulls_first("_fact"))
-    latest = F.last("_entry", ignorenulls=True)
-    return (
-        facts.select("*", hour, F.lit(True).alias("_fact"))
-        .unionByName(known, allowMissingColumns=True)
-        .withColumn("_entry", latest.over(timeline.rowsBetween(Window.unboundedPreceding, 0)))
-        .where("_fact")
-        .select(*facts.columns, "_entry.value")
-    )

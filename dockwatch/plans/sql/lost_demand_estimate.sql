@@ -1,8 +1,14 @@
-WITH steps AS (
-    SELECT station, ts, bikes, bikes - lead(bikes) OVER w AS fall,
-           epoch_us(lead(ts) OVER w) - epoch_us(ts) AS micros
+WITH runs AS (
+    SELECT *, row_number() OVER (PARTITION BY station ORDER BY ts)
+              - row_number() OVER (PARTITION BY station, bikes ORDER BY ts) AS run
     FROM levels
-    WINDOW w AS (PARTITION BY station ORDER BY ts)
+),
+steps AS (
+    SELECT count(*) OVER r >= 12 AND max(ts) OVER r >= min(ts) OVER r + INTERVAL 24 HOUR AS frozen,
+           station, ts, bikes, bikes - lead(bikes) OVER w AS fall,
+           epoch_us(lead(ts) OVER w) - epoch_us(ts) AS micros
+    FROM runs
+    WINDOW w AS (PARTITION BY station ORDER BY ts), r AS (PARTITION BY station, bikes, run)
     QUALIFY micros <= 600000000
 ),
 districts AS (
@@ -14,9 +20,10 @@ districts AS (
 slots AS (
     SELECT station, dayname(ts) AS weekday, hour(ts)::INTEGER AS hour_of_day,
            coalesce(last_district, 'unknown') AS district, isodow(ts) > 5 AS weekend,
-           coalesce(sum(micros) FILTER (bikes > 0), 0) / 3.6e9 AS stocked_hours,
-           coalesce(sum(micros) FILTER (bikes = 0), 0) / 3.6e9 AS empty_hours,
-           coalesce(sum(fall) FILTER (fall BETWEEN 1 AND 4), 0)::BIGINT AS rentals
+           coalesce(sum(micros) FILTER (bikes > 0 AND NOT frozen), 0) / 3.6e9 AS stocked_hours,
+           coalesce(sum(micros) FILTER (bikes = 0 AND NOT frozen), 0) / 3.6e9 AS empty_hours,
+           coalesce(sum(micros) FILTER (frozen), 0) / 3.6e9 AS frozen_hours,
+           coalesce(sum(fall) FILTER (fall BETWEEN 1 AND 4 AND NOT frozen), 0)::BIGINT AS rentals
     FROM steps LEFT JOIN districts USING (station)
     GROUP BY ALL
 ),

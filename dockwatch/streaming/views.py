@@ -15,7 +15,6 @@ from dockwatch.operators.readings import (
     valid_readings,
 )
 from dockwatch.operators.register import RegisterLookup, district_or_unknown
-from dockwatch.storage.scratch import staged
 from dockwatch.storage.versions import VersionedTable
 from dockwatch.streaming.merging import add_counts, batch_label
 from dockwatch.streaming.watch import Watch
@@ -129,14 +128,10 @@ def keep_district_totals(watch: Watch, register: DataFrame, folder: str) -> Stre
     districts = RegisterLookup(register, "district")
 
     def handle(runouts: DataFrame, batch_id: int) -> None:
-        with staged(districts.count(runouts)) as counts:
-            located = districts.attach(counts).select(
-                district_or_unknown("value"),
-                "station",
-                F.col("rows").alias("n"),
-                date_of(from_micros("at_us")).alias("obs_date"),
-            )
-            days = stations.merge(located, add_counts, batch_label(batch_id))
+        located = districts.count(runouts).select(
+            district_or_unknown("value"), "station", F.col("rows").alias("n"), "obs_date"
+        )
+        days = stations.merge(located, add_counts, batch_label(batch_id))
         totals.write(
             stations.read(days)
             .groupBy("district", "obs_date")

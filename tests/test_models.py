@@ -169,6 +169,45 @@ def test_lost_rentals_match_the_riders_really_turned_away(spark):
     assert lost.agg(F.sum("lost_rentals")).first()[0] == pytest.approx(turned_away, rel=0.1)
 
 
+def _draining(station: str, days: range, hour: int = 6) -> list[tuple]:
+    """Every day for two hours from ``hour``: a rental each five minutes until twelve are gone."""
+    return [
+        (station, at("00:00") + datetime.timedelta(day, 3600 * hour + 300 * step), max(12 - step, 0))
+        for day in days
+        for step in range(25)
+    ]
+
+
+@pytest.mark.parametrize("stuck_at", [0, 5])
+def test_frozen_days_change_neither_rates_nor_losses(spark, stuck_at):
+    sound = _draining("A", range(7, 14))
+    frozen = [(station, time, stuck_at) for station, time, _ in _draining("A", range(3))]
+    register = spark.createDataFrame([], SCHEMAS["station_register"])
+    found = demand.lost_rentals(readings_frame(spark, frozen + sound), register).collect()
+    expected = demand.lost_rentals(readings_frame(spark, sound), register).collect()
+    assert sum(row.frozen_hours for row in found) == 6
+    for name in ("stocked_hours", "empty_hours", "rental_rate", "lost_rentals"):
+        assert [row[name] for row in sorted(found)] == [row[name] for row in sorted(expected)]
+
+
+def test_every_open_station_is_planned_and_a_retired_one_is_not(spark):
+    capacities = {"Large": 1001, "Vast": 2**31 - 1, "Night": 15, "Retired": 20}
+    entries = [(1, name, "D", 0.0, 0.0, size, at("00:00"), None) for name, size in capacities.items()]
+    rows = [row for name in ("Large", "Vast", "Unlisted") for row in _draining(name, range(9))]
+    rows += [*_draining("Night", range(9), hour=2), *_draining("Retired", range(2))]
+    rows.append(("Glimpsed", at("2017-05-09"), 7))
+    register = spark.createDataFrame(entries, SCHEMAS["station_register"])
+    plan = refill.target_levels(readings_frame(spark, rows), register).where("weekday = 'Friday'")
+    assert rows_of(plan, "station", "status", "capacity", "usual_bikes", "target_bikes") == [
+        ("Glimpsed", "unmeasured", 20, 7, 7),
+        ("Large", "planned", 1001, 12, 12),
+        ("Night", "planned", 15, 12, 12),
+        ("Retired", "retired", 20, 0, 0),
+        ("Unlisted", "planned", 20, 12, 12),
+        ("Vast", "planned", 2**31 - 1, 12, 12),
+    ]
+
+
 def _turned_away(balances: list[int], bikes: int, capacity: int) -> int:
     riders = 0
     for before, after in zip([0, *balances], balances):
