@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwatch.functions.clock import (
@@ -15,6 +15,7 @@ from dockwatch.functions.clock import (
     to_micros,
     week_start,
 )
+from dockwatch.operators.joins import spread_out
 from dockwatch.operators.ranking import distribution
 from dockwatch.operators.readings import valid_readings
 
@@ -22,6 +23,7 @@ from dockwatch.operators.readings import valid_readings
 _HLL_PRECISION = 14
 # Tasks merge their frequent-item sketches in this many groups before the final merge.
 _MERGE_GROUPS = 256
+_COPIES_PER_CHUNK = 100_000
 
 
 def daily_sketches(runouts: DataFrame) -> DataFrame:
@@ -56,11 +58,18 @@ def bike_quantiles(readings: DataFrame) -> DataFrame:
     return distribution(hourly, ["station", "hour_of_day"], "bikes", percentiles).drop("mean")
 
 
-def delay_quantiles(readings: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Per collector, how many microseconds its readings take to arrive. Copies count once."""
+def delay_quantiles(readings: DataFrame, sketch_size: int = 8192) -> DataFrame:
+    """Per collector, how many microseconds its readings take to arrive. Copies count once.
+
+    A KLL sketch keeps the delays as integers, so each estimate is a delay that occurred. At the
+    default size its rank is off by about 0.04% at most.
+    """
     delay = (to_micros("received_at") - to_micros("observed_at")).alias("delay")
     quantiles = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
-    estimates = F.percentile_approx("delay", list(quantiles.values()), math.ceil(1 / rank_error))
+    estimates = {
+        name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank))
+        for name, rank in quantiles.items()
+    }
     return (
         readings.where(F.col("observed_at").isNotNull())
         .select("reading_id", "collector_id", delay)
@@ -69,8 +78,10 @@ def delay_quantiles(readings: DataFrame, rank_error: float = 0.0005) -> DataFram
         .agg(
             F.count("*").alias("n"),
             F.count_if(F.col("delay") > HOUR).alias("over_hour"),
-            *[estimates[index].alias(name) for index, name in enumerate(quantiles)],
+            F.kll_sketch_agg_bigint("delay", sketch_size).alias("sketch"),
         )
+        .withColumns(estimates)
+        .drop("sketch")
     )
 
 
@@ -112,23 +123,28 @@ def heavy_station_slots(runouts: DataFrame, share: float = 0.001) -> DataFrame:
     )
 
 
-def sampled_rates(
-    readings: DataFrame, fraction: float = 0.1, seed: int = 0, row_key: Column | None = None
-) -> DataFrame:
+def sampled_rates(readings: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """The run-out rate per slot in a random sample, with a margin of five standard errors or more.
 
-    Each valid row is drawn on its own. Given a ``row_key`` that tells all rows apart, the draw
-    depends on that and the seed alone; otherwise also on how the input is split into tasks.
+    Each valid row is drawn on its own, by the seed, its ``reading_id`` and its number among the
+    copies of that reading. The sample therefore does not depend on how the rows are stored.
     """
     if not 0 < fraction <= 1:
         raise ValueError("the fraction must be above 0 and at most 1")
-    if row_key is None:
-        drawn = valid_readings(readings).sample(fraction=float(fraction), seed=seed)
-    else:
-        lot = F.pmod(F.xxhash64(F.lit(seed), row_key), F.lit(2**32))
-        drawn = valid_readings(readings.where(lot < fraction * 2**32))
+    empty = (F.col("bikes") == 0).cast("int").alias("empty")
+    chunks = (
+        valid_readings(readings)
+        .groupBy("reading_id", slot_index("observed_at").alias("slot"), empty)
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(_COPIES_PER_CHUNK))))
+    )
+    spread = chunks.where("first = 1").union(spread_out(chunks.where("first > 1"), "first"))
+    copies = F.sequence("first", F.least("count", F.col("first") + _COPIES_PER_CHUNK - 1))
+    lot = F.pmod(F.xxhash64(F.lit(seed), "reading_id", "copy"), F.lit(2**32))
     return (
-        drawn.groupBy(slot_index("observed_at").alias("slot"))
-        .agg(F.count("*").alias("sampled"), F.avg((F.col("bikes") == 0).cast("int")).alias("rate"))
+        spread.withColumn("copy", F.explode(copies))
+        .where(lot < fraction * 2**32)
+        .groupBy("slot")
+        .agg(F.count("*").alias("sampled"), F.avg("empty").alias("rate"))
         .withColumns({"slot": slot_label("slot"), "margin": 2.5 / F.sqrt("sampled")})
     )

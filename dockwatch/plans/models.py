@@ -47,9 +47,7 @@ def sampled_slot_rates(
     spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0
 ) -> DataFrame:
     """Preview the network's weekly pattern from a random sample, with a margin of error."""
-    # Copies of a reading differ only in where they are stored.
-    row_key = F.struct("reading_id", "_metadata.file_name", "_metadata.row_index")
-    return estimates.sampled_rates(_readings(spark, data_dir), fraction, seed, row_key)
+    return estimates.sampled_rates(_readings(spark, data_dir), fraction, seed)
 
 
 def similar_station_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from dockwatch.functions.clock import HOUR, POLL_INTERVAL, from_micros
 from dockwatch.plans import models
 from tests.awkward import write_dataset
 from tests.sql_support import query
-from tests.support import at, rows_of
+from tests.support import at, readings_frame, rows_of
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
@@ -100,10 +100,24 @@ def test_sampled_rates_lie_within_their_margin(spark, data_dir):
     assert rows_of(models.sampled_slot_rates(spark, data_dir, seed=1)) != found
 
 
-def test_copies_of_one_reading_are_drawn_independently(spark, tmp_path):
-    reading = (1, "0", "A", 0.0, 0.0, at("06:00"), 0, 9, 1, at("06:00"))
-    data_dir = write_dataset(tmp_path, {"readings": [reading] * 10_000})
-    by_position = models.sampled_slot_rates(spark, data_dir, fraction=0.3)
-    by_task = estimates.sampled_rates(spark.read.parquet(f"{data_dir}/readings.parquet"), 0.3)
-    for sample in (by_position, by_task):
-        assert sample.first()["sampled"] == pytest.approx(3000, abs=200)
+@pytest.mark.parametrize("copies", [10_000, 250_001])
+def test_copies_of_one_reading_are_drawn_independently(spark, copies):
+    reading = readings_frame(spark, [("A", at("06:00"), 0)])
+    readings = reading.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+    sampled = estimates.sampled_rates(readings, 0.3).first()["sampled"]
+    assert sampled == pytest.approx(0.3 * copies, abs=2 * math.sqrt(copies))
+    assert estimates.sampled_rates(readings, 1).first()["sampled"] == copies
+
+
+def test_sample_does_not_depend_on_how_the_rows_are_stored(spark, sample_data, tmp_path):
+    readings = spark.read.parquet(f"{sample_data}/readings.parquet")
+    readings.repartition(3, "bikes").write.parquet(f"{tmp_path}/readings.parquet")
+    found = rows_of(models.sampled_slot_rates(spark, str(tmp_path)))
+    assert found == rows_of(models.sampled_slot_rates(spark, sample_data))
+
+
+def test_delay_of_centuries_comes_back_to_the_microsecond(spark, tmp_path):
+    observed, received = at("1601-01-01"), at("06:00:00.000457")
+    reading = (1, "0", "A", 0.0, 0.0, observed, 0, 9, 7, received)
+    found = models.approx_delay_quantiles(spark, write_dataset(tmp_path, {"readings": [reading]}))
+    assert rows_of(found) == [(7, 1, 1, *[(received - observed) // observed.resolution] * 3)]
