@@ -12,13 +12,14 @@ from pyspark.sql.window import WindowSpec
 
 from dockwatch.functions.clock import POLL_INTERVAL, floor_to, from_micros, to_micros, whole
 from dockwatch.operators.joins import join_summary
-from dockwatch.operators.proximity import pairs_within, widening_radii, with_zone
+from dockwatch.operators.proximity import pairs_within, widening_radii, with_first_radius, with_zone
 from dockwatch.operators.readings import count_readings, interval_levels
 from dockwatch.operators.register import positions
-from dockwatch.storage.scratch import materialize
+from dockwatch.storage.scratch import materialize, stored
 
 WALKING_METRES = 500
 
+_SALTS = 16
 _WORD_BITS = 64
 _WORD_US = _WORD_BITS * POLL_INTERVAL
 
@@ -51,34 +52,42 @@ def empty_together(
     either was empty.
     """
     at_us = to_micros("observed_at")
-    words = materialize(
-        runouts.groupBy("station", _word(at_us))
-        .agg(_flags(_bit(at_us), F.lit(True)).alias("flags"))
-        .join(positions(register), "station")
+    words = runouts.groupBy("station", _word(at_us))
+    words = stored(words.agg(_flags(_bit(at_us), F.lit(True)).alias("flags")), "words")
+    sizes = words.groupBy("station").agg(F.sum(F.bit_count("flags")).alias("size"))
+    stations = sizes.join(positions(register), "station")
+    pairs = pairs_within(
+        stations.withColumn("salt", F.pmod(F.hash("station"), F.lit(_SALTS))),
+        stations.withColumn("salt", F.explode(F.lit(list(range(_SALTS))))),
+        metres,
+        on=["salt"],
     )
-    sizes = words.groupBy("station").agg(F.sum(F.bit_count("flags")))
-    shared = F.bit_count(F.col("a.flags").bitwiseAND(F.col("b.flags")))
-    either = F.col("size_a") + F.col("size_b") - F.col("together")
     return (
-        pairs_within(words, words, metres, on=["word"])
-        .where((F.col("a.station") < F.col("b.station")) & (shared > 0))
-        .groupBy(F.col("a.station").alias("station_a"), F.col("b.station").alias("station_b"))
-        .agg(F.min("metres").alias("metres"), F.sum(shared).alias("together"))
-        .join(sizes.toDF("station_a", "size_a"), "station_a")
-        .join(sizes.toDF("station_b", "size_b"), "station_b")
-        .withColumn("overlap", F.col("together") / either)
-        .select("station_a", "station_b", "metres", "together", "overlap")
+        pairs.where("a.station < b.station")
+        .withColumn("n", F.col("a.size") + F.col("b.size"))
+        .selectExpr("a.station AS station_a", "b.station AS station_b", "metres", "n")
+        .join(words.toDF("station_a", "word", "flags_a"), "station_a")
+        .join(words.toDF("station_b", "word", "flags_b"), ["station_b", "word"])
+        .groupBy("station_a", "station_b", "metres", "n")
+        .agg(F.expr("sum(bit_count(flags_a & flags_b)) AS together"))
+        .where("together > 0")
+        .withColumn("overlap", F.expr("together / (n - together)"))
+        .drop("n")
     )
 
 
 def nearest_stocked(
-    readings: DataFrame, register: DataFrame, metres: float = WALKING_METRES
+    readings: DataFrame, register: DataFrame, metres: float = WALKING_METRES, crowd: int = 100
 ) -> DataFrame:
     """For each five-minute interval that a station ended empty, the nearest one with bikes.
 
-    ``nearest``, ``metres`` and ``bikes`` are null where there is none within reach.
+    ``nearest``, ``metres`` and ``bikes`` are null where there is none within reach. Each search
+    starts with a circle of about ``crowd`` positions at most and widens until it succeeds.
     """
     interval, bikes = F.col("interval_us"), F.col("bikes")
+    places = stored(with_first_radius(positions(register), metres, crowd), "places")
+    narrowest = places.agg(F.min("first_radius")).first()[0] or metres
+    radii = [radius for radius in widening_radii(metres) if radius >= narrowest]
     words = materialize(
         interval_levels(readings)
         .groupBy(_word(interval), "station")
@@ -87,11 +96,12 @@ def nearest_stocked(
             _flags(_bit(interval), bikes > 0).alias("stocked"),
             F.map_from_entries(F.collect_list(F.struct(_bit(interval), bikes))).alias("levels"),
         )
-        .join(positions(register), "station", "left")
+        .join(places, "station", "left")
+        .fillna({"first_radius": radii[-1]})
     )
     levels = words.select("word", F.col("station").alias("supplier"), "levels")
     return (
-        _nearest_by_word(words.drop("levels"), metres)
+        _nearest_by_word(words.drop("levels"), radii)
         # A row without a neighbour looks itself up, which keeps nulls out of the join key.
         .withColumn("supplier", F.coalesce("nearest", "station"))
         .join(levels, ["word", "supplier"])
@@ -108,20 +118,24 @@ def nearest_stocked(
     )
 
 
-def _nearest_by_word(words: DataFrame, metres: float) -> DataFrame:
+def _nearest_by_word(words: DataFrame, radii: list[float]) -> DataFrame:
     """Per station, word and ``nearest``, the ``flags`` of the empty intervals that it serves."""
     located = words.where(F.col("position").isNotNull())
     # Of the stations on one spot only the first by name can win an interval, so at most 64 remain.
     same_spot = Window.partitionBy("word", "position").orderBy("station")
     seeker = ["word", "station", "position"]
     suppliers = located.select(*seeker, _unclaimed(F.col("stocked"), same_spot).alias("flags"))
-    unserved = words.select(*seeker, F.col("empty").alias("flags"))
-    served = []
-    for radius in widening_radii(located, metres)[:-1]:
-        dealt = materialize(_deal_intervals(unserved, suppliers, radius))
+    first, *later = (
+        words.where(F.col("first_radius") == radius).select(*seeker, F.col("empty").alias("flags"))
+        for radius in radii
+    )
+    served, dealt = [], _deal_intervals(first, suppliers, radii[0])
+    for starting, radius in zip(later, radii[1:]):
+        dealt = stored(dealt, "dealt")
         served.append(dealt.where(F.col("nearest").isNotNull()))
-        unserved = dealt.where(F.col("nearest").isNull()).select(*seeker, "flags")
-    return reduce(DataFrame.unionByName, served, _deal_intervals(unserved, suppliers, metres))
+        unserved = dealt.where(F.col("nearest").isNull()).select(*starting.columns)
+        dealt = _deal_intervals(starting.union(unserved), suppliers, radius)
+    return reduce(DataFrame.unionByName, served, dealt)
 
 
 def _deal_intervals(seekers: DataFrame, suppliers: DataFrame, metres: float) -> DataFrame:

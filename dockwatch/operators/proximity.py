@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from dockwatch.functions.geo import chord_metres, great_circle_metres, point_in_space
 from dockwatch.operators.components import connected_components
+from dockwatch.operators.joins import join_summary
+from dockwatch.storage.scratch import stored
 
 _AXES = ("x", "y", "z")
 _CELL = [f"_cell_{axis}" for axis in _AXES]
 # Absorbs floating-point error where a straight-line test stands in for the exact distance.
 _SLACK_METRES = 0.001
-# A search starts with a radius at which no cell holds more distinct positions than this.
-MAX_CROWD = 100
+_POSITIONS_PER_SALT = 1000
 
 
-def _own_cell(point: Column, edge: float) -> dict[str, Column]:
+def _own_cell(point: Column, edge: float | Column) -> dict[str, Column]:
     return {name: F.floor(point[axis] / edge) for name, axis in zip(_CELL, _AXES)}
 
 
@@ -59,21 +60,30 @@ def pairs_within(left: DataFrame, right: DataFrame, metres: float, on: Sequence[
     )
 
 
-def widening_radii(places: DataFrame, metres: float) -> list[float]:
-    """The radii to try in turn when only the nearest match counts; the last is ``metres``.
+def widening_radii(metres: float) -> list[float]:
+    """The radii to try in turn when only the nearest match counts; the last is ``metres``."""
+    radii = [float(metres)]
+    while radii[0] > 10 * _SLACK_METRES:
+        radii.insert(0, radii[0] / 4)
+    return radii
 
-    Where positions are crowded, a small radius settles most searches without pairing the crowd.
-    """
-    sites = places.select(point_in_space(F.col("position")).alias("_point")).distinct()
 
-    def crowded(radius: float) -> bool:
-        cells = sites.groupBy(*_own_cell(F.col("_point"), 2 * radius).values()).count()
-        return not cells.where(F.col("count") > MAX_CROWD).isEmpty()
+def with_first_radius(places: DataFrame, metres: float, crowd: int) -> DataFrame:
+    """Add ``first_radius``, the widest at which a place's cell has at most ``crowd`` positions.
 
-    radii = [metres]
-    while radii[0] > 10 * _SLACK_METRES and crowded(radii[0]):
-        radii.insert(0, radii[0] / 4)
-    return radii
+    In a crowd, a search that starts with a small radius mostly ends without pairing the crowd.
+    """
+    radii = widening_radii(metres)
+    cells = (
+        places.select("position")
+        .distinct()
+        .withColumn("radius", F.explode(F.lit(radii)))
+        .withColumns(_own_cell(point_in_space(F.col("position")), 2 * F.col("radius")))
+    )
+    roomy = cells.groupBy("radius", *_CELL).count().where(F.col("count") <= crowd)
+    widest = join_summary(cells, roomy, ["radius", *_CELL]).groupBy("position").max("radius")
+    first_radius = F.coalesce("max(radius)", F.lit(radii[0])).alias("first_radius")
+    return join_summary(places, widest, ["position"], "left").select(*places.columns, first_radius)
 
 
 def with_zone(rows: DataFrame, metres: float) -> DataFrame:
@@ -88,18 +98,47 @@ def with_zone(rows: DataFrame, metres: float) -> DataFrame:
         "node", F.concat_ws(",", *_own_cell(F.col("_point"), edge).values())
     )
     sites = located.select("node", "position", "_point").distinct()
-    site = F.struct("position", "_point")
-    seekers = (
-        _in_reachable_cells(sites, metres, edge)
-        .select("node", F.concat_ws(",", *_CELL).alias("neighbour"), site.alias("a"))
-        .where(F.col("node") < F.col("neighbour"))
-    )
-    links = seekers.join(
-        sites.select(F.col("node").alias("cell"), site.alias("b")),
-        (F.col("neighbour") == F.col("cell")) & _is_within(F.col("a"), F.col("b"), metres),
-        "left_semi",
-    )
-    roots = connected_components(links.select("node", "neighbour"))
+    frontiers = stored(_frontiers(sites, metres, edge), "frontiers")
+    roots = connected_components(_cell_links(frontiers, metres))
     return located.join(roots, "node", "left").select(
         *rows.columns, F.coalesce("root", "node").alias("zone")
     )
+
+
+def _frontiers(sites: DataFrame, metres: float, edge: float) -> DataFrame:
+    """Per pair of cells, the sites of either that are within reach of the other's bounding box."""
+    boxes = sites.groupBy(F.col("node").alias("neighbour")).agg(
+        *[F.expr(f"{end}(_point.{axis}) AS {end}_{axis}") for end in ("min", "max") for axis in _AXES]
+    )
+    offsets = [F.expr(f"greatest(min_{a} - _point.{a}, _point.{a} - max_{a}, 0)") for a in _AXES]
+    seekers = _in_reachable_cells(sites, metres, edge)
+    return (
+        join_summary(seekers.withColumn("neighbour", F.concat_ws(",", *_CELL)), boxes, ["neighbour"])
+        .withColumn("gap", F.sqrt(sum(offset * offset for offset in offsets)))
+        .where((F.col("node") != F.col("neighbour")) & (F.col("gap") <= metres + _SLACK_METRES))
+        .selectExpr(
+            *("least(node, neighbour) AS low", "greatest(node, neighbour) AS high"),
+            *("node < neighbour AS in_low", "struct(position, _point) AS site", "gap"),
+        )
+    )
+
+
+def _cell_links(frontiers: DataFrame, metres: float) -> DataFrame:
+    """The linked pairs of cells. Their foremost sites settle most; the rest are searched, salted."""
+    pair, near = ["low", "high"], _is_within(F.col("a"), F.col("b"), metres)
+    pairs = frontiers.groupBy(*pair).agg(
+        F.expr("min_by(site, gap) FILTER (WHERE in_low) AS a"),
+        F.expr("min_by(site, gap) FILTER (WHERE NOT in_low) AS b"),
+        F.ceil(F.count_if(F.col("in_low")) / _POSITIONS_PER_SALT).alias("salts"),
+    )
+    unsettled = join_summary(frontiers, pairs.where(~near).select(*pair, "salts"), pair)
+    seekers = unsettled.where("in_low").selectExpr(
+        *pair, "site AS a", "struct(low, high, pmod(xxhash64(site), salts) AS salt) AS share"
+    )
+    targets = (
+        unsettled.where("NOT in_low")
+        .selectExpr("*", "explode(sequence(0, salts - 1)) AS salt")
+        .selectExpr("site AS b", "struct(low, high, salt) AS offered")
+    )
+    searched = seekers.hint("merge").join(targets, F.expr("share = offered") & near, "semi")
+    return pairs.where(near).select(*pair).union(searched.select(*pair))

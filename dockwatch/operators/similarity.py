@@ -1,54 +1,69 @@
-"""Nearest neighbours by cosine similarity, through an inverted file that tunes itself.
+"""Nearest neighbours by cosine similarity, through a tree of pivots that tunes its search.
 
-Randomly chosen vectors serve as pivots. Every vector lives in the cell of its nearest pivot and
-searches the cells of its several nearest pivots. How many cells that takes is measured first, on a
-sample for which every cell is searched. Tasks compare blocks of bounded size by matrix product and
-emit only the best matches, never all pairs.
+Ever larger random subsets of the vectors are the levels of the tree, and each vector hangs under
+the nearest pivot of the level above. A search keeps a beam of the best pivots on its way down. The
+beam is widened until a sample comes close enough to its true best matches. Every step is a join in
+which tasks compare blocks of bounded size by matrix product and emit only the best matches, so no
+vector is ever collected or broadcast.
 """
 
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockwatch.storage.scratch import materialize
+from dockwatch.operators.joins import join_summary
+from dockwatch.operators.ranking import with_running_totals
+from dockwatch.storage.scratch import stored
 
-# Bounds the broadcast: 22 MB for vectors of 168 numbers.
-MAX_PIVOTS = 16_384
-MIN_PROBES = 12
-BLOCK_ROWS = 2048
-TUNING_SAMPLE = 400
 TUNING_SUCCESS_RATE = 0.97
 
 
-def most_similar(vectors: DataFrame, k: int, tolerance: float, seed: int = 0) -> DataFrame:
+def most_similar(
+    vectors: DataFrame,
+    k: int,
+    tolerance: float,
+    seed: int = 0,
+    sample_size: int = 400,
+    fanout: int = 256,
+    block_rows: int = 2048,
+) -> DataFrame:
     """For each ``station``, ``k`` others as ``place``, ``similar_station`` and ``similarity``.
 
     ``vectors`` has a non-zero array of numbers, ``vector``, per station. Similarities are exact.
-    The choice is not: for nearly all stations its mean similarity is within ``tolerance`` of the
-    best possible.
+    The choice is not: for nearly all of ``sample_size`` stations its mean similarity is within
+    ``tolerance`` of the best possible. A pivot has up to ``fanout`` children on average.
     """
-    vectors = materialize(vectors.select("station", _unit(F.col("vector")).alias("vector")))
-    cells = min(math.isqrt(vectors.count()) + 1, MAX_PIVOTS)
-    chosen = _sample(vectors, cells, seed).select("vector").collect()
-    pivots = vectors.sparkSession.sparkContext.broadcast(np.array([row[0] for row in chosen]))
-
+    nearest, lot = partial(_nearest, block_rows=block_rows), F.xxhash64("station", F.lit(seed))
+    units = vectors.select("station", _unit(F.col("vector")).alias("vector"), F.lit("").alias("cell"))
+    vectors = stored(units, "vectors")
     # Nobody can need more than k + 1 of a set of equal vectors, however large that set is.
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("station"))
     needed = vectors.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
-    members = _routed(needed, pivots, 1)
-
-    probes = cells
-    if cells > MIN_PROBES:
-        sample = _routed(_sample(vectors, TUNING_SAMPLE, seed + 1), pivots, cells)
-        probes = _probes_needed(_matches(sample, members, k), k, tolerance, cells)
-    found = _best(_matches(_routed(vectors, pivots, probes), members, k), k)
-    if probes < cells:
-        found = _completed(materialize(found), vectors, members, pivots, k)
-    return found.select("station", "place", "similar_station", "similarity")
+    order, section = [lot, F.col("station")], F.shiftright(lot, 52)
+    members = stored(with_running_totals(needed, {"rank": F.lit(1)}, order, (), section), "members")
+    size = max(members.count(), 1)
+    depth = max(2, math.ceil(math.log(size, fanout)))
+    levels = [max(k + 1, math.ceil(size ** (level / depth))) for level in range(1, depth)]
+
+    sample = vectors.orderBy(F.xxhash64(lot), "station").limit(sample_size)
+    best = stored(_means(nearest(sample, members, k), "best"), "sample")
+    beam = k + 1
+    while True:
+        seekers, homes = vectors, members
+        for pivots in levels:
+            is_pivot = F.col("rank") <= pivots
+            near = stored(nearest(seekers, homes.where(is_pivot), beam, itself=True), "pivots")
+            seekers = vectors.join(near, "station").withColumn("cell", F.col("similar_station"))
+            parent = F.when(is_pivot, F.col("station")).otherwise(F.col("similar_station"))
+            homes = members.join(near.where("place = 1"), "station").withColumn("cell", parent)
+        found = stored(nearest(seekers, homes, k), "matches")
+        if beam >= levels[-1] or _success_rate(found, best, tolerance) >= TUNING_SUCCESS_RATE:
+            return found
+        beam *= 3
 
 
 def _unit(vector: Column) -> Column:
@@ -60,92 +75,55 @@ def _unit(vector: Column) -> Column:
     )
 
 
-def _sample(vectors: DataFrame, size: int, seed: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64("station", F.lit(seed)), "station").limit(size)
+def _means(matches: DataFrame, name: str) -> DataFrame:
+    return matches.groupBy("station").agg(F.avg("similarity").alias(name))
 
 
-def _routed(vectors: DataFrame, pivots: Broadcast, probes: int) -> DataFrame:
-    """One row per vector and ``cell`` among its nearest; ``probe`` numbers those from 0."""
+def _success_rate(found: DataFrame, best: DataFrame, tolerance: float) -> float:
+    compared = _means(found.join(best, "station", "semi"), "reached").join(best, "station")
+    close = F.col("best") - F.col("reached") <= tolerance
+    return compared.agg(F.avg(close.cast("int"))).first()[0]
 
-    def route(batches):
-        for batch in batches:
-            for start in range(0, len(batch), 512):
-                rows = batch.iloc[start : start + 512]
-                closeness = np.stack(rows["vector"]) @ pivots.value.T
-                nearest = np.argsort(-closeness, axis=1, kind="stable")[:, :probes]
-                yield rows.assign(cells=list(nearest.astype("int32")))
 
-    routed = vectors.mapInPandas(route, "station string, vector array<double>, cells array<int>")
-    return materialize(routed).select(
-        "station", "vector", F.posexplode("cells").alias("probe", "cell")
-    )
-
-
-def _matches(seekers: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """Each seeker's best matches in every block of the cells that it searches."""
+def _nearest(
+    seekers: DataFrame, members: DataFrame, k: int, block_rows: int, itself: bool = False
+) -> DataFrame:
+    """Each seeker's ``k`` best matches among the members of the cells that it searches."""
     sides = seekers.select("cell", F.lit(True).alias("seeks")).union(
         members.select("cell", F.lit(False))
     )
     shards = sides.groupBy("cell").agg(
-        F.ceil(F.count_if(F.col("seeks")) / BLOCK_ROWS).alias("seeker_shards"),
-        F.ceil(F.count_if(~F.col("seeks")) / BLOCK_ROWS).alias("member_shards"),
+        F.ceil(F.count_if(F.col("seeks")) / block_rows).alias("seeker_shards"),
+        F.ceil(F.count_if(~F.col("seeks")) / block_rows).alias("member_shards"),
     )
-    shards = F.broadcast(shards.where(F.col("seeker_shards") * F.col("member_shards") > 0))
+    shards = shards.where(F.col("seeker_shards") * F.col("member_shards") > 0)
 
     def blocks(rows: DataFrame, own: str, other: str):
         return (
-            rows.join(shards, "cell")
+            join_summary(rows, shards, ["cell"])
             .withColumn(own, F.pmod(F.xxhash64("station"), f"{own}_shards"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_shards") - 1)))
-            .select(*rows.columns, "seeker", "member")
+            .select("station", "vector", "cell", "seeker", "member")
             .groupBy("cell", "seeker", "member")
         )
 
     def compare(left, right):
         if left.empty or right.empty:
             return pd.DataFrame()
-        names = right["station"].to_numpy()
         cosine = np.stack(left["vector"]) @ np.stack(right["vector"]).T
         kept = min(k + 1, len(right))
         best = np.argpartition(-cosine, kept - 1, axis=1)[:, :kept]
-        found = left.loc[left.index.repeat(kept), ["station", "probe"]].assign(
-            similar_station=names[best.ravel()],
+        found = left.loc[left.index.repeat(kept), ["station"]].assign(
+            similar_station=right["station"].to_numpy()[best.ravel()],
             similarity=np.minimum(np.take_along_axis(cosine, best, axis=1).ravel(), 1.0),
         )
-        return found[found["station"] != found["similar_station"]]
+        return found if itself else found[found["station"] != found["similar_station"]]
 
-    schema = "station string, probe int, similar_station string, similarity double"
     paired = blocks(seekers, "seeker", "member").cogroup(blocks(members, "member", "seeker"))
-    return paired.applyInPandas(compare, schema)
-
-
-def _best(matches: DataFrame, k: int, *also_by: str) -> DataFrame:
-    order = Window.partitionBy("station", *also_by).orderBy(F.desc("similarity"), "similar_station")
-    return matches.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
-
-
-def _probes_needed(exhaustive: DataFrame, k: int, tolerance: float, cells: int) -> int:
-    """The fewest cells to search that leave the sample close enough to its true best."""
-    options = [MIN_PROBES << i for i in range(cells.bit_length()) if MIN_PROBES << i < cells]
-    tried = exhaustive.withColumn("probes", F.explode(F.lit([*options, cells])))
-    reached = (
-        _best(tried.where(F.col("probe") < F.col("probes")), k, "probes")
-        .groupBy("station", "probes")
-        .agg((F.sum("similarity") / k).alias("mean"))
-        .withColumn("shortfall", F.max("mean").over(Window.partitionBy("station")) - F.col("mean"))
+    order = Window.partitionBy("station").orderBy(F.desc("similarity"), "similar_station")
+    return (
+        paired.applyInPandas(compare, "station string, similar_station string, similarity double")
+        .withColumn("place", F.row_number().over(order))
+        .where(F.col("place") <= k)
+        .select("station", "place", "similar_station", "similarity")
     )
-    close = reached.where(F.col("shortfall") <= tolerance)
-    successes = dict(close.groupBy("probes").count().collect())
-    enough = TUNING_SUCCESS_RATE * successes[cells]
-    return min(probes for probes, stations in successes.items() if stations >= enough)
-
-
-def _completed(
-    found: DataFrame, vectors: DataFrame, members: DataFrame, pivots: Broadcast, k: int
-) -> DataFrame:
-    """Search every cell for the rare stations whose nearest cells held fewer than ``k`` others."""
-    short = vectors.join(found.where(F.col("place") == k), "station", "left_anti")
-    if short.isEmpty():
-        return found
-    searched = _best(_matches(_routed(short, pivots, len(pivots.value)), members, k), k)
-    return found.join(short, "station", "left_anti").unionByName(searched)

@@ -47,9 +47,17 @@ def many_partitions(configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def no_broadcasts(configure):
+    """Join small tables by shuffling, as large ones are joined."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 @pytest.fixture(scope="session")
 def sample_data():
     """A realistic dataset of about 60,000 readings."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the dataset sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -3,9 +3,10 @@
 import pytest
 
 from dockwatch import plans
+from dockwatch.analytics.neighbours import nearest_stocked
 from dockwatch.operators import proximity, register
 from dockwatch.plans import sql
-from dockwatch.sources.dataset import read_table
+from dockwatch.sources.dataset import read_tables
 from tests.sql_support import assert_matches_sql, query
 
 JOBS = plans.catalogue()
@@ -16,22 +17,17 @@ def test_job_returns_what_its_statement_does(spark, data_dir, job):
     assert_matches_sql(JOBS[job](spark, data_dir), data_dir, sql.statement(job))
 
 
-@pytest.mark.parametrize("spare_rows", [0, -1], ids=["hours fit", "nothing fits"])
-def test_register_lookup_is_exact_beyond_the_broadcast_limit(
-    spark, awkward_data, monkeypatch, spare_rows
-):
-    hours = query(awkward_data, "SELECT DISTINCT date_trunc('hour', valid_from) FROM kept_entries")
-    monkeypatch.setattr(register, "MAX_BROADCAST_ROWS", len(hours) + spare_rows)
-    job = "capacity_mismatch_audit"
+@pytest.mark.parametrize("job", ["capacity_mismatch_audit", "neighbour_co_runouts"])
+def test_job_is_exact_without_broadcasts(spark, awkward_data, no_broadcasts, job):
     assert_matches_sql(JOBS[job](spark, awkward_data), awkward_data, sql.statement(job))
 
 
-def test_nearest_station_is_exact_when_the_search_widens_in_steps(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(proximity, "MAX_CROWD", 1)
-    places = register.positions(read_table(spark, data_dir, "station_register"))
-    assert len(proximity.widening_radii(places, 500)) > 1
-    job = "nearest_stocked_station"
-    assert_matches_sql(JOBS[job](spark, data_dir), data_dir, sql.statement(job))
+def test_nearest_station_is_exact_when_the_search_widens_in_steps(spark, data_dir, no_broadcasts):
+    readings, entries = read_tables(spark, data_dir, "readings", "station_register")
+    places = proximity.with_first_radius(register.positions(entries), 500, crowd=1)
+    assert places.select("first_radius").distinct().count() > 1
+    found = nearest_stocked(readings, entries, crowd=1)
+    assert_matches_sql(found, data_dir, sql.statement("nearest_stocked_station"))
 
 
 @pytest.mark.parametrize("job", JOBS)

@@ -3,19 +3,22 @@
 import itertools
 import math
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dockwatch.functions.clock import MINUTE
-from dockwatch.operators import components, similarity
+from dockwatch.analytics.audits import file_overlaps
+from dockwatch.functions.clock import MINUTE, from_micros
+from dockwatch.operators import components, proximity, similarity
 from dockwatch.operators.proximity import pairs_within, with_zone
 from dockwatch.operators.ranking import most_first, with_running_totals
-from dockwatch.operators.timeline import as_of, runs
+from dockwatch.operators.register import RegisterLookup
+from dockwatch.operators.timeline import runs
 from tests.support import assert_near_best, rows_of
 
-pytestmark = pytest.mark.usefixtures("many_partitions")
+pytestmark = pytest.mark.usefixtures("many_partitions", "no_broadcasts")
 
 
 def _groups(nodes, edges) -> set[frozenset]:
@@ -26,8 +29,7 @@ def _groups(nodes, edges) -> set[frozenset]:
     return set(group.values())
 
 
-def test_components_of_chains_stars_and_cycles(spark, monkeypatch):
-    monkeypatch.setattr(components, "MAX_LINKS_IN_MEMORY", 40)
+def test_components_of_chains_stars_and_cycles(spark):
     rng = random.Random(1)
     chain = rng.sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *[(299, leaf) for leaf in range(200, 300)]]
@@ -79,16 +81,18 @@ def test_runs_join_across_hours(spark, max_gap, min_length):
     assert rows_of(found, "start_us", "end_us", "value", "n", "next_us", "next_opening") == expected
 
 
-def test_as_of_takes_the_latest_entry_even_if_its_value_is_null(spark):
+def test_lookup_takes_the_latest_entry_even_if_its_value_is_null(spark):
     rng, schema = random.Random(3), "station string, at_us bigint, value int"
     facts, entries = _timeline(rng, 900), rng.sample(_timeline(rng, 900)[20:], 300)
     expected = [
         (at_us, max([row for row in entries if row[1] <= at_us], default=[None] * 3)[2])
         for _, at_us, _ in facts
     ]
-    found = as_of(
-        spark.createDataFrame(facts, schema).drop("value"), spark.createDataFrame(entries, schema)
+    readings = spark.createDataFrame(facts, schema).withColumn("observed_at", from_micros("at_us"))
+    register = spark.createDataFrame(entries, schema).withColumns(
+        {"valid_from": from_micros("at_us"), "entry_id": F.col("at_us")}
     )
+    found = RegisterLookup(register, "value").count(readings.drop("value"), F.col("at_us"))
     assert rows_of(found, "at_us", "value") == expected
 
 
@@ -116,24 +120,44 @@ def test_grid_finds_all_neighbours_and_zones_anywhere_on_earth(spark):
     assert {frozenset(members) for _, members in zones} == _groups(ids, near)
 
 
+@pytest.mark.parametrize("apart, zones", [(499, 1), (501, 2)])
+def test_two_crowds_are_settled_by_their_edges(spark, apart, zones):
+    east = f"(id DIV 10000) * ({apart} + 19.8) + id % 100 / 5"
+    crowds = spark.range(20_000).selectExpr(
+        f"named_struct('longitude', degrees(({east}) / 6371000),"
+        " 'latitude', degrees(id DIV 100 % 100 / 5 / 6371000)) AS position"
+    )
+    with mock.patch.object(proximity, "_cell_links", wraps=proximity._cell_links) as search:
+        assert with_zone(crowds, 500).select("zone").distinct().count() == zones
+    facing = search.call_args.args[0].groupBy("low", "high").agg(
+        F.count("*").alias("sites"),
+        F.expr("max(site.position.longitude) - min(site.position.longitude) > 0.004 AS across"),
+    )
+    assert sum(row.sites for row in facing.where("across").collect()) < 3000
+
+
+def test_line_in_every_file_pairs_all_files(spark):
+    lines = spark.range(150).selectExpr("string(id) AS file_name", "';;;;;;' AS line")
+    pairs = itertools.combinations(sorted(map(str, range(150))), 2)
+    assert rows_of(file_overlaps(lines)) == [(*pair, 1, 1.0) for pair in pairs]
+
+
 def _vector_frame(spark, vectors: dict[str, np.ndarray]):
     rows = [(name, vector.tolist()) for name, vector in vectors.items()]
     return spark.createDataFrame(rows, "station string, vector array<bigint>")
 
 
-def test_similarity_search_tunes_itself_on_sparse_profiles(spark, monkeypatch):
-    monkeypatch.setattr(similarity, "BLOCK_ROWS", 300)
-    monkeypatch.setattr(similarity, "MIN_PROBES", 1)
+def test_similarity_search_tunes_itself_on_sparse_profiles(spark):
     rng = np.random.default_rng(5)
     kinds = rng.dirichlet(np.full(168, 0.5), size=6)
     vectors = {f"s{i}": rng.multinomial(rng.integers(10, 60), kinds[i % 6]) for i in range(2000)}
     vectors |= {f"twin{i}": vectors["s0"] for i in range(1000)}
-    found = similarity.most_similar(_vector_frame(spark, vectors), k=3, tolerance=0.05)
+    frame = _vector_frame(spark, vectors)
+    found = similarity.most_similar(frame, k=3, tolerance=0.05, fanout=16, block_rows=300)
     assert_near_best(found, vectors)
 
 
-def test_station_in_a_lonely_cell_still_gets_all_its_matches(spark, monkeypatch):
-    monkeypatch.setattr(similarity, "MIN_PROBES", 1)
+def test_station_in_a_lonely_cell_still_gets_all_its_matches(spark):
     vectors = {f"s{i}": np.eye(9, dtype=int)[i] for i in range(9)}
     found = similarity.most_similar(_vector_frame(spark, vectors), k=8, tolerance=0.05)
     assert_near_best(found, vectors, k=8)
