@@ -7,12 +7,16 @@ from collections.abc import Sequence
 
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from dockwatch import console, plans, reports
 from dockwatch.functions.clock import POLL_MINUTES
+from dockwatch.ingest.folder import load_folder
 from dockwatch.session import build_session
+from dockwatch.sources.dataset import read_table
 from dockwatch.storage import filesystem
 from dockwatch.storage.tables import write_parquet
+from dockwatch.streaming.live import LIVE_JOBS
 from dockwatch.streaming.rankings import rank_sliding_windows
 from dockwatch.streaming.watch import DEFAULT_INTERVAL_SECONDS, Watch
 
@@ -46,20 +50,46 @@ def _episodes(args: argparse.Namespace) -> None:
     )
 
 
+def _load(args: argparse.Namespace) -> None:
+    """Load feed files into a traceable history, and count what became of their lines."""
+    traced = load_folder(_session(), args.path, args.output)
+    console.print_rows(traced.groupBy("outcome").count().orderBy("outcome"))
+
+
+def _watch_of(args: argparse.Namespace, checkpoint: str) -> Watch:
+    if args.run_for is not None and args.run_for <= 0:
+        raise ValueError("the run time must be positive")
+    interval = None if args.once else args.seconds
+    return Watch(_session(), args.path, checkpoint, interval, args.files_per_batch, args.only)
+
+
 def _watch(args: argparse.Namespace) -> None:
     """Watch a folder and show the emptiest stations after each batch."""
-    watch = Watch(
-        _session(),
-        args.path,
-        f"{args.state}/checkpoint",
-        interval_seconds=None if args.once else args.seconds,
-        files_per_batch=args.files_per_batch,
-        only=args.only,
-    )
-    counts = f"{args.state}/counts"
-    rank_sliding_windows(
-        watch, counts, console.print_batch, args.window, args.slide, strict=args.strict
-    ).awaitTermination()
+
+    def job(watch: Watch) -> StreamingQuery:
+        counts, show = f"{args.state}/counts", console.print_batch
+        return rank_sliding_windows(watch, counts, show, args.window, args.slide, strict=args.strict)
+
+    _watch_of(args, f"{args.state}/checkpoint").run(job, args.run_for)
+
+
+def _stream(args: argparse.Namespace) -> None:
+    """Run a streaming job on a live folder, or resume it from its checkpoint."""
+    job = LIVE_JOBS[args.job]
+    if job.needs and not args.data:
+        raise ValueError(f"{args.job} needs --data, a dataset folder with the table {job.needs}")
+    watch = _watch_of(args, args.checkpoint)
+    tables = [read_table(watch.spark, args.data, job.needs)] if job.needs else []
+    options = {"strict": args.strict} if "strict" in inspect.signature(job.start).parameters else {}
+    watch.run(lambda live: job.start(live, *tables, args.output, **options), args.run_for)
+
+
+def _show(args: argparse.Namespace) -> None:
+    """Print what a streaming job has stored so far."""
+    spark = _session()
+    if not filesystem.exists(spark, args.output):
+        raise FileNotFoundError(f"nothing has been stored in {args.output}")
+    console.print_rows(LIVE_JOBS[args.job].read(spark, args.output))
 
 
 def _jobs(args: argparse.Namespace) -> None:
@@ -107,17 +137,32 @@ def _parser() -> argparse.ArgumentParser:
     episodes.add_argument("station")
     episodes.add_argument("--minutes", type=float, default=POLL_MINUTES, help="polling interval")
 
-    watch = command(_watch, feed)
-    watch.add_argument("state", help="folder for the checkpoint and each batch's counts")
-    watch.add_argument(
+    load = command(_load)
+    load.add_argument("path", help="folder or glob of feed files")
+    load.add_argument("output", help="folder of the history; loading into it again is harmless")
+
+    live = argparse.ArgumentParser(add_help=False)
+    live.add_argument(
         "--seconds", type=float, default=DEFAULT_INTERVAL_SECONDS, help="time between batches"
     )
-    watch.add_argument("--once", action="store_true", help="stop when the present files are done")
-    watch.add_argument("--files-per-batch", type=int, help="default: all that are new")
-    watch.add_argument("--only", nargs="+", metavar="FILE", help="admit only these file names")
+    live.add_argument("--once", action="store_true", help="stop when the present files are done")
+    live.add_argument("--run-for", type=float, metavar="SECONDS", help="then stop between batches")
+    live.add_argument("--files-per-batch", type=int, help="default: all that are new")
+    live.add_argument("--only", nargs="+", metavar="FILE", help="admit only these file names")
+
+    watch = command(_watch, feed, live)
+    watch.add_argument("state", help="folder for the checkpoint and each batch's counts")
     watch.add_argument("--window", type=int, default=1, help="batches per ranking")
     watch.add_argument("--slide", type=int, default=1, help="batches between rankings")
 
+    named = argparse.ArgumentParser(add_help=False)
+    named.add_argument("job", choices=LIVE_JOBS, metavar="job", help=", ".join(LIVE_JOBS))
+    stream = command(_stream, named, feed, live)
+    stream.add_argument("checkpoint", help="folder for the job's progress")
+    stream.add_argument("output", help="folder for the tables that the job keeps")
+    stream.add_argument("--data", help="dataset folder with the register or the listing of files")
+    command(_show, named).add_argument("output", help="the job's output folder")
+
     command(_jobs)
     run = command(_run)
     run.add_argument("job", choices=plans.catalogue(), metavar="job", help="see 'dockwatch jobs'")

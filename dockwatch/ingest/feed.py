@@ -1,7 +1,7 @@
 """Loading the raw feed: a quarantine, a typed table and an extract of the run-outs.
 
-``lines`` has the columns of the feed archive: a unique ``line_id``, ``file_name`` and ``line``. Its
-rows come from daily files and so are mostly grouped by day, which spares the writes a shuffle.
+``lines`` has ``file_name``, ``line`` and a ``line_id`` that is unique within the file. It may be the
+feed archive, or a folder as read by :func:`dockwatch.sources.feed.scan_numbered_lines`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,40 +9,48 @@ from pyspark.sql import functions as F
 
 from dockwatch.functions.clock import date_of
 from dockwatch.operators.parsing import (
-    accepted_lines,
+    check_lines,
     parse_lines,
     rejected_lines,
     runout_lines,
     with_time,
 )
 from dockwatch.sources.feed import scan_lines
+from dockwatch.storage.scratch import staged
 from dockwatch.storage.tables import append_missing, write_text_folders
 from dockwatch.storage.versions import VersionedFolder
 
+LINE_KEY = ["file_name", "line_id"]
+
 
 def quarantine(lines: DataFrame, folder: str) -> DataFrame:
-    """Add the unusable lines to a quarantine, filed by reason, and return all that it holds."""
-    return append_missing(rejected_lines(lines), folder, ["line_id"], "reason")
+    """Add the unusable lines to a quarantine divided by file, and return all that it holds."""
+    with staged(rejected_lines(lines)) as rejected:
+        return quarantine_checked(rejected, folder)
+
+
+def quarantine_checked(checked: DataFrame, folder: str) -> DataFrame:
+    """Like :func:`quarantine`, for lines that have been checked and staged."""
+    rejected = checked.where(F.col("reason").isNotNull())
+    columns = ["line_id", "file_name", "line", "field_count", "reason"]
+    return append_missing(rejected.select(*columns), folder, LINE_KEY, "file_name")
 
 
 def load_readings(lines: DataFrame, table: str, quarantine_folder: str) -> DataFrame:
     """Add the usable lines to a typed table divided by day, and quarantine the others.
 
-    Lines that were loaded before are left out. Returns the whole table.
+    The lines are read and checked once. Those that were loaded before are left out. Returns the
+    whole table.
     """
-    quarantine(lines, quarantine_folder)
-    typed = accepted_lines(lines).select(
-        "line_id",
-        "status",
-        "station",
-        "longitude",
-        "latitude",
-        "observed_at",
-        date_of("observed_at").alias("obs_date"),
-        "bikes",
-        "docks",
-    )
-    return append_missing(typed, table, ["line_id"], "obs_date", grouped=True)
+    only_if_rejected = F.when(F.col("reason").isNotNull(), F.col("line"))
+    with staged(check_lines(lines).withColumn("line", only_if_rejected)) as checked:
+        quarantine_checked(checked, quarantine_folder)
+        typed = checked.where(F.col("reason").isNull()).select(
+            *(*LINE_KEY, "status", "station", "longitude", "latitude", "observed_at"),
+            date_of("observed_at").alias("obs_date"),
+            *("bikes", "docks"),
+        )
+        return append_missing(typed, table, LINE_KEY, "obs_date")
 
 
 def export_runouts(lines: DataFrame, folder: str) -> str:

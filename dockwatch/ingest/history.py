@@ -6,20 +6,20 @@ from pyspark.sql import functions as F
 from dockwatch.functions.clock import date_of
 from dockwatch.operators.parsing import accepted_lines
 from dockwatch.operators.readings import is_identified
-from dockwatch.storage.tables import create_table, in_partitions, write_parquet
-from dockwatch.storage.versions import VersionedTable
+from dockwatch.storage.tables import in_partitions
+from dockwatch.storage.versions import VersionedTable, publish_table
 
 _KEY = ["observed_at", "station"]
 _VALUES = ["status", "longitude", "latitude", "bikes", "docks"]
 
 
 def compact(readings: DataFrame, table: str, set_aside: str) -> DataFrame:
-    """Write the last correction of each reading to a new table divided by day, and return it.
+    """Publish the last correction of each reading as a table divided by day, and return it.
 
     ``copies`` counts the rows that were merged, and ``conflict`` says whether they disagreed. Rows
     without a station or a time go to ``set_aside``.
     """
-    write_parquet(readings.where(~is_identified()), set_aside)
+    publish_table(readings.where(~is_identified()), set_aside)
     state = ["status", "bikes", "docks"]
     compacted = (
         readings.where(is_identified())
@@ -32,7 +32,7 @@ def compact(readings: DataFrame, table: str, set_aside: str) -> DataFrame:
         .select("station", "observed_at", "last.*", "copies", "conflict")
         .withColumn("obs_date", date_of("observed_at"))
     )
-    return create_table(compacted, table, "obs_date")
+    return publish_table(compacted, table, "obs_date")
 
 
 def history_table(spark: SparkSession, path: str) -> VersionedTable:

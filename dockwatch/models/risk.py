@@ -79,13 +79,13 @@ def train(training: DataFrame, model_folder: str) -> None:
     learner = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4)
     model = learner.fit(cases.withColumn("features", array_to_vector(F.col("features"))))
     with VersionedFolder(spark, model_folder).new_version() as path:
-        model.save(path)
+        model.save(f"{path}/model")
 
 
 def predict(cases: DataFrame, model_folder: str) -> DataFrame:
     """Score examples with the stored model: ``risk`` is the probability of a run-out."""
     path = VersionedFolder(cases.sparkSession, model_folder).current()
-    scored = LogisticRegressionModel.load(path).transform(
+    scored = LogisticRegressionModel.load(f"{path}/model").transform(
         cases.withColumn("features", array_to_vector(F.col("features")))
     )
     risk = vector_to_array(F.col("probability"))[1]

@@ -11,7 +11,7 @@ from dockwatch.analytics.rankings import count_by_station
 from dockwatch.functions.clock import SLOTS_PER_WEEK, slot_index
 from dockwatch.operators.similarity import most_similar
 from dockwatch.storage.scratch import materialize
-from dockwatch.storage.tables import create_table
+from dockwatch.storage.versions import publish_table
 
 MIN_RUNOUTS = 10
 _STATIONS_PER_TASK = 20_000
@@ -65,7 +65,7 @@ def cluster(
         .withColumn("cluster_id", F.row_number().over(Window.orderBy("peak_hour", "group")) - 1)
     )
     means = materialize(means)
-    create_table(means.select("cluster_id", "stations", "peak_hour", "profile"), table)
+    publish_table(means.select("cluster_id", "stations", "peak_hour", "profile"), table)
     squares = F.zip_with("vector", "profile", lambda own, mean: F.pow(own - mean, 2))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return grouped.join(F.broadcast(means), "group").select(

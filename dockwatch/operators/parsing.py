@@ -72,6 +72,12 @@ def runout_lines(lines: DataFrame, station: str | None = None, *, strict: bool =
     return runouts if station is None else runouts.where(F.col("station") == station)
 
 
+def is_runout_line() -> Column:
+    """Whether a line that has seven fields is a run-out, judged by its text."""
+    ending = F.substring_index("line", SEPARATOR, -2)
+    return F.col("line").startswith(IN_SERVICE + SEPARATOR) & ending.startswith(_NO_BIKES + SEPARATOR)
+
+
 def with_time(parsed: DataFrame) -> DataFrame:
     """Turn ``observed_at`` from text into a timestamp, which is null where the time is bad."""
     return parsed.withColumn("observed_at", _once(parse_time(F.col("observed_at"))))

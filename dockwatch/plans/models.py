@@ -12,7 +12,7 @@ from dockwatch.operators.readings import runout_readings
 from dockwatch.plans.defaults import TRAINING_END, output_path
 from dockwatch.sources.dataset import read_table, read_tables
 from dockwatch.storage.scratch import materialize
-from dockwatch.storage.tables import create_table
+from dockwatch.storage.versions import publish_table
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def approx_empty_intervals(
 ) -> DataFrame:
     """Store a sketch per day and estimate the stations and intervals hit per day and week."""
     sketches = estimates.daily_sketches(runout_readings(_readings(spark, data_dir)))
-    stored = create_table(sketches, output_path(spark, output, "daily_sketches"))
+    stored = publish_table(sketches, output_path(spark, output, "daily_sketches"))
     return estimates.distinct_counts(stored)
 
 

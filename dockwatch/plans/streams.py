@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dockwatch import console
 from dockwatch.operators.parsing import runout_lines
+from dockwatch.operators.ranking import with_running_totals
 from dockwatch.plans.defaults import SELECTED_FILES, output_path
 from dockwatch.sources.dataset import read_table
 from dockwatch.sources.feed import scan_lines
 from dockwatch.sources.replay import Replay
-from dockwatch.storage.versions import VersionedTable
-from dockwatch.streaming import episodes, rankings, routing, views
+from dockwatch.streaming import daily, episodes, rankings, routing, views
 from dockwatch.streaming.watch import DEFAULT_INTERVAL_SECONDS, Watch, finish
 
 Job = Callable[[Watch], StreamingQuery]
@@ -29,7 +28,7 @@ _COUNTED_COLUMNS = ("status", "station", "observed_at", "bikes")
 
 def _watch(replay: Replay, only: Sequence[str] | None = None) -> Watch:
     """Start a batch as soon as anything has been delivered."""
-    return Watch(replay.spark, replay.inbox, replay.checkpoint, 0, files_per_batch=None, only=only)
+    return Watch(replay.spark, replay.inbox, replay.checkpoint, 0, only=only)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> Replay:
@@ -64,30 +63,29 @@ def _feed_one_by_one(replay: Replay, names: Iterable[str], query: StreamingQuery
         query.stop()
 
 
-def _listed_files(spark: SparkSession, data_dir: str, *order: str) -> list[str]:
-    listing = read_table(spark, data_dir, "feed_files").orderBy(*order, "file_name")
-    return [row["file_name"] for row in listing.collect()]
+def _numbered_files(spark: SparkSession, data_dir: str, *order: str) -> DataFrame:
+    """The listed files, each with the ``batch_id`` that its place in the order gives it."""
+    listing = read_table(spark, data_dir, "feed_files")
+    places = with_running_totals(listing, {"place": F.lit(1)}, [*order, "file_name"])
+    return places.selectExpr("place - 1 AS batch_id", "file_name")
 
 
-def _run_file_by_file(spark: SparkSession, data_dir: str, names: list[str], job: Job) -> None:
-    """Run a job in two halves, with one batch for each named file, empty ones included."""
+def _run_file_by_file(spark: SparkSession, data_dir: str, job: Job, *order: str) -> None:
+    """Run a job with one batch for each listed file, empty ones included."""
+    listing = read_table(spark, data_dir, "feed_files").orderBy(*order, "file_name")
     with _feed(spark, data_dir) as replay:
-        for half in _halves(names):
-            _feed_one_by_one(replay, half, job(_watch(replay)))
+        names = (row["file_name"] for row in listing.toLocalIterator())
+        _feed_one_by_one(replay, names, job(_watch(replay)))
 
 
 def stream_batch_ranking(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Rank stations within each arriving file, carrying nothing over."""
-    schema = "batch_id bigint, file_name string, station string, n bigint, place bigint"
-    table = VersionedTable(spark, output_path(spark, output, "batch_rankings"), schema, "batch_id")
-
-    def job(watch: Watch) -> StreamingQuery:
-        return rankings.rank_each_file(watch, table.write_partition, strict=False)
-
-    _run_file_by_file(spark, data_dir, _listed_files(spark, data_dir), job)
-    return table.read()
+    path = output_path(spark, output, "batch_rankings")
+    job = partial(rankings.store_file_rankings, path=path, strict=False)
+    _run_file_by_file(spark, data_dir, job)
+    return rankings.file_ranking_table(spark, path).read()
 
 
 def stream_selected_days_preview(
@@ -97,20 +95,11 @@ def stream_selected_days_preview(
     only: Sequence[str] = SELECTED_FILES,
 ) -> DataFrame:
     """Stream the named files only, and show and store the ten emptiest stations of each."""
-    schema = (
-        "file_name string, place int, station string, n bigint, has_more boolean, batch_id bigint"
-    )
-    table = VersionedTable(spark, output_path(spark, output, "previews"), schema, "batch_id")
-
-    def store_and_show(preview: DataFrame, batch_id: int) -> None:
-        table.write_partition(preview, batch_id)
-        stored = table.read([batch_id]).orderBy("place")
-        console.print_batch(stored, batch_id, out=partial(print, file=sys.stderr))
-
+    path, show = output_path(spark, output, "previews"), partial(print, file=sys.stderr)
     with _feed(spark, data_dir) as replay:
-        query = rankings.preview_each_file(_watch(replay, only), store_and_show, strict=False)
+        query = rankings.store_previews(_watch(replay, only), path, show, strict=False)
         _feed_one_by_one(replay, replay.waiting(), query)
-    return table.read().drop("batch_id")
+    return rankings.preview_table(spark, path).read().drop("batch_id")
 
 
 def stream_interval_ranking(
@@ -134,16 +123,9 @@ def stream_sliding_ranking(
 ) -> DataFrame:
     """After each arriving file, rank stations over the last two."""
     folder = output_path(spark, output, "sliding_rankings")
-    schema = "batch_id bigint, station string, n bigint, place bigint"
-    table = VersionedTable(spark, f"{folder}/rankings", schema, "batch_id")
-
-    def job(watch: Watch) -> StreamingQuery:
-        return rankings.rank_sliding_windows(
-            watch, f"{folder}/counts", table.write_partition, window, slide, strict=False
-        )
-
-    _run_file_by_file(spark, data_dir, _listed_files(spark, data_dir), job)
-    return table.read()
+    store = partial(rankings.store_sliding_rankings, window=window, slide=slide, strict=False)
+    _run_file_by_file(spark, data_dir, partial(store, folder=folder))
+    return rankings.sliding_table(spark, folder).read()
 
 
 def stream_result_sink(
@@ -221,13 +203,20 @@ def stream_distinct_runouts(
 def stream_late_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set aside run-outs that arrive over an hour behind the feed, and count them per file."""
     folder = output_path(spark, output, "lateness")
-    names = _listed_files(spark, data_dir, "arrived_at")
-    _run_file_by_file(
-        spark, data_dir, names, lambda watch: routing.divert_late_lines(watch, folder, strict=False)
-    )
-    file_name = F.get(F.lit(names).cast("array<string>"), F.col("batch_id").cast("int"))
-    counts = routing.lateness_table(spark, folder).read()
-    return counts.select(file_name.alias("file_name"), "cutoff", "on_time", "late")
+    job = partial(routing.divert_late_lines, folder=folder, strict=False)
+    _run_file_by_file(spark, data_dir, job, "arrived_at")
+    files = _numbered_files(spark, data_dir, "arrived_at")
+    return files.join(routing.lateness_table(spark, folder).read(), "batch_id").drop("batch_id")
+
+
+def stream_live_daily_report(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Keep each station's daily run-outs current, withdrawing those that later lines correct."""
+    folder = output_path(spark, output, "daily_report")
+    replay = Replay.of_feed(read_table(spark, data_dir, "feed_lines"), in_order=True)
+    _run_in_halves(replay, partial(daily.keep_daily_report, folder=folder))
+    return daily.read_daily_report(spark, folder)
 
 
 def stream_hourly_windows(
@@ -255,7 +244,7 @@ def stream_empty_alerts(spark: SparkSession, data_dir: str, output: str | None =
     """Raise one alert for each episode that lasts half an hour."""
     folder = output_path(spark, output, "empty_alerts")
     _run_in_halves(_history(spark, data_dir), lambda watch: episodes.keep_alerts(watch, folder))
-    return episodes.alert_table(spark, folder).read().drop("day")
+    return episodes.read_alerts(spark, folder)
 
 
 def stream_district_runouts(

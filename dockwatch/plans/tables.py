@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from dockwatch.analytics.episodes import ranked_episodes
 from dockwatch.functions.clock import POLL_MINUTES
 from dockwatch.ingest import daily_ranking, feed, history
+from dockwatch.ingest.folder import load_folder
 from dockwatch.operators import register
 from dockwatch.operators.readings import runout_readings
 from dockwatch.plans.defaults import FIRST_LOAD_END, output_path
 from dockwatch.sources.dataset import read_table
-from dockwatch.storage.tables import create_table
+from dockwatch.sources.replay import restore_feed
+from dockwatch.storage import filesystem
+from dockwatch.storage.versions import publish_table
 
 
 def quarantine_bad_lines(
@@ -29,7 +32,22 @@ def load_typed_readings(spark: SparkSession, data_dir: str, output: str | None =
         read_table(spark, data_dir, "feed_lines"),
         output_path(spark, output, "typed_readings"),
         output_path(spark, output, "quarantine"),
-    )
+    ).drop("file_name")
+
+
+def load_feed_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_load_before: str = "readings_20170501.csv",
+) -> DataFrame:
+    """Load the earlier feed files, then the whole folder twice, and trace every line's fate."""
+    files = restore_feed(read_table(spark, data_dir, "feed_lines"), in_order=True)
+    target = output_path(spark, output, "traced_feed")
+    names = map(filesystem.base_name, filesystem.glob(spark, f"{files}/*"))
+    load_folder(spark, files, target, [name for name in names if name < first_load_before])
+    load_folder(spark, files, target)
+    return load_folder(spark, files, target)
 
 
 def export_runout_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -81,7 +99,7 @@ def register_change_history(
 ) -> DataFrame:
     """Store the register as periods of unchanged district and capacity."""
     periods = register.periods(read_table(spark, data_dir, "station_register"))
-    return create_table(periods, output_path(spark, output, "register_periods"))
+    return publish_table(periods, output_path(spark, output, "register_periods"))
 
 
 def all_station_episodes(
@@ -93,4 +111,4 @@ def all_station_episodes(
     """Store every station's episodes with their length and their place by length."""
     runouts = runout_readings(read_table(spark, data_dir, "readings"))
     episodes = ranked_episodes(runouts, interval_minutes)
-    return create_table(episodes, output_path(spark, output, "episodes"))
+    return publish_table(episodes, output_path(spark, output, "episodes"))

@@ -1,19 +1,21 @@
 """Folders that receive readings, read once or watched as a stream.
 
-A feed file may also be a folder of ``part-*`` files, as distributed writers produce. Its lines are
-then reported under the folder's name. Files must enter a watched folder by rename, so that they
-are never seen half-written.
+A feed file may also be a folder of ``part-*`` files, as distributed writers produce. If that lies
+below the folder being read, its lines are reported under its name. Files must enter a watched folder
+by rename, so that they are never seen half-written.
 """
 
 import re
 from collections.abc import Iterable
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from dockwatch.sources.dataset import SCHEMAS
 from dockwatch.storage import filesystem
+from dockwatch.storage.scratch import stored
 from dockwatch.storage.tables import no_rows
 
 _GLOB_SYNTAX = re.compile(r"[\\*?\[\]{},]")
@@ -27,6 +29,30 @@ def scan_lines(spark: SparkSession, path: str, only: Iterable[str] | None = None
     With ``only``, just the files of those names are opened, and absent ones are skipped. A pattern
     that matches nothing gives no rows; a folder that does not exist is an error.
     """
+    return _scan_with_splits(spark, path, only).drop("split")
+
+
+def scan_numbered_lines(
+    spark: SparkSession, path: str, only: Iterable[str] | None = None
+) -> DataFrame:
+    """Like :func:`scan_lines`, with ``line_id``: the line's number, from 1 within its file.
+
+    The splits of a file are read and counted in parallel, and only their counts are put in order.
+    The lines are stored on the way, so that a repeated task cannot number them differently.
+    """
+    lines = _scan_with_splits(spark, path, only).withColumn("row", F.monotonically_increasing_id())
+    lines = stored(lines, "lines")
+    reach = F.sum("size").over(Window.partitionBy("file_name").orderBy("split"))
+    shifts = (
+        lines.groupBy("file_name", "split")
+        .agg(F.count("*").alias("size"), F.max("row").alias("last_row"))
+        .select("split", (reach - F.col("last_row")).alias("shift"))
+    )
+    numbered = lines.join(stored(shifts, "splits"), "split")
+    return numbered.selectExpr("row + shift AS line_id", "file_name", "line")
+
+
+def _scan_with_splits(spark: SparkSession, path: str, only: Iterable[str] | None) -> DataFrame:
     pattern = _restricted(path, only)
     folder, _, last = pattern.rpartition("/")
     unmatched = (
@@ -35,8 +61,8 @@ def scan_lines(spark: SparkSession, path: str, only: Iterable[str] | None = None
         and not filesystem.has_match(spark, pattern)
     )
     if unmatched:
-        return no_rows(spark, "file_name string, line string")
-    return _named_lines(spark.read.text(pattern, recursiveFileLookup=True))
+        return no_rows(spark, "file_name string, line string, split struct<path: string>")
+    return _named_lines(spark.read.text(pattern, recursiveFileLookup=True), path)
 
 
 def stream_lines(
@@ -45,8 +71,11 @@ def stream_lines(
     only: Iterable[str] | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Stream ``file_name`` and ``line`` from the files that appear in a folder, oldest first."""
-    return _named_lines(_watcher(spark, files_per_batch).text(_restricted(folder, only)))
+    """Stream ``file_name`` and ``line`` from the files that appear in a folder, oldest first.
+
+    ``split`` names the piece of its file that a line was read from, and sorts in the file's order.
+    """
+    return _named_lines(_watcher(spark, files_per_batch).text(_restricted(folder, only)), folder)
 
 
 def stream_readings(
@@ -68,11 +97,15 @@ def _restricted(folder: str, only: Iterable[str] | None) -> str:
     return f"{folder.rstrip('/')}/{{{names}}}"
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
+def _named_lines(text: DataFrame, pattern: str) -> DataFrame:
+    fixed = takewhile(lambda step: not _GLOB_SYNTAX.search(step), pattern.split("/"))
+    top = filesystem.uri_path(text.sparkSession, "/".join(fixed) or ".")
     name, path = F.col("_metadata.file_name"), F.col("_metadata.file_path")
     folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    encoded = F.when(name.startswith("part-"), folder).otherwise(name)
+    is_part = name.startswith("part-") & ~path.endswith(F.concat(F.lit(f"{top}/"), name))
+    encoded = F.when(is_part, folder).otherwise(name)
     # Spark reports names as in a URI, where a plus sign does not stand for a space.
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     file_name = F.when(path.contains("%"), decoded).otherwise(encoded)
-    return text.select(file_name.alias("file_name"), F.col("value").alias("line"))
+    split = F.struct(path.alias("path"), F.col("_metadata.file_block_start")).alias("split")
+    return text.select(file_name.alias("file_name"), F.col("value").alias("line"), split)

@@ -3,7 +3,6 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dockwatch.functions.clock import date_of, week_start
 from dockwatch.storage import filesystem
@@ -11,13 +10,14 @@ from dockwatch.storage.scratch import scratch_folder
 from dockwatch.storage.tables import write_text, write_text_folders
 
 
-def restore_feed(feed_lines: DataFrame) -> str:
+def restore_feed(feed_lines: DataFrame, *, in_order: bool = False) -> str:
     """Write archived lines to a scratch folder under their file names, and return the folder.
 
     Each file becomes a folder of parts, so nothing is shuffled and no task writes a whole file.
+    Only for jobs that need the lines ``in_order`` is each file written in one piece.
     """
     folder = f"{scratch_folder(feed_lines.sparkSession, 'feed').path}/files"
-    write_text_folders(feed_lines, folder, "file_name")
+    write_text_folders(feed_lines, folder, "file_name", "line_id" if in_order else None)
     return folder
 
 
@@ -38,11 +38,11 @@ class Replay:
         filesystem.make_folder(spark, self.inbox)
 
     @classmethod
-    def of_feed(cls, feed_lines: DataFrame) -> "Replay":
-        """One delivery per archived file."""
+    def of_feed(cls, feed_lines: DataFrame, *, in_order: bool = False) -> "Replay":
+        """One delivery per archived file. ``in_order`` is as for :func:`restore_feed`."""
         replay = cls(feed_lines.sparkSession)
-        lines = feed_lines.select(F.col("file_name").alias("delivery"), "line")
-        write_text(lines, replay._waiting, "delivery")
+        lines = feed_lines.withColumnRenamed("file_name", "delivery")
+        write_text(lines, replay._waiting, "delivery", "line_id" if in_order else None)
         return replay
 
     @classmethod

@@ -17,6 +17,12 @@ def base_name(path: str) -> str:
     return path.rpartition("/")[2]
 
 
+def uri_path(spark: SparkSession, path: str) -> str:
+    """The absolute path, without scheme or host, spelt as in a URI."""
+    fs, location = _locate(spark, path)
+    return fs.makeQualified(location).toUri().getRawPath().rstrip("/")
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted, fully qualified paths that match a Hadoop glob."""
     fs, location = _locate(spark, pattern)
@@ -58,16 +64,22 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 class OwnedFolder:
     """A folder that this run created, which makes it the only kind the library ever removes.
 
-    It goes when the application ends, or earlier through :meth:`remove`.
+    It goes through :meth:`remove`, and if it is ``temporary`` when the application ends.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        if exists(spark, path):
-            raise FileExistsError(path)
-        make_folder(spark, path)
+    def __init__(self, spark: SparkSession, path: str, *, temporary: bool = True):
         self.path = path
         self._fs, self._location = _locate(spark, path)
-        self._fs.deleteOnExit(self._location)
+        if self._fs.exists(self._location):
+            raise FileExistsError(path)
+        if not self._fs.mkdirs(self._location):
+            raise OSError(f"could not create {path}")
+        if temporary:
+            self._fs.deleteOnExit(self._location)
+
+    def remove_entry(self, name: str) -> None:
+        """Remove one of the files or folders that it holds."""
+        self._fs.delete(self._location.suffix(f"/{name}"), True)
 
     def remove(self) -> None:
         """Remove the folder and all that it holds."""

@@ -3,12 +3,14 @@
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockwatch.storage import filesystem
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame. The limit tells the optimizer so, which then runs no task for it."""
@@ -16,16 +18,15 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def write_parquet(
-    rows: DataFrame, path: str, partition_by: str | None = None, *, grouped: bool = False
+    rows: DataFrame, path: str, partition_by: str | None = None, mode: str = "errorifexists"
 ) -> None:
-    """Write to a new path.
+    """Write to a new path, or with the mode ``append`` into an empty folder.
 
     Rows are rebalanced by partition first, which splits a large one and packs small ones together.
-    ``grouped`` saves that shuffle where each task holds rows of only a few partitions anyway.
     """
-    if partition_by and not grouped:
+    if partition_by:
         rows = rows.hint("rebalance", partition_by)
-    rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
+    rows.write.parquet(path, mode=mode, partitionBy=partition_by)
 
 
 def create_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -34,20 +35,18 @@ def create_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return _read_like(rows, path)
 
 
-def append_missing(
-    rows: DataFrame, path: str, key: Sequence[str], partition_by: str, *, grouped: bool = False
-) -> DataFrame:
+def append_missing(rows: DataFrame, path: str, key: Sequence[str], partition_by: str) -> DataFrame:
     """Append the rows whose key is not in their partition yet, and return the whole table.
 
     Only the partitions that the rows belong to are searched. Repeating the call, also after a
-    failure, adds just what is still missing. ``grouped`` is as for :func:`write_parquet`.
+    failure, adds just what is still missing.
     """
     if filesystem.exists(rows.sparkSession, path):
         touched = in_partitions(partition_by, partition_values(rows, partition_by))
         stored = _read_like(rows, path).where(touched)
         _append(rows.join(stored, list(key), "left_anti"), path, partition_by)
     else:
-        write_parquet(rows, path, partition_by, grouped=grouped)
+        write_parquet(rows, path, partition_by)
     return _read_like(rows, path)
 
 
@@ -61,16 +60,35 @@ def in_partitions(column: str, values: Iterable[str]) -> Column:
     return F.col(column).cast("string").isin(sorted(values))
 
 
-def write_text(lines: DataFrame, path: str, partition_by: str) -> None:
-    """Write the ``line`` column as partitioned UTF-8 text, without a shuffle."""
-    # Readers drop a byte order mark that opens a file, so lines that begin with one go last.
-    ordered = lines.sortWithinPartitions(partition_by, F.col("line").startswith("\ufeff"))
-    ordered.select(partition_by, "line").write.partitionBy(partition_by).text(path)
+def write_text(lines: DataFrame, path: str, partition_by: str, order_by: str | None = None) -> None:
+    """Write the ``line`` column as partitioned UTF-8 text that reads back exactly.
+
+    With ``order_by`` each partition is one file in that order. Otherwise it is a folder of parts,
+    and only the rare lines that begin with a byte order mark are shuffled, into a part of their own.
+    """
+    if order_by:
+        parts = _as_single_files(lines, partition_by, order_by)
+    else:
+        marked = F.col("line").startswith(_BYTE_ORDER_MARK)
+        plain = lines.where(~marked).select(partition_by, "line", F.lit(0).alias("place"))
+        parts = plain.union(_as_single_files(lines.where(marked), partition_by, "line"))
+    ordered = parts.sortWithinPartitions(partition_by, "place")
+    ordered.drop("place").write.partitionBy(partition_by).mode("append").text(path)
 
 
-def write_text_folders(lines: DataFrame, path: str, name_column: str) -> None:
+def _as_single_files(lines: DataFrame, partition_by: str, order_by: str) -> DataFrame:
+    """Readers drop a byte order mark that opens a file, so a first line with one gets another."""
+    place = F.row_number().over(Window.partitionBy(partition_by).orderBy(order_by))
+    at_risk = (F.col("place") == 1) & F.col("line").startswith(_BYTE_ORDER_MARK)
+    line = F.concat(F.when(at_risk, _BYTE_ORDER_MARK).otherwise(""), "line")
+    return lines.select(partition_by, "line", place.alias("place")).withColumn("line", line)
+
+
+def write_text_folders(
+    lines: DataFrame, path: str, name_column: str, order_by: str | None = None
+) -> None:
     """Like :func:`write_text`, but each subfolder is called by its name alone."""
-    write_text(lines, path, name_column)
+    write_text(lines, path, name_column, order_by)
     for folder in filesystem.glob(lines.sparkSession, f"{path}/{name_column}=*"):
         name = filesystem.base_name(folder).removeprefix(f"{name_column}=")
         filesystem.move(lines.sparkSession, folder, f"{path}/{name}")

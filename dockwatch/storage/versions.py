@@ -7,8 +7,7 @@ its marker file exists. A path may have many readers but only one writer at a ti
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
-from itertools import count, takewhile
+from dataclasses import dataclass, replace
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +15,12 @@ from pyspark.sql.types import StructType
 
 from dockwatch.storage import filesystem
 from dockwatch.storage.scratch import staged
-from dockwatch.storage.tables import no_rows, partition_values, write_parquet
+from dockwatch.storage.tables import in_partitions, no_rows, partition_values, write_parquet
 
 _MARKER = "_COMPLETE."
+_CHANGES = "changes"
+# Replaced data outlives its replacement by this many versions, for the readers still at work on it.
+GRACE_VERSIONS = 8
 
 
 @dataclass(frozen=True)
@@ -38,17 +40,16 @@ class VersionedFolder:
         self.spark = spark
         self.path = path
         self._complete: list[Version] = []
+        self._highest = 0
+        self._own: dict[int, filesystem.OwnedFolder] = {}
 
     def versions(self) -> list[Version]:
-        """The complete versions, oldest first."""
-        for number in self._unseen_numbers():
-            folder = self._folder(number)
-            names = tuple(map(filesystem.base_name, filesystem.glob(self.spark, f"{folder}/*")))
-            marker = next((name for name in names if name.startswith(_MARKER)), None)
-            if marker:
-                label = unquote(marker.removeprefix(_MARKER))
-                data = tuple(name for name in names if not name.startswith("_"))
-                self._complete.append(Version(number, folder, label, data))
+        """The complete versions, oldest first. The latest writer need not list them again."""
+        if not self._own or filesystem.exists(self.spark, self._folder(self._highest + 1)):
+            folders = filesystem.glob(self.spark, f"{self.path}/version=*")
+            numbers = sorted(int(folder.rpartition("=")[2]) for folder in folders)
+            self._complete = list(filter(None, map(self._describe, numbers)))
+            self._highest = max(numbers, default=0)
         return list(self._complete)
 
     def labelled(self, label: str) -> Version | None:
@@ -64,57 +65,70 @@ class VersionedFolder:
 
     @contextmanager
     def new_version(self, label: str = "") -> Iterator[str]:
-        """Give a fresh path to write to, and mark it complete if the block succeeds."""
-        taken = [version.number for version in self.versions()] + self._unseen_numbers()
-        path = self._folder(max(taken, default=0) + 1)
-        yield path
-        filesystem.make_empty_file(self.spark, f"{path}/{_MARKER}{quote(label, safe='')}")
+        """Give a new, empty folder to write to, and mark it complete if the block succeeds."""
+        self.versions()
+        number = self._highest = self._highest + 1
+        folder = filesystem.OwnedFolder(self.spark, self._folder(number), temporary=False)
+        self._own[number] = folder
+        yield folder.path
+        filesystem.make_empty_file(self.spark, f"{folder.path}/{_MARKER}{quote(label, safe='')}")
+        self._complete.append(self._describe(number))
 
     def superseded(self) -> list[str]:
         """The data that readers no longer use, for a retention job to remove.
 
         Markers are not listed, since they record which changes have been merged.
         """
-        return [f"{old.path}/{name}" for old in self.versions()[:-1] for name in old.entries]
+        versions = self.versions()
+        stored = {f"{old.path}/{name}" for old in versions for name in old.entries}
+        return sorted(stored - self._in_use(versions))
+
+    def _in_use(self, versions: list[Version]) -> set[str]:
+        return {f"{last.path}/{name}" for last in versions[-1:] for name in last.entries}
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/version={number}"
 
-    def _unseen_numbers(self) -> list[int]:
-        """Folders beyond the last known version. A long-running job lists the path only once."""
-        if not self._complete:
-            folders = filesystem.glob(self.spark, f"{self.path}/version=*")
-            return sorted(int(folder.rpartition("=")[2]) for folder in folders)
-        later = count(self._complete[-1].number + 1)
-        return list(takewhile(lambda n: filesystem.exists(self.spark, self._folder(n)), later))
+    def _describe(self, number: int) -> Version | None:
+        folder = self._folder(number)
+        names = tuple(map(filesystem.base_name, filesystem.glob(self.spark, f"{folder}/*")))
+        marker = next((name for name in names if name.startswith(_MARKER)), None)
+        data = tuple(name for name in names if not name.startswith("_"))
+        return marker and Version(number, folder, unquote(marker.removeprefix(_MARKER)), data)
+
+
+def publish_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Store rows as the newest version of a folder, and return them as read back."""
+    with VersionedFolder(rows.sparkSession, path).new_version() as version:
+        write_parquet(rows, version, partition_by, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(version).select(*rows.columns)
 
 
 class VersionedTable(VersionedFolder):
     """A Parquet table in which each partition comes from the newest version that holds it.
 
     The partition column must be a date or an integer and never null. Without one, every version
-    replaces the whole table.
+    replaces the whole table. With ``prune``, which suits streams, the table removes what it wrote
+    itself once that has been replaced for a while, and then forgets its label.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str | None = None,
+        *,
+        prune: bool = False,
     ):
         super().__init__(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
+        self._prunes = prune
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
-        if self.partition_by:
-            folders = self._current_partitions()
-            wanted = folders.keys() if partitions is None else set(map(str, partitions))
-            paths = [folder for value, folder in folders.items() if value in wanted]
-        else:
-            paths = [version.path for version in self.versions()[-1:]]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return self._read(self.versions(), partitions)
 
     def write(self, rows: DataFrame, label: str = "", replacing: Iterable[str] = ()) -> None:
         """Replace the partitions that the rows belong to, all at once.
@@ -122,15 +136,10 @@ class VersionedTable(VersionedFolder):
         Partitions named in ``replacing`` are replaced even if no row belongs to them any more.
         """
         with self.new_version(label) as path:
-            write_parquet(rows.select(*self.schema.names), path, self.partition_by)
+            write_parquet(rows.select(*self.schema.names), path, self.partition_by, mode="append")
             for value in replacing:
                 filesystem.make_folder(self.spark, f"{path}/{self.partition_by}={value}")
-
-    def write_partition(self, rows: DataFrame, value: object) -> None:
-        """Replace one partition. The rows need no partition column and are not shuffled."""
-        columns = [name for name in self.schema.names if name != self.partition_by]
-        with self.new_version() as path:
-            write_parquet(rows.select(*columns), f"{path}/{self.partition_by}={value}")
+        self._prune()
 
     def merge(
         self,
@@ -144,10 +153,7 @@ class VersionedTable(VersionedFolder):
         written. Returns the partitions concerned.
         """
         if label and (done := self.labelled(label)):
-            return list(self._partitions_in(done))
-        if not self.partition_by:
-            self.write(combine(self.read(), changes), label)
-            return []
+            return list(self._partitions_in([done]))
         with staged(changes) as ready:
             touched = partition_values(ready, self.partition_by)
             self.write(combine(self.read(touched), ready), label)
@@ -155,25 +161,134 @@ class VersionedTable(VersionedFolder):
 
     def partitions(self) -> list[str]:
         """The values of the partition column that have been written, as text."""
-        return list(self._current_partitions())
+        return list(self._partitions_in(self.versions()))
 
-    def superseded(self) -> list[str]:
-        """The data that readers no longer use: the partitions that were written again later."""
+    def _read(self, versions: list[Version], partitions: Iterable[object] | None) -> DataFrame:
         if not self.partition_by:
-            return super().superseded()
-        stored = {path for old in self.versions() for path in self._partitions_in(old).values()}
-        return sorted(stored - set(self._current_partitions().values()))
+            return self._scan([version.path for version in versions[-1:]])
+        folders = self._partitions_in(versions)
+        wanted = folders.keys() if partitions is None else set(map(str, partitions))
+        return self._scan([folder for value, folder in folders.items() if value in wanted])
 
-    def _partitions_in(self, version: Version) -> dict[str, str]:
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return _scan(self.spark, self.path, paths, self.schema)
+
+    def _partitions_in(self, versions: list[Version]) -> dict[str, str]:
         prefix = f"{self.partition_by}="
         return {
             name.removeprefix(prefix): f"{version.path}/{name}"
+            for version in versions
             for name in version.entries
             if name.startswith(prefix)
         }
 
-    def _current_partitions(self) -> dict[str, str]:
-        folders = {}
-        for version in self.versions():
-            folders.update(self._partitions_in(version))
-        return folders
+    def _in_use(self, versions: list[Version]) -> set[str]:
+        if self.partition_by:
+            return set(self._partitions_in(versions).values())
+        return super()._in_use(versions)
+
+    def _prune(self) -> None:
+        if not self._prunes:
+            return
+        settled, kept = self._complete[:-GRACE_VERSIONS], []
+        in_use = self._in_use(settled)
+        for old in settled:
+            live = tuple(name for name in old.entries if f"{old.path}/{name}" in in_use)
+            if live:
+                kept.append(replace(old, entries=live))
+            if old.number in self._own and live:
+                for name in set(old.entries).difference(live):
+                    self._own[old.number].remove_entry(name)
+            elif old.number in self._own:
+                self._own.pop(old.number).remove()
+        self._complete[: len(settled)] = kept
+
+
+class MergingTable(VersionedTable):
+    """A table for a stream, to which a batch adds its own rows without reading the stored ones.
+
+    ``combine`` reduces stored and added rows to one per key, however they are bracketed. Readers
+    apply it to the changes that are pending. Once there are ``max_pending``, the next batch folds
+    them into the partitions that they touch.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame],
+        partition_by: str | None = None,
+        max_pending: int = 24,
+    ):
+        super().__init__(spark, path, schema, partition_by, prune=True)
+        self._combine, self._max_pending = combine, max_pending
+
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of the given ones."""
+        folded, pending = _split_pending(self.versions())
+        return self._combined(folded, self._scan(pending), partitions)
+
+    def add(self, changes: DataFrame, label: str) -> None:
+        """Take in rows with the table's columns, unless those of this label have been."""
+        if self.labelled(label):
+            return
+        changes = changes.to(self.schema)
+        folded, pending = _split_pending(self.versions())
+        if len(pending) < self._max_pending:
+            with self.new_version(label) as path:
+                write_parquet(changes, f"{path}/{_CHANGES}")
+            self._prune()
+            return
+        added = changes.union(self._scan(pending))
+        touched = partition_values(added, self.partition_by) if self.partition_by else None
+        self.write(self._combined(folded, added, touched), label)
+
+    def _combined(
+        self, folded: list[Version], added: DataFrame, partitions: Iterable[object] | None
+    ) -> DataFrame:
+        if partitions is not None:
+            partitions = list(map(str, partitions))
+            added = added.where(in_partitions(self.partition_by, partitions))
+        return self._combine(self._read(folded, partitions).union(added)).select(*self.schema.names)
+
+    def _in_use(self, versions: list[Version]) -> set[str]:
+        folded, pending = _split_pending(versions)
+        return super()._in_use(folded).union(pending)
+
+
+def _split_pending(versions: list[Version]) -> tuple[list[Version], list[str]]:
+    """The versions with folded rows, and the paths of the changes made since the last of them."""
+    folded = [version for version in versions if _CHANGES not in version.entries]
+    since = folded[-1].number if folded else 0
+    return folded, [f"{later.path}/{_CHANGES}" for later in versions if later.number > since]
+
+
+class BatchTable:
+    """The results of a stream, one folder per ``batch_id``, which a replay of the batch replaces.
+
+    Writing or reading one batch touches its own folder alone, however many there are.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, StructType.fromDDL(schema)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows in their order. They need no ``batch_id`` column."""
+        columns = [name for name in self.schema.names if name != "batch_id"]
+        with VersionedFolder(self.spark, f"{self.path}/batch_id={batch_id}").new_version() as path:
+            write_parquet(rows.select(*columns), path, mode="append")
+
+    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        """The rows of all batches, or of those of the given ones that exist."""
+        wanted = "*" if batch_ids is None else f"{{{','.join(map(str, batch_ids))}}}"
+        markers = filesystem.glob(self.spark, f"{self.path}/batch_id={wanted}/*/{_MARKER}")
+        folders = sorted((marker.rpartition("/")[0] for marker in markers), key=len)
+        newest = {folder.rpartition("/")[0]: folder for folder in folders}
+        return _scan(self.spark, self.path, list(newest.values()), self.schema)
+
+
+def _scan(spark: SparkSession, base: str, paths: list[str], schema: StructType) -> DataFrame:
+    if not paths:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)

@@ -1,22 +1,33 @@
 """Episodes and alerts from a stream, repaired whenever late run-outs change them."""
 
 import math
-from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockwatch.analytics.episodes import alerts, combine_episodes, find_episodes
-from dockwatch.functions.clock import DAY, MINUTE, POLL_MINUTES, date_of, from_micros, to_micros
+from dockwatch.functions.clock import (
+    DAY,
+    MINUTE,
+    POLL_MINUTES,
+    date_of,
+    floor_to,
+    from_micros,
+    to_micros,
+    whole,
+)
 from dockwatch.operators.parsing import timed_runouts
 from dockwatch.operators.readings import runout_readings
 from dockwatch.storage.scratch import staged
 from dockwatch.storage.tables import in_partitions, partition_values
-from dockwatch.storage.versions import VersionedTable
-from dockwatch.streaming.merging import batch_label
+from dockwatch.storage.versions import MergingTable, VersionedTable
+from dockwatch.streaming.merging import batch_label, newest_per_key
 from dockwatch.streaming.watch import Watch
 
+_STATION_DAY = ["station", "day"]
+
 
 def _dates_around(minutes: float) -> Column:
     """One row for each date from some minutes before an episode to as many after it."""
@@ -28,7 +39,7 @@ def _dates_around(minutes: float) -> Column:
 def episode_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table that :func:`keep_episodes` maintains."""
     schema = "station string, start_ts timestamp_ntz, end_ts timestamp_ntz, n bigint, end_date date"
-    return VersionedTable(spark, path, schema, "end_date")
+    return VersionedTable(spark, path, schema, "end_date", prune=True)
 
 
 def keep_episodes(
@@ -70,38 +81,56 @@ def _later_end_dates(table: VersionedTable, days: list[str]) -> list[str]:
     return partition_values(covered.where(in_partitions("day", days)), "end_date")
 
 
-def alert_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """The alerts that :func:`keep_alerts` maintains. ``day`` counts from 1970 to ``since_ts``."""
-    schema = "station string, since_ts timestamp_ntz, alert_ts timestamp_ntz, day int"
-    return VersionedTable(spark, f"{folder}/alerts", schema, "day")
+def _alert_table(spark: SparkSession, folder: str) -> MergingTable:
+    """Per station and day, the alerts of the episodes that began on it, as last worked out."""
+    schema = (
+        "station string, alerts array<struct<since_ts: timestamp_ntz, alert_ts: timestamp_ntz>>, "
+        "batch_id bigint, day int"
+    )
+    newest = partial(newest_per_key, key=_STATION_DAY)
+    return MergingTable(spark, f"{folder}/alerts", schema, newest, "day")
+
+
+def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``station``, ``since_ts`` and ``alert_ts`` of the alerts that :func:`keep_alerts` keeps."""
+    return _alert_table(spark, folder).read().select("station", F.inline("alerts"))
 
 
 def keep_alerts(watch: Watch, folder: str, after_minutes: float = 30) -> StreamingQuery:
     """Store one alert per episode as soon as it has lasted ``after_minutes``.
 
     A late reading may move an episode's start or join two episodes, so the run-out times are kept
-    too. An alert depends only on the times close to its episode's start. Each batch therefore
-    redoes the alerts of the days around its own, from the times of the days around those.
+    too. An alert depends only on the times close to its episode's start. Each batch therefore redoes
+    the alerts of its own stations alone, on the days close to its own times.
     """
     schema = "station string, observed_at timestamp_ntz, day int"
-    times = VersionedTable(watch.spark, f"{folder}/runouts", schema, "day")
-    table = alert_table(watch.spark, folder)
-    reach = math.ceil((after_minutes + POLL_MINUTES) * MINUTE / DAY)
+    times = MergingTable(watch.spark, f"{folder}/runouts", schema, DataFrame.distinct, "day")
+    table = _alert_table(watch.spark, folder)
+    reach_us = math.ceil((after_minutes + POLL_MINUTES) * MINUTE)
 
-    def around(days: Iterable[str]) -> set[str]:
-        return {str(int(day) + step) for day in days for step in range(-reach, reach + 1)}
-
-    def add_times(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return stored.unionByName(batch).distinct()
+    def days_near(rows: DataFrame, first_us: Column, last_us: Column) -> DataFrame:
+        days = F.sequence(_day(first_us - reach_us), _day(last_us + reach_us))
+        return rows.select("station", F.explode(days).alias("day")).distinct()
 
     def handle(runouts: DataFrame, batch_id: int) -> None:
-        days = around(times.merge(runouts, add_times, batch_label(batch_id)))
-        found = alerts(times.read(around(days)), after_minutes).select("*", _day("since_ts"))
-        table.write(found.where(in_partitions("day", days)), replacing=days)
-
-    stream = runout_readings(watch.readings()).select("station", "observed_at", _day("observed_at"))
+        with staged(runouts.distinct()) as new:
+            times.add(new, batch_label(batch_id))
+            redone = days_near(new, to_micros("observed_at"), to_micros("observed_at"))
+            needed = days_near(redone, F.col("day") * DAY, (F.col("day") + 1) * DAY)
+            near = times.read(partition_values(needed, "day")).join(needed, _STATION_DAY, "semi")
+            found = (
+                alerts(near, after_minutes)
+                .groupBy("station", _day(to_micros("since_ts")).alias("day"))
+                .agg(F.collect_list(F.struct("since_ts", "alert_ts")).alias("alerts"))
+            )
+            changes = redone.join(found, _STATION_DAY, "left")
+            table.add(changes.withColumn("batch_id", F.lit(batch_id)), batch_label(batch_id))
+
+    day = _day(to_micros("observed_at")).alias("day")
+    stream = runout_readings(watch.readings()).select("station", "observed_at", day)
     return watch.start(stream, handle, folder)
 
 
-def _day(timestamp: str) -> Column:
-    return F.unix_date(date_of(timestamp)).alias("day")
+def _day(at_us: Column) -> Column:
+    """The number of a moment's day, counted from 1970."""
+    return whole(floor_to(at_us, DAY), DAY).cast("int")

@@ -16,3 +16,10 @@ def add_counts(stored: DataFrame, batch: DataFrame, counts: Sequence[str] = ("n"
     key = [name for name in batch.columns if name not in counts]
     both = batch.unionByName(stored.select(*batch.columns))
     return both.groupBy(*key).agg(*[F.sum(name).alias(name) for name in counts])
+
+
+def newest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of the rows that share a key, the one with the greatest ``batch_id``."""
+    others = F.struct(*[name for name in rows.columns if name not in key])
+    newest = rows.groupBy(*key).agg(F.max_by(others, "batch_id").alias("newest"))
+    return newest.select(*key, "newest.*")

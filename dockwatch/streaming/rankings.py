@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dockwatch import console
 from dockwatch.analytics.rankings import count_by_station
 from dockwatch.functions.clock import SECOND, date_of, floor_to, from_micros, to_micros
 from dockwatch.operators.parsing import runout_lines
-from dockwatch.operators.ranking import most_first, top, with_place
-from dockwatch.storage.versions import VersionedTable
+from dockwatch.operators.ranking import most_first, top, with_batch_place, with_place
+from dockwatch.storage.versions import BatchTable, VersionedTable
 from dockwatch.streaming.merging import add_counts, batch_label
 from dockwatch.streaming.watch import DEFAULT_INTERVAL_SECONDS, BatchHandler, Watch
 
@@ -26,12 +27,23 @@ def rank_each_file(watch: Watch, deliver: BatchHandler, *, strict: bool = True)
     """
 
     def handle(runouts: DataFrame, batch_id: int) -> None:
-        ranking = with_place(count_by_station(runouts, "file_name"), ["file_name"])
+        ranking = with_batch_place(count_by_station(runouts, "file_name"), ["file_name"])
         deliver(ranking.orderBy("file_name", *most_first()), batch_id)
 
     return watch.start(_runouts(watch, strict), handle)
 
 
+def file_ranking_table(spark: SparkSession, path: str) -> BatchTable:
+    """The table that :func:`store_file_rankings` writes."""
+    schema = "batch_id bigint, file_name string, station string, n bigint, place bigint"
+    return BatchTable(spark, path, schema)
+
+
+def store_file_rankings(watch: Watch, path: str, *, strict: bool = True) -> StreamingQuery:
+    """Store the ranking of each arriving file."""
+    return rank_each_file(watch, file_ranking_table(watch.spark, path).write, strict=strict)
+
+
 def preview_each_file(
     watch: Watch, deliver: BatchHandler, k: int = 10, *, strict: bool = True
 ) -> StreamingQuery:
@@ -49,6 +61,27 @@ def preview_each_file(
     return watch.start(_runouts(watch, strict), handle)
 
 
+def preview_table(spark: SparkSession, path: str) -> BatchTable:
+    """The table that :func:`store_previews` writes."""
+    schema = (
+        "file_name string, place int, station string, n bigint, has_more boolean, batch_id bigint"
+    )
+    return BatchTable(spark, path, schema)
+
+
+def store_previews(
+    watch: Watch, path: str, out: console.Output = print, *, strict: bool = True
+) -> StreamingQuery:
+    """Store and show the ten emptiest stations of each arriving file."""
+    table = preview_table(watch.spark, path)
+
+    def store_and_show(preview: DataFrame, batch_id: int) -> None:
+        table.write(preview, batch_id)
+        console.print_batch(table.read([batch_id]).orderBy("place"), batch_id, out=out)
+
+    return preview_each_file(watch, store_and_show, strict=strict)
+
+
 def rank_sliding_windows(
     watch: Watch,
     counts_folder: str,
@@ -66,22 +99,36 @@ def rank_sliding_windows(
     if window < 1 or slide < 1:
         raise ValueError("the window and the slide must be at least one batch")
     schema = "station string, n bigint, batch_id bigint"
-    counts = VersionedTable(watch.spark, counts_folder, schema, "batch_id")
+    counts = BatchTable(watch.spark, counts_folder, schema)
 
     def handle(runouts: DataFrame, batch_id: int) -> None:
-        counts.write_partition(count_by_station(runouts), batch_id)
+        counts.write(count_by_station(runouts), batch_id)
         if (batch_id + 1) % slide == 0:
             recent = counts.read(range(batch_id - window + 1, batch_id + 1))
             totals = recent.groupBy("station").agg(F.sum("n").alias("n"))
-            deliver(with_place(totals).orderBy(*most_first()), batch_id)
+            deliver(with_batch_place(totals).orderBy(*most_first()), batch_id)
 
     return watch.start(_runouts(watch, strict), handle, counts_folder)
 
 
+def sliding_table(spark: SparkSession, folder: str) -> BatchTable:
+    """The rankings that :func:`store_sliding_rankings` writes."""
+    schema = "batch_id bigint, station string, n bigint, place bigint"
+    return BatchTable(spark, f"{folder}/rankings", schema)
+
+
+def store_sliding_rankings(
+    watch: Watch, folder: str, window: int = 2, slide: int = 1, *, strict: bool = True
+) -> StreamingQuery:
+    """Store the ranking over the last ``window`` batches after every ``slide`` of them."""
+    store = sliding_table(watch.spark, folder).write
+    return rank_sliding_windows(watch, f"{folder}/counts", store, window, slide, strict=strict)
+
+
 def interval_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table that :func:`rank_arrival_intervals` maintains."""
     schema = "interval_start timestamp_ntz, station string, n bigint, place bigint, arrived_on date"
-    return VersionedTable(spark, path, schema, "arrived_on")
+    return VersionedTable(spark, path, schema, "arrived_on", prune=True)
 
 
 def rank_arrival_intervals(
@@ -115,15 +162,15 @@ def rank_arrival_intervals(
     return watch.start(_runouts(watch, strict), handle, path)
 
 
-def file_counts_table(spark: SparkSession, path: str) -> VersionedTable:
+def file_counts_table(spark: SparkSession, path: str) -> BatchTable:
     """The table that :func:`store_file_counts` writes."""
     schema = "file_name string, station string, n bigint, batch_id bigint"
-    return VersionedTable(spark, path, schema, "batch_id")
+    return BatchTable(spark, path, schema)
 
 
-def store_batch_counts(table: VersionedTable, runouts: DataFrame, batch_id: int) -> None:
+def store_batch_counts(table: BatchTable, runouts: DataFrame, batch_id: int) -> None:
     """Store a batch's run-outs per file and station, replacing what it stored before."""
-    table.write_partition(count_by_station(runouts, "file_name"), batch_id)
+    table.write(count_by_station(runouts, "file_name"), batch_id)
 
 
 def store_file_counts(watch: Watch, path: str, *, strict: bool = True) -> StreamingQuery:
@@ -132,23 +179,26 @@ def store_file_counts(watch: Watch, path: str, *, strict: bool = True) -> Stream
     return watch.start(_runouts(watch, strict), partial(store_batch_counts, table), path)
 
 
-def _totals_table(spark: SparkSession, path: str) -> VersionedTable:
+def _totals_table(spark: SparkSession, path: str) -> BatchTable:
     schema = "run_no int, station string, total bigint, batch_id bigint"
-    return VersionedTable(spark, path, schema, "batch_id")
+    return BatchTable(spark, path, schema)
 
 
 def keep_running_totals(
-    watch: Watch, path: str, run_no: int, *, strict: bool = True
+    watch: Watch, path: str, run_no: int | None = None, *, strict: bool = True
 ) -> StreamingQuery:
     """Count each station's run-outs since the job was first started, and log every new total.
 
     The totals are stream state, one number per station, and return with the checkpoint. ``run_no``
-    tells this start of the job from earlier ones and must be greater than theirs.
+    tells this start of the job from earlier ones and must be greater than theirs; by default it is
+    the next after the last that was logged.
     """
     table = _totals_table(watch.spark, path)
+    if run_no is None:
+        run_no = table.read().agg(F.zeroifnull(F.max("run_no"))).first()[0] + 1
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        table.write_partition(changed.withColumn("run_no", F.lit(run_no)), batch_id)
+        table.write(changed.withColumn("run_no", F.lit(run_no)), batch_id)
 
     totals = count_by_station(_runouts(watch, strict)).withColumnRenamed("n", "total")
     return watch.start(totals, handle, path, output_mode="update")

@@ -9,7 +9,7 @@ from dockwatch.operators.parsing import timed_runouts
 from dockwatch.storage import filesystem
 from dockwatch.storage.scratch import staged
 from dockwatch.storage.tables import append_missing, no_rows
-from dockwatch.storage.versions import VersionedTable
+from dockwatch.storage.versions import BatchTable
 from dockwatch.streaming.watch import Watch
 
 
@@ -36,18 +36,18 @@ def pass_distinct_runouts(watch: Watch, path: str, *, strict: bool = True) -> St
     return watch.start(runouts.select("station", "observed_at"), handle)
 
 
-def late_line_table(spark: SparkSession, folder: str) -> VersionedTable:
+def late_line_table(spark: SparkSession, folder: str) -> BatchTable:
     """The side output of :func:`divert_late_lines`."""
     schema = "file_name string, line string, batch_id bigint"
-    return VersionedTable(spark, f"{folder}/late", schema, "batch_id")
+    return BatchTable(spark, f"{folder}/late", schema)
 
 
-def lateness_table(spark: SparkSession, folder: str) -> VersionedTable:
+def lateness_table(spark: SparkSession, folder: str) -> BatchTable:
     """Its counts per batch. ``newest`` is the greatest run-out time up to and in that batch."""
     schema = (
         "cutoff timestamp_ntz, on_time bigint, late bigint, newest timestamp_ntz, batch_id bigint"
     )
-    return VersionedTable(spark, f"{folder}/counts", schema, "batch_id")
+    return BatchTable(spark, f"{folder}/counts", schema)
 
 
 def divert_late_lines(
@@ -66,14 +66,18 @@ def divert_late_lines(
         newest_us = F.lit(previous[0] if previous else None).cast("bigint")
         cutoff = from_micros(newest_us - round(allowed_minutes * MINUTE))
         late = F.col("observed_at") < cutoff
-        late_lines.write_partition(runouts.where(late), batch_id)
         summary = runouts.agg(
             cutoff.alias("cutoff"),
             (F.count("*") - F.count_if(late)).alias("on_time"),
             F.count_if(late).alias("late"),
             F.greatest(F.max("observed_at"), from_micros(newest_us)).alias("newest"),
         )
-        counts.write_partition(summary, batch_id)
+        runouts.persist()
+        try:
+            late_lines.write(runouts.where(late), batch_id)
+            counts.write(summary, batch_id)
+        finally:
+            runouts.unpersist()
 
     runouts = timed_runouts(watch.lines(), strict=strict)
     return watch.start(runouts.select("file_name", "line", "observed_at"), handle, folder)

@@ -15,26 +15,27 @@ from dockwatch.operators.readings import (
     valid_readings,
 )
 from dockwatch.operators.register import RegisterLookup, district_or_unknown
-from dockwatch.storage.versions import VersionedTable
+from dockwatch.storage.versions import MergingTable, VersionedTable
 from dockwatch.streaming.merging import add_counts, batch_label
 from dockwatch.streaming.watch import Watch
 
 
-def profile_table(spark: SparkSession, path: str) -> VersionedTable:
+def profile_table(spark: SparkSession, path: str) -> MergingTable:
     """The table that :func:`keep_slot_profiles` maintains."""
+
+    def add_and_share(rows: DataFrame) -> DataFrame:
+        return with_share(rows.groupBy("station", "slot").agg(F.sum("n").alias("n")))
+
     schema = "station string, slot string, n bigint, total bigint, pct double"
-    return VersionedTable(spark, path, schema)
+    return MergingTable(spark, path, schema, add_and_share)
 
 
 def keep_slot_profiles(watch: Watch, path: str, *, strict: bool = True) -> StreamingQuery:
     """Keep every station's run-outs per slot, and their shares, current as feed files arrive."""
     table = profile_table(watch.spark, path)
 
-    def add_and_share(stored: DataFrame, counts: DataFrame) -> DataFrame:
-        return with_share(add_counts(stored, counts))
-
     def handle(runouts: DataFrame, batch_id: int) -> None:
-        table.merge(slot_counts(runouts), add_and_share, batch_label(batch_id))
+        table.add(with_share(slot_counts(runouts)), batch_label(batch_id))
 
     runouts = timed_runouts(watch.lines(), strict=strict)
     return watch.start(runouts.select("station", "observed_at"), handle, path)
@@ -43,7 +44,7 @@ def keep_slot_profiles(watch: Watch, path: str, *, strict: bool = True) -> Strea
 def window_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table that :func:`keep_hourly_windows` maintains. It has windows without run-outs too."""
     schema = "window_start timestamp_ntz, station string, n bigint, valid bigint, start_date date"
-    return VersionedTable(spark, path, schema, "start_date")
+    return VersionedTable(spark, path, schema, "start_date", prune=True)
 
 
 def keep_hourly_windows(watch: Watch, path: str, hours: int = 2) -> StreamingQuery:
@@ -72,13 +73,23 @@ def keep_hourly_windows(watch: Watch, path: str, hours: int = 2) -> StreamingQue
     return watch.start(valid.select("status", "station", "observed_at", "bikes"), handle, path)
 
 
-def board_table(spark: SparkSession, path: str) -> VersionedTable:
+def _board(rows: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("observed_at", "reading_id", "status", "bikes", "docks"))
+    return (
+        rows.groupBy("station")
+        .agg(latest.alias("latest"), F.max("last_stocked_at").alias("last_stocked_at"))
+        .select("station", "latest.*", "last_stocked_at")
+        .withColumn("is_empty", F.col("status").eqNullSafe(IN_SERVICE) & F.expr("bikes <=> 0"))
+    )
+
+
+def board_table(spark: SparkSession, path: str) -> MergingTable:
     """The table that :func:`keep_station_board` maintains."""
     schema = (
         "station string, observed_at timestamp_ntz, status string, bikes int, docks int, "
         "is_empty boolean, last_stocked_at timestamp_ntz, reading_id bigint"
     )
-    return VersionedTable(spark, path, schema)
+    return MergingTable(spark, path, schema, _board)
 
 
 def keep_station_board(watch: Watch, path: str) -> StreamingQuery:
@@ -87,33 +98,22 @@ def keep_station_board(watch: Watch, path: str) -> StreamingQuery:
     Latest means by time of observation, so an old reading that arrives late replaces nothing.
     """
     table = board_table(watch.spark, path)
-    reading = ["observed_at", "reading_id", "status", "bikes", "docks"]
-    in_service = F.col("status").eqNullSafe(IN_SERVICE)
-
-    def upsert(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return (
-            batch.unionByName(stored.select(*batch.columns))
-            .groupBy("station")
-            .agg(
-                F.max(F.struct(*reading)).alias("latest"),
-                F.max("last_stocked_at").alias("last_stocked_at"),
-            )
-            .select("station", "latest.*", "last_stocked_at")
-            .withColumn("is_empty", in_service & F.col("bikes").eqNullSafe(0))
-        )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, upsert, batch_label(batch_id))
+        table.add(_board(batch), batch_label(batch_id))
 
-    stocked_at = F.when(in_service & (F.col("bikes") > 0), F.col("observed_at"))
-    rows = watch.readings().where(is_identified()).withColumn("last_stocked_at", stocked_at)
-    return watch.start(rows.select("station", *reading, "last_stocked_at"), handle, path)
+    stocked = (F.col("status") == IN_SERVICE) & (F.col("bikes") > 0)
+    rows = watch.readings().select(
+        *("station", "observed_at", "reading_id", "status", "bikes", "docks"),
+        F.when(stocked, F.col("observed_at")).alias("last_stocked_at"),
+    )
+    return watch.start(rows.where(is_identified()), handle, path)
 
 
 def district_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The totals that :func:`keep_district_totals` maintains."""
     schema = "district string, obs_date date, n bigint, stations bigint"
-    return VersionedTable(spark, f"{folder}/totals", schema, "obs_date")
+    return VersionedTable(spark, f"{folder}/totals", schema, "obs_date", prune=True)
 
 
 def keep_district_totals(watch: Watch, register: DataFrame, folder: str) -> StreamingQuery:
@@ -123,7 +123,7 @@ def keep_district_totals(watch: Watch, register: DataFrame, folder: str) -> Stre
     register is read once, when the job starts.
     """
     schema = "district string, station string, n bigint, obs_date date"
-    stations = VersionedTable(watch.spark, f"{folder}/stations", schema, "obs_date")
+    stations = VersionedTable(watch.spark, f"{folder}/stations", schema, "obs_date", prune=True)
     totals = district_table(watch.spark, folder)
     districts = RegisterLookup(register, "district")
 

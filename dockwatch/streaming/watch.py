@@ -1,8 +1,10 @@
 """Starting, resuming and stopping a job on a watched folder."""
 
+import threading
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +16,9 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 DEFAULT_INTERVAL_SECONDS = 10
 
+_POLL_SECONDS = 0.02
+_TIME_IS_UP = "the run time is up, so this batch is left for the next run"
+
 
 @dataclass(frozen=True)
 class Watch:
@@ -24,8 +29,8 @@ class Watch:
         checkpoint: The job's progress. It is never removed, so a job resumes where it stopped.
         interval_seconds: The time between batches. ``None`` handles the files that are there
             without pause, and then ends the job.
-        files_per_batch: The most files in one batch. ``None`` takes all that are new, which is
-            the way to keep a folder of parts together.
+        files_per_batch: The most files in one batch. By default a batch takes all that are new. A
+            limit counts each part of a feed file, and so may divide that file between batches.
         only: The names of the feed files to admit. ``None`` admits all.
     """
 
@@ -33,8 +38,9 @@ class Watch:
     folder: str
     checkpoint: str
     interval_seconds: float | None = DEFAULT_INTERVAL_SECONDS
-    files_per_batch: int | None = 1
+    files_per_batch: int | None = None
     only: Sequence[str] | None = None
+    _closing: threading.Event = field(default_factory=threading.Event, init=False, compare=False)
 
     def lines(self) -> DataFrame:
         """The folder as a stream of feed lines."""
@@ -63,13 +69,38 @@ class Watch:
         in_use = output and filesystem.has_match(self.spark, f"{output}/*")
         if in_use and not filesystem.has_match(self.spark, f"{self.checkpoint}/*"):
             raise FileExistsError(f"{output} was not written from the checkpoint {self.checkpoint}")
-        writer = stream.writeStream.queryName(name).outputMode(output_mode).foreachBatch(handle)
+
+        def unless_closing(batch: DataFrame, batch_id: int) -> None:
+            if self._closing.is_set():
+                raise TimeoutError(_TIME_IS_UP)
+            handle(batch, batch_id)
+
+        writer = stream.writeStream.queryName(name).outputMode(output_mode)
+        writer = writer.foreachBatch(unless_closing)
         if self.interval_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.interval_seconds:.3f} seconds")
         return writer.start(checkpointLocation=self.checkpoint)
 
+    def run(self, job: Callable[["Watch"], StreamingQuery], seconds: float | None = None) -> None:
+        """Run a job until it ends or the time is up, and keep the session.
+
+        A batch that is under way at that time is completed, and no further one is begun.
+        """
+        query = job(self)
+        try:
+            query.awaitTermination(seconds)
+            self._closing.set()
+            while not query.awaitTermination(_POLL_SECONDS) and query.status["isTriggerActive"]:
+                continue
+        except StreamingQueryException as error:
+            if _TIME_IS_UP not in str(error):
+                raise
+        finally:
+            query.stop()
+            self._closing.clear()
+
 
 def finish(query: StreamingQuery) -> None:
     """Wait until every file that has arrived is done, then stop the job and keep the session."""

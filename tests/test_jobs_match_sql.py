@@ -7,7 +7,7 @@ from dockwatch.analytics.neighbours import nearest_stocked
 from dockwatch.operators import proximity, register
 from dockwatch.plans import sql
 from dockwatch.sources.dataset import read_tables
-from tests.sql_support import assert_matches_sql, query
+from tests.sql_support import assert_matches_sql
 
 JOBS = plans.catalogue()
 

@@ -9,14 +9,25 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from dockwatch import reports
+from dockwatch import plans, reports
 from dockwatch.ingest import daily_ranking, feed, history
+from dockwatch.ingest.folder import load_folder
 from dockwatch.sources.dataset import read_table
+from dockwatch.sources.feed import scan_lines, scan_numbered_lines
+from dockwatch.sources.replay import restore_feed
 from dockwatch.storage import filesystem
 from dockwatch.storage.scratch import scratch_folder, shared_folder
 from dockwatch.storage.tables import create_table
-from dockwatch.storage.versions import VersionedFolder, VersionedTable
-from tests.support import at, crash_before_completion, line, lines_frame, readings_frame, rows_of
+from dockwatch.storage.versions import GRACE_VERSIONS, MergingTable, VersionedFolder, VersionedTable
+from tests.support import (
+    at,
+    crash_before_completion,
+    deliver,
+    line,
+    lines_frame,
+    readings_frame,
+    rows_of,
+)
 
 MAY_1, MAY_2 = datetime.date(2017, 5, 1), datetime.date(2017, 5, 2)
 
@@ -47,7 +58,6 @@ def test_reader_sees_a_version_once_it_is_complete(spark, tmp_path):
         reader.current()
     for written in range(11):
         with writer.new_version() as path:
-            Path(path).mkdir()
             assert len(reader.versions()) == written
         assert reader.current() == VersionedFolder(spark, str(tmp_path)).current() == path
 
@@ -163,3 +173,91 @@ def test_increment_rewrites_its_days_once(spark, tmp_path):
         (MAY_1, "B", 2, 2, 1),
         (MAY_2, "A", 1, 0, 1),
     ]
+
+
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_stream_table_stays_small_and_removes_only_what_it_wrote(spark, tmp_path, partition_by):
+    def open_table():
+        def add_up(rows):
+            return rows.groupBy("day").agg(F.sum("n").alias("n"))
+
+        return MergingTable(spark, str(tmp_path), "n long, day int", add_up, partition_by, 4)
+
+    def add(table, batch):
+        table.add(spark.sql(f"SELECT 1 AS n, {batch // 20} AS day"), f"batch-{batch}")
+
+    add(open_table(), 0)
+    earlier_run, table = _data_files(tmp_path), open_table()
+    for batch in range(1, 50):
+        add(table, batch)
+        assert len(list(tmp_path.iterdir())) <= GRACE_VERSIONS + 4 + 4
+    add(open_table(), 49)
+    assert rows_of(open_table().read(), "day", "n") == [(0, 20), (1, 20), (2, 10)]
+    assert earlier_run < _data_files(tmp_path)
+
+
+def test_lines_are_numbered_across_splits_and_parts(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "300")
+    numbers = [str(number) for number in range(1, 501)]
+    deliver(tmp_path, "part-a.csv", numbers)
+    deliver(tmp_path, "part-b.csv", ["", "2"], ending="\r\n")
+    deliver(tmp_path / "c.csv", "part-1", numbers[200:])
+    deliver(tmp_path / "c.csv", "part-0", numbers[:200])
+    expected = [(name, int(text), text) for name in ("c.csv", "part-a.csv") for text in numbers]
+    found = rows_of(scan_numbered_lines(spark, str(tmp_path)), "file_name", "line_id", "line")
+    assert found == [*expected, ("part-b.csv", 1, ""), ("part-b.csv", 2, "2")]
+
+
+def test_scanned_folder_loads_once_into_one_file_a_day(spark, tmp_path):
+    for name in "ABCDEF":
+        deliver(tmp_path / "feed", name, [line(name, f"0{day}-05-2017 06:00:00") for day in (1, 2)])
+    for _ in range(2):
+        lines = scan_numbered_lines(spark, f"{tmp_path}/feed")
+        assert feed.load_readings(lines, f"{tmp_path}/typed", f"{tmp_path}/bad").count() == 12
+    assert len(_data_files(tmp_path / "typed")) == 2
+
+
+def test_folder_load_traces_every_line_through_a_crash_and_a_repeat(spark, tmp_path):
+    files, output = f"{tmp_path}/feed", tmp_path / "out"
+    deliver(tmp_path / "feed", "2.csv", [line("A", bikes=1), "", line("B", bikes=2)])
+    load_folder(spark, files, str(output))
+    deliver(tmp_path / "feed", "1.csv", [line("A", bikes=3), line("C", "never")])
+    deliver(tmp_path / "feed", "3.csv", [line("B", bikes=4), line("B", "1-5-2017 6:0:0", 5)])
+    with crash_before_completion():
+        load_folder(spark, files, str(output))
+    load_folder(spark, files, str(output))
+    stored = _data_files(output)
+    traced = load_folder(spark, f"{files}/*.csv", str(output))
+    assert _data_files(output) == stored
+    assert rows_of(traced, "file_name", "line_no", "outcome", "bikes") == [
+        ("1.csv", 1, "superseded", 3),
+        ("1.csv", 2, "bad_time", None),
+        ("2.csv", 1, "current", 1),
+        ("2.csv", 2, "field_count", None),
+        ("2.csv", 3, "superseded", 2),
+        ("3.csv", 1, "superseded", 4),
+        ("3.csv", 2, "current", 5),
+    ]
+
+
+@pytest.mark.parametrize("in_order", [False, True])
+def test_byte_order_mark_at_the_start_of_a_file_comes_back(spark, in_order):
+    lines = ["\ufeff" + line("A"), "\ufeff" + line("B")]
+    restored = restore_feed(lines_frame(spark, lines), in_order=in_order)
+    assert rows_of(scan_lines(spark, restored)) == [("a.csv", text) for text in lines]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        plans.tables.all_station_episodes,
+        plans.tables.compact_reading_history,
+        plans.tables.register_change_history,
+        plans.models.approx_empty_intervals,
+        plans.models.station_profile_clusters,
+    ],
+)
+def test_job_runs_twice_on_one_output(spark, awkward_data, tmp_path, job):
+    first, second = (job(spark, awkward_data, str(tmp_path)) for _ in range(2))
+    assert first.count() == second.count() > 0
+    assert all((table / "version=2").is_dir() for table in tmp_path.iterdir())

@@ -1,6 +1,7 @@
 """Streaming jobs under late data, restarts, crashes and replayed batches."""
 
 import datetime
+import time
 from dataclasses import replace
 from pathlib import Path
 from unittest import mock
@@ -8,10 +9,12 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from dockwatch import console
+from dockwatch import cli, console
 from dockwatch.sources.dataset import SCHEMAS
-from dockwatch.streaming import episodes, rankings, routing, views
+from dockwatch.streaming import daily, episodes, rankings, routing, views
+from dockwatch.streaming.live import LIVE_JOBS
 from dockwatch.streaming.watch import Watch, finish
+from tests.awkward import write_dataset
 from tests.support import (
     at,
     crash_before_completion,
@@ -36,7 +39,8 @@ def out(tmp_path):
 
 @pytest.fixture
 def watch(spark, inbox, tmp_path):
-    return Watch(spark, str(inbox), str(tmp_path / "checkpoint"), interval_seconds=None)
+    checkpoint = str(tmp_path / "checkpoint")
+    return Watch(spark, str(inbox), checkpoint, interval_seconds=None, files_per_batch=1)
 
 
 class Deliveries(dict):
@@ -218,7 +222,7 @@ def test_district_totals_recover_from_a_crash_between_their_tables(spark, watch,
 @pytest.mark.parametrize("missing", [1, 2 * 288 + 1, 4 * 288 + 1])
 def test_late_line_bridges_episodes_that_last_for_days(spark, watch, inbox, out, missing):
     outage = _polls("A", "2017-04-26 23:55", range(0, 4 * 1440 + 11, 5))
-    lines = [line("A", f"{time:%d-%m-%Y %H:%M:%S}") for _, time, _ in outage]
+    lines = [line("A", f"{moment:%d-%m-%Y %H:%M:%S}") for _, moment, _ in outage]
     late = lines.pop(missing)
     deliver(inbox, "1.csv", lines)
     table = episodes.episode_table(spark, out)
@@ -232,15 +236,14 @@ def test_late_line_bridges_episodes_that_last_for_days(spark, watch, inbox, out,
 
 
 def test_alert_is_raised_at_once_and_moved_by_late_readings(spark, watch, out):
-    table = episodes.alert_table(spark, out)
     _add_readings(watch, _polls("A", "00:05", range(0, 31, 5)) + _polls("B", "00:05", range(30)))
     finish(episodes.keep_alerts(watch, out))
-    assert rows_of(table.read().drop("day")) == [("A", at("00:05"), at("00:35"))]
+    assert rows_of(episodes.read_alerts(spark, out)) == [("A", at("00:05"), at("00:35"))]
     _add_readings(watch, _polls("A", "2017-04-30 23:51", range(0, 11, 5)))
     with crash_before_completion(after=1):
         finish(episodes.keep_alerts(watch, out))
     finish(episodes.keep_alerts(watch, out))
-    assert rows_of(table.read().drop("day")) == [("A", at("2017-04-30 23:51"), at("00:25"))]
+    assert rows_of(episodes.read_alerts(spark, out)) == [("A", at("2017-04-30 23:51"), at("00:25"))]
 
 
 def test_repeats_stay_suppressed_across_restarts(spark, watch, inbox, out):
@@ -265,3 +268,71 @@ def test_cutoff_survives_restart_and_replay(spark, watch, inbox, out):
         (2, at("07:00"), 2, 1),
     ]
     assert rows_of(routing.late_line_table(spark, out).read()) == [("3.csv", lines[0], 2)]
+
+
+def test_file_of_two_parts_is_one_batch_by_default(spark, inbox, tmp_path):
+    deliver(inbox / "1.csv", "part-0", [line("A")])
+    deliver(inbox / "1.csv", "part-1", [line("A")])
+    seen = Deliveries()
+    watch = Watch(spark, str(inbox), f"{tmp_path}/checkpoint", interval_seconds=None)
+    watch.run(lambda live: rankings.rank_each_file(live, seen))
+    assert seen == {0: [("A", 2)]}
+
+
+def test_timed_run_completes_its_batch_and_leaves_the_rest_for_the_next(spark, watch, inbox):
+    for name in "ABC":
+        deliver(inbox, f"{name}.csv", [line(name)])
+    seen, begun = Deliveries(), []
+
+    def slowly(ranking, batch_id):
+        begun.append(batch_id)
+        time.sleep(1)
+        seen(ranking, batch_id)
+
+    def job_under_way(live):
+        query = rankings.rank_each_file(live, slowly)
+        while not begun and query.isActive:
+            time.sleep(0.01)
+        return query
+
+    replace(watch, interval_seconds=0).run(job_under_way, seconds=0.1)
+    assert seen == {0: [("A", 1)]} and begun == [0] and spark.streams.active == []
+    watch.run(lambda live: rankings.rank_each_file(live, slowly))
+    assert begun == [0, 1, 2] and seen[2] == [("C", 1)]
+
+
+def test_batch_writes_only_its_own_stations(spark, watch, out):
+    _add_readings(watch, [(name, at("07:00"), 0) for name in "ABCDEF"])
+    finish(views.keep_station_board(watch, out))
+    before = set(Path(out).rglob("part-*"))
+    _add_readings(watch, [("C", at("08:00"), 3)], first_id=10)
+    finish(views.keep_station_board(watch, out))
+    written = map(str, set(Path(out).rglob("part-*")) - before)
+    assert rows_of(spark.read.parquet(*written), "station") == [("C",)]
+    assert views.board_table(spark, out).read().count() == 6
+
+
+def test_daily_report_lets_the_last_line_of_the_last_file_stand(spark, watch, inbox, out):
+    deliver(inbox, "2.csv", [line("A"), line("A", bikes=4), line("B", bikes=1), line("B")])
+    finish(daily.keep_daily_report(watch, out))
+    deliver(inbox, "1.csv", [line("B", bikes=9), line("C"), line("C", "1-5-2017 7:0:0", "00"), ""])
+    _run_with_replay(lambda: daily.keep_daily_report(watch, out))
+    deliver(inbox, "3.csv", [line("C", "1-5-2017 6:0:0", bikes=2)])
+    finish(daily.keep_daily_report(watch, out))
+    report = daily.read_daily_report(spark, out).drop("obs_date")
+    assert rows_of(report) == [("A", 1, 0, 1), ("B", 1, 1, 0), ("C", 2, 0, 1)]
+
+
+@pytest.mark.parametrize("job", LIVE_JOBS)
+def test_every_job_runs_on_a_live_folder_from_the_command_line(watch, inbox, out, capsys, job):
+    if job in ("hourly_windows", "station_board", "alerts", "district_totals"):
+        _add_readings(watch, _polls("A", "06:00", range(0, 31, 5)))
+    else:
+        deliver(inbox, "1.csv", [line("A"), "broken"])
+    data = write_dataset(inbox.parent, {"feed_files": [("1.csv", at("06:00"))]})
+    options = ["--once", "--skip-bad-lines", "--data", data]
+    cli.main(["stream", job, watch.folder, watch.checkpoint, out, *options])
+    capsys.readouterr()
+    cli.main(["show", job, out])
+    assert len(capsys.readouterr().out.splitlines()) > 1
+    assert Path(watch.checkpoint, "commits", "0").exists()
