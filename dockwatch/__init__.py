@@ -5,4 +5,11 @@ A *run-out* is a reading that found an in-service station with no bikes. A *slot
 other within the polling interval.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Code that runs in tasks travels with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
