@@ -4,6 +4,9 @@ Each stage takes the session, the documents that the stage before it kept, and t
 with the ``labels`` and ``benchmark`` tables. All but the last return rows of ``documents``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dockwatch.llm.decontamination import drop_contaminated
@@ -12,6 +15,8 @@ from dockwatch.llm.mixing import plan_mix
 from dockwatch.llm.queries import source_weights, store_tokens, training_labels
 from dockwatch.llm.tables import read_table
 from dockwatch.llm.toxicity import drop_toxic
+from dockwatch.session import build_session
+from dockwatch.storage import filesystem
 from dockwatch.storage.scratch import stored
 
 
@@ -35,9 +40,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return plan_mix(docs, source_weights).apply(docs)
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the documents as token ids, and give each one's place, length and checksum."""
-    return store_tokens(docs)
+    return store_tokens(docs, output)
 
 
 STAGES = [
@@ -49,9 +56,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet and read by the next.
+
+    The token store goes to ``output``, or else to scratch space that ends with the application.
+    """
+    *selections, (_, encode) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in selections:
         docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    return encode(spark, docs, sf_dir, output)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a dataset folder and say how much it stored."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="folder in which to create token_store")
+    args = parser.parse_args(argv)
+    spark = build_session("corpus-pipeline")
+    if filesystem.exists(spark, f"{args.output}/token_store"):
+        parser.error(f"{args.output} already holds a token store")
+    index = run(spark, args.data_dir, args.output)
+    documents, tokens = index.selectExpr("count(*)", "zeroifnull(sum(n_tokens))").first()
+    print(f"{documents} documents, {tokens} tokens")
+
+
+if __name__ == "__main__":
+    main()
