@@ -4,10 +4,3 @@ Spark partitions, counts and joins; the work on single texts runs inside tasks,
 Every operator reads only the columns that its docstring names, so other columns never clash with
 it, and the operators that filter a table return all of its columns untouched.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The kernels travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -30,7 +30,8 @@ def gram_log_probabilities(grams: DataFrame, depth: int) -> DataFrame:
 
     ``grams`` has one row per ``key`` with the times it was ``seen`` in training, which may be zero,
     and ``uses``, which is passed on. Tasks weigh the subtrees below the last two bytes of context,
-    each of at most 256 ** (depth - 1) grams. The top two levels, at most 65,536 rows, are collected.
+    each of at most 256 ** (depth - 1) grams. The top two levels, at most 65,536 rows, are
+    collected.
     """
 
     def weigh_subtrees(batch, _):

@@ -88,11 +88,9 @@ def train(
     word_dropout: float = 0.1,
     seed: int = 0,
 ) -> ConvNet:
-    """Fit all weights by gradient descent on the log loss. Without examples, scores are one half."""
+    """Fit all weights to texts with labels 0 and 1, by gradient descent on the log loss."""
     random = np.random.default_rng(seed)
     network = _blank_network(texts, random)
-    if not len(texts):
-        return network
     examples = [network.rows_of(word_features([text])[0]) for text in texts]
     _warm_start(network, examples, labels)
     dense = [network.filters, network.filter_biases, network.weights, network.bias]
@@ -114,7 +112,7 @@ def train(
 
 
 def loss_gradients(network: ConvNet, rows: np.ndarray, counts: np.ndarray, labels: np.ndarray):
-    """The mean log loss's gradients for the dense weights, and for the embedding rows it touches."""
+    """The mean log loss's gradients for the dense weights and the embedding rows it touches."""
     rows, bounds = network.padded(rows, counts)
     windows = network.windows(rows)
     responses = network.filters @ windows.T
@@ -140,7 +138,7 @@ def _filter_masks() -> np.ndarray:
 
 def _blank_network(texts: Sequence[bytes], random: np.random.Generator) -> ConvNet:
     """Small random weights, with an embedding row for each hash that is in two or more texts."""
-    seen = np.concatenate([np.unique(word_features([text])[0]) for text in [b"", *texts]])
+    seen = np.concatenate([np.unique(word_features([text])[0]) for text in texts])
     seen.sort()
     hashes = np.unique(seen[1:][seen[1:] == seen[:-1]])
     masks = _filter_masks()

@@ -33,11 +33,12 @@ def find_near_duplicates(
     tile_vectors: int = 768,
     seed: int = 0,
 ) -> DataFrame:
-    """Link the rows (``vec_id``, ``embedding``) whose cosine, in doubles, is ``min_cosine`` or more.
+    """Link the rows (``vec_id``, ``embedding``) whose exact cosine is ``min_cosine`` or more.
 
     A pair of exactly that cosine is found with the chance ``recall``, a closer one more surely, and
     no pair below it is ever linked. A task compares about ``tile_vectors`` with as many others. The
-    result has ``vec_id``, ``n_links``, ``component_id`` (the least id that links reach) and ``kept``.
+    result has ``vec_id``, ``n_links``, ``component_id`` (the least id that links reach) and
+    ``kept``.
 
     A vector is linked with nothing if it is null, zero, has a null or non-finite component, or is
     not of the table's most common length. Every row gives one row: repeated rows are linked with

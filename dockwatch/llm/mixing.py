@@ -80,7 +80,7 @@ def plan_mix(
     seed: int = 0,
     max_sources: int = 100_000,
 ) -> Mix:
-    """Plan a mix of the rows (``doc_id``, ``source``, ``text``) with ``total_share`` of their words.
+    """Plan a mix of rows (``doc_id``, ``source``, ``text``) with ``total_share`` of their words.
 
     ``weights`` maps each source to its weight, or makes that map from the sorted list of sources,
     null last. A source without weight is left out. No source is used more than ``max_repeats``

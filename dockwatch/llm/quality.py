@@ -172,7 +172,8 @@ def _class_moments(examples: DataFrame) -> np.ndarray:
         cells = np.flatnonzero(sums)
         yield pa.record_batch({"cell": cells, "total": sums.ravel()[cells]})
 
-    parts = examples.select("label", "statistics").mapInArrow(partial_sums, "cell long, total double")
+    labelled = examples.select("label", "statistics")
+    parts = labelled.mapInArrow(partial_sums, "cell long, total double")
     moments = np.zeros(shape)
     for cell, total in parts.groupBy("cell").agg(F.sum("total")).collect():
         moments.flat[cell] = total

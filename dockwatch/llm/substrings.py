@@ -46,10 +46,10 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, group_suffixes: int = 2
     A word goes if it lies in ``min_words`` consecutive words that also start at another place, in
     any row or its own; all occurrences go. A subtree holds at most ``group_suffixes`` suffixes.
 
-    The result has ``doc_id``, ``n_words``, ``n_removed``, the maximal repeated ``spans`` as half-open
-    ranges of words, and ``text``: the other words, joined by single spaces. A null text has no words.
-    A row that is there twice repeats itself, and a text under ``min_words`` words loses none. Every
-    row gives one row, also if its id is null or repeated.
+    The result has ``doc_id``, ``n_words``, ``n_removed``, the maximal repeated ``spans`` as
+    half-open ranges of words, and ``text``: the other words, joined by single spaces. A null text
+    has no words. A row that is there twice repeats itself, and a text under ``min_words`` words
+    loses none. Every row gives one row, also if its id is null or repeated.
     """
     if min_words < 1 or group_suffixes < 1:
         raise ValueError("min_words and group_suffixes must be positive")
@@ -189,7 +189,7 @@ def _partition(
 
 
 class _Trie:
-    """A compacted trie of a matrix's rows, kept as its leaves in order and their branching depths."""
+    """A compacted trie of a matrix's rows, kept as its ordered leaves and their fork depths."""
 
     def __init__(self, paths: np.ndarray):
         self._leaves = np.argsort(paths.view(f"S{paths[0].nbytes}").ravel())
@@ -264,11 +264,11 @@ def _cut(chunk: pa.RecordBatch) -> dict:
     span_bounds = np.searchsorted(starts, words.bounds)
     removed = slice_sums(ends - starts, span_bounds)
     origins = words.bounds[:-1].repeat(np.diff(span_bounds))
-    spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["first_word", "end_word"])
+    spans = pa.record_batch({"first_word": starts - origins, "end_word": ends - origins})
     return {
         "doc_id": chunk["doc_id"],
         "n_words": words.counts,
         "n_removed": removed,
-        "spans": as_lists(spans, span_bounds),
+        "spans": as_lists(spans.to_struct_array(), span_bounds),
         "text": _joined(words.strings().filter(kept), bounds_of(words.counts - removed)),
     }

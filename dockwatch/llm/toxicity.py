@@ -36,14 +36,16 @@ class Settings:
     seed: int = 0
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
+) -> DataFrame:
     """Learn from ``labels`` and judge each row (``doc_id``, ``text``, ``lang``) of ``docs``.
 
     The result has ``doc_id``, ``score`` (the probability of label 1), the ``threshold`` of the
-    row's language, and ``rejected``: whether the score reaches it. A null text is scored as an empty
-    one, and a null language keeps the default threshold. Repeated rows are each scored but learnt
-    from once. Null and contradictory labels are ignored. Without examples of both classes, every
-    score is the smoothed share of label 1 and nothing is rejected.
+    row's language, and ``rejected``: whether the score reaches it. A null text is scored as an
+    empty one, and a null language keeps the default threshold. Repeated rows are each scored but
+    learnt from once. Null and contradictory labels are ignored. Without examples of both classes,
+    every score is the smoothed share of label 1 and nothing is rejected.
     """
     return _judge(docs, F.col("doc_id"), labels, settings).withColumnRenamed("carried", "doc_id")
 

@@ -82,4 +82,4 @@ def least_ids(ids: list, is_linked) -> list:
         if groups[a] is not groups[b] and is_linked(a, b):
             joined = groups[a] | groups[b]
             groups.update(dict.fromkeys(joined, joined))
-    return [min({ids[other] for other in group} - {None}, default=None) for group in groups.values()]
+    return [min({ids[row] for row in group} - {None}, default=None) for group in groups.values()]

@@ -48,7 +48,8 @@ def test_pairs_just_over_the_threshold_are_found_and_none_under_it(spark):
     rng = np.random.default_rng(2)
     units = _units(rng.standard_normal((1500, 64)))
     partners = [*_at_cosine(rng, units[:1000], 0.950001), *_at_cosine(rng, units[1000:], 0.949999)]
-    found = sorted(find_near_duplicates(_table(spark, list(enumerate([*units, *partners])))).collect())
+    table = _table(spark, list(enumerate([*units, *partners])))
+    found = sorted(find_near_duplicates(table).collect())
     links = np.array([row.n_links for row in found]).reshape(2, -1)
     assert (links[0] == links[1]).all() and links.max() == 1
     assert links[0, :1000].mean() >= 0.97 and not links[0, 1000:].any()

@@ -88,7 +88,8 @@ def test_bytes_after_any_context_have_a_total_probability_of_one(spark):
 
 
 def test_without_training_a_byte_costs_eight_bits(spark):
-    (row,) = score_documents(documents(spark, [(1, "long text " * 100_000)]), F.lit(False)).collect()
+    docs = documents(spark, [(1, "long text " * 100_000)])
+    (row,) = score_documents(docs, F.lit(False)).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (200_001, 0, 0, 0)
     assert row.bits_per_byte == pytest.approx(8)
 

@@ -51,8 +51,8 @@ def test_crowds_chains_and_pairs_on_the_threshold(spark, tile_documents):
     borderline = map(" ".join, [at, at[:21], under, under[:88]])
     texts = [*chain, *crowd, *borderline, long, f"{long} more", "Two  Words", "two\nwords", "two"]
     rng.shuffle(texts)
-    rows = with_odd_rows(texts)
-    found = find_near_duplicates(documents(spark, rows), Settings(85, tile_documents=tile_documents))
+    rows, settings = with_odd_rows(texts), Settings(85, tile_documents=tile_documents)
+    found = find_near_duplicates(documents(spark, rows), settings)
     assert unordered(found) == unordered(_groups(rows, 85))
 
 

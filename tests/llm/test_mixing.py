@@ -22,7 +22,7 @@ def test_excess_of_capped_sources_is_reshared_until_none_is_over():
 
 def test_shards_take_disjoint_ranges_that_use_up_every_quota():
     quotas, shards = np.array([9000, 0, 1, 2999, 12_000]), 301
-    skipped, own = np.array([shard_quotas(quotas, shards, n, 0) for n in range(shards)]).swapaxes(0, 1)
+    skipped, own = np.stack([shard_quotas(quotas, shards, n, 0) for n in range(shards)], axis=1)
     assert (skipped == np.cumsum(own, axis=0) - own).all()
     assert (own.sum(axis=0) == quotas).all()
     assert set(own.sum(axis=1)) == {79, 80}
@@ -59,7 +59,8 @@ def test_mix_of_odd_rows_is_repeatable_and_its_shards_hold_what_it_planned(spark
     usage = mix.usage().collect()
 
     _assert_near_targets(usage)
-    assert unordered(row[:2] for row in usage) == unordered((r[0], len(words_of(r[1]))) for r in rows)
+    sizes = [(doc_id, len(words_of(text))) for doc_id, text, *_ in rows]
+    assert unordered(row[:2] for row in usage) == unordered(sizes)
     small = 3 * sum(row.size for row in usage if row.source == "small")
     rest = sum(row.size for row in usage) - small
     targets = {"small": small, "big": rest / 3, None: 2 * rest / 3, "blank": 0, "unwanted": 0}
@@ -68,8 +69,9 @@ def test_mix_of_odd_rows_is_repeatable_and_its_shards_hold_what_it_planned(spark
     mixed = mix.apply(docs)
     assert mixed.columns == docs.columns
     dealt = mixed.select("doc_id", "source", F.spark_partition_id()).collect()
-    assert Counter(row[0] for row in dealt) == Counter(r.doc_id for r in usage for _ in range(r.uses))
-    assert {row[2] for row in dealt if row.source == "big"} == set(range(mix.shards)) == {0, 1, 2, 3}
+    planned = Counter(row.doc_id for row in usage for _ in range(row.uses))
+    assert Counter(row.doc_id for row in dealt) == planned
+    assert mix.shards == 4 and {row[2] for row in dealt if row.source == "big"} == {0, 1, 2, 3}
 
     reordered = documents(spark, rows[::-1])
     again = plan_mix(reordered, weights, shard_words=2500, block_documents=3).apply(reordered)

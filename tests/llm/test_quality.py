@@ -14,7 +14,8 @@ LABELS = "doc_id bigint, quality int"
 
 def test_statistics_of_a_small_text(spark):
     docs = documents(spark, [(1, "Go"), (2, "Go Go on.\nGo Go on.\n$1"), (3, "$1")]).coalesce(1)
-    found = dict(zip(quality.STATISTICS, quality.document_statistics(docs).collect()[1][1], strict=True))
+    statistics = dict(quality.document_statistics(docs).collect())[2]
+    found = dict(zip(quality.STATISTICS, statistics, strict=True))
     shares = {
         "upper_case": 4 / 22,
         "symbols": 1 / 22,
@@ -31,7 +32,7 @@ def test_statistics_of_a_small_text(spark):
 
 def test_scores_are_the_posterior_of_two_shrunk_gaussians(spark):
     rng, classes = np.random.default_rng(1), (np.arange(150) % 3 > 0).astype(int)
-    points = rng.normal(classes[:, None] / 5, 1 + classes[:, None] / 9, (150, len(quality.STATISTICS)))
+    points = rng.normal(classes / 5, 1 + classes / 9, (len(quality.STATISTICS), 150)).T.copy()
     statistics = frame(spark, list(enumerate(points)), "doc_id long, statistics array<double>")
     labels = frame(spark, list(enumerate(classes)), LABELS)
     model = quality.fit_discriminant(statistics, labels, pooling=0.3, shrinkage=0.2)
@@ -42,7 +43,8 @@ def test_scores_are_the_posterior_of_two_shrunk_gaussians(spark):
         blended = 0.7 * np.cov(group.T, bias=True) + 0.3 * pooled
         covariance, offsets = 0.8 * blended + 0.2 * np.diag(points.var(0)), points - group.mean(0)
         distances = np.einsum("ni,ij,nj->n", offsets, np.linalg.inv(covariance), offsets)
-        densities.append((len(group) + 1) * np.exp(-distances / 2) / np.linalg.det(covariance) ** 0.5)
+        density = np.exp(-distances / 2) / np.sqrt(np.linalg.det(covariance))
+        densities.append((len(group) + 1) * density)
     found = [score for _, score in sorted(quality.apply_discriminant(statistics, model).collect())]
     assert found == pytest.approx(densities[1] / sum(densities))
 

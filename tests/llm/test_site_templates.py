@@ -24,7 +24,7 @@ def _plain_page(story: str) -> str:
 
 
 def test_recurring_subtrees_go_from_their_own_host_only(spark):
-    urls = ["http://spoke.test/1", "https://SPOKE.test:8080/2?x", "//me@spoke.test", "http://b.test"]
+    urls = ["http://spoke.test/1", "https://SPOKE.test:81/2?x", "//me@spoke.test", "http://b.test"]
     pages = [(url, _plain_page(f"Story {n}")) for n, url in enumerate([*urls, None])]
     whole = [f"The Daily Spoke All about bikes Story {n} Write to us" for n in (3, 4)]
     assert _texts(spark, pages) == ["Story 0", "Story 1", "Story 2", *whole]

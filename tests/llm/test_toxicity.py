@@ -27,7 +27,8 @@ def test_gradients_agree_with_finite_differences():
     weights = [network.filters, network.filter_biases, network.embeddings]
     network.filters, network.filter_biases, network.embeddings = (w.astype(float) for w in weights)
     features, counts = convnet.word_features(texts)
-    dense, touched, changes = convnet.loss_gradients(network, network.rows_of(features), counts, labels)
+    rows = network.rows_of(features)
+    dense, touched, changes = convnet.loss_gradients(network, rows, counts, labels)
 
     def slope(values: np.ndarray, place: tuple) -> float:
         losses = []
