@@ -67,8 +67,10 @@ def _watch(args: argparse.Namespace) -> None:
     """Watch a folder and show the emptiest stations after each batch."""
 
     def job(watch: Watch) -> StreamingQuery:
-        counts, show = f"{args.state}/counts", console.print_batch
-        return rank_sliding_windows(watch, counts, show, args.window, args.slide, strict=args.strict)
+        counts = f"{args.state}/counts"
+        return rank_sliding_windows(
+            watch, counts, console.print_batch, args.window, args.slide, strict=args.strict
+        )
 
     _watch_of(args, f"{args.state}/checkpoint").run(job, args.run_for)
 

@@ -1,7 +1,7 @@
 """Loading the raw feed: a quarantine, a typed table and an extract of the run-outs.
 
-``lines`` has ``file_name``, ``line`` and a ``line_id`` that is unique within the file. It may be the
-feed archive, or a folder as read by :func:`dockwatch.sources.feed.scan_numbered_lines`.
+``lines`` has ``file_name``, ``line`` and a ``line_id`` that is unique within the file. It may be
+the feed archive, or a folder as read by :func:`dockwatch.sources.feed.scan_numbered_lines`.
 """
 
 from pyspark.sql import DataFrame, SparkSession

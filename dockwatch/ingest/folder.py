@@ -55,7 +55,7 @@ def load_folder(
 def _merge(accepted: DataFrame, history: VersionedTable, superseded_path: str) -> DataFrame:
     """Rewrite the days on which a new line becomes current, and return all superseded lines."""
     known = history.read(partition_values(accepted, "obs_date"))
-    rivals = known.withColumn("known", F.lit(True)).union(accepted.withColumn("known", F.lit(False)))
+    rivals = known.withColumn("known", F.lit(True)).union(accepted.select("*", F.lit(False)))
     others = [name for name in accepted.columns if name not in LINE_KEY]
     last = F.max(F.struct(*LINE_KEY, "known", *others)).alias("last")
     with staged(rivals.groupBy("observed_at", "station").agg(last).select("last.*")) as current:

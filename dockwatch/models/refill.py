@@ -61,17 +61,17 @@ def _stations(readings: DataFrame, register: DataFrame, silent_days: int) -> Dat
     sizes = (
         valid_readings(readings)
         .groupBy("station", size.alias("size"))
-        .agg(F.count("*").alias("n"), F.sum("bikes").alias("bikes"), F.max(seen_us).alias("seen_us"))
+        .agg(F.count("*").alias("n"), F.sum("bikes").alias("bikes"), F.max(seen_us).alias("at_us"))
     )
     sizes = stored(sizes, "sizes")
-    silence = sizes.agg(F.max("seen_us")).scalar() - F.col("last_us")
+    silence = sizes.agg(F.max("at_us")).scalar() - F.col("last_us")
     registered = F.when(F.col("capacity") > 0, F.col("capacity"))
     return (
         sizes.groupBy("station")
         .agg(
             F.expr("max(struct(n, size)).size AS size"),
             F.expr("bigint(rint(sum(bikes) / sum(n))) AS mean_bikes"),
-            F.max("seen_us").alias("last_us"),
+            F.max("at_us").alias("last_us"),
         )
         .join(latest_known(register, registered, "capacity"), "station", "left")
         .select(

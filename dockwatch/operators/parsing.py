@@ -74,8 +74,8 @@ def runout_lines(lines: DataFrame, station: str | None = None, *, strict: bool =
 
 def is_runout_line() -> Column:
     """Whether a line that has seven fields is a run-out, judged by its text."""
-    ending = F.substring_index("line", SEPARATOR, -2)
-    return F.col("line").startswith(IN_SERVICE + SEPARATOR) & ending.startswith(_NO_BIKES + SEPARATOR)
+    bikes = F.substring_index(F.substring_index("line", SEPARATOR, -2), SEPARATOR, 1)
+    return F.col("line").startswith(IN_SERVICE + SEPARATOR) & (bikes == _NO_BIKES)
 
 
 def with_time(parsed: DataFrame) -> DataFrame:

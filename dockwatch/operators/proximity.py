@@ -108,12 +108,13 @@ def with_zone(rows: DataFrame, metres: float) -> DataFrame:
 def _frontiers(sites: DataFrame, metres: float, edge: float) -> DataFrame:
     """Per pair of cells, the sites of either that are within reach of the other's bounding box."""
     boxes = sites.groupBy(F.col("node").alias("neighbour")).agg(
-        *[F.expr(f"{end}(_point.{axis}) AS {end}_{axis}") for end in ("min", "max") for axis in _AXES]
+        *[F.expr(f"{end}(_point.{a}) AS {end}_{a}") for end in ("min", "max") for a in _AXES]
     )
     offsets = [F.expr(f"greatest(min_{a} - _point.{a}, _point.{a} - max_{a}, 0)") for a in _AXES]
     seekers = _in_reachable_cells(sites, metres, edge)
+    seekers = seekers.withColumn("neighbour", F.concat_ws(",", *_CELL))
     return (
-        join_summary(seekers.withColumn("neighbour", F.concat_ws(",", *_CELL)), boxes, ["neighbour"])
+        join_summary(seekers, boxes, ["neighbour"])
         .withColumn("gap", F.sqrt(sum(offset * offset for offset in offsets)))
         .where((F.col("node") != F.col("neighbour")) & (F.col("gap") <= metres + _SLACK_METRES))
         .selectExpr(
@@ -124,7 +125,7 @@ def _frontiers(sites: DataFrame, metres: float, edge: float) -> DataFrame:
 
 
 def _cell_links(frontiers: DataFrame, metres: float) -> DataFrame:
-    """The linked pairs of cells. Their foremost sites settle most; the rest are searched, salted."""
+    """The linked pairs of cells. Their foremost sites settle most, a salted search the rest."""
     pair, near = ["low", "high"], _is_within(F.col("a"), F.col("b"), metres)
     pairs = frontiers.groupBy(*pair).agg(
         F.expr("min_by(site, gap) FILTER (WHERE in_low) AS a"),

@@ -41,7 +41,8 @@ def with_place(
 def with_batch_place(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Like :func:`with_place`, but in one shuffle, for a stream's batch with its few groups.
 
-    The distinct counts of all groups, at most sqrt(2N) + 1 each, meet in one task and are broadcast.
+    The distinct counts of all groups, at most sqrt(2N) + 1 each, meet in one task and are
+    broadcast.
     """
     ahead = F.sum("count").over(Window.partitionBy(*within).orderBy(F.desc("n"))) - F.col("count")
     places = counts.groupBy(*within, "n").count().coalesce(1).withColumn("place", ahead + 1)

@@ -26,10 +26,15 @@ def latest_known(register: DataFrame, value: Column, name: str) -> DataFrame:
     )
 
 
+def entry_position() -> Column:
+    """The position that an entry gives, or null unless that lies on the globe."""
+    plausible = F.col("longitude").between(-180, 180) & F.col("latitude").between(-90, 90)
+    return F.when(plausible, F.struct("longitude", "latitude"))
+
+
 def positions(register: DataFrame) -> DataFrame:
     """Each station's latest ``position`` that lies on the globe."""
-    plausible = F.col("longitude").between(-180, 180) & F.col("latitude").between(-90, 90)
-    return latest_known(register, F.when(plausible, F.struct("longitude", "latitude")), "position")
+    return latest_known(register, entry_position(), "position")
 
 
 def _entries(register: DataFrame, value: Column | str) -> DataFrame:
@@ -53,7 +58,7 @@ class RegisterLookup:
         self._changes = stored(changes, "changes")
 
     def count(self, readings: DataFrame, *by: Column) -> DataFrame:
-        """Partial counts, ``rows``, per ``station``, ``obs_date``, registered ``value`` and ``by``."""
+        """Partial counts, ``rows``, per ``station``, ``obs_date``, ``value`` and ``by``."""
         at_us, change_date = to_micros("observed_at"), date_of(from_micros("start_us"))
         holds = [
             F.col("station") == F.col("changed"),
@@ -80,6 +85,17 @@ class RegisterLookup:
         )
 
 
+def capacity_changes(register: DataFrame) -> DataFrame:
+    """The moments at which a station's known capacity changed, with the old and the new one."""
+    known = _entries(register.where(F.col("capacity").isNotNull()), "capacity")
+    return (
+        runs(known, F.col("value"), opening=F.col("value"))
+        .where(F.col("next_us").isNotNull())
+        .select("station", from_micros("next_us"), "value", "next_opening")
+        .toDF("station", "changed_at", "old_capacity", "new_capacity")
+    )
+
+
 def periods(register: DataFrame) -> DataFrame:
     """The numbered periods in which a station's district and capacity stayed the same."""
     unchanged = runs(_entries(register, F.struct("district", "capacity")), F.col("value"))

@@ -38,8 +38,8 @@ def most_similar(
     ``tolerance`` of the best possible. A pivot has up to ``fanout`` children on average.
     """
     nearest, lot = partial(_nearest, block_rows=block_rows), F.xxhash64("station", F.lit(seed))
-    units = vectors.select("station", _unit(F.col("vector")).alias("vector"), F.lit("").alias("cell"))
-    vectors = stored(units, "vectors")
+    units = vectors.select("station", _unit(F.col("vector")).alias("vector"))
+    vectors = stored(units.withColumn("cell", F.lit("")), "vectors")
     # Nobody can need more than k + 1 of a set of equal vectors, however large that set is.
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("station"))
     needed = vectors.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")

@@ -7,7 +7,17 @@ from pyspark.sql import functions as F
 
 from dockwatch.analytics import estimates
 from dockwatch.functions.clock import date_of
-from dockwatch.models import demand, depletion, forecast, refill, risk, station_types
+from dockwatch.models import (
+    capacity_effect,
+    confidence,
+    demand,
+    depletion,
+    forecast,
+    rebalancing,
+    refill,
+    risk,
+    station_types,
+)
 from dockwatch.operators.readings import runout_readings
 from dockwatch.plans.defaults import TRAINING_END, output_path
 from dockwatch.sources.dataset import read_table, read_tables
@@ -112,3 +122,20 @@ def refill_target_levels(spark: SparkSession, data_dir: str, fleet: int | None =
     """Recommend morning stocks per weekday so that a fixed fleet turns fewest riders away."""
     readings, register = read_tables(spark, data_dir, "readings", "station_register")
     return refill.target_levels(readings, register, fleet)
+
+
+def rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan the shortest van moves in each district from the evening's stock to the targets."""
+    tables = read_tables(spark, data_dir, "readings", "station_register", "stock_targets")
+    return rebalancing.plan_moves(rebalancing.imbalances(*tables))
+
+
+def ranking_confidence(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Show how far each station's place depends on which days happened to be observed."""
+    return confidence.place_confidence(runout_readings(_readings(spark, data_dir)), seed=seed)
+
+
+def capacity_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare a station's run-out rate around each change of its docks with the network's."""
+    readings, register = read_tables(spark, data_dir, "readings", "station_register")
+    return capacity_effect.change_effects(readings, register)

@@ -18,6 +18,7 @@ SCHEMAS = {
     "report_requests": (
         "request_id bigint, station string, first_date date, last_date date, gap_minutes int"
     ),
+    "stock_targets": "target_id bigint, station string, plan_date date, bikes int",
 }
 
 

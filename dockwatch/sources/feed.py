@@ -1,8 +1,8 @@
 """Folders that receive readings, read once or watched as a stream.
 
 A feed file may also be a folder of ``part-*`` files, as distributed writers produce. If that lies
-below the folder being read, its lines are reported under its name. Files must enter a watched folder
-by rename, so that they are never seen half-written.
+below the folder being read, its lines are reported under its name. Files must enter a watched
+folder by rename, so that they are never seen half-written.
 """
 
 import re

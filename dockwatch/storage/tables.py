@@ -64,7 +64,8 @@ def write_text(lines: DataFrame, path: str, partition_by: str, order_by: str | N
     """Write the ``line`` column as partitioned UTF-8 text that reads back exactly.
 
     With ``order_by`` each partition is one file in that order. Otherwise it is a folder of parts,
-    and only the rare lines that begin with a byte order mark are shuffled, into a part of their own.
+    and only the rare lines that begin with a byte order mark are shuffled, into a part of their
+    own.
     """
     if order_by:
         parts = _as_single_files(lines, partition_by, order_by)

@@ -2,6 +2,6 @@
 
 Every job takes a :class:`~dockwatch.streaming.watch.Watch` and returns its running query. No job
 drops a row for being late, so none can use a watermark. Instead of holding the whole history as
-stream state, they add each batch's changes to a stored table, or rewrite only the days it touches. A
-job's tables belong with its checkpoint: keep both or start both anew.
+stream state, they add each batch's changes to a stored table, or rewrite only the days it touches.
+A job's tables belong with its checkpoint: keep both or start both anew.
 """

@@ -92,7 +92,7 @@ def _alert_table(spark: SparkSession, folder: str) -> MergingTable:
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``station``, ``since_ts`` and ``alert_ts`` of the alerts that :func:`keep_alerts` keeps."""
+    """The ``station``, ``since_ts`` and ``alert_ts`` of the alerts of :func:`keep_alerts`."""
     return _alert_table(spark, folder).read().select("station", F.inline("alerts"))
 
 
@@ -100,8 +100,8 @@ def keep_alerts(watch: Watch, folder: str, after_minutes: float = 30) -> Streami
     """Store one alert per episode as soon as it has lasted ``after_minutes``.
 
     A late reading may move an episode's start or join two episodes, so the run-out times are kept
-    too. An alert depends only on the times close to its episode's start. Each batch therefore redoes
-    the alerts of its own stations alone, on the days close to its own times.
+    too. An alert depends only on the times close to its episode's start. Each batch therefore
+    redoes the alerts of its own stations alone, on the days close to its own times.
     """
     schema = "station string, observed_at timestamp_ntz, day int"
     times = MergingTable(watch.spark, f"{folder}/runouts", schema, DataFrame.distinct, "day")

@@ -51,7 +51,7 @@ def write_dataset(folder: Path, tables: dict[str, list[tuple]]) -> str:
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
-    """The rows of all six tables."""
+    """The rows of all tables."""
     rng = random.Random(seed)
     readings = _readings(rng)
     return {
@@ -64,6 +64,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "station_register": _register(rng, readings),
         "station_aliases": _aliases(rng),
         "report_requests": _requests(rng),
+        "stock_targets": _targets(rng),
     }
 
 
@@ -154,3 +155,12 @@ def _requests(rng: random.Random) -> list[tuple]:
         (number, rng.choice(stations), rng.choice(dates), rng.choice(dates), rng.choice(gaps))
         for number in range(400)
     ]
+
+
+def _targets(rng: random.Random) -> list[tuple]:
+    dates = [None, *[(at(start) + _seconds(86400)).date() for start in STARTS]]
+    bikes = [None, -1, 0, 0, 1, 2, 3, 6, 11, INT_MAX]
+    return [
+        (number, rng.choice([*STATIONS, None]), rng.choice(dates), rng.choice(bikes))
+        for number in range(700)
+    ]

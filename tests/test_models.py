@@ -172,7 +172,7 @@ def test_lost_rentals_match_the_riders_really_turned_away(spark):
 def _draining(station: str, days: range, hour: int = 6) -> list[tuple]:
     """Every day for two hours from ``hour``: a rental each five minutes until twelve are gone."""
     return [
-        (station, at("00:00") + datetime.timedelta(day, 3600 * hour + 300 * step), max(12 - step, 0))
+        (station, at(f"{hour:02d}:00") + datetime.timedelta(day, 300 * step), max(12 - step, 0))
         for day in days
         for step in range(25)
     ]
@@ -192,7 +192,7 @@ def test_frozen_days_change_neither_rates_nor_losses(spark, stuck_at):
 
 def test_every_open_station_is_planned_and_a_retired_one_is_not(spark):
     capacities = {"Large": 1001, "Vast": 2**31 - 1, "Night": 15, "Retired": 20}
-    entries = [(1, name, "D", 0.0, 0.0, size, at("00:00"), None) for name, size in capacities.items()]
+    entries = [(1, name, "D", 0.0, 0.0, n, at("00:00"), None) for name, n in capacities.items()]
     rows = [row for name in ("Large", "Vast", "Unlisted") for row in _draining(name, range(9))]
     rows += [*_draining("Night", range(9), hour=2), *_draining("Retired", range(2))]
     rows.append(("Glimpsed", at("2017-05-09"), 7))
