@@ -10,7 +10,6 @@ import os
 import string
 import zlib
 from array import array
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +19,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from dockwatch.llm.arrays import as_lists, bounds_of, from_lists
-from dockwatch.llm.tasks import arrow_schema, text_bytes, text_chunks
+from dockwatch.llm.arrays import HashIndex, as_lists, bounds_of, from_lists, ranges
+from dockwatch.llm.tasks import arrow_schema, share, text_bytes, text_chunks
+from dockwatch.llm.text import LANE, span_hashes
 
 STRIPE_BYTES = 16 << 20
 INDEX_STRIDE_ROWS = 1000
 
 _ROWS = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
-_CHUNK_BYTES = 2 << 20
-_CACHED_PIECES = 400_000
-_PIECES_PER_CALL = 256
+_CHUNK_BYTES = 1 << 20
+_CACHED_PIECES = 2_000_000
+_TEXTS_PER_CALL = 256
 _LAST_WHITE_SPACE = 0x3000
 
 
@@ -53,14 +53,16 @@ def write_tokens(
     their texts, and rows without one come last. An empty table gives an empty store.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    # A worker keeps a broadcast value between tasks, and with it the encoder's cache.
+    encoder = share(spark, Encoder(Tokenizer.from_file(tokenizer_path), end_id))
     layout = arrow_schema(_ROWS)
 
     def encode_shard(batches):
-        encoder, offset = None, 0
+        # Spark runs one task per core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        offset = 0
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            encoder = encoder or Encoder(definition.value, end_id)
-            ids, bounds = encoder.encode(chunk["text"].to_pylist())
+            ids, bounds = encoder.value.encode(chunk["text"].to_pylist())
             columns = {
                 "doc_id": chunk["doc_id"],
                 "shard": np.full(len(chunk), TaskContext.get().partitionId(), np.int32),
@@ -124,51 +126,64 @@ class Encoder:
     """Gives the ids that a tokenizer gives for whole texts, but encodes a repeated word only once.
 
     A byte-level BPE never merges across the start of white space or across the step from a letter
-    to punctuation. Texts are cut there, and each distinct piece is looked up in a bounded cache.
-    Tokenizers of other kinds get the whole texts.
+    to punctuation. Texts are cut there, and the pieces are looked up in a bounded cache by their
+    64-bit hashes. Tokenizers of other kinds get the whole texts.
     """
 
-    def __init__(self, definition: str, end_id: int):
-        # Spark runs one task per core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._end_id = end_id
-        self._cache: dict[bytes, bytes] = {}
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._cuts = _cut_table(added) if _is_plain_byte_level(self._tokenizer, added) else None
+    def __init__(self, tokenizer: Tokenizer, end_id: int, cached_pieces: int = _CACHED_PIECES):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer, self._end_id, self._cached_pieces = tokenizer, end_id, cached_pieces
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._cuts = _cut_table(added) if _is_plain_byte_level(tokenizer, added) else None
+        self._empty_cache(0)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text's followed by the end id, and the bounds of each text."""
-        data, origins = b"".join(texts), bounds_of([len(text) for text in texts])
-        cut = np.zeros(len(data) + 1, bool)
-        if self._cuts is not None and len(data) > 1:
-            cut[1:-1] = self._cuts[np.ndarray(len(data) - 1, "<u2", data, strides=(1,))]
+        ids, bounds = self._tokenize(texts) if self._cuts is None else self._assemble(texts)
+        return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
+
+    def _tokenize(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = array("i"), []
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            part = texts[first : first + _TEXTS_PER_CALL]
+            batch = [text.decode(errors="replace") for text in part]
+            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
+                ids.extend(encoding.ids)
+                sizes.append(len(encoding))
+        return np.array(ids, np.int32), bounds_of(sizes)
+
+    def _assemble(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        data, origins = b"".join([*texts, bytes(LANE)]), bounds_of(list(map(len, texts)))
+        cut = np.append(True, self._cuts[np.ndarray(origins[-1], "<u2", data, strides=(1,))])
         cut[origins] = True
         cuts = np.flatnonzero(cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-        pieces = pieces.dictionary_encode()
-        packed = pa.array(self._look_up(pieces.dictionary.to_pylist()), pa.large_binary())
-        _, offsets, ids = packed.take(pieces.indices).buffers()
-        bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, origins)] // 4
-        ids = np.insert(np.frombuffer(ids, np.int32, bounds[-1]), bounds[1:], self._end_id)
-        return ids, bounds + np.arange(len(bounds))
-
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of each piece, packed as 32-bit integers."""
-        packed = list(map(self._cache.get, pieces))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(new), _PIECES_PER_CALL):
-            places = new[first : first + _PIECES_PER_CALL]
-            strings = [pieces[place].decode(errors="replace") for place in places]
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                packed[place] = array("i", encoding.ids).tobytes()
-            if self._cuts is not None and len(self._cache) < _CACHED_PIECES:
-                self._cache.update((pieces[place], packed[place]) for place in places)
-        return packed
+        numbers = self._cached(data, cuts[:-1], cuts[1:])
+        firsts = self._bounds.take(numbers)
+        sizes = self._bounds.take(numbers + 1) - firsts
+        bounds = bounds_of(sizes)[np.searchsorted(cuts, origins)]
+        return self._ids.take(ranges(firsts, sizes)), bounds
+
+    def _cached(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The number of each piece in the cache. A cache without room for them starts afresh."""
+        hashes = span_hashes(data, starts, ends)
+        numbers = self._index.find(hashes)
+        unknown = np.flatnonzero(numbers == self._index.missing)
+        new = unknown[np.unique(hashes[unknown], return_index=True)[1]]
+        if self._index.size + len(new) > self._index.missing:
+            self._empty_cache(max(self._cached_pieces, len(hashes)))
+            return self._cached(data, starts, ends)
+        spans = zip(starts[new].tolist(), ends[new].tolist())
+        ids, bounds = self._tokenize([data[start:end] for start, end in spans])
+        self._bounds = np.append(self._bounds, len(self._ids) + bounds[1:])
+        self._ids = np.append(self._ids, ids)
+        self._index.add(hashes[new])
+        numbers[unknown] = self._index.find(hashes[unknown])
+        return numbers
+
+    def _empty_cache(self, capacity: int) -> None:
+        self._index = HashIndex(np.empty(0, np.uint64), capacity)
+        self._ids, self._bounds = np.empty(0, np.int32), np.zeros(1, np.int64)
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer, added) -> bool:
