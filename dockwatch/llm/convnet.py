@@ -31,10 +31,13 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def word_features(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """One column of hashes per lower-cased word, and the number of words in each text."""
+    """One column of hashes per lower-cased word, and the number of words in each text.
+
+    A stem's hash tells whether the word goes on after it, as the bare stem is often harmless.
+    """
     words = Words([text.lower() for text in texts], ALPHANUMERIC)
-    heads = words.heads()
-    stems = [mix(heads << (64 - 8 * size) | size) for size in STEM_BYTES]
+    heads, sizes = words.heads(), words.ends - words.starts
+    stems = [mix(heads << (64 - 8 * size) | 2 * size | (sizes > size)) for size in STEM_BYTES]
     return np.stack([words.hashes(), *stems]), words.counts
 
 
@@ -85,28 +88,33 @@ def train(
     steps: int = 300,
     batch_size: int = 32,
     rate: float = 0.01,
-    word_dropout: float = 0.1,
+    embedding_rate: float = 0.1,
     seed: int = 0,
 ) -> ConvNet:
     """Fit all weights to texts with labels 0 and 1, by gradient descent on the log loss."""
     random = np.random.default_rng(seed)
     network = _blank_network(texts, random)
-    examples = [network.rows_of(word_features([text])[0]) for text in texts]
-    _warm_start(network, examples, labels)
+    examples, sightings = [], np.zeros((2, len(network.embeddings)))
+    for text, label in zip(texts, labels):
+        features = word_features([text])[0]
+        examples.append(network.rows_of(features))
+        distinct_words = np.unique(features[0], return_index=True)[1]
+        np.add.at(sightings[label], examples[-1][:, distinct_words], 1)
+    _warm_start(network, examples, labels, sightings)
     dense = [network.filters, network.filter_biases, network.weights, network.bias]
     spreads = [np.zeros_like(weights) for weights in dense]
     for step in range(steps):
         batch = random.integers(len(texts), size=batch_size)
         rows = np.concatenate([examples[number] for number in batch], axis=1)
-        rows[:, random.random(rows.shape[1]) < word_dropout] = network.vocabulary.missing
         counts = np.array([examples[number].shape[1] for number in batch])
         gradients, touched, changes = loss_gradients(network, rows, counts, labels[batch])
-        pace = rate * (1 - step / steps)
+        pace = 1 - step / steps
         for weights, spread, gradient in zip(dense, spreads, gradients):
             spread += (gradient**2 - spread) / min(step + 1, 100)
-            weights -= pace * gradient / (np.sqrt(spread) + 1e-4)
+            weights -= rate * pace * gradient / (np.sqrt(spread) + 1e-4)
         # Plain steps move a rare word only as far as its few texts warrant.
-        np.subtract.at(network.embeddings, touched, (pace * changes).astype(np.float32))
+        moves = (embedding_rate * pace * changes).astype(np.float32)
+        np.subtract.at(network.embeddings, touched, moves)
         network.embeddings[-1] = 0
     return network
 
@@ -149,17 +157,18 @@ def _blank_network(texts: Sequence[bytes], random: np.random.Generator) -> ConvN
     return ConvNet(HashIndex(hashes), embeddings, filters, *zeros)
 
 
-def _warm_start(network: ConvNet, examples: Sequence[np.ndarray], labels: np.ndarray) -> None:
+def _warm_start(
+    network: ConvNet, examples: Sequence[np.ndarray], labels: np.ndarray, sightings: np.ndarray
+) -> None:
     """Point the filters at the words that best explain the positive texts.
 
     Max pooling trains only the windows that win, and from a random start a few telling words among
-    hundreds seldom do. So each positive text votes for its most telling words, and a feature
-    that wins the votes of the texts that hold it starts out large in the first dimension.
+    hundreds seldom do. So each positive text votes for its most telling words, and a feature that
+    wins the votes of the texts that hold it starts out large in the first dimension. ``sightings``
+    counts, per class and feature, the distinct words of each text that have it.
     """
-    holders = np.zeros((2, len(network.embeddings)))
-    for rows, label in zip(examples, labels):
-        holders[label, rows] += 1
-    precision = holders[1] / (holders[1] + 3 * holders[0] + 2)
+    negative, positive = sightings
+    precision = positive / (positive + 2 * negative + 2)
     precision[-1] = 0
     votes = np.zeros(len(precision))
     for rows, label in zip(examples, labels):
@@ -167,7 +176,7 @@ def _warm_start(network: ConvNet, examples: Sequence[np.ndarray], labels: np.nda
             best = rows[precision[rows].argmax(axis=0), np.arange(rows.shape[1])]
             best = best[np.argsort(-precision[best])[:_VOTES_PER_TEXT]]
             votes[best[precision[best] >= _RUNNER_UP_SHARE * precision[best[:1]]]] += 1
-    network.embeddings[:, 0] += (votes / (votes + 3 * holders[0] + 2)) ** 2
+    network.embeddings[:, 0] += (votes / (votes + 3 * negative + 2)) ** 2
     network.filters[:, 0] += 1
     network.weights += 8 / len(network.weights)
     network.bias -= 4

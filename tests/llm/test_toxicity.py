@@ -90,4 +90,4 @@ def test_job_is_accurate_on_held_out_documents(spark, sample_data):
     assert all(row.predicted == (row.score >= 0.3) for row in found.values())
     labels = sample_rows(sample_data, "labels", "doc_id", "toxic")
     truth, predicted = np.array([(y, found[i].predicted) for i, y in labels if found[i].held_out]).T
-    assert predicted[truth == 1].mean() > 0.6 and predicted[truth == 0].mean() < 0.05
+    assert predicted[truth == 1].mean() > 0.8 and predicted[truth == 0].mean() < 0.05
