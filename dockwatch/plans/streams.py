@@ -206,7 +206,8 @@ def stream_late_lines(spark: SparkSession, data_dir: str, output: str | None = N
     job = partial(routing.divert_late_lines, folder=folder, strict=False)
     _run_file_by_file(spark, data_dir, job, "arrived_at")
     files = _numbered_files(spark, data_dir, "arrived_at")
-    return files.join(routing.lateness_table(spark, folder).read(), "batch_id").drop("batch_id")
+    counts = routing.lateness_table(spark, folder).read()
+    return files.join(counts, "batch_id").select("file_name", "cutoff", "on_time", "late")
 
 
 def stream_live_daily_report(

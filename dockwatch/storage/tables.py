@@ -106,7 +106,8 @@ def _append(rows: DataFrame, path: str, partition_by: str) -> None:
     write_parquet(rows, f"{incoming.path}/rows", partition_by)
     for partition in filesystem.glob(spark, f"{incoming.path}/rows/{partition_by}=*"):
         target = f"{path}/{filesystem.base_name(partition)}"
-        filesystem.make_folder(spark, target)
+        if not filesystem.exists(spark, target):
+            filesystem.move(spark, partition, target)
         for part in filesystem.glob(spark, f"{partition}/part-*"):
             filesystem.move(spark, part, f"{target}/{filesystem.base_name(part)}")
     incoming.remove()
