@@ -20,6 +20,12 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Without its native library, Hadoop starts a process for each file that it makes or moves.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.driver.extraJavaOptions": (
+            "-Djdk.lang.Process.launchMechanism=VFORK -XX:+UseParallelGC "
+            "-XX:ReservedCodeCacheSize=512m"
+        ),
     }
     session = build_session("dockwatch-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
