@@ -48,6 +48,12 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]])
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. For hashes, sorting is much faster than ``numpy.unique``."""
+    ordered = np.sort(values, axis=None)
+    return ordered[run_bounds(ordered)[:-1]]
+
+
 def slice_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each of the consecutive slices that make up ``values``, zero for an empty one."""
     filled = bounds[1:] > bounds[:-1]

@@ -23,7 +23,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockwatch.llm.arrays import as_rows, bounds_of, from_lists, from_rows, ranges, run_hashes
+from dockwatch.llm.arrays import (
+    as_rows,
+    bounds_of,
+    distinct,
+    from_lists,
+    from_rows,
+    ranges,
+    run_hashes,
+)
 from dockwatch.llm.linking import facing, label_components, with_tiles
 from dockwatch.llm.tasks import map_groups, map_texts, text_bytes
 from dockwatch.llm.text import Words
@@ -77,14 +85,17 @@ def find_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
 
 def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Exactly one row of ``docs`` for each group of :func:`find_near_duplicates`, a kept one."""
-    keepers = _components(docs, settings).where("row = keeper").groupBy(*_ORIGIN).count()
-    return (
+    keepers = _components(docs, settings).where("row = keeper AND n_shingles > 0").select(*_ORIGIN)
+    # Spark applies this limit on both sides of the shuffle, however often a row is repeated.
+    twin = F.row_number().over(Window.partitionBy(*_ORIGIN).orderBy("id_hash"))
+    worded = (
         docs.select(*_origin(), F.struct("*").alias("content"))
+        .withColumn("twin", twin)
+        .where("twin = 1")
         .join(stored(keepers, "keepers"), _ORIGIN)
-        .withColumn("twin", F.row_number().over(Window.partitionBy(*_ORIGIN).orderBy("count")))
-        .where("twin <= count")
-        .select("content.*")
     )
+    blank = docs.where(F.isnull("text") | ~F.col("text").rlike(r"\S"))
+    return worded.select("content.*").union(blank)
 
 
 def _origin() -> list[Column]:
@@ -116,8 +127,7 @@ def shingle_sets(texts: list[bytes], shingle_words: int) -> list[np.ndarray]:
         if count < shingle_words:
             sets.append(run_hashes(hashes[first : first + count], max(count, 1)))
         else:
-            found = np.sort(shingles[first : first + count - shingle_words + 1])
-            sets.append(found[np.append(True, found[1:] != found[:-1])])
+            sets.append(distinct(shingles[first : first + count - shingle_words + 1]))
     return sets
 
 
