@@ -8,10 +8,11 @@ that unseen inflections are recognised. Only hashes met in training have a row;
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 
-from dockwatch.llm.arrays import HashIndex, bounds_of, mix, ranges
+from dockwatch.llm.arrays import HashIndex, bounds_of, distinct, mix, ranges
 from dockwatch.llm.text import ALPHANUMERIC, Words
 
 STEM_BYTES = (4, 5, 6, 7)
@@ -20,6 +21,7 @@ FILTERS_PER_WIDTH = 8
 DIMENSIONS = 8
 
 _REACH = max(WIDTHS)
+_TEXTS_PER_MERGE = 256
 _VOTES_PER_TEXT = 2
 # A runner-up gets a vote only if it is nearly as telling as the best word of its text.
 _RUNNER_UP_SHARE = 0.8
@@ -94,19 +96,13 @@ def train(
     """Fit all weights to texts with labels 0 and 1, by gradient descent on the log loss."""
     random = np.random.default_rng(seed)
     network = _blank_network(texts, random)
-    examples, sightings = [], np.zeros((2, len(network.embeddings)))
-    for text, label in zip(texts, labels):
-        features = word_features([text])[0]
-        examples.append(network.rows_of(features))
-        distinct_words = np.unique(features[0], return_index=True)[1]
-        np.add.at(sightings[label], examples[-1][:, distinct_words], 1)
-    _warm_start(network, examples, labels, sightings)
+    _warm_start(network, texts, labels)
     dense = [network.filters, network.filter_biases, network.weights, network.bias]
     spreads = [np.zeros_like(weights) for weights in dense]
     for step in range(steps):
         batch = random.integers(len(texts), size=batch_size)
-        rows = np.concatenate([examples[number] for number in batch], axis=1)
-        counts = np.array([examples[number].shape[1] for number in batch])
+        features, counts = word_features([texts[number] for number in batch])
+        rows = network.rows_of(features)
         gradients, touched, changes = loss_gradients(network, rows, counts, labels[batch])
         pace = 1 - step / steps
         for weights, spread, gradient in zip(dense, spreads, gradients):
@@ -146,36 +142,47 @@ def _filter_masks() -> np.ndarray:
 
 def _blank_network(texts: Sequence[bytes], random: np.random.Generator) -> ConvNet:
     """Small random weights, with an embedding row for each hash that is in two or more texts."""
-    seen = np.concatenate([np.unique(word_features([text])[0]) for text in texts])
-    seen.sort()
-    hashes = np.unique(seen[1:][seen[1:] == seen[:-1]])
-    masks = _filter_masks()
-    embeddings = 0.01 * random.standard_normal((len(hashes) + 1, DIMENSIONS), np.float32)
+    hashes, masks = _recurring_hashes(texts), _filter_masks()
+    embeddings = random.standard_normal((len(hashes) + 1, DIMENSIONS), np.float32)
+    embeddings *= 0.01
     embeddings[-1] = 0
     filters = 0.1 * random.standard_normal(masks.shape, np.float32) * masks
     zeros = np.zeros(len(masks), np.float32), np.zeros(len(masks)), np.zeros(1)
     return ConvNet(HashIndex(hashes), embeddings, filters, *zeros)
 
 
-def _warm_start(
-    network: ConvNet, examples: Sequence[np.ndarray], labels: np.ndarray, sightings: np.ndarray
-) -> None:
+def _recurring_hashes(texts: Sequence[bytes]) -> np.ndarray:
+    seen = recurring = np.empty(0, np.uint64)
+    for first in range(0, len(texts), _TEXTS_PER_MERGE):
+        some = texts[first : first + _TEXTS_PER_MERGE]
+        seen = np.concatenate([seen, *[distinct(word_features([text])[0]) for text in some]])
+        seen.sort()
+        again = np.flatnonzero(seen[1:] == seen[:-1])
+        seen, recurring = np.delete(seen, again), distinct(np.append(recurring, seen[again]))
+    return recurring
+
+
+def _warm_start(network: ConvNet, texts: Sequence[bytes], labels: np.ndarray) -> None:
     """Point the filters at the words that best explain the positive texts.
 
     Max pooling trains only the windows that win, and from a random start a few telling words among
     hundreds seldom do. So each positive text votes for its most telling words, and a feature that
-    wins the votes of the texts that hold it starts out large in the first dimension. ``sightings``
-    counts, per class and feature, the distinct words of each text that have it.
+    wins votes starts out large in the first dimension. A feature is sighted once for each distinct
+    word of a text that has it, so a stem with many endings weighs more than a repeated word.
     """
-    negative, positive = sightings
+    negative, positive = sightings = np.zeros((2, len(network.embeddings)), np.float32)
+    for text, label in zip(texts, labels):
+        features = word_features([text])[0]
+        distinct_words = np.unique(features[0], return_index=True)[1]
+        np.add.at(sightings[label], network.rows_of(features[:, distinct_words]), 1)
     precision = positive / (positive + 2 * negative + 2)
     precision[-1] = 0
-    votes = np.zeros(len(precision))
-    for rows, label in zip(examples, labels):
-        if label:
-            best = rows[precision[rows].argmax(axis=0), np.arange(rows.shape[1])]
-            best = best[np.argsort(-precision[best])[:_VOTES_PER_TEXT]]
-            votes[best[precision[best] >= _RUNNER_UP_SHARE * precision[best[:1]]]] += 1
+    votes = np.zeros_like(precision)
+    for text in compress(texts, labels):
+        rows = network.rows_of(word_features([text])[0])
+        best = rows[precision[rows].argmax(axis=0), np.arange(rows.shape[1])]
+        best = best[np.argsort(-precision[best])[:_VOTES_PER_TEXT]]
+        votes[best[precision[best] >= _RUNNER_UP_SHARE * precision[best[:1]]]] += 1
     network.embeddings[:, 0] += (votes / (votes + 3 * negative + 2)) ** 2
     network.filters[:, 0] += 1
     network.weights += 8 / len(network.weights)
