@@ -56,7 +56,7 @@ def store_tokens(docs: DataFrame, output: str | None = None) -> DataFrame:
     return token_store.checksums(token_store.read_tokens(spark, path))
 
 
-def _verdict(threshold: float) -> list[Column]:
+def _prediction(threshold: float) -> list[Column]:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return [F.col("doc_id"), held_out(CLASSIFIER_FOLDS), F.col("score"), predicted]
 
@@ -91,14 +91,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     settings = toxicity.Settings(threshold=TOXICITY_THRESHOLD)
     scores = toxicity.score_toxicity(docs, training_labels(spark, data_dir), settings)
-    return scores.select(*_verdict(TOXICITY_THRESHOLD), "threshold", "rejected")
+    return scores.select(*_prediction(TOXICITY_THRESHOLD), "threshold", "rejected")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, with a quarter of the labels held out."""
     docs = read_table(spark, data_dir, "documents")
     scores = quality.score_quality(docs, training_labels(spark, data_dir))
-    return scores.select(*_verdict(QUALITY_THRESHOLD))
+    return scores.select(*_prediction(QUALITY_THRESHOLD))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,12 +25,14 @@ class Settings:
     """How the classifier is fitted and calibrated.
 
     The training sample takes at most ``sample_rows`` ids and ``sample_bytes`` of whole texts from
-    each class. A language with fewer than ``min_examples`` of a class keeps ``threshold``.
+    each class, none longer than ``example_bytes``, which bounds a training batch. A language with
+    fewer than ``min_examples`` of a class keeps ``threshold``.
     """
 
     label: str = "toxic"
     sample_rows: int = 3000
     sample_bytes: int = 8 << 20
+    example_bytes: int = 256 << 10
     threshold: float = 0.3
     min_examples: int = 10
     seed: int = 0
@@ -39,7 +41,7 @@ class Settings:
 def score_toxicity(
     docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
 ) -> DataFrame:
-    """Learn from ``labels`` and judge each row (``doc_id``, ``text``, ``lang``) of ``docs``.
+    """Learn from ``labels`` and classify each row (``doc_id``, ``text``, ``lang``) of ``docs``.
 
     The result has ``doc_id``, ``score`` (the probability of label 1), the ``threshold`` of the
     row's language, and ``rejected``: whether the score reaches it. A null text is scored as an
@@ -47,15 +49,17 @@ def score_toxicity(
     learnt from once. Null and contradictory labels are ignored. Without examples of both classes,
     every score is the smoothed share of label 1 and nothing is rejected.
     """
-    return _judge(docs, F.col("doc_id"), labels, settings).withColumnRenamed("carried", "doc_id")
+    classified = _classify(docs, F.col("doc_id"), labels, settings)
+    return classified.withColumnRenamed("carried", "doc_id")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The rows of ``docs`` that :func:`score_toxicity` does not reject."""
-    return _judge(docs, F.struct("*"), labels, settings).where("NOT rejected").select("carried.*")
+    classified = _classify(docs, F.struct("*"), labels, settings)
+    return classified.where("NOT rejected").select("carried.*")
 
 
-def _judge(docs: DataFrame, carried: Column, labels: DataFrame, settings: Settings) -> DataFrame:
+def _classify(docs: DataFrame, carried: Column, labels: DataFrame, settings: Settings) -> DataFrame:
     labels = stored(binary_labels(labels, settings.label), "labels")
     totals = {0: 0, 1: 0} | dict(labels.groupBy("label").count().collect())
     positive_share = (totals[1] + 1) / (totals[0] + totals[1] + 2)
@@ -108,7 +112,7 @@ def _sample(docs: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame
     return (
         docs.select("doc_id", text_bytes())
         .join(picked, "doc_id")
-        .where(F.length("text") <= settings.sample_bytes)
+        .where(F.length("text") <= settings.example_bytes)
         .select(F.xxhash64(seed, "text", "label").alias("lot"), "label", "text")
         .distinct()
         .withColumn("reach", reach)

@@ -85,8 +85,8 @@ def test_job_matches_brute_force_on_the_sample(spark, sample_data):
     rows = sample_rows(sample_data, "documents", "doc_id", "text")
     found = _overlap(rows, sample_rows(sample_data, "benchmark", "item_id", "text"), 13)
     expected = [
-        (*counts, len(items), hashlib.sha256(",".join(items).encode()).hexdigest(), verdict)
-        for *counts, items, verdict in found
+        (*counts, len(items), hashlib.sha256(",".join(items).encode()).hexdigest(), flag)
+        for *counts, items, flag in found
     ]
     assert any(row[-1] for row in expected)
     assert unordered(queries.benchmark_overlap(spark, sample_data)) == unordered(expected)

@@ -58,14 +58,14 @@ def test_insults_are_caught_anywhere_and_odd_rows_stay(spark):
     texts = [prose(rng, 60) for _ in range(200)]
     texts[3::4] = [_with_phrase(rng, text, rng.choice(INSULTS)) for text in texts[3::4]]
     rows = with_odd_rows([*texts, prose(rng, 150_000) + " GRUMBLING!"])
-    known = [(n, int(n % 4 == 3)) for n in range(160)]
+    known = [(n, int(n % 4 == 3)) for n in range(160)] + [(200, 1)]
     labels = frame(spark, [*known, *known[:9], (170, None), (None, 1), (172, 0), (172, 1)], LABELS)
     docs, toxic = documents(spark, rows), {*range(3, 200, 4), 200}
 
     found = score_toxicity(docs, labels).collect()
     assert all(0 <= row.score <= 1 and row.threshold == 0.3 for row in found)
-    verdicts = unordered((row.doc_id, row.rejected) for row in found)
-    assert verdicts == unordered((doc_id, doc_id in toxic) for doc_id, _ in rows)
+    decisions = unordered((row.doc_id, row.rejected) for row in found)
+    assert decisions == unordered((doc_id, doc_id in toxic) for doc_id, _ in rows)
     clean = [row for row in docs.collect() if row.doc_id not in toxic]
     assert unordered(drop_toxic(docs, labels)) == unordered(clean)
 
@@ -84,6 +84,10 @@ def test_nothing_is_rejected_without_labels(spark):
     assert found.collect() == [(1, 0.5, 0.3, False)]
 
 
+def test_empty_table_gives_no_rows(spark):
+    assert score_toxicity(documents(spark, []), frame(spark, [(1, 1)], LABELS)).collect() == []
+
+
 def test_job_is_accurate_on_held_out_documents(spark, sample_data):
     found = {row.doc_id: row for row in queries.toxicity_scores(spark, sample_data).collect()}
     assert len(found) == len(sample_rows(sample_data, "documents", "doc_id"))
