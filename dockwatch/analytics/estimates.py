@@ -15,7 +15,7 @@ from dockwatch.functions.clock import (
     to_micros,
     week_start,
 )
-from dockwatch.operators.joins import spread_out
+from dockwatch.operators.joins import numbered_copies
 from dockwatch.operators.ranking import distribution
 from dockwatch.operators.readings import valid_readings
 
@@ -23,7 +23,6 @@ from dockwatch.operators.readings import valid_readings
 _HLL_PRECISION = 14
 # Tasks merge their frequent-item sketches in this many groups before the final merge.
 _MERGE_GROUPS = 256
-_COPIES_PER_CHUNK = 100_000
 
 
 def daily_sketches(runouts: DataFrame) -> DataFrame:
@@ -132,17 +131,11 @@ def sampled_rates(readings: DataFrame, fraction: float = 0.1, seed: int = 0) ->
     if not 0 < fraction <= 1:
         raise ValueError("the fraction must be above 0 and at most 1")
     empty = (F.col("bikes") == 0).cast("int").alias("empty")
-    chunks = (
-        valid_readings(readings)
-        .groupBy("reading_id", slot_index("observed_at").alias("slot"), empty)
-        .count()
-        .withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(_COPIES_PER_CHUNK))))
-    )
-    spread = chunks.where("first = 1").union(spread_out(chunks.where("first > 1"), "first"))
-    copies = F.sequence("first", F.least("count", F.col("first") + _COPIES_PER_CHUNK - 1))
+    slot = slot_index("observed_at").alias("slot")
+    counted = valid_readings(readings).groupBy("reading_id", slot, empty).count()
     lot = F.pmod(F.xxhash64(F.lit(seed), "reading_id", "copy"), F.lit(2**32))
     return (
-        spread.withColumn("copy", F.explode(copies))
+        numbered_copies(counted)
         .where(lot < fraction * 2**32)
         .groupBy("slot")
         .agg(F.count("*").alias("sampled"), F.avg("empty").alias("rate"))

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def join_summary(
@@ -20,3 +21,15 @@ def join_summary(
 def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows that are about to multiply to all tasks, though they would fit into one now."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def numbered_copies(counted: DataFrame, chunk: int = 100_000) -> DataFrame:
+    """Undo a count: repeat each row ``count`` times, with the number of its ``copy`` from 1 on.
+
+    That tells equal rows apart without bringing them together. All copies after the first
+    ``chunk`` are made by other tasks, that many at a time.
+    """
+    chunks = counted.withColumn("_first", F.explode(F.sequence(F.lit(1), "count", F.lit(chunk))))
+    spread = chunks.where("_first = 1").union(spread_out(chunks.where("_first > 1"), "_first"))
+    copies = F.sequence("_first", F.least("count", F.col("_first") + chunk - 1))
+    return spread.withColumn("copy", F.explode(copies)).drop("_first", "count")

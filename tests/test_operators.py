@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dockwatch.analytics.audits import file_overlaps
 from dockwatch.functions.clock import MINUTE, from_micros
 from dockwatch.operators import components, proximity, similarity
+from dockwatch.operators.joins import numbered_copies
 from dockwatch.operators.proximity import pairs_within, with_zone
 from dockwatch.operators.ranking import most_first, with_running_totals
 from dockwatch.operators.register import RegisterLookup
@@ -161,3 +162,12 @@ def test_station_in_a_lonely_cell_still_gets_all_its_matches(spark):
     vectors = {f"s{i}": np.eye(9, dtype=int)[i] for i in range(9)}
     found = similarity.most_similar(_vector_frame(spark, vectors), k=8, tolerance=0.05)
     assert_near_best(found, vectors, k=8)
+
+
+def test_copies_are_numbered_without_gaps_and_a_hot_row_is_made_by_many_tasks(spark):
+    counts = {"once": 1, "one chunk": 10, "one more": 11, None: 995}
+    counted = spark.createDataFrame(list(counts.items()), "name string, count long")
+    found = numbered_copies(counted, chunk=10).withColumn("task", F.spark_partition_id()).collect()
+    for name, count in counts.items():
+        assert sorted(row.copy for row in found if row.name == name) == list(range(1, count + 1))
+    assert len({row.task for row in found if row.name is None}) > 4
