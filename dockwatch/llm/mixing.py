@@ -21,6 +21,7 @@ from dockwatch.llm.arrays import GOLDEN, mix, ranges
 from dockwatch.llm.tables import small_table
 from dockwatch.llm.tasks import map_texts, text_bytes
 from dockwatch.llm.text import Words
+from dockwatch.operators.joins import numbered_copies
 from dockwatch.operators.ranking import with_running_totals
 from dockwatch.storage.scratch import stored
 
@@ -37,13 +38,14 @@ class Mix:
     """A planned mix, which holds no texts.
 
     ``documents`` has each input row's ``doc_id``, ``source``, ``size`` in words, ``source_size``
-    and its source's ``target``. ``draws`` has a row for each use of a document, with its ``shard``
-    and its ``turn``, the sort key within the shard. ``row`` links the two.
+    and its source's ``target``. ``draws`` has a row for each use of a document, with its
+    ``shard``. ``row`` links the two.
     """
 
     documents: DataFrame
     draws: DataFrame
     shards: int
+    seed: int
 
     def usage(self) -> DataFrame:
         """``documents`` with the number of ``uses`` of each and the words ``taken`` by them."""
@@ -58,7 +60,8 @@ class Mix:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: the planned table's rows, one partition per shard, in shuffled order.
 
-        Rows equal in id, source and text are interchangeable: one of them stands for all.
+        Rows equal in id, source and text are interchangeable: one of them stands for all. It
+        travels to a shard once, however often that shard uses it, and is repeated there.
         """
         twins = Window.partitionBy("lot", "identity").orderBy("lot")
         rows = (
@@ -66,8 +69,15 @@ class Mix:
             .withColumn("twin", F.row_number().over(twins))
             .where("twin = 1")
         )
-        drawn = rows.join(self.draws, ["lot", "identity"]).repartitionById(self.shards, "shard")
-        return drawn.sortWithinPartitions("turn").select("content.*")
+        orders = self.draws.groupBy("lot", "identity", "shard").agg(F.count("*").alias("uses"))
+        return (
+            rows.join(orders, ["lot", "identity"])
+            .repartitionById(self.shards, "shard")
+            .withColumn("use", F.explode(F.sequence(F.lit(1), "uses")))
+            .withColumn("turn", F.xxhash64(F.lit(self.seed), "shard", "lot", "use"))
+            .sortWithinPartitions("turn")
+            .select("content.*")
+        )
 
 
 def plan_mix(
@@ -93,7 +103,8 @@ def plan_mix(
     local memory, so more than ``max_sources`` of them are an error.
     """
     spark = docs.sparkSession
-    sized = stored(_sizes(docs).withColumn("row", F.monotonically_increasing_id()), "sizes")
+    sized = numbered_copies(stored(_distinct_sizes(docs), "distinct"))
+    sized = stored(sized.withColumn("row", F.monotonically_increasing_id()), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size"), F.count_if(F.col("size") > 0))
     totals = totals.limit(max_sources + 1).collect()
     if len(totals) > max_sources:
@@ -126,11 +137,8 @@ def plan_mix(
     shards = max(1, math.ceil(sum(targets) / shard_words))
     blocks = _deal_blocks(spark, -(-lengths // block_documents), shards, seed)
     draws = uses.withColumn("block", F.expr(f"position DIV {block_documents}"))
-    draws = draws.join(blocks, ["stream", "block"]).select(
-        *("row", "lot", "identity", "doc_id", "source", "shard"),
-        F.xxhash64(F.lit(seed), "stream", "position").alias("turn"),
-    )
-    return Mix(documents, draws, shards)
+    draws = draws.join(blocks, ["stream", "block"]).drop("stream", "block", "position")
+    return Mix(documents, draws, shards, seed)
 
 
 def capped_targets(
@@ -154,23 +162,27 @@ def _identity() -> list[Column]:
     return [lot.alias("lot"), F.xxhash64("doc_id").alias("identity")]
 
 
-def _sizes(docs: DataFrame) -> DataFrame:
+def _distinct_sizes(docs: DataFrame) -> DataFrame:
+    """The ``size`` of each distinct row, and the ``count`` of the rows that are equal to it."""
+
     def count(chunk):
         columns = dict(zip(chunk.schema.names, chunk.columns))
         return {**columns, "size": Words(chunk["text"].to_pylist()).counts}
 
     ids, sources = F.col("doc_id").cast("bigint"), F.col("source").cast("string")
     rows = docs.select(*_identity(), ids, sources, text_bytes())
-    return map_texts(rows, count, "lot long, identity long, doc_id long, source string, size long")
+    sizes = map_texts(rows, count, "lot long, identity long, doc_id long, source string, size long")
+    return sizes.groupBy(*sizes.columns).count()
 
 
 def _streams(documents: DataFrame, seed: int) -> DataFrame:
     """One row per use of a document, with its ``position`` in its source's stream.
 
     After the whole epochs come the first documents that fit into the rest of the target, and then
-    the one whose size is closest to the gap that they leave, if it narrows that gap.
+    the one whose size is closest to the gap that they leave, if it narrows that gap. Each copy of a
+    repeated row has a place of its own, so that the copies are ranked by many tasks.
     """
-    order = F.xxhash64(F.lit(seed), "lot")
+    order = F.xxhash64(F.lit(seed), "lot", "copy")
     ranked = with_running_totals(
         documents.withColumn("rest", F.expr("target - epochs * source_size")),
         {"rank": F.lit(1), "reach": F.col("size")},

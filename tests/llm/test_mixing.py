@@ -78,6 +78,24 @@ def test_mix_of_odd_rows_is_repeatable_and_its_shards_hold_what_it_planned(spark
     assert [row.doc_id for row in again.collect()] == [row.doc_id for row in dealt]
 
 
+def test_copies_of_one_row_are_drawn_like_any_other_documents(spark):
+    rows = [(None, "the same")] * 1000 + [(n, f"text {n}") for n in range(2000)]
+    docs = documents(spark, rows)
+    mix = plan_mix(docs, {None: 1}, total_share=0.5, shard_words=750)
+    dealt = mix.apply(docs).select(F.isnull("doc_id"), F.spark_partition_id()).collect()
+    assert len(dealt) == 1500
+    for shard in range(4):
+        is_copy = np.array([copy for copy, number in dealt if number == shard])
+        halves = [half.mean() for half in np.array_split(is_copy, 2)]
+        assert halves == pytest.approx([1 / 3, 1 / 3], abs=0.12)
+
+
+def test_empty_table_gives_an_empty_mix(spark):
+    docs = documents(spark, [])
+    mix = plan_mix(docs, queries.source_weights)
+    assert mix.usage().collect() == mix.apply(docs).collect() == []
+
+
 def test_long_document_does_not_keep_a_source_from_its_target(spark):
     rows = [(1, "long " * 300_000), (2, "just five words in all")]
     usage = plan_mix(documents(spark, rows), {None: 1}, total_share=6 / 300_005).usage()
