@@ -73,9 +73,6 @@ def write_tokens(
             offset += len(ids)
             yield pa.RecordBatch.from_pydict(columns, layout)
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), text_bytes())
-    order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
-    rows = rows.repartitionByRange(shards, *order) if shards else rows.repartitionByRange(*order)
     options = {
         "compression": "zstd",
         "orc.stripe.size": stripe_bytes,
@@ -83,11 +80,20 @@ def write_tokens(
         "orc.rows.between.memory.checks": INDEX_STRIDE_ROWS,
         "orc.bloom.filter.columns": "doc_id",
     }
-    encoded = rows.sortWithinPartitions(*order).mapInArrow(encode_shard, _ROWS)
+    encoded = _in_order(docs, shards).mapInArrow(encode_shard, _ROWS)
     encoded.write.options(**options).orc(f"{path}/tokens")
     _manifest(spark.read.schema(_ROWS).orc(f"{path}/tokens")).write.orc(f"{path}/manifest")
 
 
+def _in_order(docs: DataFrame, shards: int | None) -> DataFrame:
+    """Ids and texts in sorted ranges. A much-repeated row is divided by where its copies lay."""
+    origin = F.spark_partition_id().alias("origin")
+    rows = docs.select(F.col("doc_id").cast("bigint"), text_bytes(), origin)
+    order = F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin"
+    rows = rows.repartitionByRange(shards, *order) if shards else rows.repartitionByRange(*order)
+    return rows.sortWithinPartitions(*order).drop("origin")
+
+
 def _manifest(tokens: DataFrame) -> DataFrame:
     shards = tokens.groupBy("shard").agg(
         F.min("doc_id").alias("first_doc_id"),

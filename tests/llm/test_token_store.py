@@ -52,6 +52,15 @@ def test_odd_rows_come_back_in_id_order_without_gaps(spark, tmp_path, tokenizer_
     assert len(list(tmp_path.glob("store/tokens/*.orc"))) == 5
 
 
+def test_a_much_repeated_row_is_divided_among_the_shards(spark, tmp_path, tokenizer_path):
+    docs = spark.range(6000, numPartitions=12).selectExpr("greatest(id, 4000) doc_id", "'a' text")
+    write_tokens(docs, f"{tmp_path}/store", tokenizer_path, shards=6)
+    sizes = [row.documents for row in spark.read.orc(f"{tmp_path}/store/manifest").collect()]
+    assert len(sizes) == 6 and max(sizes) < 1700
+    found = read_tokens(spark, f"{tmp_path}/store").orderBy("start").collect()
+    assert [row[:2] for row in found] == [(max(n, 4000), 2 * n) for n in range(6000)]
+
+
 def test_stripes_are_read_in_parallel_and_pruned_by_id(
     spark, tmp_path, tokenizer_path, configure, capsys
 ):
