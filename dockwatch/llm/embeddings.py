@@ -9,13 +9,14 @@ pivot form a *ball*, and by the triangle inequality all of them are linked with
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockwatch.llm.arrays import as_lists, bounds_of, from_lists, from_rows
+from dockwatch.llm.arrays import as_lists, bounds_of, from_lists, from_rows, run_bounds
 from dockwatch.llm.linking import facing, label_components, with_tiles
 from dockwatch.llm.spherical_caps import design_filters
 from dockwatch.llm.tasks import map_groups, share
@@ -40,9 +41,11 @@ def find_near_duplicates(
     result has ``vec_id``, ``n_links``, ``component_id`` (the least id that links reach) and
     ``kept``.
 
-    A vector is linked with nothing if it is null, zero, has a null or non-finite component, or is
-    not of the table's most common length. Every row gives one row: repeated rows are linked with
-    each other, and a row without id is kept only in a group that has none.
+    A vector is linked with nothing if it is null, empty, zero or has a null or non-finite
+    component. All others are compared with those of their own length. The filters are laid out for
+    the most common length; among longer vectors the recall at the threshold is slightly lower.
+    Every row gives one row, and an empty table none: repeated rows are linked with each other, and
+    a row without id is kept only in a group that has none.
     """
     if not (0 < min_cosine < 1 and 0 < recall < 1):
         raise ValueError("min_cosine and recall must lie between 0 and 1")
@@ -60,7 +63,7 @@ def find_near_duplicates(
     across_balls = map_groups(
         with_tiles(members, tile_vectors).hint("merge").join(vectors.drop("vec_id"), "node"),
         "tile",
-        lambda batch, bounds: _compare(batch, bounds, min_cosine),
+        lambda batch, _: _compare(batch, min_cosine),
         "node long, root long, links long",
     )
     sizes = balls.groupBy("ball").agg(F.min("node").alias("root"), F.expr("count(*) - 1 AS links"))
@@ -75,6 +78,13 @@ def find_near_duplicates(
     )
 
 
+def _by_length(column: pa.Array) -> Iterator[np.ndarray]:
+    """For each length of vector, the rows that have it. Null and empty vectors have none."""
+    lengths = column.value_lengths().fill_null(0).to_numpy()
+    for length in np.unique(lengths[lengths > 0]):
+        yield np.flatnonzero(lengths == length)
+
+
 def _units(column: pa.Array) -> np.ndarray:
     """Equally long vectors, scaled to length one. An unusable vector becomes all NaN."""
     matrix = from_rows(column).astype(np.float64)
@@ -92,14 +102,15 @@ def _with_filters(embeddings: DataFrame, min_cosine: float, recall: float, seed:
     shared = share(embeddings.sparkSession, design)
 
     def decode(column: pa.Array) -> pa.Array:
-        sizes, filters = np.zeros(len(column), np.int64), np.empty(0, np.int64)
-        fitting = np.flatnonzero(column.value_lengths().fill_null(0).to_numpy() == dimension)
-        if len(fitting):
-            units = _units(column.take(fitting))
+        postings = [np.empty((2, 0), np.int64)]
+        for rows in _by_length(column):
+            units = _units(column.take(rows))
             usable = np.isfinite(units[:, 0])
             filters, bounds = shared.value.decode(units[usable])
-            sizes[fitting[usable]] = np.diff(bounds)
-        return as_lists(filters, bounds_of(sizes))
+            postings.append([rows[usable].repeat(np.diff(bounds)), filters])
+        owners, filters = np.concatenate(postings, axis=1)
+        sizes = np.bincount(owners, minlength=len(column))
+        return as_lists(filters[np.argsort(owners, kind="stable")], bounds_of(sizes))
 
     @F.arrow_udf("array<long>")
     def filters_of(column: pa.Array) -> pa.Array:
@@ -116,24 +127,37 @@ def _balls(meetings: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFr
 
     @F.arrow_udf("double")
     def cosine(first: pa.Array, second: pa.Array) -> pa.Array:
-        return pa.array((_units(first) * _units(second)).sum(axis=1))
+        found = np.zeros(len(first))
+        for rows in _by_length(first):
+            found[rows] = (_units(first.take(rows)) * _units(second.take(rows))).sum(axis=1)
+        return pa.array(found)
 
+    sized = vectors.selectExpr("node", "embedding", "array_size(embedding) AS length")
     half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
     return (
         meetings.where(F.col("members") > _CROWD)
         .select("node", "pivot")
         .distinct()
-        .join(vectors.selectExpr("node AS pivot", "embedding AS centre"), "pivot")
-        .join(vectors.select("node", "embedding"), "node")
+        .join(sized.toDF("pivot", "centre", "length"), "pivot")
+        .join(sized, ["node", "length"])
         .where(cosine("centre", "embedding") >= half_angle_cosine)
         .groupBy("node")
         .agg(F.expr("min_by(pivot, xxhash64(pivot)) AS ball"))
     )
 
 
-def _compare(batch: pa.RecordBatch, bounds: np.ndarray, min_cosine: float) -> dict:
+def _compare(batch: pa.RecordBatch, min_cosine: float) -> dict:
     """Per tile and linked member, the ``links`` counted here and the least node that they reach."""
-    units = _units(batch["embedding"])
+    roots, counts = np.zeros((2, len(batch)), np.int64)
+    for rows in _by_length(batch["embedding"]):
+        roots[rows], counts[rows] = _link_tiles(batch.take(rows), min_cosine)
+    found = counts > 0
+    return {"node": batch["node"].filter(found), "root": roots[found], "links": counts[found]}
+
+
+def _link_tiles(batch: pa.RecordBatch, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The root and the number of links of each member of some tiles of equally long vectors."""
+    units, bounds = _units(batch["embedding"]), run_bounds(batch["tile"].to_numpy())
     names = "node", "bucket", "side", "cluster"
     nodes, buckets, sides, clusters = (batch[name].to_numpy() for name in names)
     filters, filter_bounds = from_lists(batch["filters"])
@@ -151,8 +175,7 @@ def _compare(batch: pa.RecordBatch, bounds: np.ndarray, min_cosine: float) -> di
         if linked.any():
             linked = linked | linked.T
             counts[tile], roots[tile] = linked.sum(axis=1), _least_reached(nodes[tile], linked)
-    found = counts > 0
-    return {"node": nodes[found], "root": roots[found], "links": counts[found]}
+    return roots, counts
 
 
 def _share_a_filter(owners: np.ndarray, filters: np.ndarray, size: int) -> np.ndarray:

@@ -7,7 +7,7 @@ vector passes can then be listed from its products with the subcodes, without tr
 """
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -35,12 +35,21 @@ class CapFilters:
 
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all filters that each unit vector passes, and the bounds of each list."""
-        rotated = units.astype(np.float32) @ self.rotation
+        rotated = self._rotated(units.astype(np.float32))
         found = [self._decode(rotated, code) for code in range(len(self.subcodes))]
         owners, filters = map(np.concatenate, zip(*found))
         bounds = bounds_of(np.bincount(owners, minlength=len(units)))
         return filters[np.argsort(owners, kind="stable")], bounds
 
+    def _rotated(self, units: np.ndarray) -> np.ndarray:
+        """Vectors with too many components are projected at random, which nearly keeps angles."""
+        length, dimension = units.shape[1], len(self.rotation)
+        if length <= dimension:
+            return units @ self.rotation[:length]
+        projection = np.random.default_rng(length).standard_normal((length, dimension), np.float32)
+        projected = units @ projection
+        return projected / np.linalg.norm(projected, axis=1, keepdims=True)
+
     def _decode(self, rotated: np.ndarray, code: int) -> tuple[np.ndarray, np.ndarray]:
         """Extend words block by block, as long as the best completion would still pass."""
         blocks = zip(self.splits[code], self.subcodes[code])
@@ -86,8 +95,7 @@ def design_filters(
         return CapFilters(rotation, splits, subcodes, threshold)
 
     chance = _meeting_chance(draw(1), min_cosine, random)
-    codes = math.ceil(math.log1p(-recall) / math.log1p(-chance))
-    return replace(draw(codes), rotation=rotation[:dimension])
+    return draw(math.ceil(math.log1p(-recall) / math.log1p(-chance)))
 
 
 def _cap_threshold(dimension: int, share: float) -> float:

@@ -37,7 +37,7 @@ def test_list_decoding_gives_exactly_the_directions_over_the_threshold():
     codes, blocks, _, words = filters.subcodes.shape
     assert blocks == 3
     found, bounds = filters.decode(units)
-    for unit, passed in zip(units @ filters.rotation, np.split(found, bounds[1:-1])):
+    for unit, passed in zip(units @ filters.rotation[:20], np.split(found, bounds[1:-1])):
         products = np.einsum("cbd,cbdw->cbw", unit[filters.splits], filters.subcodes)
         totals = [sum(np.ix_(*products[code])) for code in range(codes)]
         assert passed.tolist() == np.flatnonzero(np.ravel(totals) >= filters.threshold).tolist()
@@ -68,8 +68,22 @@ def test_tight_and_loose_crowds_have_exact_counts(spark, tile_vectors):
     assert unordered(found) == unordered(_all_links(vectors))
 
 
+def test_vectors_of_every_length_are_compared_with_their_own_kind(spark):
+    rng = np.random.default_rng(4)
+    crowd = _at_cosine(rng, _units(rng.standard_normal((1, 20))).repeat(40, axis=0), 0.999)
+    # Padded with zeros, the crowds point the same way, but only equal lengths have a cosine.
+    crowds = [np.pad(crowd, [(0, 0), (0, length - 20)]) for length in (20, 64, 300)]
+    long = _units(rng.standard_normal((300, 300)))
+    pairs, usual = [long, _at_cosine(rng, long, 0.950001)], rng.standard_normal((700, 64))
+    table = _table(spark, list(enumerate(itertools.chain(*crowds, *pairs, usual))))
+    found = sorted(find_near_duplicates(table).collect())
+    assert [row[1:3] for row in found[:120]] == [(39, n - n % 40) for n in range(120)]
+    links = np.array([row.n_links for row in found[120:]])
+    assert links[:600].mean() >= 0.95 and links.max() == 1 and not links[600:].any()
+
+
 def test_odd_vectors_and_empty_table(spark):
-    unusable = [None, [], [0, 0], [1, None], [1, np.nan], [np.inf, 1], [3, 4, 0]] * 2
+    unusable = [None, [], [0, 0], [1, None], [1, np.nan], [np.inf, 1]] * 2 + [[3, 4, 0]]
     linked = [(20, [3, 4]), (20, [3, 4]), (None, [3e300, 4e300]), (21, [3e-300, 4e-300])]
     found = find_near_duplicates(_table(spark, [*enumerate(unusable), *linked, (None, [-3, -4])]))
     alone = [(n, 0, n, True) for n in [*range(len(unusable)), None]]
