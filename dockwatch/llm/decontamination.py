@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwatch.llm.arrays import as_lists, merge_intervals, ranges, run_bounds
+from dockwatch.llm.tables import TEXT_KEY, with_text_key
 from dockwatch.llm.tasks import share, text_bytes, text_function
 from dockwatch.llm.text import ALPHANUMERIC, Words
 from dockwatch.storage.scratch import stored
@@ -53,7 +54,8 @@ def find_contamination(
     Each row is judged alone, also if it is repeated or has no id. A null text has no words. Items
     that share an id count once; an item without id causes hits but is not listed. An empty
     benchmark hits nothing. A benchmark over ``automaton_text_bytes`` is dealt into parts of about
-    that size, each with its own automaton and scan, which gives the same result.
+    that size, each with its own automaton and scan, which gives the same result. An empty table
+    of documents gives no rows.
     """
     rows = docs.select(F.col("doc_id").alias("carried"), text_bytes())
     found = _scan(rows, F.col("text"), _passages(benchmark, columns), window, automaton_text_bytes)
@@ -88,18 +90,24 @@ def _passages(benchmark: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _scan(
     rows: DataFrame, text: Column, passages: DataFrame, window: int, part_bytes: int
 ) -> DataFrame:
-    """Add the struct ``found``. Each part of the benchmark adds to what the earlier ones found."""
+    """Add the struct ``found``. Each part of the benchmark adds to what the earlier ones found.
+
+    Between two parts only the hits are stored, once for each distinct text, and never the corpus.
+    """
     passages = passages.distinct()
     size = passages.agg(F.sum(F.length("text"))).first()[0] or 1
     parts = math.ceil(size / part_bytes)
+    keyed = with_text_key(rows, text)
     for part in range(parts):
         own = passages.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
         matcher = share(rows.sparkSession, WindowMatcher(own.collect(), window))
         scan = text_function(lambda *chunk, shared=matcher: shared.value.scan(*chunk), _FOUND)
         if part:
-            rows = stored(rows, "scanned").withColumn("found", scan(text, "found"))
+            hits = rows.where("found.n_hit > 0").select(*TEXT_KEY, "found")
+            hits = stored(hits.dropDuplicates(TEXT_KEY), "hits")
+            rows = keyed.join(hits, TEXT_KEY, "left").withColumn("found", scan(text, "found"))
         else:
-            rows = rows.withColumn("found", scan(text))
+            rows = keyed.withColumn("found", scan(text))
     return rows
 
 
@@ -163,7 +171,7 @@ class WindowMatcher:
             items[owner].update(self._items[number])
         if earlier is not None:
             for known, more in zip(items, earlier.field("item_ids").to_pylist()):
-                known.update(more)
+                known.update(more or ())
             spans = earlier.field("spans")
             origin = words.bounds[spans.value_parent_indices().to_numpy()]
             first = np.append(first, origin + spans.flatten().field("first_word").to_numpy())

@@ -30,15 +30,12 @@ from dockwatch.llm.arrays import (
     run_hashes,
     slice_sums,
 )
+from dockwatch.llm.tables import TEXT_KEY, TEXT_KEY_FIELDS, with_text_key
 from dockwatch.llm.tasks import map_groups, map_texts, text_bytes
 from dockwatch.llm.text import Words
 from dockwatch.operators.joins import join_summary
 from dockwatch.storage.scratch import stored
 
-# Two hashes identify a text, so that all its copies are handled once.
-_TEXT = ["digest", "checksum"]
-_TEXT_FIELDS = "digest long, checksum int"
-
 
 def remove_repeats(docs: DataFrame, min_words: int = 35, group_suffixes: int = 20_000) -> DataFrame:
     """Remove from each row (``doc_id``, ``text``) every passage that also occurs somewhere else.
@@ -53,16 +50,17 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, group_suffixes: int = 2
     """
     if min_words < 1 or group_suffixes < 1:
         raise ValueError("min_words and group_suffixes must be positive")
-    rows = docs.select(F.col("doc_id").cast("bigint"), text_bytes())
-    rows = rows.withColumns({"digest": F.xxhash64("text"), "checksum": F.hash("text")})
+    rows = with_text_key(docs.select(F.col("doc_id").cast("bigint"), text_bytes()))
     grouped, crowded = _partition(_suffixes(rows, min_words), min_words, group_suffixes)
-    schema = f"{_TEXT_FIELDS}, starts array<int>, skip int, size int"
+    schema = f"{TEXT_KEY_FIELDS}, starts array<int>, skip int, size int"
     repeats = map_groups(grouped, "prefix", lambda batch, _: _repeats(batch, min_words), schema)
     if crowded is not None:
         repeats = repeats.unionByName(_crowded_repeats(crowded, min_words))
-    spans = repeats.groupBy(*_TEXT).agg(F.expr("collect_list(struct(starts, skip, size)) AS spans"))
+    spans = repeats.groupBy(*TEXT_KEY).agg(
+        F.expr("collect_list(struct(starts, skip, size)) AS spans")
+    )
     return map_texts(
-        rows.join(stored(spans, "repeats"), _TEXT, "left").drop(*_TEXT),
+        rows.join(stored(spans, "repeats"), TEXT_KEY, "left").drop(*TEXT_KEY),
         _cut,
         "doc_id long, n_words long, n_removed long, "
         "spans array<struct<first_word: long, end_word: long>>, text binary",
@@ -115,14 +113,14 @@ def _recurring_heads(rows: DataFrame, min_words: int) -> DataFrame:
         chosen = _choose_suffixes(words, words.hashes(), min_words)
         order, runs = _alike_in_text(chosen.owners, chosen.heads)
         firsts = order[runs[:-1]]
-        texts = {name: chunk[name].take(chosen.owners[firsts]) for name in _TEXT}
+        texts = {name: chunk[name].take(chosen.owners[firsts]) for name in TEXT_KEY}
         return {**texts, "head": chosen.heads[firsts].view(np.int64), "uses": np.diff(runs)}
 
-    heads = map_texts(rows.drop("doc_id"), list_heads, f"{_TEXT_FIELDS}, head long, uses long")
+    heads = map_texts(rows.drop("doc_id"), list_heads, f"{TEXT_KEY_FIELDS}, head long, uses long")
     heads = stored(heads, "heads")
     recurring = heads.groupBy("head").agg(F.sum("uses").alias("uses")).where("uses > 1")
     found = join_summary(heads, recurring.select("head"), ["head"], "semi")
-    return stored(found.groupBy(*_TEXT).agg(F.collect_set("head").alias("heads")), "recurring")
+    return stored(found.groupBy(*TEXT_KEY).agg(F.collect_set("head").alias("heads")), "recurring")
 
 
 def _suffixes(rows: DataFrame, min_words: int) -> DataFrame:
@@ -145,16 +143,16 @@ def _suffixes(rows: DataFrame, min_words: int) -> DataFrame:
         sizes = counts[firsts] + min_words - 1
         contexts = words.strings().take(ranges(starts[firsts], sizes))
         return {
-            **{name: chunk[name].take(owners[firsts]) for name in _TEXT},
+            **{name: chunk[name].take(owners[firsts]) for name in TEXT_KEY},
             "starts": as_lists((starts - words.bounds[owners])[order], runs),
             "uses": np.diff(runs) * chunk["copies"].to_numpy()[owners[firsts]],
             "lead": (positions - starts)[firsts],
             "context": _joined(contexts, bounds_of(sizes)),
         }
 
-    texts = rows.groupBy(*_TEXT).agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-    marked = texts.join(_recurring_heads(rows, min_words), _TEXT)
-    schema = f"{_TEXT_FIELDS}, starts array<int>, uses long, lead int, context binary"
+    texts = rows.groupBy(*TEXT_KEY).agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+    marked = texts.join(_recurring_heads(rows, min_words), TEXT_KEY)
+    schema = f"{TEXT_KEY_FIELDS}, starts array<int>, uses long, lead int, context binary"
     return stored(map_texts(marked, list_suffixes, schema), "suffixes")
 
 
@@ -229,7 +227,7 @@ def _repeats(suffixes: pa.RecordBatch, min_words: int) -> dict:
         skips[repeated] = skip[repeated]
         reaches[repeated] = np.maximum(reaches[repeated], skip[repeated] + min_words)
     found = np.flatnonzero(reaches)
-    columns = {name: suffixes[name].take(found) for name in (*_TEXT, "starts")}
+    columns = {name: suffixes[name].take(found) for name in (*TEXT_KEY, "starts")}
     return {**columns, "skip": skips[found], "size": (reaches - skips)[found]}
 
 
@@ -241,12 +239,12 @@ def _crowded_repeats(suffixes: DataFrame, min_words: int) -> DataFrame:
     """
     last = f"size(split(string(context), ' ')) - {min_words}"
     leaves = suffixes.selectExpr("*", f"explode(sequence(0, {last})) AS skip").selectExpr(
-        *_TEXT, "starts", "uses", "skip", f"unhex(md5({_words_at('skip', min_words)})) AS node"
+        *TEXT_KEY, "starts", "uses", "skip", f"unhex(md5({_words_at('skip', min_words)})) AS node"
     )
     internal = leaves.groupBy("node").agg(F.sum("uses").alias("uses")).where("uses > 1")
     return (
         join_summary(leaves, internal.select("node"), ["node"], "semi")
-        .groupBy(*_TEXT, "starts")
+        .groupBy(*TEXT_KEY, "starts")
         .agg(F.min("skip").alias("skip"), F.expr(f"max(skip) - min(skip) + {min_words} AS size"))
     )
 

@@ -3,11 +3,15 @@
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch.llm.tasks import arrow_schema
 
+# Two hashes that stand for a text, so that what is known about it can travel without it.
+TEXT_KEY = ["digest", "checksum"]
+TEXT_KEY_FIELDS = "digest long, checksum int"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``NAME.parquet`` from a dataset folder."""
@@ -19,6 +23,11 @@ def small_table(spark: SparkSession, columns: Mapping[str, object], schema: str)
     return F.broadcast(spark.createDataFrame(pa.table(columns, arrow_schema(schema))))
 
 
+def with_text_key(rows: DataFrame, text: Column | str = "text") -> DataFrame:
+    """Add the columns of ``TEXT_KEY``, which are equal for all copies of a text."""
+    return rows.withColumns({"digest": F.xxhash64(text), "checksum": F.hash(text)})
+
+
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     """One ``label``, 0 or 1, per ``doc_id``. Nulls, other values and disputed ids are left out."""
     return (
