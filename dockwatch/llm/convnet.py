@@ -8,7 +8,6 @@ that unseen inflections are recognised. Only hashes met in training have a row;
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import compress
 
 import numpy as np
 
@@ -22,9 +21,11 @@ DIMENSIONS = 8
 
 _REACH = max(WIDTHS)
 _TEXTS_PER_MERGE = 256
-_VOTES_PER_TEXT = 2
-# A runner-up gets a vote only if it is nearly as telling as the best word of its text.
-_RUNNER_UP_SHARE = 0.8
+_BLAME_STEPS = 10
+# A sighting in a clean text counts this often, since a false alarm costs a good document.
+_HARMLESS_WEIGHT = 2
+# The chance that a text is labelled positive for none of its words.
+_UNEXPLAINED = 0.01
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -166,24 +167,39 @@ def _warm_start(network: ConvNet, texts: Sequence[bytes], labels: np.ndarray) ->
     """Point the filters at the words that best explain the positive texts.
 
     Max pooling trains only the windows that win, and from a random start a few telling words among
-    hundreds seldom do. So each positive text votes for its most telling words, and a feature that
-    wins votes starts out large in the first dimension. A feature is sighted once for each distinct
-    word of a text that has it, so a stem with many endings weighs more than a repeated word.
+    hundreds seldom do. So a feature starts out as large, in the first dimension, as its chance of
+    making a text positive. A feature is sighted once for each distinct word of a text that has it,
+    so a stem with many endings weighs more than a repeated word.
     """
-    negative, positive = sightings = np.zeros((2, len(network.embeddings)), np.float32)
+    harmless, suspects = np.zeros(len(network.embeddings)), []
     for text, label in zip(texts, labels):
         features = word_features([text])[0]
-        distinct_words = np.unique(features[0], return_index=True)[1]
-        np.add.at(sightings[label], network.rows_of(features[:, distinct_words]), 1)
-    precision = positive / (positive + 2 * negative + 2)
-    precision[-1] = 0
-    votes = np.zeros_like(precision)
-    for text in compress(texts, labels):
-        rows = network.rows_of(word_features([text])[0])
-        best = rows[precision[rows].argmax(axis=0), np.arange(rows.shape[1])]
-        best = best[np.argsort(-precision[best])[:_VOTES_PER_TEXT]]
-        votes[best[precision[best] >= _RUNNER_UP_SHARE * precision[best[:1]]]] += 1
-    network.embeddings[:, 0] += (votes / (votes + 3 * negative + 2)) ** 2
+        rows = network.rows_of(features[:, np.unique(features[0], return_index=True)[1]])
+        rows = rows[rows != network.vocabulary.missing]
+        if label:
+            suspects.append(rows)
+        else:
+            np.add.at(harmless, rows, 1)
+    network.embeddings[:, 0] += _trigger_chances(suspects, harmless)
     network.filters[:, 0] += 1
     network.weights += 8 / len(network.weights)
     network.bias -= 4
+
+
+def _trigger_chances(suspects: list[np.ndarray], harmless: np.ndarray) -> np.ndarray:
+    """Each feature's chance of making a text positive by itself, in a noisy-or model.
+
+    ``suspects`` lists the sightings in each positive text, and ``harmless`` counts all others.
+    Expectation-maximisation shares the blame for a text among its features, so a word that only
+    happens to stand in texts that a real insult explains ends up with next to none.
+    """
+    blame = np.zeros(len(harmless))
+    for rows in suspects:
+        np.add.at(blame, rows, 1)
+    trials = blame + _HARMLESS_WEIGHT * (harmless + 1)
+    for _ in range(_BLAME_STEPS):
+        chances, blame = blame / trials, np.zeros(len(harmless))
+        for rows in suspects:
+            triggered = 1 - (1 - _UNEXPLAINED) * np.prod(1 - chances[rows])
+            np.add.at(blame, rows, chances[rows] / triggered)
+    return blame / trials

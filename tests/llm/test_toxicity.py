@@ -53,6 +53,14 @@ def test_wide_filters_learn_the_order_of_words():
     assert np.mean((network.probabilities(texts[400:]) > 0.5) == labels[400:]) > 0.9
 
 
+@pytest.mark.parametrize("seed", range(10, 14))
+def test_words_that_merely_stand_beside_an_insult_are_not_blamed(seed):
+    rng, labels = random.Random(seed), np.arange(250) % 2
+    texts = [(prose(rng, 70) + f" {INSULTS[0]}" * int(label)).encode() for label in labels]
+    network = convnet.train(texts[:50], labels[:50])
+    assert ((network.probabilities(texts[50:]) >= Settings().threshold) == labels[50:]).all()
+
+
 def test_insults_are_caught_anywhere_and_odd_rows_stay(spark):
     rng = random.Random(3)
     texts = [prose(rng, 60) for _ in range(200)]
