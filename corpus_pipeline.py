@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the dataset folder
-with the ``labels`` and ``benchmark`` tables. All but the last return rows of ``documents``.
+with the ``labels`` and ``benchmark`` tables. All but the last return rows of ``documents``, with
+any further columns untouched. Texts of any length are read whole, and an empty table stays empty.
 """
 
 import argparse
@@ -21,29 +22,48 @@ from dockwatch.storage.scratch import stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose toxicity reaches the threshold of their language."""
+    """Drop the documents whose toxicity reaches the threshold of their language.
+
+    A null text is scored as an empty one, a null language has the default threshold, and each
+    repeated row or row without id is judged like any other.
+    """
     return drop_toxic(docs, training_labels(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 percent of its five-word shingles."""
+    """Keep one document of each group that shares 80 percent of its five-word shingles.
+
+    The least id stays, a null one only in a group without any other, and of repeated rows just one.
+    Null and blank texts resemble nothing, so all of them stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which benchmark passages make up a twentieth or more."""
+    """Drop the documents of which benchmark passages make up a twentieth or more.
+
+    Each row is judged by its text alone, whatever its id. Null and blank texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its weight. Repeats keep their id."""
+    """Repeat or leave out documents so that each source has its weight. Repeats keep their id.
+
+    Null is a source like any other, and repeated rows and rows without id each count. Null and
+    blank texts add no words to the mix and are left out.
+    """
     return plan_mix(docs, source_weights).apply(docs)
 
 
 def write_token_ids(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the documents as token ids, and give each one's place, length and checksum."""
+    """Store the documents as token ids, and give each one's place, length and checksum.
+
+    A null text gives the end id alone. Rows that share an id lie side by side, and rows without id
+    come last.
+    """
     return store_tokens(docs, output)
 
 

@@ -4,8 +4,10 @@ import itertools
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
-from tests.llm.support import documents, frame, prose
+from tests.llm.support import documents, frame, prose, unordered, with_odd_rows, words_of
 
 
 def _dataset(spark, folder, docs: list[tuple], labels: list[tuple], items: list[tuple]) -> str:
@@ -40,5 +42,30 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert [row.start for row in index] == [0, *ends][:-1]
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_gives_odd_rows_their_stated_result(spark, tmp_path, name):
+    rng, insult = random.Random(2), "grumblefoot"  # An insult made up for the test.
+    question = prose(rng, 20)
+    rows = with_odd_rows([prose(rng, size) for size in [*[70] * 40, 100_000]])
+    toxic = [(n, f"{prose(rng, 70)} {insult}") for n in range(100, 130)]
+    quoting = [(None, question), (200, question.upper())]
+    labels = [(n, int(n >= 100)) for n in [*range(40), *range(100, 130)]] + [(None, 1), (7, None)]
+    items = [(1, question), (2, None), (None, "")]
+    data_dir = _dataset(spark, tmp_path, rows + toxic + quoting, labels, items)
+    expected = {
+        "toxicity": rows + quoting,
+        "near_duplicates": [*set(rows), *toxic, quoting[1]],
+        "decontamination": rows + toxic,
+        "mixing": [row for row in rows + toxic + quoting if words_of(row[1])],
+        "token_ids": rows + toxic + quoting,
+    }
+
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    found = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir)
+    columns = "doc_id" if name == "token_ids" else "*"
+    wanted = documents(spark, expected[name])
+    assert unordered(found.select(columns)) == unordered(wanted.select(columns))
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, _dataset(spark, tmp_path, [], [], [])).collect() == []
