@@ -47,7 +47,8 @@ def score_toxicity(
     row's language, and ``rejected``: whether the score reaches it. A null text is scored as an
     empty one, and a null language keeps the default threshold. Repeated rows are each scored but
     learnt from once. Null and contradictory labels are ignored. Without examples of both classes,
-    every score is the smoothed share of label 1 and nothing is rejected.
+    every score is the smoothed share of label 1 and nothing is rejected. An empty table gives no
+    rows.
     """
     classified = _classify(docs, F.col("doc_id"), labels, settings)
     return classified.withColumnRenamed("carried", "doc_id")
@@ -121,7 +122,10 @@ def _sample(docs: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame
 
 
 def language_thresholds(scores: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame:
-    """Per ``lang``, the ``threshold`` in hundredths with the best F1, ties nearest the default."""
+    """Per ``lang``, the ``threshold`` nearest the default that is as good as any, in hundredths.
+
+    That is, its F1 is within a standard error of the best, so a few lucky rows do not move it.
+    """
     steps = F.least(F.floor(F.col("score") * _THRESHOLD_STEPS), F.lit(_THRESHOLD_STEPS - 1))
     histogram = (
         join_summary(scores.where("lang IS NOT NULL"), labels, ["doc_id"])
@@ -138,9 +142,9 @@ def language_thresholds(scores: DataFrame, labels: DataFrame, settings: Settings
         )
         .where(F.col("examples") >= max(settings.min_examples, 1))
     )
-    merit = F.struct(
-        F.expr("2 * caught / (2 * caught + mistakes)"),
-        -F.abs(F.col("threshold") - settings.threshold),
-        "threshold",
-    )
-    return trials.groupBy("lang").agg(F.max(merit)["threshold"].alias("threshold"))
+    cases = F.expr("2 * caught + mistakes")
+    f1 = 2 * F.col("caught") / cases
+    assured = F.max(f1 - F.sqrt(f1 * (1 - f1) / cases)).over(Window.partitionBy("lang"))
+    nearest = F.min(F.struct(F.abs(F.col("threshold") - settings.threshold), "threshold"))
+    good = trials.withColumn("good", f1 >= assured).where("good")
+    return good.groupBy("lang").agg(nearest["threshold"].alias("threshold"))

@@ -87,6 +87,14 @@ def test_each_language_gets_the_threshold_that_separates_it(spark):
     assert dict(found.collect()) == {"high": 0.62, "low": 0.12, "plain": 0.3}
 
 
+def test_one_lucky_row_does_not_move_a_threshold(spark):
+    cases = [(0.01, 0), (0.9, 1)] * 50 + [(0.001, 1)] * 8 + [(0.8, 0)]
+    schema = "doc_id long, lang string, score double, label int"
+    rows = frame(spark, [(n, "noisy", *case) for n, case in enumerate(cases)], schema)
+    found = language_thresholds(rows.drop("label"), rows.select("doc_id", "label"), Settings())
+    assert found.collect() == [("noisy", 0.3)]
+
+
 def test_nothing_is_rejected_without_labels(spark):
     found = score_toxicity(documents(spark, [(1, "anything")]), frame(spark, [], LABELS))
     assert found.collect() == [(1, 0.5, 0.3, False)]
