@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from dockwatch.storage.tables import create_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,9 +34,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnedFolder:
-    """A new, empty folder that lasts until the application ends."""
+    """A new, empty folder that lasts until its :func:`scratch_scope` or the application ends."""
     name = f"dockwatch-{purpose}-{uuid.uuid4().hex}"
-    return OwnedFolder(spark, f"{shared_folder(spark).rstrip('/')}/{name}")
+    folder = OwnedFolder(spark, f"{shared_folder(spark).rstrip('/')}/{name}")
+    if scope := _SCOPE.get():
+        scope.callback(folder.remove)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that this thread makes in the block when it ends or fails.
+
+    A result that is needed afterwards must go to a folder that was made outside the block.
+    """
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,8 +67,12 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a checkpoint, the table is compressed, can be read column by column, and has a size that
     the planner knows. The shuffle files behind it are released as soon as it is complete.
     """
+    return stored_at(rows, f"{scratch_folder(rows.sparkSession, purpose).path}/rows")
+
+
+def stored_at(rows: DataFrame, path: str) -> DataFrame:
+    """Like :func:`stored`, at a new path of the caller's choice."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose).path}/rows"
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:

@@ -2,6 +2,7 @@
 
 import datetime
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -16,7 +17,7 @@ from dockwatch.sources.dataset import read_table
 from dockwatch.sources.feed import scan_lines, scan_numbered_lines
 from dockwatch.sources.replay import restore_feed
 from dockwatch.storage import filesystem
-from dockwatch.storage.scratch import scratch_folder, shared_folder
+from dockwatch.storage.scratch import scratch_folder, scratch_scope, shared_folder
 from dockwatch.storage.tables import create_table
 from dockwatch.storage.versions import GRACE_VERSIONS, MergingTable, VersionedFolder, VersionedTable
 from tests.support import (
@@ -84,6 +85,23 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert not Path(folder.path).exists()
 
 
+def test_a_scope_frees_only_the_scratch_space_made_in_it(spark):
+    def remaining(*folders):
+        return [folder for folder in folders if Path(folder.path).exists()]
+
+    before = scratch_folder(spark, "before")
+    with pytest.raises(InterruptedError), scratch_scope(), ThreadPoolExecutor(1) as pool:
+        outer = scratch_folder(spark, "outer")
+        elsewhere = pool.submit(scratch_folder, spark, "elsewhere").result()
+        with scratch_scope():
+            inner = scratch_folder(spark, "inner")
+        assert remaining(outer, inner) == [outer]
+        last = scratch_folder(spark, "last")
+        raise InterruptedError
+    after = scratch_folder(spark, "after")
+    assert remaining(before, outer, elsewhere, last, after) == [before, elsewhere, after]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_cluster_without_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
