@@ -7,18 +7,20 @@ any further columns untouched. Texts of any length are read whole, and an empty
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dockwatch.llm.decontamination import drop_contaminated
 from dockwatch.llm.minhash import drop_near_duplicates
 from dockwatch.llm.mixing import plan_mix
+from dockwatch.llm.progress import reused_or_stored
 from dockwatch.llm.queries import source_weights, store_tokens, training_labels
 from dockwatch.llm.tables import read_table
 from dockwatch.llm.toxicity import drop_toxic
 from dockwatch.session import build_session
 from dockwatch.storage import filesystem
-from dockwatch.storage.scratch import stored
+from dockwatch.storage.scratch import scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,18 +76,34 @@ STAGES = [
     ("mixing", mix_sources),
     ("token_ids", write_token_ids),
 ]
+# The tables that a stage reads besides the documents.
+FURTHER_INPUTS = {"toxicity": ["labels"], "decontamination": ["benchmark"]}
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, progress: str | None = None
+) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet and read by the next.
 
-    The token store goes to ``output``, or else to scratch space that ends with the application.
+    The token store goes to ``output``, or else to scratch space that ends with the application. A
+    stage's result is freed once the next is stored, unless ``progress`` names a folder to keep them
+    in. A later run with that folder skips each stage whose input files are unchanged, so it
+    continues after a crash, and a new benchmark does not repeat the deduplication. It cannot tell
+    that a stage's code has changed; that takes a new folder.
     """
     *selections, (_, encode) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
+    table, scratch = partial(read_table, spark, sf_dir), scratch_folder(spark, "stages")
+    docs, previous = table("documents"), None
     for name, stage in selections:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return encode(spark, docs, sf_dir, output)
+        inputs = [docs, *map(table, FURTHER_INPUTS.get(name, ()))]
+        path = f"{progress or scratch.path}/{name}"
+        docs = reused_or_stored(partial(stage, spark, docs, sf_dir), inputs, path)
+        if previous:
+            scratch.remove_entry(previous)
+        previous = name
+    index = encode(spark, docs, sf_dir, output)
+    scratch.remove()
+    return index
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -93,11 +111,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder with documents, labels and benchmark as Parquet")
     parser.add_argument("output", help="folder in which to create token_store")
+    parser.add_argument("--progress", help="folder that keeps finished stages for later runs")
     args = parser.parse_args(argv)
     spark = build_session("corpus-pipeline")
     if filesystem.exists(spark, f"{args.output}/token_store"):
         parser.error(f"{args.output} already holds a token store")
-    index = run(spark, args.data_dir, args.output)
+    index = run(spark, args.data_dir, args.output, args.progress)
     documents, tokens = index.selectExpr("count(*)", "zeroifnull(sum(n_tokens))").first()
     print(f"{documents} documents, {tokens} tokens")
 

@@ -3,10 +3,13 @@
 import itertools
 import random
 from collections import Counter
+from functools import partial
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
+from dockwatch.storage.scratch import shared_folder, stored
 from tests.llm.support import documents, frame, prose, unordered, with_odd_rows, words_of
 
 
@@ -69,3 +72,45 @@ def test_each_stage_gives_odd_rows_their_stated_result(spark, tmp_path, name):
 
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, _dataset(spark, tmp_path, [], [], [])).collect() == []
+
+
+class _Rehearsal:
+    """The pipeline with cheap stages: each drops the document of its number and notes its name."""
+
+    def __init__(self, spark, folder, monkeypatch):
+        rows = [(n, f"text {n}") for n in range(6)]
+        self._spark, self._data_dir = spark, _dataset(spark, folder, rows, [(1, 0)], [(1, "item")])
+        *selections, encoding = corpus_pipeline.STAGES
+        self.names = [name for name, _ in selections]
+        stages = [(name, partial(self._stage, name)) for name in self.names]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages, encoding])
+
+    def _stage(self, name, spark, docs, data_dir):
+        self._ran.append(name)
+        kept = stored(docs.where(docs.doc_id != self.names.index(name)), "rehearsal")
+        return kept.where("isnull(raise_error('cut short'))") if name == self._failing else kept
+
+    def stages_run(self, failing: str | None = None, **folders) -> list[str]:
+        self._ran, self._failing = [], failing
+        index = corpus_pipeline.run(self._spark, self._data_dir, **folders)
+        assert unordered(index.select("doc_id")) == [(4,), (5,)]
+        return self._ran
+
+
+def test_a_later_run_repeats_only_unfinished_and_outdated_stages(spark, tmp_path, monkeypatch):
+    rehearsal, progress = _Rehearsal(spark, tmp_path, monkeypatch), f"{tmp_path}/progress"
+    with pytest.raises(Exception, match="cut short"):
+        rehearsal.stages_run(failing="near_duplicates", progress=progress)
+    assert rehearsal.stages_run(progress=progress) == rehearsal.names[1:]
+    assert rehearsal.stages_run(progress=progress) == []
+
+    item = frame(spark, [(2, "another item")], "item_id bigint, text string")
+    item.write.parquet(f"{tmp_path}/benchmark.parquet", mode="append")
+    assert rehearsal.stages_run(progress=progress) == ["decontamination", "mixing"]
+
+
+def test_a_run_leaves_nothing_but_its_token_store(spark, tmp_path, monkeypatch):
+    rehearsal, shared = _Rehearsal(spark, tmp_path, monkeypatch), Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    assert rehearsal.stages_run(output=f"{tmp_path}/out") == rehearsal.names
+    assert set(shared.iterdir()) == before
