@@ -4,19 +4,27 @@ The output holds three tables: ``history``, with the current reading of each sta
 ``superseded``, with the lines that later ones replaced, and ``rejected``, with the unusable ones.
 A line only ever moves from the first to the second, and is added there before it leaves. So a load
 that was interrupted or repeated is simply run again, and the order of loads does not matter.
+
+A fourth table, ``loaded``, gets a checksum of each file once its load is complete. Every load reads
+all the files that it is given, and merges those that are new or have changed.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockwatch.functions.clock import date_of
 from dockwatch.ingest.feed import LINE_KEY, quarantine_checked
-from dockwatch.operators.parsing import check_lines
+from dockwatch.operators.parsing import accepted_lines, check_lines
+from dockwatch.operators.portions import POLL_KEY, in_time_ranges
 from dockwatch.sources.feed import scan_numbered_lines
-from dockwatch.storage.scratch import staged
+from dockwatch.storage.scratch import scratch_scope, stored
 from dockwatch.storage.tables import append_missing, in_partitions, partition_values
 from dockwatch.storage.versions import VersionedTable
 
+_LOADED = "file_name string, lines bigint, checksum decimal(38, 0)"
+# What is shuffled of a reading. Its other fields are in the line, and are parsed when it is stored.
+_RIVAL = [*LINE_KEY, "line", *POLL_KEY]
+
 
 def traced_history(spark: SparkSession, output: str) -> VersionedTable:
     """The current readings, each with the file, the number and the text of its line."""
@@ -37,11 +45,17 @@ def load_folder(
     has ``file_name``, ``line_no``, ``outcome`` and, unless it was rejected, the line's reading.
     """
     history = traced_history(spark, output)
-    checked = check_lines(scan_numbered_lines(spark, path, only))
-    with staged(checked.withColumn("obs_date", date_of("observed_at"))) as lines:
-        rejected = quarantine_checked(lines, f"{output}/rejected")
-        accepted = lines.where(F.col("reason").isNull()).select(*history.schema.names)
+    loaded = VersionedTable(spark, f"{output}/loaded", _LOADED)
+    with scratch_scope():
+        lines, before = scan_numbered_lines(spark, path, only), loaded.read()
+        files = stored(_checksums(lines).join(before, before.columns, "anti"), "files")
+        new = check_lines(lines.join(F.broadcast(files), "file_name", "semi"))
+        checked = stored(new.select(*_RIVAL, "field_count", "reason"), "checked")
+        rejected = quarantine_checked(checked, f"{output}/rejected")
+        accepted = checked.where(F.col("reason").isNull()).select(*_RIVAL)
         superseded = _merge(accepted, history, f"{output}/superseded")
+        if not files.isEmpty():
+            loaded.write(before.join(files, "file_name", "anti").unionByName(files))
     return (
         history.read()
         .withColumn("reason", F.lit("current"))
@@ -52,16 +66,47 @@ def load_folder(
     )
 
 
+def _checksums(lines: DataFrame) -> DataFrame:
+    """Each file's number of ``lines``, and a ``checksum`` of their texts and places."""
+    hashed = F.xxhash64("line_id", "line").cast("decimal(38, 0)")
+    return lines.groupBy("file_name").agg(
+        F.count("*").alias("lines"), F.sum(hashed).alias("checksum")
+    )
+
+
 def _merge(accepted: DataFrame, history: VersionedTable, superseded_path: str) -> DataFrame:
     """Rewrite the days on which a new line becomes current, and return all superseded lines."""
-    known = history.read(partition_values(accepted, "obs_date"))
+
+    def typed(lines: DataFrame) -> DataFrame:
+        return _dated(accepted_lines(lines.select(*LINE_KEY, "line"))).select(*history.schema.names)
+
+    known = history.read(partition_values(_dated(accepted), "obs_date")).select(*_RIVAL)
     rivals = known.withColumn("known", F.lit(True)).union(accepted.select("*", F.lit(False)))
-    others = [name for name in accepted.columns if name not in LINE_KEY]
-    last = F.max(F.struct(*LINE_KEY, "known", *others)).alias("last")
-    with staged(rivals.groupBy("observed_at", "station").agg(last).select("last.*")) as current:
-        beaten = rivals.drop("known").join(current, LINE_KEY, "anti").dropDuplicates(LINE_KEY)
-        with staged(beaten) as losers:
-            superseded = append_missing(losers, superseded_path, LINE_KEY, "obs_date")
-        if changed := partition_values(current.where("NOT known"), "obs_date"):
-            history.write(current.where(in_partitions("obs_date", changed)))
+    judged = _dated(_judge(rivals))
+    current = judged.where("is_last")
+    beaten = judged.where("NOT is_last").join(current, LINE_KEY, "anti").dropDuplicates(LINE_KEY)
+    losers = stored(typed(beaten), "losers")
+    superseded = append_missing(losers, superseded_path, LINE_KEY, "obs_date")
+    if changed := partition_values(current.where("NOT known"), "obs_date"):
+        history.write(typed(current.where(in_partitions("obs_date", changed))), clustered=True)
     return superseded
+
+
+def _judge(rivals: DataFrame) -> DataFrame:
+    """Mark the line that ``is_last`` of each station and time, leaving the lines in time order.
+
+    All lines are shuffled once. Only the leaders of a much-repeated poll meet a second time.
+    """
+    marked = stored(_mark_last(in_time_ranges(rivals), "salt"), "rivals")
+    leads = F.col("is_last") & F.col("salt").isNotNull()
+    return marked.where(~leads).union(stored(_mark_last(marked.where(leads)), "leaders"))
+
+
+def _mark_last(rivals: DataFrame, *also_by: str) -> DataFrame:
+    last_first = map(F.desc, [*LINE_KEY, "known"])
+    poll = Window.partitionBy(*POLL_KEY, *also_by).orderBy(*last_first)
+    return rivals.withColumn("is_last", F.row_number().over(poll) == 1)
+
+
+def _dated(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("obs_date", date_of("observed_at"))

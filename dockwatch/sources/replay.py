@@ -13,8 +13,8 @@ from dockwatch.storage.tables import write_text, write_text_folders
 def restore_feed(feed_lines: DataFrame, *, in_order: bool = False) -> str:
     """Write archived lines to a scratch folder under their file names, and return the folder.
 
-    Each file becomes a folder of parts, so nothing is shuffled and no task writes a whole file.
-    Only for jobs that need the lines ``in_order`` is each file written in one piece.
+    Each file becomes a folder of parts, so no task has to write a whole file. Only for jobs that
+    need them ``in_order`` are the lines shuffled.
     """
     folder = f"{scratch_folder(feed_lines.sparkSession, 'feed').path}/files"
     write_text_folders(feed_lines, folder, "file_name", "line_id" if in_order else None)

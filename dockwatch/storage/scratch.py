@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from dockwatch.storage.filesystem import OwnedFolder
-from dockwatch.storage.tables import create_table
+from dockwatch.storage.tables import create_table, session_setting
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -73,12 +73,8 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 def stored_at(rows: DataFrame, path: str) -> DataFrame:
     """Like :func:`stored`, at a new path of the caller's choice."""
     spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with session_setting(spark, _RELEASE_SHUFFLES, "true"):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 

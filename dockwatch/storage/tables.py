@@ -1,15 +1,31 @@
 """Plain Parquet tables and text folders that any reader can open."""
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dockwatch.operators.portions import in_ranges
 from dockwatch.storage import filesystem
 
 _BYTE_ORDER_MARK = "\ufeff"
+_OPEN_FILES = 32
+# The ids of monotonically_increasing_id begin at a multiple of this in every task.
+_IDS_PER_TASK = 2**33
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the block, where Spark has no option for a single write."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -29,6 +45,19 @@ def write_parquet(
     rows.write.parquet(path, mode=mode, partitionBy=partition_by)
 
 
+def write_unshuffled(
+    rows: DataFrame, path: str, partition_by: str, mode: str = "errorifexists"
+) -> None:
+    """Like :func:`write_parquet`, for rows of which each task holds only a few partitions.
+
+    A task keeps a file open for each, instead of first sorting all its rows by partition. One that
+    meets dozens of partitions sorts the rows that it has left.
+    """
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    with session_setting(rows.sparkSession, open_files, str(_OPEN_FILES)):
+        rows.write.parquet(path, mode=mode, partitionBy=partition_by, compression="zstd")
+
+
 def create_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new table and return it as read back. An existing path is an error."""
     write_parquet(rows, path, partition_by)
@@ -63,12 +92,12 @@ def in_partitions(column: str, values: Iterable[str]) -> Column:
 def write_text(lines: DataFrame, path: str, partition_by: str, order_by: str | None = None) -> None:
     """Write the ``line`` column as partitioned UTF-8 text that reads back exactly.
 
-    With ``order_by`` each partition is one file in that order. Otherwise it is a folder of parts,
-    and only the rare lines that begin with a byte order mark are shuffled, into a part of their
-    own.
+    Each partition is a folder of parts. With ``order_by`` the parts, taken by name, hold the lines
+    in that order. Otherwise only the rare lines that begin with a byte order mark are shuffled,
+    into a part of their own.
     """
     if order_by:
-        parts = _as_single_files(lines, partition_by, order_by)
+        parts = _as_ordered_parts(lines, partition_by, order_by)
     else:
         marked = F.col("line").startswith(_BYTE_ORDER_MARK)
         plain = lines.where(~marked).select(partition_by, "line", F.lit(0).alias("place"))
@@ -78,13 +107,34 @@ def write_text(lines: DataFrame, path: str, partition_by: str, order_by: str | N
 
 
 def _as_single_files(lines: DataFrame, partition_by: str, order_by: str) -> DataFrame:
-    """Readers drop a byte order mark that opens a file, so a first line with one gets another."""
     place = F.row_number().over(Window.partitionBy(partition_by).orderBy(order_by))
-    at_risk = (F.col("place") == 1) & F.col("line").startswith(_BYTE_ORDER_MARK)
-    line = F.concat(F.when(at_risk, _BYTE_ORDER_MARK).otherwise(""), "line")
+    line = _guarded_line(F.col("place") == 1)
     return lines.select(partition_by, "line", place.alias("place")).withColumn("line", line)
 
 
+def _as_ordered_parts(lines: DataFrame, partition_by: str, order_by: str) -> DataFrame:
+    """Each task gets a stretch of the lines. A part begins where a task or a partition does."""
+    least_or_null = F.when(F.every(F.col(order_by).isNotNull()), F.min(order_by))
+    starts = lines.groupBy(partition_by).agg(least_or_null.alias("start"))
+    ties = Window.partitionBy(partition_by, order_by).orderBy("line")
+    placed = (
+        in_ranges(lines, partition_by, order_by)
+        .withColumn("tie", F.row_number().over(ties))
+        .withColumn("place", F.monotonically_increasing_id())
+        .join(F.broadcast(starts), partition_by, "left")
+    )
+    opens_task = F.col("place") % _IDS_PER_TASK == 0
+    opens_partition = F.col(order_by).eqNullSafe(F.col("start")) & (F.col("tie") == 1)
+    line = _guarded_line(opens_task | opens_partition)
+    return placed.select(partition_by, line.alias("line"), "place")
+
+
+def _guarded_line(opens_file: Column) -> Column:
+    """Readers drop a byte order mark that opens a file, so a first line with one gets another."""
+    at_risk = opens_file & F.col("line").startswith(_BYTE_ORDER_MARK)
+    return F.concat(F.when(at_risk, _BYTE_ORDER_MARK).otherwise(""), "line")
+
+
 def write_text_folders(
     lines: DataFrame, path: str, name_column: str, order_by: str | None = None
 ) -> None:

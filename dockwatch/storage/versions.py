@@ -15,7 +15,13 @@ from pyspark.sql.types import StructType
 
 from dockwatch.storage import filesystem
 from dockwatch.storage.scratch import staged
-from dockwatch.storage.tables import in_partitions, no_rows, partition_values, write_parquet
+from dockwatch.storage.tables import (
+    in_partitions,
+    no_rows,
+    partition_values,
+    write_parquet,
+    write_unshuffled,
+)
 
 _MARKER = "_COMPLETE."
 _CHANGES = "changes"
@@ -130,13 +136,22 @@ class VersionedTable(VersionedFolder):
         """The current rows, of all partitions or of the given ones."""
         return self._read(self.versions(), partitions)
 
-    def write(self, rows: DataFrame, label: str = "", replacing: Iterable[str] = ()) -> None:
+    def write(
+        self,
+        rows: DataFrame,
+        label: str = "",
+        replacing: Iterable[str] = (),
+        *,
+        clustered: bool = False,
+    ) -> None:
         """Replace the partitions that the rows belong to, all at once.
 
         Partitions named in ``replacing`` are replaced even if no row belongs to them any more.
+        Rows that are ``clustered`` by partition already are written without a shuffle.
         """
+        write = write_unshuffled if clustered else write_parquet
         with self.new_version(label) as path:
-            write_parquet(rows.select(*self.schema.names), path, self.partition_by, mode="append")
+            write(rows.select(*self.schema.names), path, self.partition_by, mode="append")
             for value in replacing:
                 filesystem.make_folder(self.spark, f"{path}/{self.partition_by}={value}")
         self._prune()

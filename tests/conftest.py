@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from dockwatch.operators import portions
 from dockwatch.session import build_session
 from tests.awkward import awkward_tables, write_dataset
 
@@ -59,6 +60,12 @@ def no_broadcasts(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def small_portions(monkeypatch):
+    """Let a hundred rows fill a task, so that small tables are divided as large ones are."""
+    monkeypatch.setattr(portions, "PORTION_ROWS", 100)
+
+
 @pytest.fixture(scope="session")
 def sample_data():
     """A realistic dataset of about 60,000 readings."""

@@ -5,6 +5,7 @@ import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from dockwatch import plans, reports
 from dockwatch.ingest import daily_ranking, feed, history
-from dockwatch.ingest.folder import load_folder
+from dockwatch.ingest.folder import load_folder, traced_history
+from dockwatch.operators.parsing import check_lines
 from dockwatch.sources.dataset import read_table
 from dockwatch.sources.feed import scan_lines, scan_numbered_lines
 from dockwatch.sources.replay import restore_feed
@@ -258,6 +260,62 @@ def test_folder_load_traces_every_line_through_a_crash_and_a_repeat(spark, tmp_p
     ]
 
 
+def test_folder_load_merges_only_new_and_changed_files(spark, tmp_path):
+    inbox, merged = tmp_path / "feed", []
+
+    def note_and_check(lines):
+        merged.append({name for (name,) in rows_of(lines, "file_name")})
+        return check_lines(lines)
+
+    def load():
+        with mock.patch("dockwatch.ingest.folder.check_lines", note_and_check):
+            return load_folder(spark, str(inbox), f"{tmp_path}/out")
+
+    deliver(inbox, "1.csv", [line("A")])
+    deliver(inbox, "2.csv", [line("B")])
+    deliver(inbox, "3.csv", [line("C", bikes=1), line("C", bikes=2)])
+    load()
+    deliver(inbox, "2.csv", [line("B"), line("A", bikes=7)])
+    deliver(inbox, "3.csv", [line("C", bikes=2), line("C", bikes=1)])
+    load()
+    assert rows_of(load(), "file_name", "line_no", "outcome", "station") == [
+        ("1.csv", 1, "superseded", "A"),
+        ("2.csv", 1, "current", "B"),
+        ("2.csv", 2, "current", "A"),
+        ("3.csv", 1, "superseded", "C"),
+        ("3.csv", 2, "current", "C"),
+    ]
+    assert merged == [{"1.csv", "2.csv", "3.csv"}, {"2.csv", "3.csv"}, set()]
+
+
+def test_folder_load_keeps_the_last_of_a_much_repeated_poll(spark, tmp_path, small_portions):
+    lines = [line("A", bikes=number) for number in range(1, 601)]
+    deliver(tmp_path / "feed", "1.csv", lines)
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    load_folder(spark, f"{tmp_path}/feed", f"{tmp_path}/out")
+    assert set(shared.iterdir()) == before
+    assert rows_of(traced_history(spark, f"{tmp_path}/out").read()) == [
+        ("1.csv", 600, lines[-1], "0", "A", -8.5, 51.9, at("06:00"), 600, 9, MAY_1)
+    ]
+    superseded = spark.read.parquet(f"{tmp_path}/out/superseded")
+    assert rows_of(superseded, "line_id", "line") == list(enumerate(lines[:-1], 1))
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_large_file_is_restored_in_order_by_many_tasks(spark, small_portions, copies):
+    # Made up for the test: every line has a byte order mark, so every part begins with one.
+    lines = [f"\ufeff{number}" for number in range(450)]
+    archive = lines_frame(spark, lines).union(lines_frame(spark, lines, "b.csv", first_id=-7))
+    archive = archive.crossJoin(spark.range(copies).select()).repartition(5)
+    restored = restore_feed(archive, in_order=True)
+    assert max(part.read_bytes().count(b"\n") for part in _data_files(Path(restored))) <= 200
+    texts = [text for text in lines for _ in range(copies)]
+    assert rows_of(scan_numbered_lines(spark, restored), "file_name", "line_id", "line") == [
+        (name, *numbered) for name in ("a.csv", "b.csv") for numbered in enumerate(texts, 1)
+    ]
+
+
 @pytest.mark.parametrize("in_order", [False, True])
 def test_byte_order_mark_at_the_start_of_a_file_comes_back(spark, in_order):
     lines = ["\ufeff" + line("A"), "\ufeff" + line("B")]
