@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockwatch.functions.clock import date_of
 from dockwatch.operators.parsing import accepted_lines, is_runout_line
-from dockwatch.storage.scratch import staged
+from dockwatch.operators.portions import POLL_KEY, in_time_ranges, task_count
+from dockwatch.storage.scratch import scratch_scope, stored
 from dockwatch.storage.tables import partition_values
 from dockwatch.storage.versions import MergingTable
 from dockwatch.streaming.merging import batch_label, newest_per_key
@@ -34,17 +35,24 @@ def read_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     return _report_table(spark, folder).read().drop("batch_id")
 
 
-def _standing(polls: DataFrame) -> DataFrame:
-    return polls.groupBy("observed_at", *_STATION_DAY).agg(
+def _last_claims(polls: DataFrame, *also_by: str) -> DataFrame:
+    """Spark sorts all of a task's rows to find the greatest struct, so deal them out first."""
+    last = polls.groupBy(*POLL_KEY, "obs_date", *also_by).agg(
         F.max("standing").alias("standing"), F.max("ever_runout").alias("ever_runout")
     )
+    return last.drop(*also_by)
+
+
+def _standing(polls: DataFrame) -> DataFrame:
+    """One row per poll, from the few that each batch has stored for it."""
+    return _last_claims(polls.repartition(task_count(polls), *POLL_KEY))
 
 
 def keep_daily_report(watch: Watch, folder: str) -> StreamingQuery:
     """Keep each station's daily ``polls``, run-outs ``n`` and run-outs that were ``withdrawn``.
 
     Of the usable lines for one station and time, the last of the last file by name stands,
-    whenever it arrives. Each batch recounts only the stations and days that it has lines for.
+    whenever it arrives. Each batch updates only the stations and days that it has lines for.
     """
     polls = MergingTable(watch.spark, f"{folder}/polls", _POLLS, _standing, "obs_date")
     report = _report_table(watch.spark, folder)
@@ -58,15 +66,16 @@ def keep_daily_report(watch: Watch, folder: str) -> StreamingQuery:
                 "obs_date": date_of("observed_at"),
             }
         )
-        with staged(_standing(claims)) as new:
-            polls.add(new, batch_label(batch_id))
+        with scratch_scope():
+            new = stored(claims.select(*polls.schema.names), "claims")
+            polls.add(_last_claims(in_time_ranges(new), "salt"), batch_label(batch_id))
             touched = polls.read(partition_values(new, "obs_date"))
-            touched = touched.join(new.select(*_STATION_DAY).distinct(), _STATION_DAY, "semi")
             counts = touched.groupBy(*_STATION_DAY).agg(
                 F.count("*").alias("polls"),
                 F.expr("count_if(standing.is_runout) AS n"),
                 F.expr("count_if(ever_runout AND NOT standing.is_runout) AS withdrawn"),
             )
+            counts = counts.join(new.select(*_STATION_DAY).distinct(), _STATION_DAY, "semi")
             report.add(counts.withColumn("batch_id", F.lit(batch_id)), batch_label(batch_id))
 
     usable = accepted_lines(watch.lines()).withColumn("is_runout", is_runout_line())

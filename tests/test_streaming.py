@@ -3,6 +3,7 @@
 import datetime
 import time
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from dockwatch import cli, console
 from dockwatch.sources.dataset import SCHEMAS
+from dockwatch.storage.versions import MergingTable
 from dockwatch.streaming import daily, episodes, rankings, routing, views
 from dockwatch.streaming.live import LIVE_JOBS
 from dockwatch.streaming.watch import Watch, finish
@@ -323,6 +325,30 @@ def test_daily_report_lets_the_last_line_of_the_last_file_stand(spark, watch, in
     assert rows_of(report) == [("A", 1, 0, 1), ("B", 1, 1, 0), ("C", 2, 0, 1)]
 
 
+def test_daily_report_divides_a_large_batch_and_a_much_repeated_poll(
+    spark, watch, inbox, out, small_portions
+):
+    times = [f"{moment:%d-%m-%Y %H:%M:%S}" for _, moment, _ in _polls("A", "00:00", range(900))]
+    repeats = [line("B")] * 599 + [line("B", bikes=3)]
+    deliver(inbox, "1.csv", [line("A", text) for text in times] + repeats)
+    finish(daily.keep_daily_report(watch, out))
+    polls = spark.read.parquet(f"{out}/polls/version=1/changes")
+    written = polls.groupBy("_metadata.file_name").count()
+    assert max(rows_of(written, "count")) <= (300,)
+    report = daily.read_daily_report(spark, out).drop("obs_date")
+    assert rows_of(report) == [("A", 900, 900, 0), ("B", 1, 0, 1)]
+
+
+def test_daily_report_corrects_polls_that_were_folded_in(spark, watch, inbox, out):
+    deliver(inbox, "1.csv", [line("A"), line("B", "02-05-2017 06:00:00")])
+    deliver(inbox, "2.csv", [])
+    deliver(inbox, "3.csv", [line("A", bikes=2)])
+    with mock.patch.object(daily, "MergingTable", partial(MergingTable, max_pending=1)):
+        finish(daily.keep_daily_report(watch, out))
+    report = daily.read_daily_report(spark, out).drop("obs_date")
+    assert rows_of(report) == [("A", 1, 0, 1), ("B", 1, 1, 0)]
+
+
 @pytest.mark.parametrize("job", LIVE_JOBS)
 def test_every_job_runs_on_a_live_folder_from_the_command_line(watch, inbox, out, capsys, job):
     if job in ("hourly_windows", "station_board", "alerts", "district_totals"):
