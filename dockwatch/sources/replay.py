@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockwatch.functions.clock import date_of, week_start
 from dockwatch.storage import filesystem
 from dockwatch.storage.scratch import scratch_folder
-from dockwatch.storage.tables import write_text, write_text_folders
+from dockwatch.storage.tables import write_text, write_text_folders, write_unshuffled
 
 
 def restore_feed(feed_lines: DataFrame, *, in_order: bool = False) -> str:
@@ -53,7 +53,7 @@ class Replay:
         """
         replay = cls(readings.sparkSession)
         rows = readings.select(week_start(date_of("received_at")).alias("delivery"), *columns)
-        rows.write.partitionBy("delivery").parquet(replay._waiting)
+        write_unshuffled(rows, replay._waiting, "delivery")
         return replay
 
     def waiting(self) -> list[str]:

@@ -15,6 +15,7 @@ from dockwatch.operators.readings import (
     valid_readings,
 )
 from dockwatch.operators.register import RegisterLookup, district_or_unknown
+from dockwatch.storage.scratch import staged
 from dockwatch.storage.versions import MergingTable, VersionedTable
 from dockwatch.streaming.merging import add_counts, batch_label
 from dockwatch.streaming.watch import Watch
@@ -100,7 +101,11 @@ def keep_station_board(watch: Watch, path: str) -> StreamingQuery:
     table = board_table(watch.spark, path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.add(_board(batch), batch_label(batch_id))
+        # The greatest time needs no sort, unlike the greatest struct, so only its rows are sorted.
+        times = [F.max(name).alias(name) for name in ("observed_at", "last_stocked_at")]
+        with staged(batch.groupBy("station").agg(*times)) as latest:
+            newest = batch.drop("last_stocked_at").join(latest, ["station", "observed_at"])
+            table.add(_board(newest), batch_label(batch_id))
 
     stocked = (F.col("status") == IN_SERVICE) & (F.col("bikes") > 0)
     rows = watch.readings().select(

@@ -9,9 +9,11 @@ from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from dockwatch import cli, console
 from dockwatch.sources.dataset import SCHEMAS
+from dockwatch.sources.replay import Replay
 from dockwatch.storage.versions import MergingTable
 from dockwatch.streaming import daily, episodes, rankings, routing, views
 from dockwatch.streaming.live import LIVE_JOBS
@@ -208,6 +210,45 @@ def test_board_ignores_older_readings_but_takes_corrections(spark, watch, out):
     ]
 
 
+def test_board_sorts_only_the_readings_of_each_latest_time(spark, watch, out):
+    corrected = [("A", at("07:00"), 2), ("A", at("07:00"), 0)]
+    emptied = [("B", at("04:00"), 5), *_polls("B", "05:00", range(100))]
+    _add_readings(watch, _polls("A", "00:00", range(300)) + corrected + emptied)
+    combine, sizes = views._board, []
+
+    def count_and_combine(rows):
+        sizes.append(rows.count())
+        return combine(rows)
+
+    with mock.patch.object(views, "_board", count_and_combine):
+        finish(views.keep_station_board(watch, out))
+    assert sizes == [3]
+    board = views.board_table(spark, out).read()
+    assert rows_of(board, "station", "observed_at", "bikes", "last_stocked_at") == [
+        ("A", at("07:00"), 0, at("07:00")),
+        ("B", at("06:39"), 0, at("04:00")),
+    ]
+
+
+def test_readings_are_divided_into_weeks_without_a_sort(spark):
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    write, allowed = DataFrameWriter.parquet, []
+
+    def note_and_write(*args, **options):
+        allowed.append(int(spark.conf.get(open_files)))
+        write(*args, **options)
+
+    weeks = ["2017-05-01", "2017-05-08", "2017-05-15"]
+    readings = readings_frame(spark, [("A", at(week), 0) for week in weeks * 2]).coalesce(1)
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
+        replay = Replay.of_readings(readings, ["reading_id"])
+    with replay:
+        assert min(allowed) > len(weeks) and spark.conf.get(open_files) == "0"
+        assert replay.waiting() == weeks
+        replay.deliver(weeks[1:2])
+        assert rows_of(spark.read.parquet(f"{replay.inbox}/*")) == [(2,), (5,)]
+
+
 def test_district_totals_recover_from_a_crash_between_their_tables(spark, watch, out):
     entries = [(1, "A", "North", 0.0, 0.0, 9, at("06:30"), None)]
     register = spark.createDataFrame(entries, SCHEMAS["station_register"])
